@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.functions.levels import is_identified, level_number
-from lampboard.functions.results import is_lamp, lamp_counts
+from lampboard.functions.results import lamp_counts
 from lampboard.operators.joins import join_summary, union_all
-from lampboard.operators.records import RECORD_KEY
 from lampboard.schemas import ITEM_KEY
 
 LEVEL_KEY = ["table_name", "level"]
@@ -57,14 +56,8 @@ def level_clear_rates(plays: DataFrame, level: DataFrame) -> DataFrame:
     )
 
 
-def player_level_progress(record: DataFrame, level: DataFrame) -> DataFrame:
-    """Each player's lamps per level that they have touched, and how many of its items are left."""
-    lamps = (
-        record.dropna(subset=RECORD_KEY)
-        .filter(is_lamp(F.col("clear")))
-        .groupBy(*RECORD_KEY)
-        .agg(F.max("clear").alias("lamp"))
-    )
+def player_level_progress(lamps: DataFrame, level: DataFrame) -> DataFrame:
+    """Each player's ``item_lamps`` counted per level, and how many of its items are left."""
     listings = distinct_listings(level.filter(F.col("level").isNotNull()))
     sizes = listings.groupBy(*LEVEL_KEY).agg(F.count("*").alias("n_items"))
     return (

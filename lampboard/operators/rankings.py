@@ -51,17 +51,10 @@ def union_feeds(
     api: DataFrame, detail: DataFrame, labels: Sequence[str] = CLEAR_LABELS
 ) -> DataFrame:
     """Every row of both feeds, conformed and keyed by ``BOARD``. Works on streams too."""
-    by_hash = (
-        conform_api_feed(api)
-        .withColumnRenamed("item_hash", "board_id")
-        .withColumns({"route": F.lit(API_ROUTE), "board_type": F.lit("")})
-    )
-    by_key = (
-        conform_detail_feed(detail, labels)
-        .withColumnsRenamed({"item_type": "board_type", "item_id": "board_id"})
-        .withColumn("route", F.lit(DETAIL_ROUTE))
-    )
-    return by_hash.unionByName(by_key)
+    values = ["player_id", "player_name", *RESULT_COLUMNS, "num_notes", "fetched_at"]
+    by_hash = conform_api_feed(api).select(F.lit(API_ROUTE), F.lit(""), "item_hash", *values)
+    by_key = conform_detail_feed(detail, labels).select(F.lit(DETAIL_ROUTE), *ITEM_KEY, *values)
+    return by_hash.union(by_key).toDF(*BOARD, *values)
 
 
 def with_board(items: DataFrame) -> DataFrame:

@@ -26,6 +26,12 @@ def item_plays(records: DataFrame) -> DataFrame:
     return records.dropna(subset=RECORD_KEY).groupBy(*RECORD_KEY).agg(passed.alias("passed"))
 
 
+def item_lamps(records: DataFrame) -> DataFrame:
+    """Each player's best ``lamp`` on each item on which they have a possible one."""
+    lit = records.dropna(subset=RECORD_KEY).filter(is_lamp(F.col("clear")))
+    return lit.groupBy(*RECORD_KEY).agg(F.max("clear").alias("lamp"))
+
+
 def best_records(api: DataFrame) -> DataFrame:
     """Each player's best lamp, score and miss count per board, over all fetches.
 

@@ -11,7 +11,7 @@ from lampboard.sources.landing import Landing
 from lampboard.storage.work_folder import WorkFolder
 
 
-def api_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fetches of the API feed under the common column names."""
     return rankings.conform_api_feed(Landing(spark, data_dir).table("api_rankings"))
 
@@ -64,15 +64,10 @@ def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every API record, as stored in a history table."""
-    history = records.record_history(api_feed(spark, data_dir))
+    history = records.record_history(conform_ranking(spark, data_dir))
     return WorkFolder.fresh(spark).table("record_history").replace(history)
 
 
 def best_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's best lamp, score and miss count per board of the API feed."""
-    return records.best_records(api_feed(spark, data_dir))
-
-
-def board_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who ever appeared on which board of the API feed."""
-    return records.board_plays(api_feed(spark, data_dir))
+    return records.best_records(conform_ranking(spark, data_dir))

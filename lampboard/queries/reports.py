@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lampboard.analytics import boards, grades, levels, records, rivals
-from lampboard.operators.records import item_plays
+from lampboard.operators.records import item_lamps, item_plays
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import current_rankings
 from lampboard.plans.star import Star, graded_items, grades_from_feeds
@@ -72,7 +72,7 @@ def level_clear_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_level_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's lamp counts and unplayed items per level."""
     star = Star.ad_hoc(spark, data_dir)
-    return levels.player_level_progress(star.record, star.level)
+    return levels.player_level_progress(item_lamps(star.record), star.level)
 
 
 def table_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

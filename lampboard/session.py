@@ -10,9 +10,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Recording the Python call site of every expression slows down the building of long plans.
 STARTUP_DEFAULTS = {
+    # Recording the Python call site of every expression slows down the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -1,5 +1,6 @@
 """Replacing an output without ever showing half of it."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from lampboard.storage import files
 from lampboard.storage.scratch import write_table
 
 _DONE = ".done"
+_NUMBER = re.compile("[0-9]{6,}")
 
 
 class Versions:
@@ -25,9 +27,8 @@ class Versions:
 
     def complete(self) -> list[str]:
         """The paths of all complete versions, oldest first."""
-        names = files.child_names(self.spark, self.folder)
-        numbers = [name.removesuffix(_DONE) for name in names if name.endswith(_DONE)]
-        return [files.join(self.folder, n) for n in sorted(filter(str.isdigit, numbers), key=int)]
+        done = (name for _, name in self._entries() if name.endswith(_DONE))
+        return [files.join(self.folder, name.removesuffix(_DONE)) for name in done]
 
     def current(self) -> str | None:
         """The path of the current version, if there is one."""
@@ -41,14 +42,17 @@ class Versions:
         return path
 
     @contextmanager
-    def new(self) -> Iterator[str]:
+    def new(self, suffix: str = "") -> Iterator[str]:
         """Give a path to write to, and make it current if the block ends without an error."""
-        names = files.child_names(self.spark, self.folder)
-        used = [int(n) for n in (name.removesuffix(_DONE) for name in names) if n.isdigit()]
-        path = files.join(self.folder, f"{max(used, default=0) + 1:06d}")
+        number = max((number for number, _ in self._entries()), default=0) + 1
+        path = files.join(self.folder, f"{number:06d}{suffix}")
         yield path
         files.write_text(self.spark, path + _DONE)
 
+    def _entries(self) -> list[tuple[int, str]]:
+        names = files.child_names(self.spark, self.folder)
+        return sorted((int(found[0]), name) for name in names if (found := _NUMBER.match(name)))
+
 
 class VersionedTable(Versions):
     """A Parquet table that is replaced as a whole."""
