@@ -10,7 +10,7 @@ from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import current_rankings
 from lampboard.plans.star import Star, graded_items, note_votes_from_feeds
 from lampboard.plans.warehouse import item_order
-from lampboard.schemas import CATALOG_COLUMNS, ITEM_KEY
+from lampboard.schemas import CATALOG_COLUMNS, CATALOG_ORDER, ITEM_KEY
 from lampboard.sinks.hash_lists import read_hash_lists
 
 
@@ -88,7 +88,8 @@ def cleared_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade tables' listings with their levels as numbers."""
-    return CatalogPlan.ad_hoc(spark, data_dir).graded.drop("item_hash", "title")
+    graded = CatalogPlan.ad_hoc(spark, data_dir).graded
+    return graded.select(*CATALOG_ORDER, "dan_name", *ITEM_KEY, "level", "dan")
 
 
 def record_grade_join(spark: SparkSession, data_dir: str) -> DataFrame:
