@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from lampboard.functions.results import is_pass, lamp_counts
 from lampboard.operators.joins import join_summary
-from lampboard.schemas import COURSE
 
-CHART_HASH_LENGTH = 32
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -87,48 +85,5 @@ def score_outliers(best: DataFrame, min_players: int = 20, reach: float = 1.5) -
 def score_quantiles(best: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The scores at ``QUANTILES`` of each board, off by at most ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("score", list(QUANTILES.values()), accuracy)
-    return (
-        scored(best)
-        .groupBy("item_hash")
-        .agg(F.count("*").alias("n_players"), estimates.alias("q"))
-        .select("item_hash", "n_players", *(F.col("q")[i].alias(q) for i, q in enumerate(QUANTILES)))
-    )
-
-
-def course_stages(lookup: DataFrame, best: DataFrame) -> DataFrame:
-    """Each course's stages, and how many who passed the course also passed each stage alone.
-
-    A course's hash is a header followed by its charts' hashes, all of the same length.
-    """
-    length, stage_no = F.length("item_hash"), F.col("stage_no")
-    is_course = (F.col("item_type") == COURSE) & (length % CHART_HASH_LENGTH == 0)
-    n_stages = (length / CHART_HASH_LENGTH).cast("int") - 1
-    stages = (
-        lookup.filter(is_course & (n_stages > 0))
-        .withColumn("stage_no", F.explode(F.sequence(F.lit(1), n_stages)))
-        .select(
-            F.col("item_hash").alias("course_hash"),
-            stage_no.cast("long"),
-            F.col("item_id").alias("course_id"),
-            F.substring("item_hash", stage_no * CHART_HASH_LENGTH + 1, CHART_HASH_LENGTH).alias(
-                "stage_hash"
-            ),
-        )
-    )
-    passed = best.filter(is_pass(F.col("lamp")))
-    course_passes = passed.select(F.col("item_hash").alias("course_hash"), "player_id")
-    stage_passes = passed.select(F.col("item_hash").alias("stage_hash"), "player_id", "lamp")
-    counts = (
-        course_passes.join(stages, "course_hash")
-        .join(stage_passes, ["stage_hash", "player_id"], "left")
-        .groupBy("course_hash", "stage_no")
-        .agg(F.count("*").alias("n_course_passed"), F.count("lamp").alias("n_both_passed"))
-    )
-    charts = lookup.select(F.col("item_hash").alias("stage_hash"), F.col("item_id").alias("stage_id"))
-    counted = ["n_course_passed", "n_both_passed"]
-    return (
-        stages.join(charts, "stage_hash", "left")
-        .join(counts, ["course_hash", "stage_no"], "left")
-        .fillna(0, counted)
-        .select(*stages.columns, "stage_id", *counted)
-    )
+    named = (estimates[place].alias(name) for place, name in enumerate(QUANTILES))
+    return scored(best).groupBy("item_hash").agg(F.count("*").alias("n_players"), *named)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lampboard.functions.levels import is_identified, level_number
 from lampboard.functions.results import lamp_counts
 from lampboard.operators.joins import join_summary, union_all
+from lampboard.operators.records import item_plays
 from lampboard.schemas import ITEM_KEY
+from lampboard.storage.scratch import materialize
 
 LEVEL_KEY = ["table_name", "level"]
 SCOPE_KEY = ["scope", *LEVEL_KEY]
@@ -17,39 +19,51 @@ def distinct_listings(level: DataFrame) -> DataFrame:
     return level.dropna(subset=ITEM_KEY).select(*ITEM_KEY, *LEVEL_KEY).distinct()
 
 
-def scoped_listings(level: DataFrame) -> DataFrame:
-    """Each item once per level (``scope`` level) and once per table (``scope`` table)."""
-    scope = F.explode(F.lit(["level", "table"])).alias("scope")
+def _item_groups(level: DataFrame) -> DataFrame:
+    """Each item once under the ``key`` of each of its levels and tables, and of everything."""
+    scope = F.col("scope")
+    key = F.struct(
+        scope,
+        F.when(scope != "all", F.col("table_name")).alias("table_name"),
+        F.when(scope == "level", F.col("level")).alias("level"),
+    )
     return (
         level.dropna(subset=ITEM_KEY)
-        .select(*ITEM_KEY, scope, *LEVEL_KEY)
-        .withColumn("level", F.when(F.col("scope") == "level", F.col("level")))
+        .withColumn("scope", F.explode(F.lit(["level", "table", "all"])))
+        .select(*ITEM_KEY, key.alias("key"))
         .distinct()
     )
 
 
-def level_clear_rates(plays: DataFrame, level: DataFrame) -> DataFrame:
+def level_clear_rates(record: DataFrame, level: DataFrame) -> DataFrame:
     """Items, ``item_plays``, passes and players per level, per table and overall.
 
-    A rollup would count an item once per listing, so each scope has its own list of distinct items.
+    A rollup would count an item once per listing, so each group has its own list of distinct items.
+    Plays and passes are added up per item first. Only distinct players have to be followed into
+    every group, and they travel with the group's number instead of its names.
     """
-    totals = [
-        F.count("*").alias("n_plays"),
-        F.count_if("passed").alias("n_passed"),
-        F.count_distinct("player_id").alias("n_players"),
-    ]
-    listings = scoped_listings(level)
-    sizes = listings.groupBy(*SCOPE_KEY).agg(F.count("*").alias("n_items"))
-    played = plays.join(listings, ITEM_KEY).groupBy(*SCOPE_KEY).agg(*totals)
-
-    items = level.dropna(subset=ITEM_KEY).select(*ITEM_KEY).distinct()
-    everything = F.lit("all").alias("scope")
-    overall_size = items.agg(everything, F.count("*").alias("n_items"))
-    overall_played = join_summary(plays, items, ITEM_KEY, "left_semi").agg(everything, *totals)
-
+    listed = _item_groups(level)
+    groups = listed.groupBy("key").agg(F.count("*").alias("n_items"))
+    groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
+    members = materialize(listed.join(groups, "key").select(*ITEM_KEY, "group"), "members")
+
+    per_item = (
+        item_plays(record)
+        .groupBy(*ITEM_KEY)
+        .agg(F.count("*").alias("n_plays"), F.count_if("passed").alias("n_passed"))
+    )
+    players = (
+        record.join(members, ITEM_KEY)
+        .groupBy("group")
+        .agg(F.count_distinct("player_id").alias("n_players"))
+    )
+    counted = union_all([join_summary(members, per_item, ITEM_KEY), players])
+    named = counted.join(groups.select("group", "key.*"), "group")
+    # The overall row is also reported when nothing is listed.
+    overall = level.sparkSession.range(1).select(F.lit("all").alias("scope"))
     counts = ["n_items", "n_plays", "n_passed", "n_players"]
     return (
-        union_all([sizes, played, overall_size, overall_played])
+        union_all([groups.select("key.*", "n_items"), named, overall])
         .groupBy(*SCOPE_KEY)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
         .withColumn("pass_rate", F.try_divide("n_passed", "n_plays"))
@@ -70,7 +84,7 @@ def player_level_progress(lamps: DataFrame, level: DataFrame) -> DataFrame:
 def table_pairs(rows: DataFrame, tables: str) -> DataFrame:
     """Replace the sorted array ``tables``, of one element per difficulty table, by its pairs.
 
-    The pairs are ``a`` and ``b``, in array order. The hand-kept manifest bounds the array's length.
+    The pairs are ``a`` and ``b``, in array order. The hand-kept manifest bounds their number.
     """
     later = F.slice(tables, F.col("place") + 2, F.size(tables))
     return (
@@ -106,7 +120,8 @@ def table_overlap(level: DataFrame) -> DataFrame:
     return (
         pairs.join(sizes.toDF("table_a", "size_a"), "table_a")
         .join(sizes.toDF("table_b", "size_b"), "table_b")
-        .select("table_a", "table_b", "n_shared", jaccard.alias("jaccard"), "n_rated", "correlation")
+        .withColumn("jaccard", jaccard)
+        .select("table_a", "table_b", "n_shared", "jaccard", "n_rated", "correlation")
     )
 
 

@@ -15,8 +15,8 @@ def wide_records(
 ) -> DataFrame:
     """Each record with its item's title, note count and tables, its player's name and score rate.
 
-    The listings are folded into one array per item first, so that no record is multiplied. The array
-    can't be longer than the manifest.
+    The listings are folded into one array per item first, so that no record is multiplied. The
+    array can't be longer than the manifest.
     """
     listed = level.groupBy(*ITEM_KEY).agg(F.sort_array(F.collect_set("table_name")).alias("tables"))
     described = listed.join(item, ITEM_KEY, "full")
@@ -33,7 +33,9 @@ def wide_records(
     )
 
 
-def top_scores(record: DataFrame, item: DataFrame, player: DataFrame, places: int = 10) -> DataFrame:
+def top_scores(
+    record: DataFrame, item: DataFrame, player: DataFrame, places: int = 10
+) -> DataFrame:
     """The best ``places`` players of each item, by scores that fit its repaired note count."""
     score = possible_score(F.col("pg"), F.col("gr"), F.col("num_notes"))
     hits = record.select(*RECORD_KEY, "pg", "gr")

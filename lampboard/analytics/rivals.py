@@ -19,7 +19,8 @@ def meetings(best: DataFrame, reach: int = 3, stretch_length: int = STRETCH_LENG
         raise ValueError("A stretch must be at least as long as the reach")
     entries = scored(best).select("item_hash", "score", "player_id")
     line = with_position(entries, ["item_hash", F.desc("score"), "player_id"])
-    own, last = F.expr(f"position div {stretch_length}"), F.expr(f"(position + {reach}) div {stretch_length}")
+    own = F.expr(f"position div {stretch_length}")
+    last = F.expr(f"(position + {reach}) div {stretch_length}")
     in_stretch = Window.partitionBy("stretch").orderBy("position")
     before = [F.lag(F.struct(*entries.columns), n).over(in_stretch) for n in range(1, reach + 1)]
     return (

@@ -1,101 +1,37 @@
-"""The command line."""
+"""The command line: its arguments, its session and its exit status."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from lampboard import commands
 from lampboard.errors import InputError
-from lampboard.plans import map_jobs, warehouse
-from lampboard.plans.collection import Collection
-from lampboard.plans.settings import RunSettings
-from lampboard.plans.stored_map import StoredMap
 from lampboard.queries.registry import all_queries
 from lampboard.schemas import CATALOG_COLUMNS
 from lampboard.session import build_session
-from lampboard.sources.directory import DEFAULT_HOST_MARKER, read_directory
-from lampboard.sources.landing import Landing
-from lampboard.sources.manifest import read_manifest
-from lampboard.storage.versions import VersionedTable
-from lampboard.storage.work_folder import WorkFolder
+from lampboard.sources.directory import DEFAULT_HOST_MARKER
+from lampboard.storage.scratch import remove_own_scratch
 from lampboard.streaming.registry import STREAM_JOBS
 
+_PATHS = {
+    "landing": "folder of the landed Parquet tables",
+    "manifest": "list of difficulty tables: a CSV file or a .parquet table",
+    "directory": "directory of difficulty tables: a JSON file or a .parquet table of pages",
+    "hash_map": "stored hash map: a folder of versions, a .json file or a .parquet table",
+    "work": "folder for the finished stages of this run",
+    "releases": "output folder of the build command",
+    "output": "folder that receives a new version",
+    "parameters": "local JSON file with landing, manifest, hash_map, work and other settings",
+}
 
-def build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the five tables and update the hash map. A used work folder is continued."""
-    settings = RunSettings(
-        landing=args.landing,
-        manifest=args.manifest,
-        hash_map=args.hash_map,
-        work=args.work,
-        strict=not args.lenient,
-        base=args.base,
-        payload_keys=dict(args.payload_key),
-        headers=dict(args.header),
-        batches=args.batches,
-    )
-    if args.take_over_cache:
-        Collection(WorkFolder(spark, args.work)).take_over(Landing(spark, args.landing))
-    print(warehouse.build_warehouse(spark, settings, args.output).path)
-
-
-def update_map(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Look up the listed tables' unknown hashes and add them to the hash map."""
-    map_jobs.update_map(spark, RunSettings.from_file(args.parameters))
-
-
-def bootstrap_map(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make a first hash map from a directory of difficulty tables."""
-    output = StoredMap.at(spark, args.output)
-    map_jobs.bootstrap_map(
-        read_directory(spark, args.directory),
-        Landing(spark, args.landing).table("remote_rows"),
-        WorkFolder(spark, args.work),
-        output,
-        args.marker,
-        dict(args.payload_key),
-    )
-    print(output.location())
-
-
-def merge_maps(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert the landed maps of other collectors into the hash map."""
-    stored = StoredMap.at(spark, args.hash_map)
-    documents = Landing(spark, args.landing).table("map_documents")
-    map_jobs.merge_documents(documents, WorkFolder(spark, args.work), stored)
-    print(stored.location())
-
-
-def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the latest release's items, players and grades in their sort orders."""
-    release = warehouse.Release.latest(spark, args.releases)
-    item, player, dan = (release.table(name) for name in ("item", "player", "dan"))
-    manifest = read_manifest(spark, args.manifest)
-    print(warehouse.export_in_order(item, player, dan, manifest, args.output, not args.text_ids).path)
-
-
-def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job over what has landed, or keep it running."""
-    settings = RunSettings.from_file(args.parameters)
-    job = STREAM_JOBS[args.name](spark, settings, args.files_per_batch)
-    if args.every:
-        job.start(processingTime=args.every).awaitTermination()
-    else:
-        job.catch_up().show()
-
-
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the first rows of a ready-made query, or store all of them."""
-    result = all_queries()[args.name](spark, args.landing)
-    if args.output:
-        table = VersionedTable(spark, args.output)
-        table.replace(result)
-        print(table.current())
-    else:
-        result.show()
+# How Spark reports a missing input, and a row on which a strict run stops.
+_INPUT_CONDITIONS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
 
 
 def _renaming(text: str) -> tuple[str, str]:
@@ -105,70 +41,99 @@ def _renaming(text: str) -> tuple[str, str]:
     return column, name
 
 
+def _add_renaming(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    command.add_argument(
+        flag, action="append", default=[], type=_renaming, metavar="COLUMN=NAME", help=meaning
+    )
+
+
+def _add_choice(command: argparse.ArgumentParser, choices: Mapping[str, object]) -> None:
+    command.add_argument("name", choices=choices, metavar="name", help="one of those listed below")
+    summaries = {name: inspect.getdoc(choice).splitlines()[0] for name, choice in choices.items()}
+    command.epilog = "\n".join(f"  {name:26}{summary}" for name, summary in summaries.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lampboard")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    paths = {
-        "landing": "folder of the landed Parquet tables",
-        "manifest": "list of difficulty tables: a CSV file or a .parquet table",
-        "directory": "directory of difficulty tables: a JSON file or a .parquet table of pages",
-        "hash_map": "stored hash map: a folder of versions, a .json file or a .parquet table",
-        "work": "folder for the finished stages of this run",
-        "releases": "output folder of the build command",
-        "output": "folder that receives a new version",
-        "parameters": "local JSON file with landing, manifest, hash_map, work and other settings",
-    }
-    renaming = {"action": "append", "default": [], "type": _renaming, "metavar": "COLUMN=NAME"}
-
-    def command(run, *positional: str, names: Mapping | None = None) -> argparse.ArgumentParser:
-        listing = (f"  {name:26}{inspect.getdoc(it).splitlines()[0]}" for name, it in (names or {}).items())
-        sub = commands.add_parser(
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(run: Callable, *paths: str, choices: Mapping | None = None) -> argparse.ArgumentParser:
+        command = subparsers.add_parser(
             run.__name__.replace("_", "-"),
             help=run.__doc__,
             description=run.__doc__,
-            epilog="\n".join(listing),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        sub.set_defaults(run=run)
-        if names:
-            sub.add_argument("name", choices=names, metavar="name", help="one of those listed below")
-        for name in positional:
-            sub.add_argument(name, help=paths[name])
-        return sub
-
-    sub = command(build, "landing", "manifest", "hash_map", "work", "output")
-    sub.add_argument("--lenient", action="store_true", help="skip bad sources and grade levels")
-    sub.add_argument("--base", help="folder for the manifest's relative paths")
-    sub.add_argument("--batches", type=int, default=1, help="parts to collect leaderboards in")
-    sub.add_argument("--header", **renaming, help="a column's header in local tables")
-    sub.add_argument("--payload-key", **renaming, help="a column's key in downloaded tables")
-    sub.add_argument(
+        command.set_defaults(run=run)
+        if choices:
+            _add_choice(command, choices)
+        for name in paths:
+            command.add_argument(name, help=_PATHS[name])
+        return command
+
+    build = add(commands.build, "landing", "manifest", "hash_map", "work", "output")
+    build.add_argument("--lenient", action="store_true", help="skip bad sources and grade levels")
+    build.add_argument("--base", help="folder for the manifest's relative paths")
+    build.add_argument("--batches", type=int, default=1, help="parts to collect leaderboards in")
+    build.add_argument(
         "--take-over-cache",
         action="store_true",
         help="start from the landed cached_rankings and completed_items of a stopped run",
     )
-    command(update_map, "parameters")
-    sub = command(bootstrap_map, "landing", "directory", "work", "output")
-    sub.add_argument("--marker", default=DEFAULT_HOST_MARKER, help="text that selects a URL")
-    sub.add_argument("--payload-key", **renaming, help="a column's key in downloaded tables")
-    command(merge_maps, "landing", "hash_map", "work")
-    sub = command(export, "releases", "manifest", "output")
-    sub.add_argument("--text-ids", action="store_true", help="sort item ids as text")
-    sub = command(stream, "parameters", names=STREAM_JOBS)
-    sub.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
-    sub.add_argument("--files-per-batch", type=int, help="most new files per feed and batch")
-    sub = command(query, "landing", names=all_queries())
-    sub.add_argument("--output", help=paths["output"])
+    _add_renaming(build, "--header", "a column's header in local tables")
+
+    add(commands.update_map, "parameters")
+    bootstrap = add(commands.bootstrap_map, "landing", "directory", "work", "output")
+    bootstrap.add_argument("--marker", default=DEFAULT_HOST_MARKER, help="text that selects a URL")
+    for command in (build, bootstrap):
+        _add_renaming(command, "--payload-key", "a column's key in downloaded tables")
+    add(commands.merge_maps, "landing", "hash_map", "work")
+    add(commands.export_map, "hash_map", "output")
+
+    export = add(commands.export, "releases", "manifest", "output")
+    export.add_argument("--text-ids", action="store_true", help="sort item ids as text")
+    diff = add(commands.diff, "releases")
+    add(commands.archive, "releases", "output")
+    add(commands.validate_feed, "landing", "output")
+
+    stream = add(commands.stream, "parameters", choices=STREAM_JOBS)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="most new files per feed and batch")
+    query = add(commands.query, "landing", choices=all_queries())
+    for command in (diff, stream, query):
+        command.add_argument("--output", help="store all rows there instead of showing the first")
     return parser
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    """The caller's session, or else a new one that leaves no scratch tables behind."""
+    if active := SparkSession.getActiveSession():
+        yield active
+        return
+    with build_session("lampboard") as spark:
+        try:
+            yield spark
+        finally:
+            remove_own_scratch(spark)
+
+
+def _needs_repair(error: Exception) -> bool:
+    if isinstance(error, PySparkException):
+        return error.getCondition() in _INPUT_CONDITIONS
+    return isinstance(error, InputError | FileNotFoundError)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns the exit status, which is 1 if an input needs repair."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    try:
-        args.run(SparkSession.getActiveSession() or build_session("lampboard"), args)
-    except (InputError, FileNotFoundError) as error:
-        print(f"lampboard: {error}", file=sys.stderr)
-        return 1
+    with _session() as spark:
+        try:
+            args.run(spark, args)
+        except Exception as error:
+            if not _needs_repair(error):
+                raise
+            print(f"lampboard: {error}", file=sys.stderr)
+            return 1
     return 0

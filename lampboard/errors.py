@@ -15,3 +15,7 @@ class SchemaError(InputError):
 
 class MapFormatError(InputError):
     """A stored hash map is not a JSON object from hash to ``[type, id]``."""
+
+
+class WorkFolderError(InputError):
+    """A work folder holds the stages of a run with other parameters."""

@@ -32,12 +32,12 @@ def all_filled(columns: Iterable[str], placeholders: Sequence[str] = EMPTY_TEXTS
 def empty_cells(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace each cell of ``columns`` (all by default) by whether it is empty.
 
-    Numbers are empty when null or zero; other values when null or written as a placeholder.
+    Numbers are empty when null, zero or NaN; other values when null or written as a placeholder.
     """
 
     def test(name: str) -> Column:
         if isinstance(table.schema[name].dataType, NumericType):
-            return F.coalesce(F.col(name) == 0, F.lit(True))
+            return F.isnull(name) | F.isnan(name) | (F.col(name) == 0)
         return is_empty(F.col(name).cast("string"))
 
     return table.withColumns({name: test(name) for name in columns or table.columns})

@@ -4,9 +4,9 @@ A player clears a hurdle of height ``t`` on a board with the chance
 ``sigmoid(ability - difficulty - t)``, and an outcome is the number of hurdles cleared. With one
 hurdle at 0 this is the Rasch model. The fit maximises the log-likelihood minus a ridge penalty.
 
-There is a parameter per player and per board, so they stay in a table. Each sweep takes a Newton step
-for all boards and then for all players, by joins and sums. Anderson mixing of the last few sweeps
-halves their number, and needs only a few totals that are taken while a sweep is written.
+There is a parameter per player and per board, so they stay in a table. Each sweep takes a Newton
+step for all boards and then for all players, by joins and sums. Anderson mixing of the last few
+sweeps halves their number, and needs only a few totals that are taken while a sweep is written.
 """
 
 import logging
@@ -85,7 +85,7 @@ class RatingModel:
         )
 
     def _solve(self, outcomes: DataFrame) -> DataFrame:
-        """Sweep until nothing moves. ``proposal_n`` and ``step_n`` are those of ``n`` sweeps ago."""
+        """Sweep until nothing moves. ``proposal_n`` and ``step_n`` are from ``n`` sweeps ago."""
         loop, state, depth, last_change = LoopState("ratings"), None, 0, float("inf")
         for sweep in range(1, self.max_sweeps + 1):
             swept = self._sweep(outcomes, state)
@@ -136,7 +136,10 @@ class RatingModel:
         step = slope / (F.col("information") + self.penalty)
         step = F.greatest(F.least(step, F.lit(_LONGEST_STEP)), F.lit(-_LONGEST_STEP))
         return sums.select(
-            F.lit(side).alias("side"), "id", (value + step).alias("proposal_0"), step.alias("step_0")
+            F.lit(side).alias("side"),
+            "id",
+            (value + step).alias("proposal_0"),
+            step.alias("step_0"),
         )
 
 

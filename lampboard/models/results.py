@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.analytics.boards import scored
 from lampboard.functions.results import LAMPS, LOWEST_LAMP, is_pass
 from lampboard.models.holdout import held_out
 from lampboard.models.ratings import RatingModel, Ratings
@@ -68,7 +69,7 @@ def fit_lamps(lamps: DataFrame, board_key: Sequence[str]) -> tuple[RatingModel,
 
 
 def predict_lamps(best: DataFrame) -> DataFrame:
-    """The chance of each lamp or a better one for each best record, learned without the held out."""
+    """Each best record's chance of each lamp or a better one, learned without the held out."""
     lamps = best.select(*BOARD_PLAYER, "lamp", held_out(*BOARD_PLAYER).alias("held_out"))
     lamps = materialize(lamps.filter(F.col("lamp").isNotNull()), "lamps")
     model, ratings = fit_lamps(lamps.filter(~F.col("held_out")), ["item_hash"])
@@ -86,7 +87,7 @@ def predict_scores(best: DataFrame, api: DataFrame) -> DataFrame:
     """
     votes = count_votes(api.filter(F.col("num_notes") > 0), ["item_hash"], "num_notes")
     notes = elect(votes, ["item_hash"], "num_notes")
-    scores = join_summary(best.filter(F.col("score").isNotNull()), notes, "item_hash", "left").select(
+    scores = join_summary(scored(best), notes, "item_hash", "left").select(
         *BOARD_PLAYER,
         "score",
         held_out(*BOARD_PLAYER).alias("held_out"),

@@ -31,7 +31,8 @@ def _fit_lines(training: DataFrame, table: str, measure: str, label: str) -> Dat
 
 def _on_line(measure: str) -> Column:
     line = F.col("line")
-    return F.least(F.greatest(line.intercept + line.slope * F.col(measure), line.lowest), line.highest)
+    estimate = line.intercept + line.slope * F.col(measure)
+    return F.least(F.greatest(estimate, line.lowest), line.highest)
 
 
 def _rate(record: DataFrame) -> Ratings:
@@ -87,6 +88,7 @@ def predict_grades(record: DataFrame, graded: DataFrame, dan: DataFrame) -> Data
     return (
         players.withColumn("lines", all_lines)
         .select("*", F.inline("lines"))
+        .withColumn("predicted_dan", _on_line("ability"))
         .join(dan, ["player_id", "dan_name"], "left")
-        .select("player_id", "dan_name", "dan", "held_out", _on_line("ability").alias("predicted_dan"))
+        .select("player_id", "dan_name", "dan", "held_out", "predicted_dan")
     )

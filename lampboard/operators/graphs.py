@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.operators.joins import join_summary
+from lampboard.operators.joins import broadcast_if_few, join_summary
 from lampboard.storage.scratch import LoopState
 
 
@@ -80,17 +80,41 @@ def trace_roots(parents: DataFrame) -> DataFrame:
 
 
 def dense_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
-    """The largest subset of distinct ``edges`` in which each column's values recur often enough.
+    """The largest subset of ``edges`` in which every node has enough edges.
 
-    ``min_degrees`` gives that number per column. The degrees come back as ``<column>_degree``.
+    ``edges`` is a stored table of distinct pairs of numbers. ``min_degrees`` names its two columns
+    and the edges that a node of each needs. The degrees come back as ``<column>_degree``.
+
+    Only degrees are carried from step to step. Weak nodes leave and their neighbours count the
+    loss, so once few nodes are leaving, a step scans the edges without shuffling them.
     """
-    loop, size = LoopState("core"), edges.count()
-    while True:
-        peeled = edges.select(*min_degrees)
-        for side, least in min_degrees.items():
-            degrees = peeled.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-            peeled = join_summary(peeled, degrees.filter(F.col(f"{side}_degree") >= least), side)
-        edges, totals = loop.save(peeled, size=F.count("*"))
-        if totals["size"] in (0, size):
-            return edges
-        size = totals["size"]
+    left, right = min_degrees
+    on_left, degree = F.col("side") == left, F.col("degree")
+    weak = degree < F.when(on_left, min_degrees[left]).otherwise(min_degrees[right])
+
+    def ends(rows: DataFrame, side: str, change: int) -> DataFrame:
+        return rows.select(F.lit(side), side, F.lit(change)).toDF("side", "node", "degree")
+
+    def add_up(a: DataFrame, b: DataFrame) -> DataFrame:
+        sums = a.unionByName(b).groupBy("side", "node").agg(F.sum(degree).alias("degree"))
+        return sums.filter(degree > 0)
+
+    def lost_edges(nodes: DataFrame, side: str, most_leaving: int) -> DataFrame:
+        leaving = nodes.filter(weak).select(F.col("node").alias(side))
+        return edges.join(broadcast_if_few(leaving, most_leaving), side, "left_semi")
+
+    # A step removes the weak nodes and at most as many others as those have edges.
+    loop, reach = LoopState("degrees"), F.sum(F.when(weak, degree + 1))
+    nodes, totals = loop.save(add_up(ends(edges, left, 1), ends(edges, right, 1)), reach=reach)
+    while most_leaving := totals["reach"]:
+        lefts, rights = nodes.filter(on_left), nodes.filter(~on_left)
+        rights = add_up(rights, ends(lost_edges(lefts, left, most_leaving), right, -1))
+        losses = ends(lost_edges(rights, right, most_leaving), left, -1)
+        remaining = add_up(lefts.filter(~weak), losses).unionByName(rights.filter(~weak))
+        nodes, totals = loop.save(remaining, reach=reach)
+
+    core = edges.select(left, right)
+    for side in min_degrees:
+        degrees = nodes.filter(F.col("side") == side).select("node", "degree")
+        core = core.join(degrees.toDF(side, f"{side}_degree"), side)
+    return core

@@ -70,7 +70,7 @@ def look_up(hashes: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def extend_map(stored: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Append resolved ``lookups`` to a map, marking them ``is_new``. Stored entries never change."""
+    """Append resolved ``lookups`` to a map, marked ``is_new``. Stored entries never change."""
     next_ord = stored.agg(F.zeroifnull(F.max("ord") + 1)).scalar()
     added = lookups.filter("resolved").select(
         *IDENTITY, next_ord.alias("ord"), F.lit(True).alias("is_new")
@@ -95,7 +95,9 @@ def merge_maps(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     ``action`` says whether a hash was ``inserted``, ``updated`` or left ``unchanged``.
     """
     item = F.struct(*ITEM_KEY).alias("item")
-    own = stored.select("item_hash", item, F.lit(False).alias("received"), F.col("ord").alias("pos"))
+    own = stored.select(
+        "item_hash", item, F.lit(False).alias("received"), F.col("ord").alias("pos")
+    )
     theirs = incoming.select("item_hash", item, F.lit(True).alias("received"), "doc_ord", "pos")
     place = F.struct("received", "doc_ord", "pos")
     merged = (

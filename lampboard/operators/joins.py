@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million numeric keys make a hash table of a few tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -15,14 +18,22 @@ def join_summary(
     """Join a per-key ``summary`` to ``rows`` in which a key may be hot.
 
     Adaptive execution splits a hot key only if both sides come straight out of a shuffle. A summary
-    that was just grouped by the join key is not shuffled again, so all rows of the key would meet in
-    one task. The ``coalesce`` merges nothing; it only makes Spark forget that grouping.
+    that was just grouped by the join key is not shuffled again, so all rows of the key would meet
+    in one task. The ``coalesce`` merges nothing; it only makes Spark forget that grouping.
     """
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Have numeric ``keys``, known to number ``at_most``, broadcast if that is safe.
+
+    Beyond the limit, a join with them shuffles as usual.
+    """
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
+
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the rows found in ``keys``, nulls being equal."""
+    """Keep (``left_semi``) or drop (``left_anti``) the rows found in ``keys``. Nulls are equal."""
     wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
     same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
     return rows.join(wanted, same, how)

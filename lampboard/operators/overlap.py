@@ -36,15 +36,19 @@ def shared_groups(
     oversized = materialize(_parts(memberships, "group", list_length, "pieces"), "large-groups")
     sliced = materialize(_parts(memberships, "member", slice_size, "slices"), "hot-members")
     sized = memberships.join(oversized, "group", "left").fillna({"pieces": 1})
-    lists = sized.groupBy("group", _part_of("member", "pieces").alias("piece")).agg(
-        F.collect_list("member").alias("others")
+    lists = (
+        sized.groupBy("group", "pieces", _part_of("member", "pieces").alias("piece"))
+        .agg(F.sort_array(F.collect_list("member")).alias("others"))
+        .filter((F.col("pieces") > 1) | (F.size("others") > 1))
+        .drop("pieces")
     )
     if min_shared == 1 or oversized.isEmpty():
         return _count(sized.withColumn("needed", F.lit(min_shared)), lists, sliced).drop("needed")
 
-    largest_first = [F.desc("pieces"), "group"]
-    aside = top_per_key(sized.filter(F.col("pieces") > 1), ["member"], largest_first, min_shared - 1)
-    aside = materialize(aside.groupBy("member").agg(F.collect_list("group").alias("aside")), "aside")
+    in_oversized = sized.filter(F.col("pieces") > 1)
+    largest = top_per_key(in_oversized, ["member"], [F.desc("pieces"), "group"], min_shared - 1)
+    aside = largest.groupBy("member").agg(F.collect_list("group").alias("aside"))
+    aside = materialize(aside, "aside")
     probes = (
         sized.join(aside, "member", "left")
         .filter(F.col("aside").isNull() | ~F.array_contains("aside", F.col("group")))
@@ -73,20 +77,19 @@ def _part_of(key: str, parts: str) -> Column:
 
 
 def _count(probes: DataFrame, lists: DataFrame, sliced: DataFrame) -> DataFrame:
-    """Count the smaller members in each probing member's lists; keep counts of ``needed`` or more."""
+    """Count the smaller members in each probing member's lists, keeping ``needed`` or more."""
     enough = F.col("n_shared") >= F.col("needed")
+    place = F.array_position("others", F.col("member")).cast("int")
+    up_to_member = F.when(place > 0, F.slice("others", 1, place - 1)).otherwise(F.col("others"))
     return (
         probes.join(sliced, "member", "left")
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         .join(lists, ["group", "piece"])
-        .select(
-            "member",
-            "needed",
-            _part_of("group", "slices").alias("slice"),
-            F.filter("others", lambda other: other < F.col("member")).alias("others"),
-        )
+        .withColumns({"slice": _part_of("group", "slices"), "others": up_to_member})
+        .select("member", "needed", "slice", "others")
         .repartition("member", "slice")
         .withColumn("other", F.explode("others"))
+        .filter(F.col("other") < F.col("member"))
         .groupBy("member", "slice", "needed", "other")
         .agg(F.count("*").alias("n_shared"))
         .filter(F.col("slice").isNotNull() | enough)

@@ -74,9 +74,9 @@ def item_boards(items: DataFrame) -> DataFrame:
 
 
 def latest_fetches(items: DataFrame, feed: DataFrame) -> DataFrame:
-    """The newest fetch of each item's board. An item that was never fetched has no row."""
+    """The newest fetch of each item's board; ``fetched_at`` is null if there has been none."""
     newest = feed.groupBy(*BOARD).agg(F.max("fetched_at").alias("fetched_at"))
-    return join_summary(item_boards(items), newest, BOARD)
+    return join_summary(item_boards(items), newest, BOARD, "left")
 
 
 def rows_of_fetches(fetches: DataFrame, feed: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def note_votes(rankings: DataFrame) -> DataFrame:
 
 def note_counts(votes: DataFrame) -> DataFrame:
     """Each item's note count, by majority of its ``note_votes``."""
-    return elect(votes.dropna(subset=ITEM_KEY), ITEM_KEY, "num_notes").select(*ITEM_KEY, "num_notes")
+    winners = elect(votes.dropna(subset=ITEM_KEY), ITEM_KEY, "num_notes")
+    return winners.select(*ITEM_KEY, "num_notes")
 
 
 def item_table(items: DataFrame, counts: DataFrame) -> DataFrame:

@@ -32,23 +32,34 @@ def item_lamps(records: DataFrame) -> DataFrame:
     return lit.groupBy(*RECORD_KEY).agg(F.max("clear").alias("lamp"))
 
 
+def possible_results(api: DataFrame) -> DataFrame:
+    """The lamp, score and miss count of each player's row, each null where it is impossible."""
+    clear, minbp = F.col("clear"), F.col("minbp")
+    return _with_player(api).select(
+        *BOARD_PLAYER,
+        F.when(is_lamp(clear), clear).alias("lamp"),
+        possible_score(F.col("pg"), F.col("gr"), F.col("num_notes")).alias("score"),
+        F.when(minbp >= 0, minbp).alias("minbp"),
+        F.col("fetched_at").alias("last_seen"),
+    )
+
+
+def merge_best(results: DataFrame) -> DataFrame:
+    """Reduce ``possible_results``, or earlier reductions of them, to each record's best values."""
+    return results.groupBy(*BOARD_PLAYER).agg(
+        F.max("lamp").alias("lamp"),
+        F.max("score").alias("score"),
+        F.min("minbp").alias("minbp"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def best_records(api: DataFrame) -> DataFrame:
-    """Each player's best lamp, score and miss count per board, over all fetches.
+    """Each player's best lamp, score and miss count per board of the conformed API feed.
 
-    Impossible values are ignored one by one, so the three may come from different rows. Works on a
-    stream of the conformed API feed too.
+    Impossible values are ignored one by one, so the three may come from different rows.
     """
-    clear, minbp = F.col("clear"), F.col("minbp")
-    return (
-        _with_player(api)
-        .groupBy(*BOARD_PLAYER)
-        .agg(
-            F.max(F.when(is_lamp(clear), clear)).alias("lamp"),
-            F.max(possible_score(F.col("pg"), F.col("gr"), F.col("num_notes"))).alias("score"),
-            F.min(F.when(minbp >= 0, minbp)).alias("minbp"),
-            F.max("fetched_at").alias("last_seen"),
-        )
-    )
+    return merge_best(possible_results(api))
 
 
 def record_history(api: DataFrame) -> DataFrame:
@@ -59,19 +70,20 @@ def record_history(api: DataFrame) -> DataFrame:
     observations = first_per_key(
         _with_player(api), [*BOARD_PLAYER, "fetched_at"], best_result_first()
     )
-    record = Window.partitionBy(*BOARD_PLAYER)
-    in_time = record.orderBy("fetched_at")
+    backwards = Window.partitionBy(*BOARD_PLAYER).orderBy(F.desc("fetched_at"))
     result = F.struct(*RESULT_COLUMNS)
-    remaining = F.count("*").over(record) - F.row_number().over(in_time) + 1
     versions = observations.withColumns(
-        {"changed": ~result.eqNullSafe(F.lag(result).over(in_time)), "remaining": remaining}
+        {
+            "changed": ~result.eqNullSafe(F.lead(result).over(backwards)),
+            "remaining": F.row_number().over(backwards).cast("long"),
+        }
     ).filter("changed")
     return versions.select(
         *BOARD_PLAYER,
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_time).alias("valid_to"),
+        F.lag("fetched_at").over(backwards).alias("valid_to"),
         *RESULT_COLUMNS,
-        (F.col("remaining") - F.lead("remaining", 1, 0).over(in_time)).alias("n_fetches"),
+        (F.col("remaining") - F.lag("remaining", 1, 0).over(backwards)).alias("n_fetches"),
     )
 
 

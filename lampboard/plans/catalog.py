@@ -1,5 +1,6 @@
 """The first half of a run: from the manifest to the reconciled catalog and its items."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from lampboard.operators import catalog, grades, hash_map
 from lampboard.operators.rankings import union_feeds
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
-from lampboard.schemas import CATALOG_ORDER
+from lampboard.schemas import CATALOG_ORDER, ITEM_KEY
 from lampboard.sinks.hash_lists import write_hash_lists
 from lampboard.sources.csv_files import read_records
 from lampboard.sources.landing import Landing
@@ -20,6 +21,10 @@ from lampboard.storage import files
 from lampboard.storage.versions import Versions
 from lampboard.storage.work_folder import WorkFolder
 
+log = logging.getLogger(__name__)
+
+_CATALOG_PARAMETERS = ("landing", "manifest", "base", "payload_keys", "headers")
+
 
 class CatalogPlan:
     """The relations that a run derives from its difficulty tables.
@@ -47,13 +52,11 @@ class CatalogPlan:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        """Every readable row of every listed table."""
-        return readable_rows(self._loaded)
+        """Every readable row of every listed table.
 
-    @cached_property
-    def quarantine(self) -> DataFrame:
-        """The rows of listed tables that could not be read."""
-        return unreadable_rows(self._loaded, "table_name", *CATALOG_ORDER)
+        In strict mode this raises ``SourceError`` unless every listed table loads in full.
+        """
+        return readable_rows(self._loaded)
 
     @cached_property
     def stored_entries(self) -> DataFrame:
@@ -68,8 +71,9 @@ class CatalogPlan:
     @cached_property
     def lookups(self) -> DataFrame:
         """The new hashes, each with the site's answer if it has one."""
+        hashes = self.new_hashes
         return self.work.stage(
-            "lookups", lambda: hash_map.look_up(self.new_hashes, self.landing.table("hash_lookup"))
+            "lookups", lambda: hash_map.look_up(hashes, self.landing.table("hash_lookup"))
         )
 
     @cached_property
@@ -80,9 +84,8 @@ class CatalogPlan:
     @cached_property
     def reconciled(self) -> DataFrame:
         """The catalog with ids and hashes filled in from the updated map."""
-        return self.work.stage(
-            "reconciled_catalog", lambda: hash_map.reconcile(self.catalog, self.updated_map)
-        )
+        listings, entries = self.catalog, self.updated_map
+        return self.work.stage("reconciled_catalog", lambda: hash_map.reconcile(listings, entries))
 
     @cached_property
     def items(self) -> DataFrame:
@@ -96,8 +99,19 @@ class CatalogPlan:
 
     @cached_property
     def graded(self) -> DataFrame:
-        """The reconciled listings of the grade tables."""
-        return grades.grade_levels(self.reconciled, self.manifest)
+        """The reconciled listings of the grade tables.
+
+        They are few, which Spark can only tell once they are stored. It would otherwise shuffle
+        all records to join them.
+        """
+        return self.work.stage(
+            "grade_levels", lambda: grades.grade_levels(self.reconciled, self.manifest)
+        )
+
+    @cached_property
+    def graded_items(self) -> DataFrame:
+        """The ``items`` that a grade table lists."""
+        return catalog.item_list(self.reconciled.join(self.graded, ITEM_KEY, "left_semi"))
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -105,16 +119,17 @@ class CatalogPlan:
         api, detail = self.landing.table("api_rankings"), self.landing.table("detail_rankings")
         return union_feeds(api, detail, self.settings.clear_labels)
 
-    def check_sources(self) -> None:
-        """In strict mode, raise ``SourceError`` unless every listed table loads in full."""
-        if not self.settings.strict:
-            return
-        status = catalog.source_status(self._tables, self._loaded, ["src_ord"])
-        bad = status.filter(F.col("status") != catalog.SOURCE_OK).orderBy("src_ord").collect()
-        if bad:
-            raise SourceError(
-                "; ".join(f"{row.source} ({row.table_name}) is {row.status}" for row in bad)
-            )
+    def report_skipped(self) -> None:
+        """Log the tables that a lenient run loaded only in part or not at all.
+
+        Their unreadable rows go to the side table ``quarantine``.
+        """
+        faults = [] if self.settings.strict else self._source_faults(self._loaded)
+        for fault in faults:
+            log.warning("Difficulty table %s", fault)
+        if faults:
+            unreadable = unreadable_rows(self._loaded, "table_name", *CATALOG_ORDER)
+            self.work.table("quarantine").replace(unreadable)
 
     def report_unresolved(self) -> None:
         """Store the hashes that the site doesn't know as the side table ``unresolved_hashes``."""
@@ -133,17 +148,29 @@ class CatalogPlan:
 
     @cached_property
     def _loaded(self) -> DataFrame:
-        return self.work.stage(
-            "catalog",
-            lambda: catalog.load_tables(
-                self._tables,
-                self.landing.table("remote_rows"),
-                self._local_lines(),
-                self.settings.payload_keys,
-                self.settings.headers,
-            ),
+        parameters = {name: getattr(self.settings, name) for name in _CATALOG_PARAMETERS}
+        return self.work.stage("catalog", self._load, parameters, self._check_sources)
+
+    def _load(self) -> DataFrame:
+        return catalog.load_tables(
+            self._tables,
+            self.landing.table("remote_rows"),
+            self._local_lines(),
+            self.settings.payload_keys,
+            self.settings.headers,
         )
 
+    def _check_sources(self, loaded: DataFrame) -> None:
+        if self.settings.strict and (faults := self._source_faults(loaded)):
+            raise SourceError("; ".join(faults))
+
+    def _source_faults(self, loaded: DataFrame) -> list[str]:
+        """At most one complaint per line of the hand-kept manifest."""
+        status = catalog.source_status(self._tables, loaded, ["src_ord"])
+        bad = status.filter(F.col("status") != catalog.SOURCE_OK).collect()
+        bad.sort(key=lambda row: row.src_ord)
+        return [f"{row.source} ({row.table_name}) is {row.status}" for row in bad]
+
     def _local_lines(self) -> DataFrame:
         """The landed records of local tables or, if none were landed, those of the files."""
         if self.landing.has("local_lines"):

@@ -60,11 +60,11 @@ class Collection:
             items = unfinished(items, finished)
 
         fetches = materialize(latest_fetches(items, feed), "fetches")
-        markers = items.withColumn("finished_at", F.current_timestamp())
         for number in range(batches):
-            in_batch = F.pmod(F.xxhash64(*ITEM_KEY), F.lit(batches)) == number
-            rows = rows_of_fetches(fetches.filter(in_batch), feed)
-            parts.append(self.add(rows, markers.filter(in_batch)).withColumn("origin", F.lit("feed")))
+            due = fetches.filter(F.pmod(F.xxhash64(*ITEM_KEY), F.lit(batches)) == number)
+            markers = due.withColumn("finished_at", F.current_timestamp())
+            rows = self.add(rows_of_fetches(due, feed), markers)
+            parts.append(rows.withColumn("origin", F.lit("feed")))
         return union_all(parts)
 
     def _read(self, batches: list[str], name: str, schema: StructType) -> DataFrame:

@@ -75,11 +75,6 @@ def note_votes_from_feeds(plan: CatalogPlan) -> DataFrame:
     return rankings.rows_of_fetches(rankings.latest_fetches(plan.items, plan.feed), tallies)
 
 
-def graded_items(plan: CatalogPlan) -> DataFrame:
-    """The items that a grade table lists."""
-    return plan.items.join(plan.graded, ITEM_KEY, "left_semi")
-
-
 def grades_from_feeds(plan: CatalogPlan) -> DataFrame:
     """The ``dan`` table on its own, for which only the graded items have to be collected."""
-    return Star(plan, current_rankings(graded_items(plan), plan.feed)).dan
+    return Star(plan, current_rankings(plan.graded_items, plan.feed)).dan

@@ -66,8 +66,8 @@ def grade_table_check(graded: DataFrame, records: DataFrame) -> DataFrame:
         .when(~was_passed, "never_passed")
         .otherwise("ok")
     )
-    listings = join_summary(join_summary(graded, passed, ITEM_KEY, "left"), conflicts, listed, "left")
-    return listings.select(
+    listings = join_summary(graded, passed, ITEM_KEY, "left")
+    return join_summary(listings, conflicts, listed, "left").select(
         *CATALOG_ORDER,
         *listed,
         "level",
@@ -80,9 +80,8 @@ def catalog_completeness(catalog: DataFrame, entries: DataFrame) -> DataFrame:
     """Per table, the empty cells and the rows that the map ``entries`` completes or corrects."""
     stated = {name: f"stated_{name}" for name in CATALOG_COLUMNS}
     rows = reconcile(catalog.withColumns({old: F.col(new) for new, old in stated.items()}), entries)
-    overwritten = reduce(
-        or_, (~is_empty(F.col(stated[name])) & (F.col(stated[name]) != F.col(name)) for name in IDENTITY)
-    )
+    before_and_after = [(F.col(stated[name]), F.col(name)) for name in IDENTITY]
+    overwritten = reduce(or_, (~is_empty(old) & (old != new) for old, new in before_and_after))
     return rows.groupBy("table_name").agg(
         F.count("*").alias("n_rows"),
         *(

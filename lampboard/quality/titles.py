@@ -14,31 +14,46 @@ def title_key(title: Column) -> Column:
 
     Spark has no function for NFKC, but ships the ICU library that does it.
     """
-    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), title, F.lit(True))
+    normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(True)
+    composed = F.java_method(normalizer, F.lit("compose"), title, compatibility)
     return F.regexp_replace(F.lower(composed), r"\p{IsWhite_Space}+", "")
 
 
-def _gaps(texts: DataFrame, name: str) -> DataFrame:
-    """Fingerprint what stands before and after every gap of at most one character in each text."""
-    text, start, width = F.col(name), F.col("start"), F.col("width")
-    rest = F.xxhash64(start, F.left(text, start), F.substr(text, start + width + 1))
+def _halves(texts: DataFrame, length_changes: list[int]) -> DataFrame:
+    """Fingerprint each ``key``'s start and end, cut as the halves of a text of changed length."""
+    key, length = F.col("key"), F.length("key") + F.col("change")
+    middle = F.shiftright(length, 1)
+    halves = F.array(
+        F.xxhash64(length, F.lit("start"), F.left(key, middle)),
+        F.xxhash64(length, F.lit("end"), F.right(key, length - middle)),
+    )
+    changed = texts.withColumn("change", F.explode(F.lit(length_changes)))
+    return changed.select(key, F.explode(halves).alias("half"))
+
+
+def _gaps(texts: DataFrame) -> DataFrame:
+    """Fingerprint what stands around every gap of at most one character in each ``key``."""
+    key, start, width = F.col("key"), F.col("start"), F.col("width")
+    rest = F.xxhash64(start, F.left(key, start), F.substr(key, start + width + 1))
     return (
-        texts.select(name, F.explode(F.lit([0, 1])).alias("width"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-        .select(name, rest.alias("around_gap"))
+        texts.select(key, F.explode(F.lit([0, 1])).alias("width"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(key) - width)))
+        .select(key, rest.alias("around_gap"))
     )
 
 
 def one_edit_apart(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs of a non-empty ``key`` in ``wanted`` and one in ``known`` at edit distance 1.
 
-    Two texts are one edit apart exactly if they agree around a gap of at most one character. Joining
-    on that finds every such pair and proposes no others, however alike the titles of a series are.
+    One edit leaves one half of a text intact, which cheaply rules out nearly all known texts. Of
+    the rest, two are one edit apart exactly if they agree around a gap of at most one character.
+    Joining on that proposes no other pairs, however alike the titles of a series are.
     """
-    left = _gaps(wanted, "key")
-    right = _gaps(known.withColumnRenamed("key", "known_key"), "known_key")
+    related = _halves(known, [0]).join(_halves(wanted, [-1, 0, 1]), "half", "left_semi")
+    known_gaps = _gaps(related.select("key").distinct()).withColumnRenamed("key", "known_key")
     return (
-        left.join(right, "around_gap")
+        _gaps(wanted)
+        .join(known_gaps, "around_gap")
         .select("key", "known_key")
         .distinct()
         .filter(F.levenshtein("key", "known_key", 1) == 1)
@@ -63,7 +78,7 @@ def match_titles(reconciled: DataFrame) -> DataFrame:
     wanted = unidentified.select("key").distinct()
 
     equal = join_summary(known, wanted, "key", "left_semi")
-    known_keys = known.select("key").distinct()
+    known_keys = known.select("key")
     near = one_edit_apart(wanted.join(known_keys, "key", "left_anti"), known_keys)
     near = near.join(known.withColumnRenamed("key", "known_key"), "known_key").select("key", "item")
     suggestions = (

@@ -1,5 +1,7 @@
 """Audits of the published tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +62,21 @@ def warehouse_integrity(record: DataFrame, level: DataFrame, item: DataFrame) ->
         counts.unpivot(ITEM_KEY, None, "finding", "n") for counts in (in_records, in_levels)
     )
     return findings.filter(F.col("n") > 0).select("finding", *ITEM_KEY, "n")
+
+
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that two tables hold unequally often, with the ``change`` in their number.
+
+    Unlike ``exceptAll`` in both directions, this needs one shuffle and keeps copies as one row.
+    """
+    signed = old.withColumn("change", F.lit(-1)).unionByName(new.withColumn("change", F.lit(1)))
+    balance = signed.groupBy(*old.columns).agg(F.sum("change").alias("change"))
+    return balance.filter(F.col("change") != 0)
+
+
+def release_changes(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``changed_rows`` of each table of two releases; ``output`` names the table."""
+    return union_all(
+        changed_rows(table, new[name]).select(F.lit(name).alias("output"), "change", *table.columns)
+        for name, table in old.items()
+    )

@@ -6,7 +6,8 @@ from lampboard.analytics import grades
 from lampboard.operators import rankings, records
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection, current_rankings
-from lampboard.plans.star import Star, graded_items
+from lampboard.plans.record_archive import archive_records
+from lampboard.plans.star import Star
 from lampboard.sources.landing import Landing
 from lampboard.storage.work_folder import WorkFolder
 
@@ -46,7 +47,7 @@ def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades on which a fresh collection and the resumed run would differ."""
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    items, markers = graded_items(plan), plan.landing.table("completed_items")
+    items, markers = plan.graded_items, plan.landing.table("completed_items")
     fresh = current_rankings(items, plan.feed)
     cached = rankings.finished(plan.landing.table("cached_rankings"), markers)
     resumed = rankings.unfinished(fresh, markers).unionByName(cached)
@@ -56,10 +57,10 @@ def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stopped run's finished records after the current ones have been merged into them."""
     star = Star.ad_hoc(spark, data_dir)
-    landing, table = star.plan.landing, star.plan.work.table("records")
+    landing, archive = star.plan.landing, star.plan.work.table("records")
     earlier = rankings.finished(landing.table("cached_rankings"), landing.table("completed_items"))
-    target = table.replace(records.distinct_records(earlier))
-    return table.replace(records.upsert_records(target, records.distinct_records(star.record)))
+    archive.replace(records.distinct_records(earlier))
+    return archive_records(archive, star.record)
 
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lampboard.plans.catalog import CatalogPlan
-from lampboard.plans.collection import current_rankings
-from lampboard.plans.star import Star, graded_items, note_votes_from_feeds
+from lampboard.plans.collection import Collection, current_rankings
+from lampboard.plans.star import Star, note_votes_from_feeds
 from lampboard.quality import feeds, tables, titles, warehouse
 from lampboard.sources.directory import scan_directory
 from lampboard.sources.landing import Landing
@@ -28,7 +28,7 @@ def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade tables' listings, with those marked that block a strict run or award nothing."""
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    return tables.grade_table_check(plan.graded, current_rankings(graded_items(plan), plan.feed))
+    return tables.grade_table_check(plan.graded, current_rankings(plan.graded_items, plan.feed))
 
 
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +76,13 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing keys, repeated keys and impossible hit counts in the published tables."""
     star = Star.ad_hoc(spark, data_dir).stored("pg", "gr", "num_notes")
     return warehouse.warehouse_integrity(star.rankings, star.level, materialize(star.item, "items"))
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which a fresh run's tables would differ from those of the resumed run."""
+    plan = CatalogPlan.ad_hoc(spark, data_dir)
+    fresh = materialize(current_rankings(plan.items, plan.feed), "rankings")
+    stopped = Collection(plan.work)
+    stopped.take_over(plan.landing)
+    resumed = stopped.complete(plan.items, plan.feed)
+    return warehouse.release_changes(Star(plan, resumed).tables(), Star(plan, fresh).tables())

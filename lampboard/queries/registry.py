@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lampboard.queries import (
     collection,
+    crawl,
     graphs,
     identity,
     models,
@@ -20,7 +21,19 @@ from lampboard.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (warehouse, scans, identity, collection, steps, quality, reports, streams, graphs, models)
+_MODULES = (
+    warehouse,
+    scans,
+    identity,
+    collection,
+    steps,
+    quality,
+    crawl,
+    reports,
+    streams,
+    graphs,
+    models,
+)
 
 
 def all_queries() -> dict[str, Query]:

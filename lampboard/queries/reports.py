@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lampboard.analytics import boards, grades, levels, records, rivals
+from lampboard.analytics import boards, courses, grades, levels, records, rivals
 from lampboard.operators.records import item_lamps, item_plays
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import current_rankings
-from lampboard.plans.star import Star, graded_items, grades_from_feeds
-from lampboard.queries.collection import best_records
+from lampboard.plans.star import Star, grades_from_feeds
+from lampboard.queries.collection import best_records, conform_ranking
 from lampboard.schemas import RESULT_COLUMNS
 from lampboard.sources.landing import Landing
 from lampboard.storage.scratch import materialize
@@ -41,7 +41,7 @@ def nearest_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's stage charts, and how many passed both the course and the chart."""
     lookup = Landing(spark, data_dir).table("hash_lookup")
-    return boards.course_stages(lookup, best_records(spark, data_dir))
+    return courses.course_stages(lookup, conform_ranking(spark, data_dir))
 
 
 def wide_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_clear_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and pass rates per level, per difficulty table and overall."""
-    star = Star.ad_hoc(spark, data_dir)
-    return levels.level_clear_rates(item_plays(star.record), star.level)
+    star = Star.ad_hoc(spark, data_dir).stored("clear")
+    return levels.level_clear_rates(star.rankings, star.level)
 
 
 def player_level_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def table_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players hold, reach and skip to each grade."""
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    return grades.grade_distribution(current_rankings(graded_items(plan), plan.feed), plan.graded)
+    return grades.grade_distribution(current_rankings(plan.graded_items, plan.feed), plan.graded)
 
 
 def clear_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampboard.operators.hash_map import settle_entries
 from lampboard.plans import map_jobs
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.stored_map import StoredMap
@@ -63,7 +62,7 @@ def map_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_map_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored map, exported as JSON and read back with each entry's position."""
     export = StoredMap(spark, scratch_folder(spark, "map-export"))
-    export.replace_by_json(settle_entries(Landing(spark, data_dir).table("hash_map")))
+    map_jobs.export_map(CatalogPlan.ad_hoc(spark, data_dir).stored_map, export)
     return export.read().select("item_hash", *ITEM_KEY, F.col("ord").alias("position"))
 
 

@@ -4,10 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# One board can hold a large share of a feed. Spark splits such a key in a join only when that
-# costs no further shuffle, unless it is told that the split always comes first.
 RUNTIME_DEFAULTS = {
+    # One board can hold a large share of a feed. Spark splits such a key in a join only when that
+    # costs no further shuffle, unless it is told that the split always comes first.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A leaderboard row takes about ten bytes in Parquet, so the default of 4 MB would give no
+    # task less than some 400,000 rows, however many cores are idle.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The default encoding has no statistics, so a filter on time could skip no stored file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 STARTUP_DEFAULTS = {

@@ -38,8 +38,8 @@ def parse_remote_rows(rows: DataFrame, keys: Mapping[str, str] | None = None) ->
     """Conform landed rows to the catalog columns. Rows that were landed twice count once.
 
     Downloaded tables can't express courses, so every row starts out as a chart; reconciliation
-    corrects that. ``keys`` names payload keys that differ from ``PAYLOAD_KEYS``. Repeats are dropped
-    after parsing, which keeps the wide payloads out of the shuffle.
+    corrects that. ``keys`` names payload keys that differ from ``PAYLOAD_KEYS``. Repeats are
+    dropped after parsing, which keeps the wide payloads out of the shuffle.
     """
     charts = rows.withColumn("item_type", F.lit(CHART))
     return parse_payloads(charts, {**PAYLOAD_KEYS, **(keys or {})}).distinct()

@@ -13,12 +13,15 @@ from lampboard.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Everything that this process writes to the shared folder lies below this name.
+_OWN_FOLDER = f"lampboard-{uuid.uuid4().hex}"
 
-def _scratch_root(spark: SparkSession) -> str:
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lampboard-"))
@@ -27,7 +30,12 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared checkpoint folder."""
-    return files.join(_scratch_root(spark), f"lampboard-{label}-{uuid.uuid4().hex}")
+    return files.join(_shared_folder(spark), _OWN_FOLDER, f"{label}-{uuid.uuid4().hex}")
+
+
+def remove_own_scratch(spark: SparkSession) -> None:
+    """Remove every ``scratch_folder`` of this process. Frames that read them become unusable."""
+    files.remove(spark, files.join(_shared_folder(spark), _OWN_FOLDER))
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -44,13 +52,12 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 class LoopState:
     """The table that an iterative job carries from one step to the next.
 
-    Only the newest ``keep`` steps stay on disk, so a long loop needs no more space than a short one.
+    Only the newest step stays on disk, so a long loop needs no more space than a short one.
     """
 
-    def __init__(self, label: str, keep: int = 1):
+    def __init__(self, label: str):
         self._label = label
-        self._keep = keep
-        self._paths: list[str] = []
+        self._path: str | None = None
 
     def save(self, frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
         """Write the next step. Also returns the aggregates ``totals``, taken while writing."""
@@ -58,8 +65,8 @@ class LoopState:
         observation = Observation()
         if totals:
             frame = frame.observe(observation, *(sum_.alias(name) for name, sum_ in totals.items()))
-        self._paths.append(scratch_folder(spark, self._label))
-        saved = write_table(frame, self._paths[-1])
-        while len(self._paths) > self._keep:
-            files.remove(spark, self._paths.pop(0))
+        previous, self._path = self._path, scratch_folder(spark, self._label)
+        saved = write_table(frame, self._path)
+        if previous:
+            files.remove(spark, previous)
         return saved, observation.get if totals else {}

@@ -1,13 +1,17 @@
 """The folder in which one run of a job keeps its finished stages."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lampboard.errors import WorkFolderError
 from lampboard.storage import files
-from lampboard.storage.scratch import scratch_folder
+from lampboard.storage.scratch import scratch_folder, write_table
 from lampboard.storage.versions import VersionedTable
 
+_PARAMETERS = "_parameters.json"
+
 
 class WorkFolder:
     """Finished stages and side tables of one run.
@@ -33,7 +37,34 @@ class WorkFolder:
         """The stage or side table called ``name``."""
         return VersionedTable(self.spark, self.path(name))
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stage ``name``, which is built and stored unless this run has finished it before."""
+    def stage(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        parameters: Mapping[str, object] | None = None,
+        check: Callable[[DataFrame], None] = lambda rows: None,
+    ) -> DataFrame:
+        """The stage ``name``, which is built and stored unless this run has finished it before.
+
+        Args:
+            name: The stage's name in the folder.
+            build: Gives the stage's rows.
+            parameters: What the rows depend on. A stage built with other values is refused.
+            check: Raises if the stored rows are unfit. A new stage then doesn't count as finished,
+                so the next start builds it from the repaired inputs.
+        """
         table = self.table(name)
-        return table.read() if table.current() else table.replace(build())
+        wanted = parameters and json.dumps(parameters, sort_keys=True, default=str)
+        if finished := table.current():
+            found = wanted and files.read_text(self.spark, files.join(finished, _PARAMETERS))
+            if found != wanted:
+                raise WorkFolderError(f"{self.folder} belongs to a run with {found}, not {wanted}")
+            rows = table.read()
+            check(rows)
+            return rows
+        with table.new() as path:
+            rows = write_table(build(), path)
+            check(rows)
+            if wanted:
+                files.write_text(self.spark, files.join(path, _PARAMETERS), wanted)
+        return rows

@@ -35,8 +35,8 @@ class HourlyIntakeStream(StreamJob):
     """Counts fetches, rows, repeated rows and rows without a player, per feed and hour.
 
     To recognise a repeat however late it comes, every distinct row has to be remembered. They are
-    kept in Parquet rather than in Spark's state, and only the hours that a batch touches are counted
-    again.
+    kept in Parquet rather than in Spark's state, and only the hours that a batch touches are
+    counted again.
     """
 
     name = "hourly_intake"
@@ -44,9 +44,9 @@ class HourlyIntakeStream(StreamJob):
 
     @cached_property
     def rows(self) -> StreamTable:
-        """Each distinct row with its number of copies."""
+        """Each distinct row with its number of copies. Compacting would only mix the hours."""
         schema = StructType([*self._changes.schema, StructField("copies", INTEGER)])
-        return self._table("rows", _add_copies, schema)
+        return self._table("rows", _add_copies, schema, compact_after=None)
 
     @cached_property
     def hours(self) -> StreamTable:
@@ -64,10 +64,10 @@ class HourlyIntakeStream(StreamJob):
         return landed.withColumn("hour_start", _period_start("fetched_at", timedelta(hours=1)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.rows.apply(_add_copies(batch.withColumn("copies", F.lit(1))), batch_id)
+        distinct_rows = _add_copies(batch.withColumn("copies", F.lit(1)))
         copies = F.col("copies")
         counts = (
-            self.rows.read(only=added.select(*self._HOUR))
+            self.rows.apply_to_groups(distinct_rows, batch_id, self._HOUR)
             .groupBy(*self._HOUR, *IDENTITY, "fetched_at")
             .agg(
                 F.sum(copies).alias("n_rows"),
@@ -90,8 +90,8 @@ class CrawlSessionStream(StreamJob):
     """Finds the stretches in which the collector never paused for longer than ``LONGEST_PAUSE``.
 
     A session window over all boards would be a single key. Fetches are summed into slots as long as
-    the pause instead. No session can end inside a slot, so only whole slots are left to be chained,
-    and their number depends on the calendar and not on the size of the feed.
+    the pause instead. No session can end inside a slot, so only whole slots are left to be
+    chained, and their number depends on the calendar and not on the size of the feed.
     """
 
     name = "crawl_sessions"
@@ -104,7 +104,9 @@ class CrawlSessionStream(StreamJob):
     @cached_property
     def slots(self) -> StreamTable:
         """The first and last fetch time and the totals of each slot."""
-        schema = "slot timestamp, started_at timestamp, ended_at timestamp, n_fetches long, n_rows long"
+        schema = (
+            "slot timestamp, started_at timestamp, ended_at timestamp, n_fetches long, n_rows long"
+        )
         return self._table("slots", latest_per("slot"), schema)
 
     def changes(self) -> DataFrame:
@@ -112,9 +114,8 @@ class CrawlSessionStream(StreamJob):
         return sizes.withColumn("slot", _period_start("fetched_at", LONGEST_PAUSE))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.fetches.apply(batch, batch_id).select("slot")
         totals = (
-            self.fetches.read(only=touched)
+            self.fetches.apply_to_groups(batch, batch_id, ["slot"])
             .groupBy("slot")
             .agg(
                 F.min("fetched_at").alias("started_at"),

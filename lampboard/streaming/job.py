@@ -31,7 +31,9 @@ class StreamJob(ABC):
 
     name: str
 
-    def __init__(self, spark: SparkSession, settings: RunSettings, files_per_batch: int | None = None):
+    def __init__(
+        self, spark: SparkSession, settings: RunSettings, files_per_batch: int | None = None
+    ):
         self.spark = spark
         self.plan = CatalogPlan(spark, settings)
         self._files_per_batch = files_per_batch
@@ -71,10 +73,12 @@ class StreamJob(ABC):
     def _changes(self) -> DataFrame:
         return self.changes()
 
-    def _table(self, name: str, merge: Merge, schema: StructType | str | None = None) -> StreamTable:
+    def _table(
+        self, name: str, merge: Merge, schema: StructType | str | None = None, **options
+    ) -> StreamTable:
         """One of the job's tables; by default it has the columns of ``changes``."""
         folder = self.plan.work.path(self.name, name)
-        return StreamTable(self.spark, folder, schema or self._changes.schema, merge)
+        return StreamTable(self.spark, folder, schema or self._changes.schema, merge, **options)
 
     def _landed(self, name: str) -> DataFrame:
         return self.plan.landing.stream(name, self._files_per_batch)

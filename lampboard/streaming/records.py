@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -10,21 +10,18 @@ from lampboard.functions.results import LAMPS, is_lamp
 from lampboard.operators.grades import GRADE_KEY, passes
 from lampboard.operators.joins import filter_by_keys
 from lampboard.operators.rankings import BOARD, FETCH, item_boards, latest_fetches
-from lampboard.operators.records import BOARD_PLAYER, best_records
+from lampboard.operators.records import BOARD_PLAYER, best_records, merge_best, possible_results
 from lampboard.schemas import ITEM_KEY, PUBLISHED, RESULT_COLUMNS, TIME
+from lampboard.storage.scratch import LoopState
 from lampboard.streaming.job import StreamJob, UpsertJob
 from lampboard.streaming.table import StreamTable
 
 
-def _newest_fetch_per_item(rows: DataFrame) -> DataFrame:
-    return filter_by_keys(rows, rows.groupBy(*ITEM_KEY).agg(F.max("fetched_at").alias("fetched_at")))
-
-
 class RecordStream(StreamJob):
     """Keeps the record table current: a newer fetch replaces its item's whole leaderboard.
 
     Rows are stored with their fetch time, so a fetch that is split over batches adds up and a late
-    older one changes nothing.
+    older one changes nothing. The items are those listed when the job first runs.
     """
 
     name = "records"
@@ -39,20 +36,45 @@ class RecordStream(StreamJob):
         return self._both_feeds().select(*FETCH, "player_id", *RESULT_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(batch.join(latest_fetches(self.plan.items, batch), FETCH), batch_id)
+        items = self.plan.work.stage("items", lambda: self.plan.items)
+        fetches, _ = self._fetches.save(latest_fetches(items, batch).dropna(subset="fetched_at"))
+        self.table.apply(batch.join(fetches, FETCH), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("fetched_at")
 
+    @cached_property
+    def _fetches(self) -> LoopState:
+        return LoopState("fetches")
+
+
+def _newest_fetch_per_item(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy(*ITEM_KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    return filter_by_keys(rows, newest)
+
+
+class BestRecordStream(StreamJob):
+    """Keeps each player's best lamp, score and miss count per board.
 
-class BestRecordStream(UpsertJob):
-    """Keeps each player's best lamp, score and miss count per board."""
+    The best of each batch's bests is the best of all. So the table itself can merge them, and
+    Spark needn't keep a second copy of every record as state.
+    """
 
     name = "best_records"
-    key = BOARD_PLAYER
+
+    @cached_property
+    def table(self) -> StreamTable:
+        """The best records."""
+        return self._table("table", merge_best, possible_results(self._changes).schema)
 
     def changes(self) -> DataFrame:
-        return best_records(self._api_feed())
+        return self._api_feed().drop("player_name")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.apply(best_records(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class GradeStream(UpsertJob):
@@ -78,7 +100,7 @@ class GradeStream(UpsertJob):
 
     def _graded_boards(self) -> DataFrame:
         counted = self.plan.graded.filter(F.col("dan").isNotNull())
-        boards = item_boards(self.plan.items).join(counted, ITEM_KEY)
+        boards = item_boards(self.plan.graded_items).join(counted, ITEM_KEY)
         return boards.select(*BOARD, "dan_name", "dan").distinct()
 
 
@@ -93,32 +115,45 @@ class LampUpgradeStream(UpsertJob):
     key = BOARD_PLAYER
 
     def changes(self) -> DataFrame:
-        clear = F.col("clear")
-        sightings = [
-            F.struct(F.lit(lamp).cast("long").alias("lamp"), F.min(F.when(clear == lamp, F.col("fetched_at"))).alias("at"))
-            for lamp in LAMPS
-        ]
-        seen = F.filter(F.array(*sightings), lambda sighting: sighting.at.isNotNull())
-        bests = F.filter(
-            "seen", lambda s: ~F.exists("seen", lambda other: (other.lamp > s.lamp) & (other.at <= s.at))
-        )
-        upgrades = F.transform(
-            F.slice("bests", 2, len(LAMPS)),
-            lambda best, before: F.struct(
-                best.at.alias("fetched_at"),
-                F.get("bests", before).lamp.alias("old_lamp"),
-                best.lamp.alias("new_lamp"),
-            ),
-        )
         return (
             self._api_feed()
-            .filter(F.col("player_id").isNotNull() & is_lamp(clear))
+            .filter(F.col("player_id").isNotNull() & is_lamp(F.col("clear")))
             .groupBy(*BOARD_PLAYER)
-            .agg(seen.alias("seen"))
+            .agg(_first_sightings().alias("seen"))
             .filter(F.size("seen") > 1)
-            .withColumn("bests", bests)
-            .select(*BOARD_PLAYER, upgrades.alias("upgrades"))
+            .withColumn("bests", _unbeaten_when_seen(F.col("seen")))
+            .select(*BOARD_PLAYER, _steps_up(F.col("bests")).alias("upgrades"))
         )
 
     def result(self) -> DataFrame:
         return self.table.read().select(*BOARD_PLAYER, F.inline("upgrades"))
+
+
+def _first_sightings() -> Column:
+    """An aggregate: each ``lamp`` that a record has shown, lowest first, and ``at`` what time."""
+    sightings = (
+        F.struct(
+            F.lit(lamp).cast("long").alias("lamp"),
+            F.min(F.when(F.col("clear") == lamp, F.col("fetched_at"))).alias("at"),
+        )
+        for lamp in LAMPS
+    )
+    return F.filter(F.array(*sightings), lambda sighting: sighting.at.isNotNull())
+
+
+def _unbeaten_when_seen(sightings: Column) -> Column:
+    def unbeaten(own: Column) -> Column:
+        return ~F.exists(sightings, lambda other: (other.lamp > own.lamp) & (other.at <= own.at))
+
+    return F.filter(sightings, unbeaten)
+
+
+def _steps_up(bests: Column) -> Column:
+    return F.transform(
+        F.slice(bests, 2, len(LAMPS)),
+        lambda best, before: F.struct(
+            best.at.alias("fetched_at"),
+            F.get(bests, before).lamp.alias("old_lamp"),
+            best.lamp.alias("new_lamp"),
+        ),
+    )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lampboard.operators.joins import join_summary
 from lampboard.operators.ordering import first_per_key
-from lampboard.schemas import INTEGER
+from lampboard.schemas import INTEGER, TIME
 from lampboard.storage import files
+from lampboard.storage.scratch import LoopState
 from lampboard.storage.versions import Versions
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -23,9 +23,9 @@ def latest_per(*keys: str) -> Merge:
 class StreamTable:
     """A table whose batches are stored side by side and combined by ``merge`` when it is read.
 
-    A batch so costs what it changes, not what the table holds. Every ``compact_after`` batches the
-    merged table is stored as a snapshot. A batch that Spark repeats after a stop takes the place of
-    its earlier attempt, so it counts exactly once.
+    A batch so costs what it changes, not what the table holds. Every ``compact_after`` batches, or
+    never for None, the merged table is stored as a snapshot. A batch that Spark repeats after a
+    stop takes the place of its earlier attempt, so it counts exactly once.
     """
 
     def __init__(
@@ -34,28 +34,41 @@ class StreamTable:
         folder: str,
         schema: StructType | str,
         merge: Merge,
-        compact_after: int = 20,
+        compact_after: int | None = 20,
     ):
         self._spark = spark
         self._versions = Versions(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._compact_after = compact_after
+        self._touched = LoopState("touched-groups")
 
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's ``changes``, which must need no merging among themselves; return them."""
+        """Store and return a batch's ``changes``, which must need no merging among themselves."""
         path = self._write(changes, "changes", batch_id)
-        if len(self._parts()) > self._compact_after:
+        if self._compact_after and len(self._parts()) > self._compact_after:
             self._write(self.read(), "snapshot", batch_id)
         return self._spark.read.schema(self._schema).parquet(files.literal(path))
 
+    def apply_to_groups(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
+        """Like ``apply``, but return all rows of the groups by ``keys`` that have changed.
+
+        The groups' keys are stored first. Knowing that they are few, Spark filters the earlier
+        batches while it scans them, and shuffles only what is left.
+        """
+        stored = self.apply(changes, batch_id)
+        if batch_id == 0:
+            return stored
+        touched, _ = self._touched.save(stored.select(*keys).distinct())
+        return self.read(only=touched)
+
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, as it was ``before_batch`` and limited to the keys in ``only`` if given."""
         parts = self._parts(before_batch)
         schema = StructType([*self._schema, StructField("batch_id", INTEGER)])
         rows = self._spark.read.schema(schema).parquet(*map(files.literal, parts))
         if only is not None:
-            rows = join_summary(rows, only.distinct(), only.columns, "left_semi")
+            rows = _limit_to(rows, only)
         return (self._merge(rows) if len(parts) > 1 else rows).select(*self._schema.names)
 
     def is_new(self) -> bool:
@@ -81,3 +94,11 @@ class StreamTable:
             elif batch_id > snapshot_batch:
                 parts[batch_id] = path
         return list(parts.values())
+
+
+def _limit_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Batches follow the clock, so a time among the keys also lets the scan skip older files."""
+    for field in keys.schema:
+        if field.dataType == TIME:
+            rows = rows.filter(F.col(field.name) >= keys.agg(F.min(field.name)).scalar())
+    return rows.join(keys, keys.columns, "left_semi")

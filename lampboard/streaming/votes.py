@@ -29,8 +29,8 @@ class _VoteStream(StreamJob):
         return self._table("winners", latest_per(self.key), schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.tallies.apply(batch, batch_id).select(self.key)
-        self.winners.apply(elect(self.tallies.read(only=changed), [self.key], self.value), batch_id)
+        tallies = self.tallies.apply_to_groups(batch, batch_id, [self.key])
+        self.winners.apply(elect(tallies, [self.key], self.value), batch_id)
 
     def result(self) -> DataFrame:
         return self.winners.read()

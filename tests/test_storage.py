@@ -24,7 +24,7 @@ def cluster_session(settings: dict) -> SimpleNamespace:
 
 def test_scratch_lies_in_the_folder_that_the_cluster_names():
     session = cluster_session({CHECKPOINT_SETTING: "hdfs://shared/checkpoints/"})
-    assert scratch_folder(session, "x").startswith("hdfs://shared/checkpoints/lampboard-x-")
+    assert scratch_folder(session, "x").startswith("hdfs://shared/checkpoints/lampboard-")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

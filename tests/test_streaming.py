@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lampboard.plans.settings import RunSettings
+from lampboard.streaming.hash_map import HashMapStream
 from lampboard.streaming.intake import CrawlSessionStream
 from lampboard.streaming.records import LampUpgradeStream
 from lampboard.streaming.registry import STREAM_JOBS
@@ -13,11 +14,13 @@ from lampboard.streaming.table import StreamTable, latest_per
 from tests.helpers import assert_same_table, at, land, land_file, landed_table, stated_result, tuples
 from tests.messy_tables import messy_tables
 
-STREAMED = ["api_rankings", "detail_rankings", "remote_rows"]
-
 
 def run_in_pieces(spark, job: type, folder: Path):
-    """Land shuffled thirds of the feeds, with a stop after the second batch has been stored."""
+    """Land the job's input in shuffled thirds, with a stop after the second has been stored.
+
+    The tables that a job doesn't stream are complete before it starts.
+    """
+    streamed = ["remote_rows"] if job is HashMapStream else ["api_rankings", "detail_rankings"]
 
     class Stopping(job):
         def store(self, batch, batch_id):
@@ -26,10 +29,10 @@ def run_in_pieces(spark, job: type, folder: Path):
                 raise RuntimeError("stopped before the checkpoint")
 
     tables = messy_tables(seed=2)
-    settings = RunSettings.ad_hoc(spark, land(folder, **{**tables, **dict.fromkeys(STREAMED)}))
+    settings = RunSettings.ad_hoc(spark, land(folder, **{**tables, **dict.fromkeys(streamed)}))
 
     def land_third(number: int) -> None:
-        for name in STREAMED:
+        for name in streamed:
             land_file(folder, name, landed_table(name, tables[name][number::3]))
 
     land_third(0)
