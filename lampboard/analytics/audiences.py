@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.operators.graphs import dense_core
-from lampboard.operators.joins import join_summary
+from lampboard.operators.joins import bring_together, join_summary
 from lampboard.operators.ordering import top_per_key, with_position
 from lampboard.operators.overlap import shared_groups
 from lampboard.storage.scratch import materialize
@@ -82,6 +82,19 @@ def minhash_shape(n_sets: int, threshold: float, miss_rate: float) -> tuple[int,
     return width, math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
 
 
+def _minhash_buckets(plays: DataFrame, width: int, n_bands: int) -> DataFrame:
+    """Each player as a ``member`` of one ``group`` per band, which alike players tend to share."""
+    minima = [F.min(F.xxhash64("seed", F.lit(n))) for n in range(width)]
+    return (
+        bring_together(plays, "player_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .withColumn("seed", F.xxhash64("board", "band"))
+        .groupBy(F.col("player_id").alias("member"), "band")
+        .agg(F.xxhash64(*minima).alias("group"))
+        .drop("band")
+    )
+
+
 def similar_players(
     graph: PlayGraph, threshold: float = 0.7, min_boards: int = 20, miss_rate: float = 0.01
 ) -> DataFrame:
@@ -92,15 +105,7 @@ def similar_players(
     sizes = graph.plays.groupBy("player_id").count().filter(F.col("count") >= min_boards)
     sizes = materialize(sizes, "regulars")
     plays = graph.plays.join(sizes, "player_id", "left_semi").select("player_id", "board")
-    width, n_bands = minhash_shape(sizes.count(), threshold, miss_rate)
-    minima = [F.min(F.xxhash64("seed", F.lit(n))) for n in range(width)]
-    buckets = (
-        plays.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .withColumn("seed", F.xxhash64("board", "band"))
-        .groupBy(F.col("player_id").alias("member"), "band")
-        .agg(F.xxhash64(*minima).alias("group"))
-        .drop("band")
-    )
+    buckets = _minhash_buckets(plays, *minhash_shape(sizes.count(), threshold, miss_rate))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     candidates = (
         shared_groups(materialize(buckets, "buckets"), 1)

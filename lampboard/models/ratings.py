@@ -5,28 +5,28 @@ A player clears a hurdle of height ``t`` on a board with the chance
 hurdle at 0 this is the Rasch model. The fit maximises the log-likelihood minus a ridge penalty.
 
 There is a parameter per player and per board, so they stay in a table. Each sweep takes a Newton
-step for all boards and then for all players, by joins and sums. Anderson mixing of the last few
-sweeps halves their number, and needs only a few totals that are taken while a sweep is written.
+step for all boards and then for all players, by joins and sums. Shifting all parameters together
+changes only the penalty, so at the optimum their mean is zero.
 """
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.operators.joins import join_summary
+from lampboard.models.mixing import AndersonMixing
+from lampboard.operators.joins import broadcast_if_few, join_summary
 from lampboard.storage.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
 # Far from the optimum the likelihood is flat, and a full Newton step would overshoot.
 _LONGEST_STEP = 2.0
-_SWEEPS_MIXED = 4
 _SUBJECT = ["side", "id"]
+_PARAMETERS = {"player": "ability", "board": "difficulty"}
 
 
 def sigmoid(margin: Column) -> Column:
@@ -80,59 +80,56 @@ class RatingModel:
         )
         values = self._solve(materialize(numbered, "outcomes"))
         return Ratings(
-            _values_of(values, "player", "ability").withColumnRenamed("player", "player_id"),
-            boards.join(_values_of(values, "board", "difficulty"), "board").drop("board"),
+            _values_of(values, "player").withColumnRenamed("player", "player_id"),
+            boards.join(_values_of(values, "board"), "board").drop("board"),
         )
 
     def _solve(self, outcomes: DataFrame) -> DataFrame:
-        """Sweep until nothing moves. ``proposal_n`` and ``step_n`` are from ``n`` sweeps ago."""
-        loop, state, depth, last_change = LoopState("ratings"), None, 0, float("inf")
+        """Sweep until nothing moves; gives the ``value`` of each ``side`` and ``id``."""
+        loop, mixing = LoopState("ratings"), AndersonMixing()
+        progress = {side: F.count_if(F.col("side") == side) for side in _PARAMETERS}
+        progress["movement"] = F.max(F.abs("step_0"))
+        state, totals = None, dict.fromkeys(_PARAMETERS, math.inf)
         for sweep in range(1, self.max_sweeps + 1):
-            swept = self._sweep(outcomes, state)
-            if depth:
-                history = [
-                    F.col(f"{name}_{age}").alias(f"{name}_{age + 1}")
-                    for name in ("proposal", "step")
-                    for age in range(depth)
-                ]
-                swept = swept.join(state.select(*_SUBJECT, *history), _SUBJECT)
-            swept, totals = loop.save(swept, **_mixing_totals(depth + 1))
-            if totals["mean_0"] is None:
+            swept = self._sweep(outcomes, state, sizes=totals)
+            if state is not None:
+                swept = swept.join(state.select(*_SUBJECT, *mixing.history()), _SUBJECT)
+            swept, totals = loop.save(swept, **progress, **mixing.totals())
+            if totals["movement"] is None:
                 return swept.withColumn("value", F.lit(0.0))
-
-            movement = max(totals["highest_step"], -totals["lowest_step"])
-            log.debug("Sweep %d moved a rating by up to %g", sweep, movement)
-            # Mixing extrapolates, so it starts afresh when it has made things worse.
-            usable = depth + 1 if totals["product_0_0"] < last_change else 1
-            state = swept.withColumn("value", _mixed_value(totals, usable))
-            depth, last_change = min(usable, _SWEEPS_MIXED - 1), totals["product_0_0"]
-            if movement <= self.tolerance:
+            log.debug("Sweep %d moved a rating by up to %g", sweep, totals["movement"])
+            state = swept.withColumn("value", mixing.blend(totals))
+            if totals["movement"] <= self.tolerance:
                 return state
         if self.must_converge:
-            raise RuntimeError(f"Ratings still move by {movement:g} after {self.max_sweeps} sweeps")
+            raise RuntimeError(f"Ratings still move by {totals['movement']:g} in sweep {sweep}")
         return state
 
-    def _sweep(self, outcomes: DataFrame, state: DataFrame | None) -> DataFrame:
-        if state is None:
-            able = outcomes.withColumn("ability", F.lit(0.0))
-            rated = able.withColumn("difficulty", F.lit(0.0))
-        else:
-            able = outcomes.join(_values_of(state, "player", "ability"), "player")
-            rated = able.join(_values_of(state, "board", "difficulty"), "board")
-        boards = self._newton_step(rated, "board", "difficulty", -1)
-        moved = boards.select(F.col("id").alias("board"), F.col("proposal_0").alias("difficulty"))
-        players = self._newton_step(join_summary(able, moved, "board"), "player", "ability", 1)
+    def _sweep(
+        self, outcomes: DataFrame, state: DataFrame | None, sizes: Mapping[str, float]
+    ) -> DataFrame:
+        """Move the boards and then the players, from zero at first. ``sizes`` counts each side."""
+
+        def attach(rows: DataFrame, side: str, values: DataFrame | None, column: str) -> DataFrame:
+            if values is None:
+                return rows.withColumn(_PARAMETERS[side], F.lit(0.0))
+            own = broadcast_if_few(_values_of(values, side, column), sizes[side])
+            return join_summary(rows, own, side)
+
+        able = attach(outcomes, "player", state, "value")
+        boards = self._newton_step(attach(able, "board", state, "value"), "board")
+        players = self._newton_step(attach(able, "board", boards, "proposal_0"), "player")
         return boards.unionByName(players)
 
-    def _newton_step(self, rated: DataFrame, side: str, parameter: str, sign: int) -> DataFrame:
+    def _newton_step(self, rated: DataFrame, side: str) -> DataFrame:
         chances = self.chances(F.col("ability") - F.col("difficulty"))
         sums = rated.groupBy(F.col(side).alias("id")).agg(
-            F.max(parameter).alias("value"),
+            F.max(_PARAMETERS[side]).alias("value"),
             F.sum(F.col("outcome") - sum(chances)).alias("surplus"),
             F.sum(sum(chance * (1 - chance) for chance in chances)).alias("information"),
         )
-        value = F.col("value")
-        slope = sign * F.col("surplus") - self.penalty * value
+        value, surplus = F.col("value"), F.col("surplus")
+        slope = (surplus if side == "player" else -surplus) - self.penalty * value
         step = slope / (F.col("information") + self.penalty)
         step = F.greatest(F.least(step, F.lit(_LONGEST_STEP)), F.lit(-_LONGEST_STEP))
         return sums.select(
@@ -143,32 +140,5 @@ class RatingModel:
         )
 
 
-def _values_of(state: DataFrame, side: str, name: str) -> DataFrame:
-    own = state.filter(F.col("side") == side)
-    return own.select(F.col("id").alias(side), F.col("value").alias(name))
-
-
-def _mixing_totals(depth: int) -> dict[str, Column]:
-    totals = {"lowest_step": F.min("step_0"), "highest_step": F.max("step_0")}
-    for age in range(depth):
-        totals[f"mean_{age}"] = F.avg(f"proposal_{age}")
-    for a, b in combinations_with_replacement(range(depth), 2):
-        totals[f"product_{a}_{b}"] = F.covar_pop(f"step_{a}", f"step_{b}")
-    return totals
-
-
-def _mixed_value(totals: dict, depth: int) -> Column:
-    """The blend of the last ``depth`` proposals whose steps cancel best.
-
-    Shifting all parameters together changes only the penalty, which is least at a mean of zero. So
-    each proposal is centred, which settles the direction that plain sweeps are slowest in.
-    """
-    ages = range(depth)
-    products = np.array([[totals[f"product_{min(a, b)}_{max(a, b)}"] for b in ages] for a in ages])
-    scale = 1 / np.sqrt(np.diag(products) + 1e-60)
-    correlations = products * np.outer(scale, scale) + 1e-10 * np.eye(depth)
-    weights = scale * np.linalg.solve(correlations, scale)
-    return sum(
-        float(weight) * (F.col(f"proposal_{age}") - totals[f"mean_{age}"])
-        for age, weight in enumerate(weights / weights.sum())
-    )
+def _values_of(state: DataFrame, side: str, column: str = "value") -> DataFrame:
+    return state.filter(F.col("side") == side).select("id", column).toDF(side, _PARAMETERS[side])

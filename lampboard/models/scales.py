@@ -7,7 +7,7 @@ from lampboard.functions.levels import level_number
 from lampboard.models.holdout import held_out, held_out_player
 from lampboard.models.ratings import Ratings
 from lampboard.models.results import fit_lamps
-from lampboard.operators.joins import join_summary
+from lampboard.operators.joins import found_in, join_summary, missing_from
 from lampboard.operators.records import item_lamps
 from lampboard.schemas import ITEM_KEY
 from lampboard.storage.scratch import materialize
@@ -46,11 +46,11 @@ def estimate_levels(record: DataFrame, level: DataFrame) -> DataFrame:
     Difficulty is measured from lamps alone. Only its translation into a table's numbers is learned
     from levels, and never from those of held-out items.
     """
-    played = record.select(*ITEM_KEY).distinct()
+    numbers = level.groupBy("table_name", *ITEM_KEY).agg(
+        F.max(level_number(F.col("level"))).alias("level_number")
+    )
     candidates = (
-        join_summary(level, played, ITEM_KEY, "left_semi")
-        .groupBy("table_name", *ITEM_KEY)
-        .agg(F.max(level_number(F.col("level"))).alias("level_number"))
+        found_in(numbers, record, *ITEM_KEY)
         .join(_rate(record).boards, ITEM_KEY, "left")
         .withColumns({"difficulty": F.zeroifnull("difficulty"), "held_out": held_out(*ITEM_KEY)})
     )
@@ -72,7 +72,7 @@ def predict_grades(record: DataFrame, graded: DataFrame, dan: DataFrame) -> Data
     Ability is measured on the items outside the grade tables, so the grade courses can't give the
     answer away.
     """
-    abilities = _rate(record.join(graded, ITEM_KEY, "left_anti")).players
+    abilities = _rate(missing_from(record, graded, *ITEM_KEY)).players
     players = (
         record.select("player_id")
         .dropna()

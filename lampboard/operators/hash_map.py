@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.functions.missing import all_filled
-from lampboard.operators.joins import join_summary
+from lampboard.operators.joins import join_summary, missing_from, union_all
 from lampboard.operators.ordering import with_position
 from lampboard.schemas import IDENTITY, ITEM_KEY
 from lampboard.sources.parsing import readable_rows
@@ -52,41 +52,57 @@ def renumber(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     return with_position(entries, order).drop("ord").withColumnRenamed("position", "ord")
 
 
+def _stated_hashes(catalog: DataFrame) -> DataFrame:
+    return catalog.filter(all_filled(["item_hash"])).select("item_hash")
+
+
 def listed_hashes(catalog: DataFrame) -> DataFrame:
     """Each hash that the catalog uses, with the number of its listings."""
-    stated = catalog.filter(all_filled(["item_hash"]))
-    return stated.groupBy("item_hash").agg(F.count("*").alias("n_listings"))
+    return _stated_hashes(catalog).groupBy("item_hash").agg(F.count("*").alias("n_listings"))
 
 
 def unknown_hashes(hashes: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``hashes`` that the map lacks."""
-    return hashes.join(stored, "item_hash", "left_anti")
+    return missing_from(hashes, stored, "item_hash")
 
 
-def look_up(hashes: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add whether the site knows each hash, as ``resolved``, and the item that it names."""
-    answers = lookup.select("item_hash", F.lit(True).alias("resolved"), *ITEM_KEY)
-    return hashes.join(answers, "item_hash", "left").fillna({"resolved": False})
+def resolve_hashes(stored: DataFrame, catalog: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per hash that is stored or listed, with its item, ``ord`` and ``n_listings``.
 
-
-def extend_map(stored: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Append resolved ``lookups`` to a map, marked ``is_new``. Stored entries never change."""
-    next_ord = stored.agg(F.zeroifnull(F.max("ord") + 1)).scalar()
-    added = lookups.filter("resolved").select(
-        *IDENTITY, next_ord.alias("ord"), F.lit(True).alias("is_new")
-    )
-    precedence = F.struct(~F.col("is_new"), "ord")
-    return (
-        stored.select(*IDENTITY, "ord", F.lit(False).alias("is_new"))
-        .unionByName(added)
+    A hash that the map lacks ``is_new``. Only such hashes are looked up, so a stored entry never
+    changes. Those that the site doesn't know are not ``resolved`` and have no item.
+    """
+    item, is_new = F.struct(*ITEM_KEY), F.col("ord").isNull()
+    hashes = (
+        union_all([stored.select(*IDENTITY, "ord"), _stated_hashes(catalog)])
         .groupBy("item_hash")
         .agg(
-            F.max_by(F.struct(*ITEM_KEY), precedence).alias("item"),
+            F.max_by(item, "ord").alias("entry"),
             F.min("ord").alias("ord"),
-            F.bool_and("is_new").alias("is_new"),
+            F.count_if(is_new).alias("n_listings"),
         )
-        .select("item_hash", "item.*", "ord", "is_new")
     )
+    answers = lookup.select(F.col("item_hash").alias("asked"), item.alias("answer"))
+    next_ord = stored.agg(F.zeroifnull(F.max("ord") + 1)).scalar()
+    found = F.coalesce("entry", "answer")
+    return hashes.join(answers, is_new & (F.col("item_hash") == F.col("asked")), "left").select(
+        "item_hash",
+        *(found[name].alias(name) for name in ITEM_KEY),
+        F.coalesce("ord", next_ord).alias("ord"),
+        is_new.alias("is_new"),
+        "n_listings",
+        found.isNotNull().alias("resolved"),
+    )
+
+
+def updated_entries(hashes: DataFrame) -> DataFrame:
+    """The map that results from ``resolve_hashes``: the stored entries, then the new ones."""
+    return hashes.filter("resolved").select("item_hash", *ITEM_KEY, "ord", "is_new")
+
+
+def lookup_results(hashes: DataFrame) -> DataFrame:
+    """The hashes that ``resolve_hashes`` looked up, with the site's answer if it had one."""
+    return hashes.filter("is_new").select("item_hash", "n_listings", "resolved", *ITEM_KEY)
 
 
 def merge_maps(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -24,16 +24,39 @@ def join_summary(
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
-def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
-    """Have numeric ``keys``, known to number ``at_most``, broadcast if that is safe.
+def broadcast_if_few(keys: DataFrame, at_most: float) -> DataFrame:
+    """Broadcast ``keys``, rows of one or two numbers, if the caller has counted few enough.
 
     Beyond the limit, a join with them shuffles as usual.
     """
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
 
+def bring_together(rows: DataFrame, key: str) -> DataFrame:
+    """Move each key's rows into one task, so that aggregates by it combine before their shuffle.
+
+    Unlike ``repartition``, this lets Spark spread a hot key over as many tasks as it needs.
+    """
+    return rows.hint("rebalance", key)
+
+
+def found_in(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``other``. A key may be hot on either side.
+
+    Spark would move a semi join below a window or an aggregate in ``rows``, and shuffle all rows of
+    a hot key before they have been reduced. It leaves an inner join where it is.
+    """
+    return join_summary(rows, other.select(*keys).distinct(), list(keys)).select(*rows.columns)
+
+
+def missing_from(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` that ``found_in`` leaves out, those with a null key included."""
+    present = other.select(*keys).distinct()
+    return join_summary(rows, present, list(keys), "left_anti").select(*rows.columns)
+
+
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the rows found in ``keys``. Nulls are equal."""
+    """Keep (``left_semi``) or drop (``left_anti``) the rows of distinct ``keys``. Nulls match."""
     wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
     same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
     return rows.join(wanted, same, how)

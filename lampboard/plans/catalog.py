@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lampboard.errors import SourceError
 from lampboard.operators import catalog, grades, hash_map
+from lampboard.operators.joins import found_in
 from lampboard.operators.rankings import union_feeds
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
@@ -63,23 +64,15 @@ class CatalogPlan:
         """The rows of the map as it was stored before this run."""
         return self.stored_map.read()
 
-    @cached_property
-    def new_hashes(self) -> DataFrame:
-        """The catalog's hashes that the stored map lacks."""
-        return hash_map.unknown_hashes(hash_map.listed_hashes(self.catalog), self.stored_entries)
-
     @cached_property
     def lookups(self) -> DataFrame:
-        """The new hashes, each with the site's answer if it has one."""
-        hashes = self.new_hashes
-        return self.work.stage(
-            "lookups", lambda: hash_map.look_up(hashes, self.landing.table("hash_lookup"))
-        )
+        """The catalog's hashes that the stored map lacks, with the site's answer if it has one."""
+        return hash_map.lookup_results(self._hashes)
 
     @cached_property
     def updated_map(self) -> DataFrame:
         """The stored map followed by the resolved new hashes."""
-        return hash_map.extend_map(self.stored_entries, self.lookups)
+        return hash_map.updated_entries(self._hashes)
 
     @cached_property
     def reconciled(self) -> DataFrame:
@@ -111,7 +104,7 @@ class CatalogPlan:
     @cached_property
     def graded_items(self) -> DataFrame:
         """The ``items`` that a grade table lists."""
-        return catalog.item_list(self.reconciled.join(self.graded, ITEM_KEY, "left_semi"))
+        return found_in(self.items, self.graded, *ITEM_KEY)
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -151,6 +144,13 @@ class CatalogPlan:
         parameters = {name: getattr(self.settings, name) for name in _CATALOG_PARAMETERS}
         return self.work.stage("catalog", self._load, parameters, self._check_sources)
 
+    @cached_property
+    def _hashes(self) -> DataFrame:
+        listings, lookup = self.catalog, self.landing.table("hash_lookup")
+        return self.work.stage(
+            "hashes", lambda: hash_map.resolve_hashes(self.stored_entries, listings, lookup)
+        )
+
     def _load(self) -> DataFrame:
         return catalog.load_tables(
             self._tables,

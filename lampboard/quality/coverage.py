@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lampboard.analytics.fetches import board_spans
 from lampboard.operators.catalog import API_ROUTE
-from lampboard.operators.joins import join_summary, union_all
+from lampboard.operators.joins import found_in, join_summary, missing_from, union_all
 from lampboard.operators.rankings import BOARD, FETCH, item_boards, latest_fetches
 from lampboard.schemas import ITEM_KEY
 from lampboard.storage.scratch import materialize
@@ -24,8 +24,7 @@ def uncollected_boards(items: DataFrame, lookup: DataFrame, feed: DataFrame) ->
         F.lit(API_ROUTE).alias("route"), F.col("item_hash").alias("board_id"), *ITEM_KEY
     )
     boards = (
-        board_spans(feed)
-        .join(item_boards(items), BOARD, "left_anti")
+        missing_from(board_spans(feed), item_boards(items), *BOARD)
         .join(answers, ["route", "board_id"], "left")
         .withColumn("item_type", F.when(by_hash, F.col("item_type")).otherwise(F.col("board_type")))
         .withColumn("item_id", F.when(by_hash, F.col("item_id")).otherwise(F.col("board_id")))
@@ -49,7 +48,7 @@ def stranded_players(items: DataFrame, uncollected: DataFrame, feed: DataFrame)
     warehouse. ``n_stranded`` counts such players and ``n_published`` the others.
     """
     spare = materialize(uncollected.filter(F.col("reason").isin(_OTHER_HASH, _OTHER_FEED)), "spare")
-    own = latest_fetches(items.join(spare, ITEM_KEY, "left_semi"), feed)
+    own = latest_fetches(found_in(items, spare, *ITEM_KEY), feed)
     fetches = union_all([own, spare]).select(*ITEM_KEY, *FETCH, F.isnull("reason").alias("own"))
     published = F.col("published")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lampboard.functions.results import hits_exceed, is_lamp, score
 from lampboard.operators.catalog import API_ROUTE, DETAIL_ROUTE
-from lampboard.operators.joins import join_summary
+from lampboard.operators.joins import found_in, join_summary
 from lampboard.operators.ordering import rank_within
 from lampboard.operators.rankings import FETCH, with_board
 from lampboard.parallel import run_together
@@ -112,5 +112,5 @@ def player_aliases(feed: DataFrame) -> DataFrame:
         )
     )
     renamed = names.groupBy("player_id").count().filter(F.col("count") > 1)
-    aliases = join_summary(names, renamed, "player_id", "left_semi")
+    aliases = found_in(names, renamed, "player_id")
     return rank_within(aliases, ["player_id"], [F.desc("n_rows"), "name"], "name_rank")

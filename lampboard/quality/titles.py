@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.functions.levels import is_identified
-from lampboard.operators.joins import join_summary
+from lampboard.operators.joins import found_in, join_summary, missing_from
 from lampboard.schemas import CATALOG_ORDER, ITEM_KEY
 from lampboard.storage.scratch import materialize
 
@@ -49,7 +49,7 @@ def one_edit_apart(wanted: DataFrame, known: DataFrame) -> DataFrame:
     the rest, two are one edit apart exactly if they agree around a gap of at most one character.
     Joining on that proposes no other pairs, however alike the titles of a series are.
     """
-    related = _halves(known, [0]).join(_halves(wanted, [-1, 0, 1]), "half", "left_semi")
+    related = found_in(_halves(known, [0]), _halves(wanted, [-1, 0, 1]), "half")
     known_gaps = _gaps(related.select("key").distinct()).withColumnRenamed("key", "known_key")
     return (
         _gaps(wanted)
@@ -75,12 +75,11 @@ def match_titles(reconciled: DataFrame) -> DataFrame:
     titled = materialize(titled, "titles").filter(F.col("key") != "")
     unidentified = titled.filter(~F.col("identified")).drop("item")
     known = titled.filter("identified").select("key", "item").distinct()
-    wanted = unidentified.select("key").distinct()
 
-    equal = join_summary(known, wanted, "key", "left_semi")
-    known_keys = known.select("key")
-    near = one_edit_apart(wanted.join(known_keys, "key", "left_anti"), known_keys)
-    near = near.join(known.withColumnRenamed("key", "known_key"), "known_key").select("key", "item")
+    equal = found_in(known, unidentified, "key")
+    unmatched = missing_from(unidentified.select("key").distinct(), known, "key")
+    similar = one_edit_apart(unmatched, known.select("key").distinct())
+    near = join_summary(known.toDF("known_key", "item"), similar, "known_key").select("key", "item")
     suggestions = (
         equal.withColumn("distance", F.lit(0))
         .unionByName(near.distinct().withColumn("distance", F.lit(1)))

@@ -36,7 +36,8 @@ def distinct_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's hashes that the stored map lacks."""
-    return CatalogPlan.ad_hoc(spark, data_dir).new_hashes
+    plan = CatalogPlan.ad_hoc(spark, data_dir)
+    return hash_map.unknown_hashes(hash_map.listed_hashes(plan.catalog), plan.stored_entries)
 
 
 def hash_list_json_io(spark: SparkSession, data_dir: str) -> DataFrame:

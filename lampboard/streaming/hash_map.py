@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.operators.hash_map import listed_hashes, look_up, settle_entries, unknown_hashes
+from lampboard.operators.hash_map import listed_hashes, settle_entries, unknown_hashes
 from lampboard.operators.joins import union_all
 from lampboard.sources.remote_tables import PAYLOAD_KEYS, parse_payloads
 from lampboard.streaming.job import StreamJob
@@ -39,20 +39,20 @@ class HashMapStream(StreamJob):
         first = batch_id == 0
         known = self.plan.stored_entries if first else self.entries.read(before_batch=batch_id)
         new = unknown_hashes(listed_hashes(batch), known)
-        lookups = look_up(new, self.plan.landing.table("hash_lookup")).persist()
-        try:
-            added = [lookups.filter("resolved").withColumn("status", F.lit("registered"))]
-            if first:
-                added.append(settle_entries(known).withColumn("status", F.lit("stored")))
-            self.entries.apply(union_all(added), batch_id)
-            self.unresolved.apply(lookups.filter(~F.col("resolved")), batch_id)
-        finally:
-            lookups.unpersist()
+        lookup = self.plan.landing.table("hash_lookup")
+        answers = self._keep_for_batch(new.join(lookup, "item_hash", "left"))
+        resolved = F.col("item_id").isNotNull()
+        added = answers.filter(resolved).withColumn("status", F.lit("registered"))
+        self.entries.apply(union_all([self._stored_map(), added]) if first else added, batch_id)
+        self.unresolved.apply(answers.filter(~resolved), batch_id)
 
     def result(self) -> DataFrame:
-        entries = self.entries.read()
         if self.entries.is_new():
-            stored = settle_entries(self.plan.stored_entries).withColumn("status", F.lit("stored"))
-            return stored.select(*entries.columns)
+            return self._stored_map()
+        entries = self.entries.read()
         waiting = unknown_hashes(self.unresolved.read(), entries)
         return union_all([entries, waiting.withColumn("status", F.lit("unresolved"))])
+
+    def _stored_map(self) -> DataFrame:
+        entries = settle_entries(self.plan.stored_entries)
+        return entries.drop("ord").withColumn("status", F.lit("stored"))

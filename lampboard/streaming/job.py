@@ -11,6 +11,7 @@ from lampboard.operators.rankings import conform_api_feed, union_feeds
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.settings import RunSettings
 from lampboard.session import apply_defaults
+from lampboard.storage.scratch import LoopState
 from lampboard.streaming.table import Merge, StreamTable, latest_per
 
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
@@ -37,6 +38,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.plan = CatalogPlan(spark, settings)
         self._files_per_batch = files_per_batch
+        self._batch_scratch = LoopState(self.name)
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -80,6 +82,11 @@ class StreamJob(ABC):
         folder = self.plan.work.path(self.name, name)
         return StreamTable(self.spark, folder, schema or self._changes.schema, merge, **options)
 
+    def _keep_for_batch(self, frame: DataFrame) -> DataFrame:
+        """Store an intermediate table, which the next batch's replaces."""
+        stored, _ = self._batch_scratch.save(frame)
+        return stored
+
     def _landed(self, name: str) -> DataFrame:
         return self.plan.landing.stream(name, self._files_per_batch)
 

@@ -12,7 +12,6 @@ from lampboard.operators.joins import filter_by_keys
 from lampboard.operators.rankings import BOARD, FETCH, item_boards, latest_fetches
 from lampboard.operators.records import BOARD_PLAYER, best_records, merge_best, possible_results
 from lampboard.schemas import ITEM_KEY, PUBLISHED, RESULT_COLUMNS, TIME
-from lampboard.storage.scratch import LoopState
 from lampboard.streaming.job import StreamJob, UpsertJob
 from lampboard.streaming.table import StreamTable
 
@@ -37,16 +36,12 @@ class RecordStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         items = self.plan.work.stage("items", lambda: self.plan.items)
-        fetches, _ = self._fetches.save(latest_fetches(items, batch).dropna(subset="fetched_at"))
+        fetches = self._keep_for_batch(latest_fetches(items, batch).dropna(subset="fetched_at"))
         self.table.apply(batch.join(fetches, FETCH), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("fetched_at")
 
-    @cached_property
-    def _fetches(self) -> LoopState:
-        return LoopState("fetches")
-
 
 def _newest_fetch_per_item(rows: DataFrame) -> DataFrame:
     newest = rows.groupBy(*ITEM_KEY).agg(F.max("fetched_at").alias("fetched_at"))

@@ -96,13 +96,21 @@ def test_an_update_appends_resolved_hashes_and_never_changes_stored_ones(spark,
     answers = [("a", "bms", "99"), ("c", "course", "4"), ("0", "bms", "5"), ("unlisted", "bms", "6")]
     lookup = spark.createDataFrame(answers, LANDED["hash_lookup"])
     rows = listings(*(("bms", "7", item_hash) for item_hash in ["a", "c", "c", "d", "0", None]))
-    lookups = hash_map.look_up(hash_map.unknown_hashes(hash_map.listed_hashes(rows), stored), lookup)
-    assert tuples(lookups) == [("c", 2, True, "course", "4"), ("d", 1, False, None, None)]
+    hashes = hash_map.resolve_hashes(stored, rows, lookup)
+    assert tuples(hash_map.lookup_results(hashes)) == [
+        ("c", 2, True, "course", "4"),
+        ("d", 1, False, None, None),
+    ]
 
-    updated = hash_map.extend_map(stored, lookups)
-    expected = [("a", "bms", "3", 0, False), ("b", "bms", "2", 10, False), ("c", "course", "4", 21, True)]
+    updated = hash_map.updated_entries(hashes)
+    expected = [
+        ("a", "bms", "3", 0, False),
+        ("b", "bms", "2", 10, False),
+        ("c", "course", "4", 21, True),
+    ]
     assert tuples(updated) == expected
-    assert tuples(hash_map.extend_map(updated, lookups)) == [(*row[:4], False) for row in expected]
+    again = hash_map.updated_entries(hash_map.resolve_hashes(updated, rows, lookup))
+    assert tuples(again) == [(*row[:4], False) for row in expected]
 
 
 def test_the_later_map_wins_a_merge_but_places_stay(spark, entries):
