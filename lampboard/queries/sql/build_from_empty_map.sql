@@ -24,7 +24,8 @@ WITH entries AS (
     SELECT items.*, num_notes, fetched_at
     FROM items JOIN conform_detail_feed USING (item_type, item_id) WHERE route = 'detail'
 ), latest AS (
-    SELECT * FROM fetched QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY item_type, item_id)
+    SELECT * FROM fetched
+    QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY item_type, item_id)
 )
 SELECT item_type, item_id, item_hash, title, num_notes, route,
        (sum(count(*)) OVER (PARTITION BY item_type, item_id))::BIGINT AS n_records

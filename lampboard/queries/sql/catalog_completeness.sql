@@ -9,7 +9,8 @@ SELECT a.table_name, count(*) AS n_rows,
                         AND a.item_hash NOT IN ('', '0')) AS complete_before,
        count(*) FILTER (b.item_type NOT IN ('', '0') AND b.item_id NOT IN ('', '0')
                         AND b.item_hash NOT IN ('', '0')) AS complete_after,
-       count(*) FILTER (a.item_type NOT IN ('', '0', b.item_type) OR a.item_id NOT IN ('', '0', b.item_id)
+       count(*) FILTER (a.item_type NOT IN ('', '0', b.item_type)
+                        OR a.item_id NOT IN ('', '0', b.item_id)
                         OR a.item_hash NOT IN ('', '0', b.item_hash)) AS n_overwritten
 FROM merge_catalog AS a JOIN reconcile_catalog AS b USING (src_ord, row_ord)
 GROUP BY a.table_name

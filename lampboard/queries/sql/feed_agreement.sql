@@ -4,7 +4,8 @@ WITH covered AS (
     FROM hash_lookup
     JOIN (SELECT item_hash, max(fetched_at) AS api_fetched_at FROM api_rankings GROUP BY ALL)
         USING (item_hash)
-    JOIN (SELECT item_type, item_id, max(fetched_at) AS detail_fetched_at FROM detail_rankings GROUP BY ALL)
+    JOIN (SELECT item_type, item_id, max(fetched_at) AS detail_fetched_at
+          FROM detail_rankings GROUP BY ALL)
         USING (item_type, item_id)
 ), a AS (
     SELECT item_hash, id AS player_id, max(clear) AS clear, max(2 * pg + gr) AS score

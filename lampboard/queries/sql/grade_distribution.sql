@@ -11,7 +11,8 @@ WITH ladder AS (
     SELECT * FROM passed
 ), holders AS (
     SELECT dan_name, dan AS held,
-           EXISTS (FROM missed WHERE missed.player_id = g.player_id AND missed.dan_name = g.dan_name)
+           EXISTS (FROM missed
+                   WHERE missed.player_id = g.player_id AND missed.dan_name = g.dan_name)
                AS skipped
     FROM player_grades AS g
 )

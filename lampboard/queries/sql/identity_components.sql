@@ -1,6 +1,7 @@
 -- uses: identity_claims
 WITH RECURSIVE links AS (
-    SELECT 'hash:' || item_hash AS a, 'item:' || item_type || ':' || item_id AS b FROM identity_claims
+    SELECT 'hash:' || item_hash AS a, 'item:' || item_type || ':' || item_id AS b
+    FROM identity_claims
 ), steps AS (
     SELECT a, b FROM links UNION SELECT b, a FROM links
 ), reached AS (

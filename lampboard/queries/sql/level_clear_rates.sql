@@ -2,7 +2,8 @@
 WITH listed AS (
     SELECT * FROM level_table WHERE item_type IS NOT NULL AND item_id IS NOT NULL
 )
-SELECT CASE grouping(table_name, level) WHEN 0 THEN 'level' WHEN 1 THEN 'table' ELSE 'all' END AS scope,
+SELECT CASE grouping(table_name, level) WHEN 0 THEN 'level' WHEN 1 THEN 'table' ELSE 'all' END
+           AS scope,
        table_name, level,
        count(DISTINCT (item_type, item_id)) AS n_items,
        count(DISTINCT (item_type, item_id, player_id)) FILTER (player_id IS NOT NULL) AS n_plays,

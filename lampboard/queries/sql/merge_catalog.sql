@@ -9,5 +9,6 @@ WITH listed AS (
     UNION ALL
     SELECT false, * FROM local_table_scan
 )
-SELECT first_ord AS src_ord, row_ord, name AS table_name, item_type, item_id, item_hash, level, title
+SELECT first_ord AS src_ord, row_ord, name AS table_name,
+       item_type, item_id, item_hash, level, title
 FROM listed JOIN scanned USING (is_url, resolved_path)

@@ -7,7 +7,8 @@ WITH placed AS (
     SELECT *, place + unnest([-3, -2, -1, 1, 2, 3]) AS other_place FROM placed
 ), rivals AS (
     SELECT a.player_id, b.player_id AS rival_id, count(*) AS n_meetings,
-           count(*) FILTER (a.score > b.score) AS wins, count(*) FILTER (a.score < b.score) AS losses,
+           count(*) FILTER (a.score > b.score) AS wins,
+           count(*) FILTER (a.score < b.score) AS losses,
            count(*) FILTER (a.score = b.score) AS draws
     FROM looking AS a JOIN placed AS b ON a.item_hash = b.item_hash AND a.other_place = b.place
     GROUP BY a.player_id, b.player_id

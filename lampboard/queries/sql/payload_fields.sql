@@ -4,7 +4,8 @@ WITH objects AS (
     WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
 ), members AS (
     SELECT url, row_ord, member.key,
-           if(member.type IN ('VARCHAR', 'BIGINT', 'UBIGINT'), nullif(member.value ->> '$', ''), NULL) AS text
+           if(member.type IN ('VARCHAR', 'BIGINT', 'UBIGINT'),
+              nullif(member.value ->> '$', ''), NULL) AS text
     FROM objects, json_each(payload) AS member
     QUALIFY row_number() OVER (PARTITION BY url, row_ord, member.key ORDER BY member.id DESC) = 1
 )

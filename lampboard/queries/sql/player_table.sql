@@ -1,6 +1,8 @@
 -- uses: collect_rankings
 WITH named AS (
-    SELECT player_id, nullif(player_name, '') AS name FROM collect_rankings WHERE player_id IS NOT NULL
+    SELECT player_id, nullif(player_name, '') AS name
+    FROM collect_rankings
+    WHERE player_id IS NOT NULL
 )
 SELECT player_id, name
 FROM named

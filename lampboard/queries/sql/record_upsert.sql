@@ -9,7 +9,8 @@ WITH sides AS (
     WHERE item_type IS NOT NULL AND item_id IS NOT NULL AND player_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY side, item_type, item_id, player_id
-        ORDER BY clear DESC NULLS LAST, pg DESC NULLS LAST, gr DESC NULLS LAST, minbp NULLS LAST) = 1
+        ORDER BY clear DESC NULLS LAST, pg DESC NULLS LAST, gr DESC NULLS LAST,
+                 minbp NULLS LAST) = 1
 )
 SELECT * EXCLUDE (side),
        CASE WHEN count(*) OVER same_key = 1 THEN if(side = 'source', 'inserted', 'retained')

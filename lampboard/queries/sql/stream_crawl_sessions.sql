@@ -1,6 +1,7 @@
 WITH instants AS (
     SELECT fetched_at, count(DISTINCT item_hash) AS boards, count(*) AS n,
-           fetched_at - lag(fetched_at) OVER (ORDER BY fetched_at) > INTERVAL 30 MINUTE AS after_pause
+           fetched_at - lag(fetched_at) OVER (ORDER BY fetched_at) > INTERVAL 30 MINUTE
+               AS after_pause
     FROM api_rankings
     GROUP BY fetched_at
 ), numbered AS (

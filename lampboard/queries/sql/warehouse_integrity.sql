@@ -16,6 +16,7 @@ WITH findings AS (
     FROM level_table GROUP BY ALL
     UNION ALL
     SELECT 'hits_above_notes', item_type, item_id, count(*)
-    FROM record_table JOIN item_table USING (item_type, item_id) WHERE pg + gr > num_notes GROUP BY ALL
+    FROM record_table JOIN item_table USING (item_type, item_id)
+    WHERE pg + gr > num_notes GROUP BY ALL
 )
 SELECT * FROM findings WHERE n > 0

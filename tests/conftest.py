@@ -5,26 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from lampboard.session import build_session
-from tests.helpers import land
+from tests.helpers import land, local_session
 from tests.messy_tables import messy_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "lampboard-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
-        },
-    )
-    yield session
-    session.stop()
+    with local_session() as session:
+        yield session
 
 
 @pytest.fixture(scope="session")

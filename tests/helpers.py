@@ -1,18 +1,59 @@
-"""Building small tables and comparing results."""
+"""Starting Spark, building small tables and comparing results."""
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lampboard.queries.registry import Query
 from lampboard.queries.statements import statement
 from lampboard.schemas import LANDED
+from lampboard.session import build_session
+
+
+def local_session() -> SparkSession:
+    """A session on all local cores."""
+    return build_session(
+        "lampboard-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+        },
+    )
+
+
+@contextmanager
+def side_by_side(
+    spark: SparkSession, cases: Iterable[tuple[Query, str]]
+) -> Iterator[Callable[[Query, str], pa.Table]]:
+    """Start queries on their folders, since one small query leaves most cores idle.
+
+    Gives a function that waits for the result of one of them.
+    """
+
+    def run(query: Query, data_dir: str) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    running = {case: pool.submit(run, *case) for case in cases}
+    try:
+        yield lambda query, data_dir: running[query, data_dir].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def at(**offset) -> datetime:

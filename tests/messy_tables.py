@@ -18,7 +18,8 @@ ODD_HASHES = ["0", "nan", CHARTS[0].upper(), f" {CHARTS[1]}", CHARTS[2][:20]]
 IDS = [*map(str, range(1, 26)), "007", "0", "x9", "nan", "9" * 25]
 NAMES = ["Aki", "aki", " Aki", "", " ", None, "NA", "null", 'a"b', "a,b", "a\\", "x\r\ny", "😀", "ｱ"]
 LEVELS = ["1", "2", "05", "+7", "-1", "10", "0", "◆12+", "???", " 3", "1" * 19, "", None]
-TITLES = ["Night Sky", "night sky", "Ｎight  Sky", "Night Skyy", '"Quoted", too', "a\nb", "NA", "", None]
+RETYPED_TITLES = ["Night Sky", "night sky", "Ｎight  Sky", "Night Skyy"]
+TITLES = [*RETYPED_TITLES, '"Quoted", too', "a\nb", "NA", "", None]
 URLS = [f"http://tables.example/{n}" for n in range(4)] + ["HTTPS://other.example/t"]
 HEADERS = {
     "/data/tables/plain.csv": ["item_type", "item_id", "item_hash", "level", "title"],
@@ -82,7 +83,9 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     def fetches(board: tuple, clears: list, sizes: list) -> list[tuple]:
         times = [at(minutes=15 * random.randrange(90)) for _ in range(pick([1, 2, 3]))]
         n_rows = pick([1, 4, 25, 60])
-        return [(*board, *result(clears), pick(sizes), time) for time in times for _ in range(n_rows)]
+        return [
+            (*board, *result(clears), pick(sizes), time) for time in times for _ in range(n_rows)
+        ]
 
     def with_repeats(rows: list) -> list:
         rows = rows + random.sample(rows, len(rows) // 8)
@@ -94,7 +97,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         return "{" + ", ".join(entries) + "}"
 
     codes = [0, 1, 2, 3, 4, 5, 6, None]
-    labels = ["NOPLAY", "FAILED", "EASY", "NORMAL", "HARD", "FULLCOMBO", "PERFECT", "hard", "", None]
+    labels = [*"NOPLAY FAILED EASY NORMAL HARD FULLCOMBO PERFECT hard".split(), "", None]
+    documents = [(7, "{}"), (8, '{"a": ["b'), (9, "1")]
     remote = [(url, 3 * n, payload()) for url in URLS for n in range(25)]
     remote += [(URLS[2], 100, '{"level": "1", "tit'), (URLS[2], 101, "[]"), (URLS[3], 100, "")]
     descriptors = [{"url": url} for url in [*URLS, URLS[0], "http://tables.example/dead"]]
@@ -113,7 +117,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             for n in range(35)
         ],
         "hash_map": [(3 * n - 4, pick(hashes[:14]), *item()) for n in range(16)],
-        "map_documents": [*((n, document()) for n in range(5)), (7, "{}"), (8, '{"a": ["b'), (9, "1")],
+        "map_documents": [*((n, document()) for n in range(5)), *documents],
         "hash_lookup": [(item_hash, *item()) for item_hash in CHARTS[4:20]]
         + [(course, "course", str(n)) for n, course in enumerate([*COURSES, "0" * 32, "1" * 70])],
         "api_rankings": with_repeats(

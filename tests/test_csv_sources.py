@@ -19,7 +19,9 @@ HEADER = ",".join(CATALOG_COLUMNS)
 def test_records_are_bound_by_header_name(spark):
     cases = {
         (HEADER, "bms,1,h,★1, t "): ("bms", "1", "h", "★1", " t "),
-        (HEADER, '"course","","NA",0,"a,""b""\r\nc\\"'): ("course", None, "NA", "0", 'a,"b"\r\nc\\'),
+        (HEADER, '"course","","NA",0,"a,""b""\r\nc\\"'): (
+            ("course", None, "NA", "0", 'a,"b"\r\nc\\')
+        ),
         (HEADER, "song,2"): (None, "2", None, None, None),
         (HEADER, ",,,,"): (None,) * 5,
         (HEADER, 'bms,1,,,"' + '""x' * 40_000 + '"'): ("bms", "1", None, None, '"x' * 40_000),
@@ -37,7 +39,9 @@ def test_records_are_bound_by_header_name(spark):
     lines = [("p", n, header, line) for n, (header, line) in enumerate(cases)]
     parsed = parse_local_lines(spark.createDataFrame(lines, LANDED["local_lines"]))
     expected = list(cases.values())
-    assert tuples(readable_rows(parsed)) == [("p", n, *row) for n, row in enumerate(expected) if row]
+    assert tuples(readable_rows(parsed)) == [
+        ("p", n, *row) for n, row in enumerate(expected) if row
+    ]
     assert tuples(unreadable_rows(parsed, "row_ord")) == [
         (n, line) for _, n, _, line in lines if expected[n] is None
     ]
@@ -52,7 +56,9 @@ def test_headers_can_be_renamed(spark):
 def test_files_are_read_in_order_even_when_blocks_cut_through_records(
     spark, spark_settings, many_partitions, tmp_path
 ):
-    spark_settings({"spark.sql.files.maxPartitionBytes": "90", "spark.sql.files.openCostInBytes": "1"})
+    spark_settings(
+        {"spark.sql.files.maxPartitionBytes": "90", "spark.sql.files.openCostInBytes": "1"}
+    )
     random = Random(5)
     titles = ["plain", "霧の塔", 'say "hi"', "a,b", "two\nlines", "a\r\n\r\nb", "long\n" * 50]
     layouts = {

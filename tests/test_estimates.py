@@ -1,7 +1,7 @@
 """Sketch-based reports against exact counts."""
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lampboard.analytics import boards, sketches
 from lampboard.queries import graphs, reports
 from lampboard.schemas import PUBLISHED
-from tests.helpers import stated_result, tuples
+from tests.helpers import side_by_side, stated_result, tuples
 
 
 @pytest.fixture(params=["small_dir", "messy_dir"])
@@ -17,6 +17,17 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, small_dir, messy_dir):
+    queries = [
+        graphs.approx_level_audience,
+        graphs.approx_audience_overlap,
+        reports.approx_score_quantiles,
+    ]
+    with side_by_side(spark, product(queries, [small_dir, messy_dir])) as wait_for:
+        yield wait_for
+
+
 def exact_audiences(data_dir: str) -> dict[tuple, set]:
     players, audiences = defaultdict(set), defaultdict(set)
     for item_type, item_id, player, *_ in tuples(stated_result("record_table", data_dir)):
@@ -28,17 +39,18 @@ def exact_audiences(data_dir: str) -> dict[tuple, set]:
     return {group: audience for group, audience in audiences.items() if audience}
 
 
-def test_level_audiences_are_close(spark, data_dir):
+def test_level_audiences_are_close(result_of, data_dir):
     exact = exact_audiences(data_dir)
-    rows = tuples(graphs.approx_level_audience(spark, data_dir))
+    rows = tuples(result_of(graphs.approx_level_audience, data_dir))
     assert len(rows) == len(exact)
     for *group, estimate in rows:
         assert estimate == pytest.approx(len(exact[tuple(group)]), rel=0.05, abs=2)
 
 
-def test_audience_overlaps_are_close(spark, data_dir):
-    tables = {key[1]: found for key, found in exact_audiences(data_dir).items() if key[0] == "table"}
-    rows = tuples(graphs.approx_audience_overlap(spark, data_dir))
+def test_audience_overlaps_are_close(result_of, data_dir):
+    exact = exact_audiences(data_dir)
+    tables = {name: audience for (scope, name, _), audience in exact.items() if scope == "table"}
+    rows = tuples(result_of(graphs.approx_audience_overlap, data_dir))
     assert [row[:2] for row in rows] == list(combinations(sorted(tables), 2))
     for a, b, either, both in rows:
         allowed = max(3, 0.05 * len(tables[a] | tables[b]))
@@ -54,15 +66,16 @@ def test_a_large_audience_has_a_small_summary(spark):
     audiences = sketches.item_audiences(record)
     level = spark.createDataFrame([("bms", "1", "A", "1")], PUBLISHED["level"])
     assert len(audiences.first().audience) < 9000
-    assert sketches.level_audience(audiences, level).first().est_players == pytest.approx(3e5, rel=0.04)
+    estimate = sketches.level_audience(audiences, level).first().est_players
+    assert estimate == pytest.approx(3e5, rel=0.04)
 
 
-def test_score_quantiles_are_scores_of_nearly_the_right_rank(spark, data_dir):
+def test_score_quantiles_are_scores_of_nearly_the_right_rank(result_of, data_dir):
     scores = defaultdict(list)
     for board, _, _, score, *_ in tuples(stated_result("best_records", data_dir)):
         if score is not None:
             scores[board].append(score)
-    rows = tuples(reports.approx_score_quantiles(spark, data_dir))
+    rows = tuples(result_of(reports.approx_score_quantiles, data_dir))
     assert [row[:2] for row in rows] == sorted((board, len(s)) for board, s in scores.items())
     for board, n, *estimates in rows:
         assert estimates == sorted(estimates)

@@ -69,7 +69,7 @@ def test_blank_nulls_touches_only_text(spark):
 
 
 def test_clear_code_is_clamped_and_unknown_labels_fail(check):
-    known = {"NOPLAY": 1, "FAILED": 1, "EASY": 2, "NORMAL": 3, "HARD": 4, "FULLCOMBO": 5, "PERFECT": 5}
+    known = dict(NOPLAY=1, FAILED=1, EASY=2, NORMAL=3, HARD=4, FULLCOMBO=5, PERFECT=5)
     check(results.clear_code, {**known, "hard": 1, "HARD ": 1, "": 1, None: 1})
 
 
@@ -97,7 +97,7 @@ def test_integer_level_accepts_nothing_but_an_integer(check):
 
 
 def test_level_number_is_the_first_run_of_digits(check):
-    cases = {"◆12+": 12, "3-4": 3, "007": 7, "１２": None, "1234567890 5": None, "???": None, None: None}
+    cases = {"◆12+": 12, "3-4": 3, "007": 7, **dict.fromkeys(["１２", "1234567890 5", "???", None])}
     check(levels.level_number, cases)
 
 

@@ -10,8 +10,9 @@ from tests.helpers import tuples
 
 @pytest.fixture
 def listings(spark):
-    """Makes a catalog of ``(item_type, item_id, item_hash)`` rows; row ``n`` has the title ``tn``."""
-    schema = "src_ord long, row_ord long, item_type string, item_id string, item_hash string, title string"
+    """Makes a catalog of ``(item_type, item_id, item_hash)`` rows, titled ``t0`` and onwards."""
+    texts = ", ".join(f"{name} string" for name in [*IDENTITY, "title"])
+    schema = f"src_ord long, row_ord long, {texts}"
     return lambda *rows: spark.createDataFrame(
         [(n // 2, -n // 2 + n % 2 * 9, *row, f"t{n}") for n, row in enumerate(rows)], schema
     ).repartition(3)
@@ -20,7 +21,9 @@ def listings(spark):
 @pytest.fixture
 def entries(spark):
     """Makes a map of ``(item_hash, item_type, item_id)`` rows in the given order."""
-    return lambda *rows: spark.createDataFrame([(10 * n, *row) for n, row in enumerate(rows)], HASH_MAP)
+    return lambda *rows: spark.createDataFrame(
+        [(10 * n, *row) for n, row in enumerate(rows)], HASH_MAP
+    )
 
 
 def identities(table) -> list[tuple]:
@@ -30,7 +33,10 @@ def identities(table) -> list[tuple]:
 def test_a_repeated_table_name_keeps_its_first_place_and_last_path(spark):
     rows = [(0, "A", "old", "0"), (1, "a", "b", "0"), (2, "A", "http://x", "0"), (3, "A", "", "0")]
     manifest = scan_manifest(spark.createDataFrame(rows, LANDED["table_manifest"]), "/t")
-    assert tuples(catalog.listed_tables(manifest)) == [("A", 0, "http://x", True), ("a", 1, "/t/b", False)]
+    assert tuples(catalog.listed_tables(manifest)) == [
+        ("A", 0, "http://x", True),
+        ("a", 1, "/t/b", False),
+    ]
 
 
 def test_dataframes_of_different_shapes_form_one_catalog(spark):
@@ -58,12 +64,17 @@ def test_an_item_is_represented_by_its_first_listing_with_a_hash(listings):
         ("bms", "1", "h1", "t1", "api"),
         ("course", "1", "", "t3", "detail"),
     ]
-    assert tuples(catalog.first_listings(rows).select("title")) == [("t0",), ("t3",), ("t4",), ("t6",)]
+    kept = catalog.first_listings(rows).select("title")
+    assert tuples(kept) == [("t0",), ("t3",), ("t4",), ("t6",)]
 
 
 def test_a_catalog_map_takes_the_last_item_and_ignores_incomplete_rows(listings):
     rows = listings(
-        ("bms", "1", "a"), ("course", "2", "a"), ("bms", "0", "a"), (None, "3", "b"), ("bms", "4", "0")
+        ("bms", "1", "a"),
+        ("course", "2", "a"),
+        ("bms", "0", "a"),
+        (None, "3", "b"),
+        ("bms", "4", "0"),
     )
     assert tuples(hash_map.map_from_catalog(rows, CATALOG_ORDER)) == [("a", "course", "2", 0, 0)]
 
@@ -93,7 +104,7 @@ def test_reconciliation_overwrites_ids_and_then_hashes(listings, entries):
 
 def test_an_update_appends_resolved_hashes_and_never_changes_stored_ones(spark, listings, entries):
     stored = entries(("a", "bms", "1"), ("b", "bms", "2"), ("a", "bms", "3"))
-    answers = [("a", "bms", "99"), ("c", "course", "4"), ("0", "bms", "5"), ("unlisted", "bms", "6")]
+    answers = [("a", "bms", "99"), ("c", "course", "4"), ("0", "bms", "5"), ("unused", "bms", "6")]
     lookup = spark.createDataFrame(answers, LANDED["hash_lookup"])
     rows = listings(*(("bms", "7", item_hash) for item_hash in ["a", "c", "c", "d", "0", None]))
     hashes = hash_map.resolve_hashes(stored, rows, lookup)

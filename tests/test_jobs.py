@@ -14,7 +14,6 @@ from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
-from lampboard.quality.feeds import validate_feed
 from lampboard.schemas import PUBLISHED
 from lampboard.sources.landing import Landing
 from lampboard.storage.versions import VersionedTable, Versions
@@ -80,7 +79,8 @@ def settings(tmp_path) -> RunSettings:
     (tmp_path / "grades.csv").write_text("item_type,item_id,level,title\ncourse,9,5,Fifth\n")
     (tmp_path / "map.json").write_text('{"old": ["bms", "9"]}')
     landing = land(tmp_path / "landing", **LANDED_ROWS)
-    return RunSettings(landing, *(str(tmp_path / name) for name in ("list.csv", "map.json", "work")))
+    paths = (str(tmp_path / name) for name in ("list.csv", "map.json", "work"))
+    return RunSettings(landing, *paths)
 
 
 def build(settings: RunSettings, output: Path, *options: str) -> int:
@@ -106,7 +106,7 @@ def stored_map(spark, settings: RunSettings) -> list[tuple]:
     return tuples(StoredMap.at(spark, settings.hash_map).read())
 
 
-def test_a_run_publishes_five_tables_and_the_map_and_a_second_run_the_same(spark, settings, tmp_path):
+def test_each_run_publishes_the_same_five_tables_and_map(spark, settings, tmp_path):
     for work in ("first", "second"):
         assert build(replace(settings, work=str(tmp_path / work)), tmp_path / "out") == 0
         assert published(spark, tmp_path / "out") == RELEASE
@@ -115,7 +115,8 @@ def test_a_run_publishes_five_tables_and_the_map_and_a_second_run_the_same(spark
 
     for options, ids in (([], ["9", "10", "9"]), (["--text-ids"], ["10", "9", "9"])):
         sorted_output = tmp_path / "sorted"
-        assert main(["export", str(tmp_path / "out"), settings.manifest, str(sorted_output), *options]) == 0
+        paths = [str(tmp_path / "out"), settings.manifest, str(sorted_output)]
+        assert main(["export", *paths, *options]) == 0
         assert [row[1] for row in published_lines(spark, sorted_output, "item")] == ids
         assert [row[0] for row in published_lines(spark, sorted_output, "player")] == ["9", "10"]
         assert [row[0] for row in published_lines(spark, sorted_output, "dan")] == ["10", "9"]
@@ -139,15 +140,32 @@ def test_a_repaired_source_is_loaded_again_in_the_same_work_folder(spark, settin
     assert published(spark, tmp_path / "out") == RELEASE
 
 
-def test_nothing_is_published_when_one_table_fails(spark, settings, tmp_path):
-    (tmp_path / "grades.csv").write_text("item_type,item_id,level,title\ncourse,9,master,Last\n")
-    with pytest.raises(Exception, match="'master', which is not an integer"):
+def test_a_lenient_run_reports_what_it_skips(spark, settings, tmp_path, caplog):
+    with open(tmp_path / "grades.csv", "a") as file:
+        file.write("too,many,fields,in,this,line\n")
+    assert build(settings, tmp_path / "out", "--lenient") == 0
+    assert published(spark, tmp_path / "out") == RELEASE
+    assert f"Difficulty table {tmp_path}/grades.csv (Grades) is unreadable" in caplog.messages
+    quarantine = WorkFolder(spark, settings.work).table("quarantine").read()
+    assert tuples(quarantine) == [("Grades", 3, 2, "too,many,fields,in,this,line")]
+    with pytest.raises(SourceError):
         warehouse.build_warehouse(spark, settings, tmp_path / "out")
+
+
+def test_nothing_is_published_when_one_table_fails(spark, settings, tmp_path, capsys):
+    (tmp_path / "grades.csv").write_text("item_type,item_id,level,title\ncourse,9,master,Last\n")
+    assert build(settings, tmp_path / "out") == 1
+    assert "'master', which is not an integer" in capsys.readouterr().err
     assert Versions(spark, tmp_path / "out").current() is None
     assert stored_map(spark, settings) == UPDATED_MAP[:1]
 
 
-def test_a_continued_run_reads_neither_sources_nor_feeds_again(spark, settings, tmp_path, monkeypatch):
+def test_a_missing_landed_table_is_named(spark, tmp_path, capsys):
+    assert main(["query", "best_records", str(tmp_path)]) == 1
+    assert "api_rankings.parquet" in capsys.readouterr().err
+
+
+def test_a_continued_run_reads_neither_sources_nor_feeds(spark, settings, tmp_path, monkeypatch):
     def disk_full(*_):
         raise OSError("disk full")
 
@@ -162,7 +180,8 @@ def test_a_continued_run_reads_neither_sources_nor_feeds_again(spark, settings,
 
 def test_a_taken_over_cache_is_used_only_where_it_is_marked_complete(spark, settings, tmp_path):
     assert build(settings, tmp_path / "out", "--take-over-cache") == 0
-    assert published(spark, tmp_path / "out")["player"] == [["10", ' "Q" '], ["7", "Earlier"], ["9", "NA"]]
+    players = published(spark, tmp_path / "out")["player"]
+    assert players == [["10", ' "Q" '], ["7", "Earlier"], ["9", "NA"]]
     charts = [row[:3] for row in published(spark, tmp_path / "out")["record"] if row[0] == "bms"]
     assert charts == [["bms", "10", "10"], ["bms", "9", "7"]]
 
@@ -186,7 +205,8 @@ def test_a_collection_that_stops_between_batches_loses_and_doubles_nothing(spark
     expected = stated_result("resume_collection", messy_dir)
     resumed = Collection(plan.work).complete(plan.items, plan.feed, batches=2)
     assert_same_table(resumed.drop("origin"), expected.drop_columns("origin"))
-    assert 0 < resumed.filter("origin = 'feed'").count() < expected["origin"].to_pylist().count("feed")
+    due_at_first = expected["origin"].to_pylist().count("feed")
+    assert 0 < resumed.filter("origin = 'feed'").count() < due_at_first
     again = Collection(plan.work).complete(plan.items, plan.feed)
     assert bag(again) == bag(resumed.replace("feed", "cache", "origin"))
 
@@ -198,7 +218,8 @@ def test_the_map_update_takes_a_parameter_file_and_can_be_repeated(spark, settin
     for _ in range(2):
         assert main(["update-map", str(parameters)]) == 0
         assert stored_map(spark, settings) == UPDATED_MAP
-    assert tuples(WorkFolder(spark, settings.work).table("unresolved_hashes").read()) == [("unknown", 1)]
+    unresolved = WorkFolder(spark, settings.work).table("unresolved_hashes").read()
+    assert tuples(unresolved) == [("unknown", 1)]
 
 
 def test_a_parameter_file_with_an_unknown_key_is_refused(spark, tmp_path, capsys):
@@ -207,7 +228,7 @@ def test_a_parameter_file_with_an_unknown_key_is_refused(spark, tmp_path, capsys
     assert "manifests" in capsys.readouterr().err
 
 
-def test_the_bootstrap_reports_what_it_skips_and_reuses_what_it_loaded(spark, settings, tmp_path, caplog):
+def test_the_bootstrap_reports_skips_and_reuses_what_it_loaded(spark, settings, tmp_path, caplog):
     directory = Landing(spark, settings.landing).path("directory_pages")
     command = ["bootstrap-map", settings.landing, directory, settings.work, str(tmp_path / "map")]
     for _ in range(2):
@@ -226,14 +247,42 @@ def test_merging_maps_quarantines_invalid_entries(spark, settings):
     assert tuples(quarantine) == [(1, 2, "short")]
 
 
+def test_a_parquet_map_is_exported_as_json(spark, tmp_path):
+    land(tmp_path, hash_map=[(5, "b", "bms", "1"), (7, "a", "bms", "2"), (9, "b", "course", "3")])
+    assert main(["export-map", f"{tmp_path}/hash_map.parquet", f"{tmp_path}/json"]) == 0
+    (path,) = Path(StoredMap(spark, tmp_path / "json").location()).glob("*/part-*")
+    assert path.read_text() == '{"b":["course","3"],"a":["bms","2"]}\n'
+
+
+def test_releases_are_compared_and_archived(spark, tmp_path):
+    kept, gone = ("bms", "1", 1, 3, 0, 0, 0), ("bms", "1", 2, 3, None, 0, 0)
+    output, archive, changes = (str(tmp_path / name) for name in ("out", "archive", "changes"))
+    for records, status in (([kept, gone], 1), ([kept, kept, kept], 0)):
+        tables = {name: spark.createDataFrame([], schema) for name, schema in PUBLISHED.items()}
+        tables["record"] = spark.createDataFrame(records, PUBLISHED["record"])
+        warehouse.publish(spark, tables, output)
+        assert main(["archive", output, archive]) == 0
+        assert main(["diff", output, "--output", changes]) == status
+
+    assert tuples(VersionedTable(spark, archive).read()) == [
+        (*kept, "unchanged"),
+        (*gone, "retained"),
+    ]
+    found = VersionedTable(spark, changes).read().select("output", "player_id", "change")
+    assert tuples(found) == [("record", 1, 2), ("record", 2, -1)]
+
+
 def test_accepted_and_quarantined_rows_are_the_whole_feed(spark, messy_dir, tmp_path):
     api = Landing(spark, messy_dir).verified_table("api_rankings")
-    accepted, quarantine = validate_feed(api, tmp_path)
+    assert main(["validate-feed", messy_dir, str(tmp_path)]) == 0
+    version = Versions(spark, tmp_path).current()
+    accepted = spark.read.parquet(f"{version}/accepted")
+    quarantine = spark.read.parquet(f"{version}/quarantine")
     assert bag(accepted) + bag(quarantine.drop("reasons")) == bag(api)
 
 
 def test_queries_and_streams_run_from_the_command_line(spark, settings, tmp_path, capsys):
-    assert main(["query", "best_records", settings.landing, "--output", str(tmp_path / "best")]) == 0
+    assert main(["query", "best_records", settings.landing, f"--output={tmp_path}/best"]) == 0
     assert VersionedTable(spark, tmp_path / "best").read().count() == 2
     parameters = tmp_path / "parameters.json"
     parameters.write_text(json.dumps(vars(settings)))

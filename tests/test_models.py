@@ -11,7 +11,7 @@ from lampboard.models import results, scales, segments
 from lampboard.models.holdout import held_out, held_out_player
 from lampboard.queries import collection, models
 from lampboard.schemas import ITEM_KEY
-from tests.helpers import assert_same_table, stated_result
+from tests.helpers import assert_same_table, side_by_side, stated_result
 
 PAIR = ["item_hash", "player_id"]
 CHANCES = ["p_easy", "p_normal", "p_hard", "p_fullcombo"]
@@ -21,8 +21,22 @@ def stated(name: str, data_dir: str) -> pd.DataFrame:
     return stated_result(name, data_dir).to_pandas()
 
 
-def fetch(query, spark, data_dir: str) -> pd.DataFrame:
-    return query(spark, data_dir).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def fetch(spark, tiny_dir, small_dir, messy_dir):
+    """Gives the result of a model query on a folder."""
+    cases = [
+        (models.ability_and_difficulty, tiny_dir),
+        (models.level_calibration, messy_dir),
+        (models.predict_lamps, small_dir),
+        (models.predict_scores, small_dir),
+        (models.estimate_levels, small_dir),
+        (models.predict_grades, small_dir),
+        (models.recommend_boards, small_dir),
+        (models.recommend_boards, messy_dir),
+        (models.player_segments, small_dir),
+    ]
+    with side_by_side(spark, cases) as wait_for:
+        yield lambda query, data_dir: wait_for(query, data_dir).to_pandas()
 
 
 def keys(table: pd.DataFrame, columns: list[str]) -> list[tuple]:
@@ -30,7 +44,8 @@ def keys(table: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def is_held_out(first: pd.Series, second: pd.Series) -> np.ndarray:
-    digests = (hashlib.md5(f"{a}|{b}".encode()).hexdigest() for a, b in zip(first, second, strict=True))
+    pairs = zip(first, second, strict=True)
+    digests = (hashlib.md5(f"{a}|{b}".encode()).hexdigest() for a, b in pairs)
     return np.array([digest[0] in "012" for digest in digests])
 
 
@@ -56,7 +71,7 @@ def exact_ratings(outcomes: pd.DataFrame) -> dict[tuple[str, str], float]:
         chance = 1 / (1 + np.exp(-design @ values))
         curvature = (design.T * chance * (1 - chance)) @ design + np.eye(len(values))
         values += np.linalg.solve(curvature, design.T @ (outcomes.outcome - chance) - values)
-    subjects = [("player", str(p)) for p in players.columns] + [("board", b) for b in boards.columns]
+    subjects = [("player", str(p)) for p in players] + [("board", board) for board in boards]
     return dict(zip(subjects, 1000 + 100 * values, strict=True))
 
 
@@ -65,9 +80,9 @@ def pass_outcomes(data_dir: str) -> pd.DataFrame:
     return best.assign(outcome=(best.lamp >= 3).astype(int))
 
 
-def test_ratings_reach_the_optimum(spark, tiny_dir):
+def test_ratings_reach_the_optimum(fetch, tiny_dir):
     outcomes = pass_outcomes(tiny_dir)
-    found = fetch(models.ability_and_difficulty, spark, tiny_dir).set_index(["kind", "subject"])
+    found = fetch(models.ability_and_difficulty, tiny_dir).set_index(["kind", "subject"])
     assert found.rating.to_dict() == pytest.approx(exact_ratings(outcomes), abs=1e-4)
     for kind, column in (("player", "player_id"), ("board", "item_hash")):
         by_subject = outcomes.outcome.groupby(outcomes[column].astype(str))
@@ -85,19 +100,19 @@ def test_ratings_of_lopsided_and_unconnected_subjects_reach_the_optimum(spark):
     assert found == pytest.approx(exact_ratings(outcomes), abs=1e-4)
 
 
-def test_levels_are_calibrated_by_their_items_ratings(spark, messy_dir):
+def test_levels_are_calibrated_by_their_items_ratings(fetch, messy_dir):
     ratings = exact_ratings(pass_outcomes(messy_dir))
     items = stated("item_list", messy_dir).query("route == 'api'")
     items = items.assign(rating=[ratings.get(("board", board)) for board in items.item_hash])
     listed = stated("level_table", messy_dir).dropna().drop_duplicates().merge(items, on=ITEM_KEY)
     by_level = listed.dropna(subset="rating").groupby(["table_name", "level"]).rating
     expected = by_level.agg(n_rated="size", mean_rating="mean", min_rating="min", max_rating="max")
-    found = fetch(models.level_calibration, spark, messy_dir).set_index(["table_name", "level"])
+    found = fetch(models.level_calibration, messy_dir).set_index(["table_name", "level"])
     pd.testing.assert_frame_equal(found.sort_index(), expected, rtol=1e-7)
 
 
-def test_lamp_chances_beat_each_boards_shares(spark, small_dir):
-    rows = fetch(models.predict_lamps, spark, small_dir)
+def test_lamp_chances_beat_each_boards_shares(fetch, small_dir):
+    rows = fetch(models.predict_lamps, small_dir)
     assert keys(rows, [*PAIR, "lamp"]) == keys(pass_outcomes(small_dir), [*PAIR, "lamp"])
     assert (rows.held_out == is_held_out(rows.item_hash, rows.player_id)).all()
     chances = rows[CHANCES].to_numpy()
@@ -106,21 +121,23 @@ def test_lamp_chances_beat_each_boards_shares(spark, small_dir):
     reached = pd.DataFrame({lamp: rows.lamp >= lamp for lamp in range(2, 6)}).astype(float)
     training = reached[~rows.held_out]
     shares = training.groupby(rows.item_hash).mean().reindex(rows.item_hash).fillna(training.mean())
-    model, baseline = (((reached - p)[rows.held_out] ** 2).mean(axis=None) for p in (chances, shares.values))
+    errors = ((reached - guess)[rows.held_out] for guess in (chances, shares.values))
+    model, baseline = ((error**2).mean(axis=None) for error in errors)
     assert model <= 0.8 * baseline
 
 
-def test_expected_scores_beat_each_boards_mean(spark, small_dir):
-    rows = fetch(models.predict_scores, spark, small_dir)
+def test_expected_scores_beat_each_boards_mean(fetch, small_dir):
+    rows = fetch(models.predict_scores, small_dir)
     best = stated("best_records", small_dir).dropna(subset="score")
     assert keys(rows, [*PAIR, "score"]) == keys(best, [*PAIR, "score"])
     assert np.isfinite(rows.expected_score).all() and (rows.expected_score >= 0).all()
     assert error_ratio(rows, "item_hash", "score", "expected_score") <= 0.55
 
 
-def test_estimated_levels_beat_each_tables_mean(spark, small_dir):
-    rows = fetch(models.estimate_levels, spark, small_dir)
-    expected = stated("level_numbers", small_dir).merge(stated("item_table", small_dir), on=ITEM_KEY)
+def test_estimated_levels_beat_each_tables_mean(fetch, small_dir):
+    rows = fetch(models.estimate_levels, small_dir)
+    played = stated("item_table", small_dir)
+    expected = stated("level_numbers", small_dir).merge(played, on=ITEM_KEY)
     trains = expected.level_number.notna() & ~is_held_out(expected.item_type, expected.item_id)
     columns = ["table_name", *ITEM_KEY, "level_number"]
     trained = expected[expected.table_name.isin(expected.table_name[trains])]
@@ -129,8 +146,8 @@ def test_estimated_levels_beat_each_tables_mean(spark, small_dir):
     assert error_ratio(rows, "table_name", "level_number", "estimated_level") <= 0.55
 
 
-def test_predicted_grades_beat_each_tables_mean(spark, small_dir):
-    rows = fetch(models.predict_grades, spark, small_dir)
+def test_predicted_grades_beat_each_tables_mean(fetch, small_dir):
+    rows = fetch(models.predict_grades, small_dir)
     grades, players = stated("player_grades", small_dir), stated("player_table", small_dir)
     tables = set(grades.dan_name[grades.player_id % 5 != 0])
     everyone = sorted((player, table) for player in players.player_id for table in tables)
@@ -141,7 +158,8 @@ def test_predicted_grades_beat_each_tables_mean(spark, small_dir):
 
 
 def test_held_out_results_influence_no_prediction(spark, messy_dir):
-    best, api = collection.best_records(spark, messy_dir), collection.conform_ranking(spark, messy_dir)
+    best = collection.best_records(spark, messy_dir)
+    api = collection.conform_ranking(spark, messy_dir)
     hidden = held_out(*PAIR)
     changed = best.withColumns(
         {
@@ -156,7 +174,8 @@ def test_held_out_results_influence_no_prediction(spark, messy_dir):
 
 
 def test_held_out_levels_influence_no_estimate(spark, messy_dir):
-    record, level = (spark.createDataFrame(stated_result(n, messy_dir)) for n in ("record_table", "level_table"))
+    names = ("record_table", "level_table")
+    record, level = (spark.createDataFrame(stated_result(name, messy_dir)) for name in names)
     changed = level.withColumn("level", F.when(held_out(*ITEM_KEY), "999").otherwise(level.level))
     before = scales.estimate_levels(record, level).drop("level_number").toArrow()
     assert_same_table(scales.estimate_levels(record, changed).drop("level_number"), before)
@@ -173,15 +192,15 @@ def test_neither_held_out_grades_nor_grade_courses_influence_a_predicted_grade(s
 
 
 @pytest.mark.parametrize("folder, least_gain", [("small_dir", 1.8), ("messy_dir", 0)])
-def test_recommendations_are_eligible_and_beat_popularity(spark, request, folder, least_gain):
+def test_recommendations_are_eligible_and_beat_popularity(fetch, request, folder, least_gain):
     data_dir = request.getfixturevalue(folder)
     plays = stated("board_plays", data_dir)
     hidden = is_held_out(plays.item_hash, plays.player_id)
     proofs, training = set(keys(plays[hidden], PAIR)), plays[~hidden]
     popular = training.groupby("item_hash").size().sort_values(ascending=False, kind="stable").index
-    rows = fetch(models.recommend_boards, spark, data_dir)
+    rows = fetch(models.recommend_boards, data_dir)
     assert set(rows.player_id) <= set(training.player_id)
-    assert list(rows.hit) == [pair in proofs for pair in zip(rows.item_hash, rows.player_id, strict=True)]
+    assert list(rows.hit) == [pair in proofs for pair in rows[PAIR].itertuples(index=False)]
 
     popular_hits, by_player = 0, dict(list(rows.groupby("player_id")))
     for player, played in training.groupby("player_id").item_hash.agg(set).items():
@@ -193,13 +212,15 @@ def test_recommendations_are_eligible_and_beat_popularity(spark, request, folder
     assert rows.hit.sum() >= least_gain * popular_hits
 
 
-def test_segments_are_tight(spark, small_dir):
+def test_segments_are_tight(fetch, small_dir):
     ranks = stated("leaderboard_ranks", small_dir).merge(pass_outcomes(small_dir), on=PAIR)
     players = ranks.groupby("player_id").agg(
-        log_boards=("lamp", "size"), mean_lamp=("lamp", "mean"), mean_percentile=("percentile", "mean")
+        log_boards=("lamp", "size"),
+        mean_lamp=("lamp", "mean"),
+        mean_percentile=("percentile", "mean"),
     )
     expected = players[players.log_boards >= 5].assign(log_boards=lambda p: np.log(p.log_boards))
-    rows = fetch(models.player_segments, spark, small_dir).set_index("player_id").sort_index()
+    rows = fetch(models.player_segments, small_dir).set_index("player_id").sort_index()
     pd.testing.assert_frame_equal(rows[segments.FEATURES], expected)
 
     points = (expected - expected.mean()) / expected.std(ddof=0)

@@ -29,7 +29,9 @@ def test_neighbours_meet_across_the_cuts_in_a_board(spark, many_partitions):
     for board in boards:
         line = sorted((-score, player) for b, player, score in rows if b == board)
         for place, (score, player) in enumerate(line):
-            expected += [(player, other, score == theirs) for theirs, other in line[place + 1 : place + 4]]
+            behind = line[place + 1 : place + 4]
+            expected += [(player, other, score == theirs) for theirs, other in behind]
 
-    best = spark.createDataFrame([*rows, ("a", 99, None)], "item_hash string, player_id long, score long")
+    rows.append(("a", 99, None))
+    best = spark.createDataFrame(rows, "item_hash string, player_id long, score long")
     assert tuples(meetings(best, reach=3, stretch_length=4)) == sorted(expected)

@@ -24,7 +24,11 @@ def test_each_item_takes_the_latest_fetch_of_exactly_one_feed(spark):
         ("bms", "2", 5, "no fallback", "HARD", 1, 1, 1, 20, at(days=0)),
         ("course", "1", None, "anon", "PERFECT", 1, 1, 1, 21, at(days=0)),
     ]
-    items = [("bms", "1", "h", "api"), ("bms", "2", "quiet", "api"), ("course", "1", None, "detail")]
+    items = [
+        ("bms", "1", "h", "api"),
+        ("bms", "2", "quiet", "api"),
+        ("course", "1", None, "detail"),
+    ]
     feed = rankings.union_feeds(
         spark.createDataFrame(api, LANDED["api_rankings"]),
         spark.createDataFrame(detail, LANDED["detail_rankings"]),
@@ -71,7 +75,7 @@ def graded(spark):
         ("course", "3", "Single", "master"),
         ("course", "1", "Songs", "★50"),
     ]
-    flags = [("Single", True), ("Single", True), ("Double", False), ("Double", True), ("Songs", False)]
+    flags = [*[("Single", True)] * 2, ("Double", False), ("Double", True), ("Songs", False)]
     return grades.grade_levels(
         spark.createDataFrame(levels, PUBLISHED["level"]),
         spark.createDataFrame(flags, "name string, is_dan boolean"),

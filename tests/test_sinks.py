@@ -88,7 +88,8 @@ def test_hash_lists_are_json_arrays(spark, tmp_path):
     hashes = AWKWARD_TEXTS[::20]
     table = spark.createDataFrame([(item_hash,) for item_hash in hashes], "item_hash string")
     write_hash_lists(table, str(tmp_path / "lists"), per_array=25)
-    lines = [line for path in tmp_path.glob("lists/part-*") for line in path.read_bytes().splitlines()]
+    paths = tmp_path.glob("lists/part-*")
+    lines = [line for path in paths for line in path.read_bytes().splitlines()]
     assert len(lines) > 1
     assert sorted(item_hash for line in lines for item_hash in json.loads(line)) == hashes
     assert bag(read_hash_lists(spark, str(tmp_path / "lists"))) == bag(table)

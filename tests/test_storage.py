@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lampboard.errors import SchemaError
+from lampboard.errors import SchemaError, WorkFolderError
 from lampboard.sources.landing import Landing
+from lampboard.storage import scratch
 from lampboard.storage.scratch import CHECKPOINT_SETTING, LoopState, scratch_folder
 from lampboard.storage.versions import VersionedTable
 from lampboard.storage.work_folder import WorkFolder
@@ -32,6 +33,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster_session({}), "x")
 
 
+def test_cleaning_up_spares_what_others_keep_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "lampboard-of-another-run").mkdir()
+    assert scratch.materialize(spark.range(3), "numbers").count() == 3
+    scratch.remove_own_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["lampboard-of-another-run"]
+
+
 def test_a_loop_keeps_only_its_latest_step(spark):
     loop = LoopState("test")
     first, _ = loop.save(spark.range(4), total=F.sum("id"))
@@ -60,6 +69,14 @@ def test_a_finished_stage_is_not_built_again(spark, tmp_path):
     assert WorkFolder(spark, tmp_path).stage("numbers", pytest.fail).count() == 3
 
 
+def test_a_stage_built_with_other_parameters_is_refused(spark, tmp_path):
+    work = WorkFolder(spark, tmp_path)
+    work.stage("numbers", lambda: spark.range(3), {"manifest": "表.csv"})
+    assert work.stage("numbers", pytest.fail, {"manifest": "表.csv"}).count() == 3
+    with pytest.raises(WorkFolderError, match="other.csv"):
+        work.stage("numbers", pytest.fail, {"manifest": "other.csv"})
+
+
 @pytest.mark.parametrize(
     "change",
     [

@@ -11,7 +11,15 @@ from lampboard.streaming.intake import CrawlSessionStream
 from lampboard.streaming.records import LampUpgradeStream
 from lampboard.streaming.registry import STREAM_JOBS
 from lampboard.streaming.table import StreamTable, latest_per
-from tests.helpers import assert_same_table, at, land, land_file, landed_table, stated_result, tuples
+from tests.helpers import (
+    assert_same_table,
+    at,
+    land,
+    land_file,
+    landed_table,
+    stated_result,
+    tuples,
+)
 from tests.messy_tables import messy_tables
 
 
