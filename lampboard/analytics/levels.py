@@ -126,8 +126,12 @@ def table_overlap(level: DataFrame) -> DataFrame:
 
 
 def _correlation(x: Column, y: Column) -> Column:
-    """Pearson's correlation, null for a constant side, where ``corr`` would divide by zero."""
-    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    """Pearson's correlation, or null if a side is constant.
+
+    That is told from the range, as rounding can leave a constant with a tiny variance.
+    """
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
 
 
 def level_calibration(level: DataFrame, item_ratings: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lampboard.functions.missing import blank_to_null
 
 # Possessive quantifiers keep matching linear in time and free of recursion on long fields.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'{_OPEN_FIELD}"|[^",\r\n]*+'
 _RECORD = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
 
 
@@ -19,6 +20,11 @@ def drop_byte_order_mark(text: Column) -> Column:
     return F.regexp_replace(text, r"\A\x{FEFF}", "")
 
 
+def ends_in_open_field(text: Column) -> Column:
+    """Whether ``text`` is the start of a record that breaks off inside a quoted field."""
+    return text.rlike(rf"\A(?:(?:{_FIELD}),)*+{_OPEN_FIELD}\z")
+
+
 def _raw_fields(record: Column) -> Column:
     """The fields of one record, still quoted; null unless it is a valid, non-empty record."""
     valid = (record != "") & record.rlike(rf"\A{_RECORD}\z")

@@ -6,10 +6,15 @@ files are read as text and cut into records instead.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lampboard.functions.csv_text import csv_fields, drop_byte_order_mark, field_named
+from lampboard.functions.csv_text import (
+    csv_fields,
+    drop_byte_order_mark,
+    ends_in_open_field,
+    field_named,
+)
 from lampboard.schemas import LANDED
 from lampboard.sources.parsing import verdict, with_parsed
 from lampboard.storage import files
@@ -56,7 +61,8 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("text"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
+        ends_in_open_field(F.col("value")).alias("opens"),
+        ends_in_open_field(F.concat(F.lit('"'), "value")).alias("stays_open"),
     )
     records = materialize(_join_quoted_lines(materialize(lines, "csv-lines")), "csv-records")
     headers = records.groupBy("file").agg(
@@ -70,48 +76,68 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its number in the file and the count of quotes that precede it."""
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(*earlier)
-    earlier_lines = Window.partitionBy(*_BLOCK).orderBy("arrival").rowsBetween(*earlier)
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("lines"), F.sum("quotes").alias("quotes"))
-        .select(
-            *_BLOCK,
-            F.zeroifnull(F.sum("lines").over(earlier_blocks)).alias("lines_before"),
-            F.zeroifnull(F.sum("quotes").over(earlier_blocks)).alias("quotes_before"),
-        )
-    )
-    return lines.join(blocks, _BLOCK).withColumns(
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Turn lines into records. A record goes on for as long as a quoted field is open.
+
+    Whether one is open after a line is told by ``opens`` if none was open before it, and otherwise
+    by ``stays_open``. Each block is followed under both assumptions, so that no block has to wait
+    for the one before it.
+    """
+    in_block = Window.partitionBy(*_BLOCK).orderBy("arrival")
+    lines = _accumulate_quoting(lines, in_block)
+    is_open = F.when(F.col("starts_open"), F.col("stays_open")).otherwise(F.col("opens"))
+    numbered = lines.join(_block_starts(lines), _BLOCK).withColumns(
         {
-            "row_ord": F.col("lines_before") + F.count("*").over(earlier_lines),
-            "quotes_before": F.col("quotes_before")
-            + F.zeroifnull(F.sum("quotes").over(earlier_lines)),
+            "row_ord": F.col("lines_before") + _sum_before(F.lit(1), in_block),
+            "record": F.col("records_before") + _sum_before((~is_open).cast("int"), in_block),
         }
     )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_ord", "text")))["text"], "\n")
+    return (
+        numbered.groupBy("file", "record")
+        .agg(F.min("row_ord").alias("row_ord"), F.regexp_replace(text, r"\r\z", "").alias("line"))
+        .filter(F.col("line") != "")
+    )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines into records: after an odd number of quotes a line continues the one before."""
-    own_start = F.when(F.col("quotes_before") % 2 == 0, F.col("row_ord"))
-    in_block = Window.partitionBy(*_BLOCK).orderBy("arrival")
-    numbered = _number_lines(lines).withColumn("start", F.max(own_start).over(in_block))
-    earlier_blocks = Window.partitionBy("file").orderBy("block")
-    carried = (
-        numbered.groupBy(*_BLOCK)
-        .agg(F.max("start").alias("last_start"))
-        .withColumn(
-            "carried_start",
-            F.max("last_start").over(earlier_blocks.rowsBetween(Window.unboundedPreceding, -1)),
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Whether each block ``starts_open``, and how many lines and records end before it."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(~F.col("opens")).alias("ends_if_closed"),
+        F.count_if(~F.col("stays_open")).alias("ends_if_open"),
+        *(F.max_by(name, "arrival").alias(name) for name in ("opens", "stays_open")),
+    )
+    n_ends = F.when(F.col("starts_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
+    return (
+        _accumulate_quoting(blocks, in_file)
+        .withColumn("starts_open", F.lag("opens", 1, False).over(in_file))
+        .select(
+            *_BLOCK,
+            "starts_open",
+            _sum_before(F.col("n_lines"), in_file).alias("lines_before"),
+            _sum_before(n_ends, in_file).alias("records_before"),
         )
     )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_ord", "text")))["text"], "\n")
+
+
+def _accumulate_quoting(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make each piece's ``opens`` and ``stays_open`` speak for all text up to its end.
+
+    A piece in which the two agree makes everything before it irrelevant. From there on, each piece
+    that ``opens`` turns the state around.
+    """
+    opens, turns = F.col("opens"), F.col("turns")
+    forgotten = F.max(F.when(opens == F.col("stays_open"), turns - opens.cast("int"))).over(order)
+    odd = (turns - F.zeroifnull("forgotten")) % 2 == 1
     return (
-        numbered.join(carried, _BLOCK)
-        .groupBy("file", F.coalesce("start", "carried_start").alias("start"))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("line"))
-        .filter(F.col("line") != "")
-        .withColumnRenamed("start", "row_ord")
+        pieces.withColumn("turns", F.count_if(opens).over(order))
+        .withColumn("forgotten", forgotten)
+        .withColumns({"opens": odd, "stays_open": odd != F.isnull("forgotten")})
+        .drop("turns", "forgotten")
     )
+
+
+def _sum_before(value: Column, order: WindowSpec) -> Column:
+    return F.sum(value).over(order) - value

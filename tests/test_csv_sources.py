@@ -80,6 +80,15 @@ def test_files_are_read_in_order_even_when_blocks_cut_through_records(
     assert list(map(tuple, found)) == expected
 
 
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
+    path = tmp_path / "table.csv"
+    path.write_text('item_id,title\n1,12" mix\n2,"two\nlines"\n3,7"\n4,plain\n5,"\n"\n6,last\n')
+    parsed = parse_local_lines(read_records(spark, [str(path)]))
+    titles = tuples(readable_rows(parsed).select("item_id", "title"))
+    assert titles == [("2", "two\nlines"), ("4", "plain"), ("5", "\n"), ("6", "last")]
+    assert tuples(unreadable_rows(parsed, "row_ord")) == [(1, '1,12" mix'), (4, '3,7"')]
+
+
 def test_manifest_file_keeps_its_order_and_resolves_against_its_folder(spark, tmp_path):
     path = tmp_path / "list.csv"
     path.write_text('is_dan,path,name\n0,https://a.example/t,Z\nTrue,./g.csv,"A, B"\n,,NA\n')
