@@ -1,73 +1,80 @@
-"""Analyses of who played what: alike boards, alike accounts and the dense core."""
+"""Boards with alike sets of players, and accounts with alike sets of boards.
+
+Boards or accounts with equal sets are copies of one original. Only originals are compared, and
+their results are then handed on to the copies.
+"""
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.operators.graphs import dense_core
+from lampboard.analytics.play_graph import PlayGraph
 from lampboard.operators.joins import bring_together, join_summary
-from lampboard.operators.ordering import top_per_key, with_position
-from lampboard.operators.overlap import shared_groups
+from lampboard.operators.ordering import top_per_key
+from lampboard.operators.overlap import equal_sets, shared_groups
 from lampboard.storage.scratch import materialize
 
 # Unrelated accounts overlap a little, through the boards that nearly everyone plays.
 BACKGROUND_JACCARD = 0.15
 
 
-@dataclass(frozen=True)
-class PlayGraph:
-    """Distinct ``plays (board, player_id)`` and the ``boards (board, item_hash)`` they refer to.
+def _originals(sets: DataFrame) -> DataFrame:
+    return sets.filter(F.col("member") == F.col("original")).select("member", "size")
+
+
+def _jaccard(size_a: str, size_b: str) -> Column:
+    n_shared = F.col("n_shared")
+    return n_shared / (F.col(size_a) + F.col(size_b) - n_shared)
+
+
+def board_sets(graph: PlayGraph, min_players: int) -> DataFrame:
+    """The stored ``equal_sets`` of the boards with at least ``min_players``."""
+    return materialize(equal_sets(graph.plays.toDF("member", "group"), min_players), "board-sets")
 
-    Boards are numbered from 0, the most fetched first. Both tables are stored, and the analyses
-    shuffle these numbers instead of hashes of up to 160 characters.
-    """
 
-    boards: DataFrame
-    plays: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "PlayGraph":
-        """The graph of any rows with ``item_hash`` and ``player_id``."""
-        rows = rows.filter(F.col("player_id").isNotNull())
-        ranked = with_position(rows.groupBy("item_hash").count(), [F.desc("count"), "item_hash"])
-        boards = ranked.select(F.col("position").alias("board"), "item_hash")
-        plays = rows.join(boards, "item_hash").select("board", "player_id").distinct()
-        return cls(boards, materialize(plays, "plays"))
-
-    def neighbours(self, min_shared: int) -> DataFrame:
-        """Both directions of each two boards, ``this`` and ``that``, with enough shared players.
-
-        Each is a struct of ``board``, ``item_hash`` and ``audience``.
-        """
-        audiences = self.plays.groupBy("board").agg(F.count("*").alias("audience"))
-        described = self.boards.join(audiences, "board")
-        described = described.select("board", F.struct("board", "item_hash", "audience"))
-        pairs = materialize(shared_groups(self.plays.toDF("member", "group"), min_shared), "pairs")
-        views = [
-            F.struct(F.col(this).alias("this"), F.col(that).alias("that"))
-            for this, that in (("a", "b"), ("b", "a"))
-        ]
-        with_a = join_summary(pairs, described.toDF("member", "a"), "member")
-        return join_summary(with_a, described.toDF("other", "b"), "other").select(
-            F.inline(F.array(*views)), "n_shared"
-        )
-
-
-def _jaccard(size_a: Column, size_b: Column) -> Column:
-    return F.col("n_shared") / (size_a + size_b - F.col("n_shared"))
+def neighbouring_boards(graph: PlayGraph, sets: DataFrame, min_shared: int) -> DataFrame:
+    """Both directions of each two originals in ``board_sets`` with ``min_shared`` common players.
+
+    The columns are ``board``, ``audience``, ``other``, ``other_audience`` and ``n_shared``.
+    """
+    sizes = _originals(sets)
+    memberships = graph.plays.toDF("member", "group").join(sizes, "member", "left_semi")
+    pairs = (
+        materialize(shared_groups(memberships, min_shared), "pairs")
+        .join(sizes, "member")
+        .join(sizes.toDF("other", "other_size"), "other")
+    )
+    forwards = pairs.select("member", "size", "other", "other_size", "n_shared")
+    backwards = pairs.select("other", "other_size", "member", "size", "n_shared")
+    columns = ["board", "audience", "other", "other_audience", "n_shared"]
+    return forwards.union(backwards).toDF(*columns)
 
 
 def similar_boards(graph: PlayGraph, per_board: int = 10, min_shared: int = 5) -> DataFrame:
-    """For each board, the boards whose audiences are most like its own. Exact."""
-    alike = graph.neighbours(min_shared).select(
-        "this.item_hash",
-        F.col("that.item_hash").alias("other_hash"),
-        "n_shared",
-        _jaccard(F.col("this.audience"), F.col("that.audience")).alias("jaccard"),
+    """For each board, the boards whose audiences are most like its own. Exact.
+
+    Ties go to the smaller hash, so of any number of copies only the first few can make a list: one
+    more than it has places, since a board doesn't list itself.
+    """
+    sets = board_sets(graph, min_shared)
+    others = neighbouring_boards(graph, sets, min_shared).select(
+        "board", "other", "n_shared", _jaccard("audience", "other_audience").alias("jaccard")
+    )
+    own_copies = _originals(sets).select("member", "member", "size", F.lit(1.0))
+    named = sets.join(graph.boards.toDF("member", "item_hash"), "member")
+    named = named.select("original", "item_hash")
+    foremost = top_per_key(named, ["original"], ["item_hash"], per_board + 1).drop("rank")
+    alike = join_summary(others.union(own_copies), foremost.toDF("other", "other_hash"), "other")
+
+    closest_first = [F.desc("jaccard"), "other_hash"]
+    shortlists = top_per_key(alike, ["board"], closest_first, per_board + 1)
+    listed = (
+        join_summary(named.toDF("board", "item_hash"), shortlists, "board")
+        .filter(F.col("item_hash") != F.col("other_hash"))
+        .select("item_hash", "other_hash", "n_shared", "jaccard")
     )
-    return top_per_key(alike, ["item_hash"], [F.desc("jaccard"), "other_hash"], per_board)
+    return top_per_key(listed, ["item_hash"], closest_first, per_board)
 
 
 def minhash_shape(n_sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -86,51 +93,59 @@ def _minhash_buckets(plays: DataFrame, width: int, n_bands: int) -> DataFrame:
     """Each player as a ``member`` of one ``group`` per band, which alike players tend to share."""
     minima = [F.min(F.xxhash64("seed", F.lit(n))) for n in range(width)]
     return (
-        bring_together(plays, "player_id")
+        bring_together(plays, "member")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .withColumn("seed", F.xxhash64("board", "band"))
-        .groupBy(F.col("player_id").alias("member"), "band")
+        .groupBy("member", "band")
         .agg(F.xxhash64(*minima).alias("group"))
         .drop("band")
     )
 
 
-def similar_players(
-    graph: PlayGraph, threshold: float = 0.7, min_boards: int = 20, miss_rate: float = 0.01
+def _similar_sets(
+    plays: DataFrame, sizes: DataFrame, threshold: float, miss_rate: float
 ) -> DataFrame:
-    """Pairs of accounts whose sets of boards have a Jaccard similarity of at least ``threshold``.
-
-    MinHash bands propose the pairs and a join measures them exactly. Equal sets are always found.
-    """
-    sizes = graph.plays.groupBy("player_id").count().filter(F.col("count") >= min_boards)
-    sizes = materialize(sizes, "regulars")
-    plays = graph.plays.join(sizes, "player_id", "left_semi").select("player_id", "board")
+    """MinHash bands propose pairs of a ``member`` and an ``other``, and a join measures them."""
     buckets = _minhash_buckets(plays, *minhash_shape(sizes.count(), threshold, miss_rate))
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+    size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
     candidates = (
         shared_groups(materialize(buckets, "buckets"), 1)
-        .select(F.col("other").alias("player_a"), F.col("member").alias("player_b"))
-        .join(sizes.toDF("player_a", "size_a"), "player_a")
-        .join(sizes.toDF("player_b", "size_b"), "player_b")
-        .filter(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
+        .drop("n_shared")
+        .join(sizes, "member")
+        .join(sizes.toDF("other", "other_size"), "other")
+        .filter(size_ratio >= threshold)
     )
     return (
         materialize(candidates, "candidates")
-        .join(plays.toDF("player_a", "board"), "player_a")
-        .join(plays.toDF("player_b", "board"), ["player_b", "board"], "left_semi")
-        .groupBy("player_a", "player_b", size_a, size_b)
+        .join(plays, "member")
+        .join(plays.toDF("other", "board"), ["other", "board"], "left_semi")
+        .groupBy("member", "other", "size", "other_size")
         .agg(F.count("*").alias("n_shared"))
-        .select("player_a", "player_b", "n_shared", _jaccard(size_a, size_b).alias("jaccard"))
+        .select("member", "other", "n_shared", _jaccard("size", "other_size").alias("jaccard"))
         .filter(F.col("jaccard") >= threshold)
     )
 
 
-def active_core(graph: PlayGraph, min_boards: int = 10, min_players: int = 20) -> DataFrame:
-    """The plays among regular players and well-played boards, counting only such plays."""
-    core = dense_core(graph.plays, {"player_id": min_boards, "board": min_players})
-    return core.join(graph.boards, "board").select(
-        "item_hash",
-        "player_id",
-        F.col("player_id_degree").alias("player_plays"),
-        F.col("board_degree").alias("board_plays"),
+def similar_players(
+    graph: PlayGraph, threshold: float = 0.7, min_boards: int = 20, miss_rate: float = 0.01
+) -> DataFrame:
+    """Pairs of accounts whose sets of boards have a Jaccard similarity of at least ``threshold``.
+
+    Every pair is measured exactly. One right at the threshold is missed at ``miss_rate``, a closer
+    one more rarely and one with equal sets never.
+    """
+    plays = graph.plays.select("player_id", "board").toDF("member", "board")
+    sets = materialize(equal_sets(plays.toDF("member", "group"), min_boards), "player-sets")
+    sizes = _originals(sets)
+    others = _similar_sets(plays.join(sizes, "member", "left_semi"), sizes, threshold, miss_rate)
+    own_copies = sizes.select("member", "member", "size", F.lit(1.0))
+    accounts = sets.select("original", "member")
+    a, b = F.col("a"), F.col("b")
+    return (
+        others.union(own_copies)
+        .join(accounts.toDF("member", "a"), "member")
+        .join(accounts.toDF("other", "b"), "other")
+        .filter((F.col("member") != F.col("other")) | (a < b))
+        .withColumns({"player_a": F.least(a, b), "player_b": F.greatest(a, b)})
+        .select("player_a", "player_b", "n_shared", "jaccard")
     )

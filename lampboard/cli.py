@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = add(commands.build, "landing", "manifest", "hash_map", "work", "output")
     build.add_argument("--lenient", action="store_true", help="skip bad sources and grade levels")
+    build.add_argument("--seed-map", help="map to start from while hash_map is an empty folder")
     build.add_argument("--base", help="folder for the manifest's relative paths")
     build.add_argument("--batches", type=int, default=1, help="parts to collect leaderboards in")
     build.add_argument(

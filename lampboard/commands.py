@@ -28,6 +28,7 @@ def build(spark: SparkSession, args: Namespace) -> None:
         manifest=args.manifest,
         hash_map=args.hash_map,
         work=args.work,
+        seed_map=args.seed_map,
         strict=not args.lenient,
         base=args.base,
         payload_keys=dict(args.payload_key),

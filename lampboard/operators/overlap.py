@@ -23,6 +23,20 @@ LIST_LENGTH = 1_000
 SLICE_SIZE = 20_000
 
 
+def equal_sets(memberships: DataFrame, min_size: int) -> DataFrame:
+    """Each ``member`` of at least ``min_size`` groups, with that ``size`` and its ``original``.
+
+    The original is the smallest member with exactly the same groups, as told by a 128-bit
+    fingerprint. Comparing only originals keeps a crowd of copies from being paired with itself.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(n), "group")).alias(f"print_{n}") for n in (0, 1))
+    prints = memberships.groupBy("member").agg(F.count("*").alias("size"), *halves)
+    prints = prints.filter(F.col("size") >= min_size)
+    fingerprint = ["size", "print_0", "print_1"]
+    originals = prints.groupBy(*fingerprint).agg(F.min("member").alias("original"))
+    return join_summary(prints, originals, fingerprint).select("member", "size", "original")
+
+
 def shared_groups(
     memberships: DataFrame,
     min_shared: int,
@@ -31,7 +45,7 @@ def shared_groups(
 ) -> DataFrame:
     """The pairs ``member > other`` with ``n_shared >= min_shared`` groups in common.
 
-    ``memberships`` is a stored table of distinct ``(member, group)`` rows.
+    ``memberships`` holds distinct ``(member, group)`` rows and is read several times.
     """
     oversized = materialize(_parts(memberships, "group", list_length, "pieces"), "large-groups")
     sliced = materialize(_parts(memberships, "member", slice_size, "slices"), "hot-members")

@@ -1,15 +1,16 @@
 """Checks of the leaderboard feeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.functions.results import hits_exceed, is_lamp, score
-from lampboard.operators.catalog import API_ROUTE, DETAIL_ROUTE
 from lampboard.operators.joins import found_in, join_summary
 from lampboard.operators.ordering import rank_within
-from lampboard.operators.rankings import FETCH, with_board
+from lampboard.operators.records import RECORD_KEY
 from lampboard.parallel import run_together
-from lampboard.schemas import ITEM_KEY
+from lampboard.schemas import IDENTITY, ITEM_KEY
 from lampboard.storage import files
 from lampboard.storage.scratch import materialize, write_table
 from lampboard.storage.versions import Versions
@@ -49,54 +50,60 @@ def validate_feed(api: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantine
 
 
-def feed_agreement(lookup: DataFrame, feed: DataFrame) -> DataFrame:
-    """Compare the latest API and detail fetches of each known hash that both feeds cover."""
+def _latest_fetches(feed: DataFrame, board: Sequence[str], name: str) -> DataFrame:
+    return feed.groupBy(*board).agg(F.max("fetched_at").alias(name))
 
-    def latest(route: str, **keys: str) -> DataFrame:
-        board = [F.col(column).alias(name) for name, column in keys.items()]
-        fetched = feed.filter(F.col("route") == route).groupBy(*board)
-        return fetched.agg(F.max("fetched_at").alias(f"{route}_fetched_at"))
 
-    by_hash = lookup.join(latest(API_ROUTE, item_hash="board_id"), "item_hash")
-    by_key = latest(DETAIL_ROUTE, item_type="board_type", item_id="board_id")
-    covered = materialize(join_summary(by_hash, by_key, ITEM_KEY), "covered")
-    sides = [
-        F.struct(F.lit(route).alias("route"), F.col(f"{route}_fetched_at").alias("fetched_at"))
-        for route in (API_ROUTE, DETAIL_ROUTE)
-    ]
-    fetches = with_board(covered.select("item_hash", *ITEM_KEY, F.inline(F.array(*sides))))
+def _results_in(fetches: DataFrame, feed: DataFrame, board: Sequence[str], name: str) -> DataFrame:
+    """Each player's best ``clear`` and ``score`` in each of ``fetches``, as the struct ``name``."""
+    result = F.struct(
+        F.max("clear").alias("clear"), F.max(score(F.col("pg"), F.col("gr"))).alias("score")
+    )
+    return (
+        join_summary(feed.filter(F.col("player_id").isNotNull()), fetches, [*board, "fetched_at"])
+        .groupBy(*fetches.drop("fetched_at").columns, "player_id")
+        .agg(result.alias(name))
+    )
 
-    from_api = F.col("route") == API_ROUTE
 
-    def differs(value: Column) -> Column:
-        return ~F.max(F.when(from_api, value)).eqNullSafe(F.max(F.when(~from_api, value)))
+def feed_agreement(lookup: DataFrame, api: DataFrame, detail: DataFrame) -> DataFrame:
+    """Compare the latest fetches of each known hash that both conformed feeds cover."""
+    by_hash = lookup.join(_latest_fetches(api, ["item_hash"], "api_fetched_at"), "item_hash")
+    by_key = _latest_fetches(detail, ITEM_KEY, "detail_fetched_at")
+    covered = materialize(join_summary(by_hash, by_key, ITEM_KEY), "covered")
+    api_fetches = covered.select(*IDENTITY, F.col("api_fetched_at").alias("fetched_at"))
+    detail_fetches = covered.select(*ITEM_KEY, F.col("detail_fetched_at").alias("fetched_at"))
+    in_api = _results_in(api_fetches, api, ["item_hash"], "api")
+    in_detail = _results_in(detail_fetches.distinct(), detail, ITEM_KEY, "detail")
 
-    players = (
-        feed.filter(F.col("player_id").isNotNull())
-        .join(fetches, FETCH)
-        .groupBy("item_hash", "player_id")
-        .agg(
-            F.bool_or(from_api).alias("in_api"),
-            F.bool_or(~from_api).alias("in_detail"),
-            differs(F.col("clear")).alias("clear_differs"),
-            differs(score(F.col("pg"), F.col("gr"))).alias("score_differs"),
-        )
-    )
-    both = F.col("in_api") & F.col("in_detail")
+    both = F.col("detail").isNotNull()
     counted = {
         "n_both": both,
-        "n_api_only": ~F.col("in_detail"),
-        "n_detail_only": ~F.col("in_api"),
-        "n_clear_differs": both & F.col("clear_differs"),
-        "n_score_differs": both & F.col("score_differs"),
+        "n_api_only": ~both,
+        "n_clear_differs": both & ~F.col("api.clear").eqNullSafe(F.col("detail.clear")),
+        "n_score_differs": both & ~F.col("api.score").eqNullSafe(F.col("detail.score")),
     }
-    counts = players.groupBy("item_hash").agg(
-        *(F.count_if(condition).alias(name) for name, condition in counted.items())
+    counts = (
+        in_api.join(in_detail, RECORD_KEY, "left")
+        .groupBy("item_hash")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
+    detail_sizes = in_detail.groupBy(*ITEM_KEY).agg(F.count("*").alias("n_detail"))
     return (
-        covered.join(counts, "item_hash", "left")
-        .fillna(0, list(counted))
-        .select("item_hash", *ITEM_KEY, "api_fetched_at", "detail_fetched_at", *counted)
+        join_summary(covered, detail_sizes, ITEM_KEY, "left")
+        .join(counts, "item_hash", "left")
+        .fillna(0, [*counted, "n_detail"])
+        .select(
+            "item_hash",
+            *ITEM_KEY,
+            "api_fetched_at",
+            "detail_fetched_at",
+            "n_both",
+            "n_api_only",
+            (F.col("n_detail") - F.col("n_both")).alias("n_detail_only"),
+            "n_clear_differs",
+            "n_score_differs",
+        )
     )
 
 

@@ -6,6 +6,7 @@ from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection, current_rankings
 from lampboard.plans.star import Star, note_votes_from_feeds
 from lampboard.quality import feeds, tables, titles, warehouse
+from lampboard.queries.collection import conform_detail_feed, conform_ranking
 from lampboard.sources.directory import scan_directory
 from lampboard.sources.landing import Landing
 from lampboard.storage.scratch import materialize, scratch_folder
@@ -57,8 +58,8 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two feeds agree on the items that both cover."""
-    plan = CatalogPlan.ad_hoc(spark, data_dir)
-    return feeds.feed_agreement(plan.landing.table("hash_lookup"), plan.feed)
+    api, detail = conform_ranking(spark, data_dir), conform_detail_feed(spark, data_dir)
+    return feeds.feed_agreement(Landing(spark, data_dir).table("hash_lookup"), api, detail)
 
 
 def player_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
