@@ -128,7 +128,8 @@ def _needs_repair(error: Exception) -> bool:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns the exit status, which is 1 if an input needs repair."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lampboard").setLevel(logging.INFO)
     with _session() as spark:
         try:
             args.run(spark, args)

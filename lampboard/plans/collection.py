@@ -1,11 +1,13 @@
 """Collecting leaderboards so that a stopped run can go on where it was."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lampboard.operators.joins import filter_by_keys, union_all
-from lampboard.operators.rankings import latest_fetches, rows_of_fetches, unfinished
+from lampboard.operators.rankings import BOARD, latest_fetches, rows_of_fetches
 from lampboard.schemas import ITEM_KEY, MARKERS, RANKINGS
 from lampboard.sources.landing import Landing
 from lampboard.storage import files
@@ -13,6 +15,8 @@ from lampboard.storage.scratch import materialize, write_table
 from lampboard.storage.versions import Versions
 from lampboard.storage.work_folder import WorkFolder
 
+log = logging.getLogger(__name__)
+
 
 def current_rankings(items: DataFrame, feed: DataFrame) -> DataFrame:
     """The rows of each item's latest fetch.
@@ -48,7 +52,8 @@ class Collection:
     def complete(self, items: DataFrame, feed: DataFrame, batches: int = 1) -> DataFrame:
         """Collect the unfinished ``items`` and return the rows of all of them.
 
-        ``origin`` is ``cache`` for rows that were there before and ``feed`` for the others.
+        ``origin`` is ``cache`` for rows that were there before and ``feed`` for the others. Boards
+        are dealt into the ``batches`` by their key, so each batch joins only its share of the feed.
         """
         parts = []
         if earlier := self._batches.complete():
@@ -57,14 +62,15 @@ class Collection:
             finished = materialize(filter_by_keys(first_marks, items.select(*ITEM_KEY)), "finished")
             reused = filter_by_keys(self._read(earlier, "rows", RANKINGS), finished)
             parts.append(reused.drop("batch").withColumn("origin", F.lit("cache")))
-            items = unfinished(items, finished)
+            items = filter_by_keys(items, finished.drop("batch"), "left_anti")
 
         fetches = materialize(latest_fetches(items, feed), "fetches")
         for number in range(batches):
-            due = fetches.filter(F.pmod(F.xxhash64(*ITEM_KEY), F.lit(batches)) == number)
-            markers = due.withColumn("finished_at", F.current_timestamp())
-            rows = self.add(rows_of_fetches(due, feed), markers)
+            due = F.lit(batches == 1) | (F.pmod(F.xxhash64(*BOARD), F.lit(batches)) == number)
+            markers = fetches.filter(due).withColumn("finished_at", F.current_timestamp())
+            rows = self.add(rows_of_fetches(fetches.filter(due), feed.filter(due)), markers)
             parts.append(rows.withColumn("origin", F.lit("feed")))
+            log.info("Collected batch %d of %d", number + 1, batches)
         return union_all(parts)
 
     def _read(self, batches: list[str], name: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """Spark settings that the jobs rely on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,13 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Some six million leaderboard rows, which a task can sort with little or no spilling.
+LANDED_BYTES_PER_PARTITION = 64 * 2**20
+# Beyond this, keeping track of a shuffle's blocks costs more than spilling does.
+MAX_PARTITIONS = 100_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
     """Set each of ``defaults`` unless the session's owner has chosen a value for it."""
@@ -31,6 +38,14 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
             spark.conf.set(key, value)
 
 
+def scale_shuffles(spark: SparkSession, landed_bytes: Callable[[], int]) -> None:
+    """Raise the number of shuffle partitions to suit the input, unless one has been chosen."""
+    if spark.conf.get(_PARTITIONS, None) is None:
+        needed = min(landed_bytes() // LANDED_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        if needed > int(spark.conf.get(_PARTITIONS)):
+            spark.conf.set(_PARTITIONS, needed)
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs; ``settings`` win over the defaults."""
     builder = SparkSession.builder.appName(app_name)

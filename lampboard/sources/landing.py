@@ -4,17 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lampboard.errors import SchemaError
 from lampboard.schemas import LANDED
-from lampboard.session import apply_defaults
+from lampboard.session import apply_defaults, scale_shuffles
 from lampboard.storage import files
 
 
 class Landing:
-    """Reads the tables of ``schemas.LANDED``, each a file or folder called ``<name>.parquet``."""
+    """Reads the tables of ``schemas.LANDED``, each a file or folder called ``<name>.parquet``.
+
+    Opening a landing prepares the session for it, in the settings that its owner has left alone.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        apply_defaults(spark)
         self.spark = spark
         self.folder = str(folder)
+        apply_defaults(spark)
+        scale_shuffles(spark, self.size)
+
+    def size(self) -> int:
+        """The bytes of all landed tables."""
+        return sum(files.size_of(self.spark, self.path(name)) for name in LANDED)
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""

@@ -38,6 +38,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder; 0 if it doesn't exist."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it doesn't exist."""
     system, location = _locate(spark, folder)

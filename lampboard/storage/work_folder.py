@@ -1,6 +1,7 @@
 """The folder in which one run of a job keeps its finished stages."""
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from lampboard.storage import files
 from lampboard.storage.scratch import scratch_folder, write_table
 from lampboard.storage.versions import VersionedTable
 
+log = logging.getLogger(__name__)
+
 _PARAMETERS = "_parameters.json"
 
 
@@ -59,9 +62,11 @@ class WorkFolder:
             found = wanted and files.read_text(self.spark, files.join(finished, _PARAMETERS))
             if found != wanted:
                 raise WorkFolderError(f"{self.folder} belongs to a run with {found}, not {wanted}")
+            log.info("Reusing the stage %s", name)
             rows = table.read()
             check(rows)
             return rows
+        log.info("Building the stage %s", name)
         with table.new() as path:
             rows = write_table(build(), path)
             check(rows)

@@ -1,6 +1,7 @@
 """What the streaming jobs share: their sources, their folder and how they are run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.settings import RunSettings
 from lampboard.session import apply_defaults
 from lampboard.storage.scratch import LoopState
-from lampboard.streaming.table import Merge, StreamTable, latest_per
+from lampboard.streaming.table import Merge, StreamTable
 
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
 STATE_DEFAULTS = {
@@ -37,6 +38,7 @@ class StreamJob(ABC):
     ):
         self.spark = spark
         self.plan = CatalogPlan(spark, settings)
+        self.fixed: dict[str, DataFrame] = {}
         self._files_per_batch = files_per_batch
         self._batch_scratch = LoopState(self.name)
 
@@ -52,9 +54,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as of the last stored batch."""
 
+    def fixed_tables(self) -> dict[str, Callable[[], DataFrame]]:
+        """How to build the tables that every batch joins, which ``store`` finds in ``fixed``.
+
+        They are stored before the job's first start and never change afterwards.
+        """
+        return {}
+
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
         apply_defaults(self.spark, STATE_DEFAULTS)
+        for name, build in self.fixed_tables().items():
+            self.fixed[name] = self.plan.work.stage(name, build)
         writer = (
             self._changes.writeStream.outputMode("update")
             .option("checkpointLocation", self.plan.work.path(self.name, "checkpoint"))
@@ -96,20 +107,3 @@ class StreamJob(ABC):
     def _both_feeds(self) -> DataFrame:
         api, detail = self._landed("api_rankings"), self._landed("detail_rankings")
         return union_feeds(api, detail, self.plan.settings.clear_labels)
-
-
-class UpsertJob(StreamJob):
-    """A streaming aggregate whose updated rows are upserted into one table by ``key``."""
-
-    key: list[str]
-
-    @cached_property
-    def table(self) -> StreamTable:
-        """The stored aggregate."""
-        return self._table("table", latest_per(*self.key))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

@@ -1,5 +1,6 @@
 """Streams that follow the players' results."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,12 @@ from pyspark.sql.types import StructField, StructType
 from lampboard.functions.results import LAMPS, is_lamp
 from lampboard.operators.grades import GRADE_KEY, passes
 from lampboard.operators.joins import filter_by_keys
+from lampboard.operators.ordering import first_per_key
 from lampboard.operators.rankings import BOARD, FETCH, item_boards, latest_fetches
 from lampboard.operators.records import BOARD_PLAYER, best_records, merge_best, possible_results
 from lampboard.schemas import ITEM_KEY, PUBLISHED, RESULT_COLUMNS, TIME
-from lampboard.streaming.job import StreamJob, UpsertJob
-from lampboard.streaming.table import StreamTable
+from lampboard.streaming.job import StreamJob
+from lampboard.streaming.table import StreamTable, latest_per
 
 
 class RecordStream(StreamJob):
@@ -31,13 +33,15 @@ class RecordStream(StreamJob):
         schema = StructType([*PUBLISHED["record"], StructField("fetched_at", TIME)])
         return self._table("table", _newest_fetch_per_item, schema)
 
+    def fixed_tables(self) -> dict[str, Callable[[], DataFrame]]:
+        return {"items": lambda: self.plan.items}
+
     def changes(self) -> DataFrame:
         return self._both_feeds().select(*FETCH, "player_id", *RESULT_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        items = self.plan.work.stage("items", lambda: self.plan.items)
-        fetches = self._keep_for_batch(latest_fetches(items, batch).dropna(subset="fetched_at"))
-        self.table.apply(batch.join(fetches, FETCH), batch_id)
+        fetches = latest_fetches(self.fixed["items"], batch).dropna(subset="fetched_at")
+        self.table.apply(batch.join(self._keep_for_batch(fetches), FETCH), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("fetched_at")
@@ -72,26 +76,33 @@ class BestRecordStream(StreamJob):
         return self.table.read()
 
 
-class GradeStream(UpsertJob):
-    """Raises grades as passes arrive in any fetch, and notes when each grade was first seen."""
+class GradeStream(StreamJob):
+    """Raises grades as passes arrive in any fetch, and notes when each grade was first seen.
+
+    The grade tables are those listed when the job first runs.
+    """
 
     name = "player_grades"
-    key = GRADE_KEY
+
+    @cached_property
+    def table(self) -> StreamTable:
+        """The grades."""
+        schema = StructType([*PUBLISHED["dan"], StructField("first_seen", TIME)])
+        return self._table("table", _highest_grades, schema)
+
+    def fixed_tables(self) -> dict[str, Callable[[], DataFrame]]:
+        return {"graded_boards": self._graded_boards}
 
     def changes(self) -> DataFrame:
-        awards = self.plan.work.stage("graded_boards", self._graded_boards)
-        highest_then_earliest = F.struct((-F.col("dan")).alias("below"), "fetched_at")
-        return (
-            passes(self._both_feeds())
-            .join(awards, BOARD)
-            .groupBy(*GRADE_KEY)
-            .agg(F.min(highest_then_earliest).alias("best"))
-            .select(
-                *GRADE_KEY,
-                (-F.col("best.below")).alias("dan"),
-                F.col("best.fetched_at").alias("first_seen"),
-            )
-        )
+        passed = passes(self._both_feeds())
+        return passed.select(*BOARD, "player_id", F.col("fetched_at").alias("first_seen"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        earned = batch.join(self.fixed["graded_boards"], BOARD)
+        self.table.apply(_highest_grades(earned), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
     def _graded_boards(self) -> DataFrame:
         counted = self.plan.graded.filter(F.col("dan").isNotNull())
@@ -99,7 +110,11 @@ class GradeStream(UpsertJob):
         return boards.select(*BOARD, "dan_name", "dan").distinct()
 
 
-class LampUpgradeStream(UpsertJob):
+def _highest_grades(earned: DataFrame) -> DataFrame:
+    return first_per_key(earned, GRADE_KEY, [F.desc("dan"), "first_seen"])
+
+
+class LampUpgradeStream(StreamJob):
     """Finds the fetches at which a player's lamp on a board beat all their earlier ones.
 
     The whole history is not needed for that: the first sighting of each of the five lamps decides
@@ -107,7 +122,11 @@ class LampUpgradeStream(UpsertJob):
     """
 
     name = "lamp_upgrades"
-    key = BOARD_PLAYER
+
+    @cached_property
+    def table(self) -> StreamTable:
+        """Each record's array of upgrades."""
+        return self._table("table", latest_per(*BOARD_PLAYER))
 
     def changes(self) -> DataFrame:
         return (
@@ -120,6 +139,9 @@ class LampUpgradeStream(UpsertJob):
             .select(*BOARD_PLAYER, _steps_up(F.col("bests")).alias("upgrades"))
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.apply(batch, batch_id)
+
     def result(self) -> DataFrame:
         return self.table.read().select(*BOARD_PLAYER, F.inline("upgrades"))
 

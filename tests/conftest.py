@@ -32,20 +32,19 @@ def messy_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def spark_settings(spark):
-    """Changes SQL settings for one test."""
+    """Changes SQL settings for one test. None unsets one."""
     before = {}
 
     def change(settings: dict) -> None:
         for key, value in settings.items():
             before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    change(before)
 
 
 @pytest.fixture

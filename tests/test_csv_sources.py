@@ -82,7 +82,8 @@ def test_files_are_read_in_order_even_when_blocks_cut_through_records(
 
 def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
     path = tmp_path / "table.csv"
-    path.write_text('item_id,title\n1,12" mix\n2,"two\nlines"\n3,7"\n4,plain\n5,"\n"\n6,last\n')
+    records = ['1,12" mix', '2,"two\nlines"', '3,7"', "4,plain", '5,"\n"', "6,last"]
+    path.write_text("\n".join(["item_id,title", *records]))
     parsed = parse_local_lines(read_records(spark, [str(path)]))
     titles = tuples(readable_rows(parsed).select("item_id", "title"))
     assert titles == [("2", "two\nlines"), ("4", "plain"), ("5", "\n"), ("6", "last")]

@@ -8,7 +8,7 @@ import pytest
 from lampboard.plans.settings import RunSettings
 from lampboard.streaming.hash_map import HashMapStream
 from lampboard.streaming.intake import CrawlSessionStream
-from lampboard.streaming.records import LampUpgradeStream
+from lampboard.streaming.records import LampUpgradeStream, RecordStream
 from lampboard.streaming.registry import STREAM_JOBS
 from lampboard.streaming.table import StreamTable, latest_per
 from tests.helpers import (
@@ -90,6 +90,21 @@ def test_a_late_fetch_joins_two_sessions(arrive):
     assert arrive(CrawlSessionStream, (30, 1)) == [(at(), at(minutes=60), 3, 4)]
 
 
+def test_a_batch_is_joined_with_the_splitting_of_hot_keys_turned_on(spark, messy_dir):
+    keys = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin"]
+    seen = []
+
+    class Probing(RecordStream):
+        def fixed_tables(self):
+            return {}
+
+        def store(self, batch, batch_id):
+            seen.extend(batch.sparkSession.conf.get(key) for key in keys)
+
+    Probing(spark, RunSettings.ad_hoc(spark, messy_dir)).catch_up()
+    assert seen == ["true", "true"]
+
+
 def test_snapshots_and_repeated_batches_change_no_row(spark, tmp_path):
     table = StreamTable(spark, tmp_path, "id long, batch long", latest_per("id"), compact_after=2)
     assert table.read().isEmpty()
