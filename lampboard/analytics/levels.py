@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.functions.levels import is_identified, level_number
+from lampboard.functions.missing import none_null
 from lampboard.functions.results import lamp_counts
 from lampboard.operators.joins import join_summary, union_all
 from lampboard.operators.records import item_plays
@@ -16,7 +17,7 @@ SCOPE_KEY = ["scope", *LEVEL_KEY]
 
 def distinct_listings(level: DataFrame) -> DataFrame:
     """Each identified item once per table and level."""
-    return level.dropna(subset=ITEM_KEY).select(*ITEM_KEY, *LEVEL_KEY).distinct()
+    return level.filter(none_null(*ITEM_KEY)).select(*ITEM_KEY, *LEVEL_KEY).distinct()
 
 
 def _item_groups(level: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def _item_groups(level: DataFrame) -> DataFrame:
         F.when(scope == "level", F.col("level")).alias("level"),
     )
     return (
-        level.dropna(subset=ITEM_KEY)
+        level.filter(none_null(*ITEM_KEY))
         .withColumn("scope", F.explode(F.lit(["level", "table", "all"])))
         .select(*ITEM_KEY, key.alias("key"))
         .distinct()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.analytics.levels import LEVEL_KEY, distinct_listings, table_pairs
+from lampboard.functions.missing import none_null
 from lampboard.operators.records import RECORD_KEY
 from lampboard.schemas import ITEM_KEY
 
@@ -13,7 +14,7 @@ SKETCH_BITS = 13
 
 def item_audiences(record: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """One ``audience`` sketch of the players of each item."""
-    played = record.dropna(subset=RECORD_KEY).groupBy(*ITEM_KEY)
+    played = record.filter(none_null(*RECORD_KEY)).groupBy(*ITEM_KEY)
     return played.agg(F.hll_sketch_agg("player_id", bits).alias("audience"))
 
 

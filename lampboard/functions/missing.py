@@ -29,6 +29,15 @@ def all_filled(columns: Iterable[str], placeholders: Sequence[str] = EMPTY_TEXTS
     return reduce(and_, (~is_empty(F.col(name), placeholders) for name in columns))
 
 
+def none_null(*columns: str) -> Column:
+    """Whether all of the named columns have a value.
+
+    Unlike ``dropna``, a filter by this reaches the scan. It also equals the filter that a join on
+    these columns implies, so two branches of a plan can still share a shuffle.
+    """
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def empty_cells(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace each cell of ``columns`` (all by default) by whether it is empty.
 

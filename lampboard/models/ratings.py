@@ -10,13 +10,13 @@ changes only the penalty, so at the optimum their mean is zero.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.functions.missing import none_null
 from lampboard.models.mixing import AndersonMixing
 from lampboard.operators.joins import broadcast_if_few, join_summary
 from lampboard.storage.scratch import LoopState, materialize
@@ -74,22 +74,25 @@ class RatingModel:
     def fit(self, outcomes: DataFrame, board_key: Sequence[str]) -> Ratings:
         """Fit rows of ``board_key``, ``player_id`` and ``outcome``, none of them null."""
         boards = outcomes.select(*board_key).distinct()
-        boards = materialize(boards.withColumn("board", F.monotonically_increasing_id()), "boards")
+        boards, sizes = LoopState("boards").save(
+            boards.withColumn("board", F.monotonically_increasing_id()), board=F.count("*")
+        )
         numbered = outcomes.join(boards, list(board_key)).select(
             F.col("player_id").alias("player"), "board", F.col("outcome").cast("double")
         )
-        values = self._solve(materialize(numbered, "outcomes"))
+        numbered = materialize(numbered, "outcomes").filter(none_null("player", "board"))
+        values = self._solve(numbered, sizes)
         return Ratings(
             _values_of(values, "player").withColumnRenamed("player", "player_id"),
             boards.join(_values_of(values, "board"), "board").drop("board"),
         )
 
-    def _solve(self, outcomes: DataFrame) -> DataFrame:
+    def _solve(self, outcomes: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         """Sweep until nothing moves; gives the ``value`` of each ``side`` and ``id``."""
         loop, mixing = LoopState("ratings"), AndersonMixing()
         progress = {side: F.count_if(F.col("side") == side) for side in _PARAMETERS}
         progress["movement"] = F.max(F.abs("step_0"))
-        state, totals = None, dict.fromkeys(_PARAMETERS, math.inf)
+        state, totals = None, sizes
         for sweep in range(1, self.max_sweeps + 1):
             swept = self._sweep(outcomes, state, sizes=totals)
             if state is not None:
@@ -106,7 +109,7 @@ class RatingModel:
         return state
 
     def _sweep(
-        self, outcomes: DataFrame, state: DataFrame | None, sizes: Mapping[str, float]
+        self, outcomes: DataFrame, state: DataFrame | None, sizes: Mapping[str, int]
     ) -> DataFrame:
         """Move the boards and then the players, from zero at first. ``sizes`` counts each side."""
 

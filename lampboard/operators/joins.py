@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # A million numeric keys make a hash table of a few tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+# Longer lists of values bloat the plan and rule out hardly any row group.
+MAX_PUSHED_VALUES = 1_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -24,7 +26,7 @@ def join_summary(
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
-def broadcast_if_few(keys: DataFrame, at_most: float) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     """Broadcast ``keys``, rows of one or two numbers, if the caller has counted few enough.
 
     Beyond the limit, a join with them shuffles as usual.
@@ -32,6 +34,18 @@ def broadcast_if_few(keys: DataFrame, at_most: float) -> DataFrame:
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
 
+def prune_scan(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Prepare ``rows`` for a join with ``wanted``, by a filter on ``column`` if few are wanted.
+
+    A list of values reaches the Parquet reader, which then skips most of a table. With too many
+    values, all rows are left for the join to sort out.
+    """
+    values = [value for (value,) in wanted.select(column).take(MAX_PUSHED_VALUES + 1)]
+    if len(values) > MAX_PUSHED_VALUES:
+        return rows
+    return rows.filter(F.col(column).isin(sorted(set(values) - {None})))
+
+
 def bring_together(rows: DataFrame, key: str) -> DataFrame:
     """Move each key's rows into one task, so that aggregates by it combine before their shuffle.
 

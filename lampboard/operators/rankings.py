@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.functions.missing import blank_to_null
+from lampboard.functions.missing import blank_to_null, none_null
 from lampboard.functions.results import CLEAR_LABELS, clear_code, notes_from_max_score
 from lampboard.operators.catalog import API_ROUTE, DETAIL_ROUTE
 from lampboard.operators.joins import filter_by_keys, join_summary
@@ -57,22 +57,17 @@ def union_feeds(
     return by_hash.union(by_key).toDF(*BOARD, *values)
 
 
-def with_board(items: DataFrame) -> DataFrame:
-    """Add the key of the one board that each item's ``route`` leads to."""
+def item_boards(items: DataFrame) -> DataFrame:
+    """Each item's key beside that of the one board that its ``route`` leads to."""
     by_hash = F.col("route") == API_ROUTE
-    return items.withColumns(
-        {
-            "board_type": F.when(by_hash, "").otherwise(F.col("item_type")),
-            "board_id": F.when(by_hash, F.col("item_hash")).otherwise(F.col("item_id")),
-        }
+    return items.select(
+        *ITEM_KEY,
+        "route",
+        F.when(by_hash, "").otherwise(F.col("item_type")).alias("board_type"),
+        F.when(by_hash, F.col("item_hash")).otherwise(F.col("item_id")).alias("board_id"),
     )
 
 
-def item_boards(items: DataFrame) -> DataFrame:
-    """Each item's key beside that of its board."""
-    return with_board(items).select(*ITEM_KEY, *BOARD)
-
-
 def latest_fetches(items: DataFrame, feed: DataFrame) -> DataFrame:
     """The newest fetch of each item's board; ``fetched_at`` is null if there has been none."""
     newest = feed.groupBy(*BOARD).agg(F.max("fetched_at").alias("fetched_at"))
@@ -111,7 +106,7 @@ def note_votes(rankings: DataFrame) -> DataFrame:
 
 def note_counts(votes: DataFrame) -> DataFrame:
     """Each item's note count, by majority of its ``note_votes``."""
-    winners = elect(votes.dropna(subset=ITEM_KEY), ITEM_KEY, "num_notes")
+    winners = elect(votes.filter(none_null(*ITEM_KEY)), ITEM_KEY, "num_notes")
     return winners.select(*ITEM_KEY, "num_notes")
 
 

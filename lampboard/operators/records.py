@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lampboard.functions.missing import none_null
 from lampboard.functions.results import best_result_first, is_lamp, is_pass, possible_score
 from lampboard.operators.ordering import first_per_key
 from lampboard.schemas import ITEM_KEY, RESULT_COLUMNS
@@ -23,12 +24,12 @@ def board_plays(api: DataFrame) -> DataFrame:
 def item_plays(records: DataFrame) -> DataFrame:
     """Who played which item, and whether any of their rows ``passed``."""
     passed = F.coalesce(is_pass(F.max("clear")), F.lit(False))
-    return records.dropna(subset=RECORD_KEY).groupBy(*RECORD_KEY).agg(passed.alias("passed"))
+    return records.filter(none_null(*RECORD_KEY)).groupBy(*RECORD_KEY).agg(passed.alias("passed"))
 
 
 def item_lamps(records: DataFrame) -> DataFrame:
     """Each player's best ``lamp`` on each item on which they have a possible one."""
-    lit = records.dropna(subset=RECORD_KEY).filter(is_lamp(F.col("clear")))
+    lit = records.filter(none_null(*RECORD_KEY)).filter(is_lamp(F.col("clear")))
     return lit.groupBy(*RECORD_KEY).agg(F.max("clear").alias("lamp"))
 
 
@@ -89,7 +90,7 @@ def record_history(api: DataFrame) -> DataFrame:
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """The best row of each item and player. Rows with an incomplete key are dropped."""
-    keyed = records.dropna(subset=RECORD_KEY).select(*RECORD_KEY, *RESULT_COLUMNS)
+    keyed = records.filter(none_null(*RECORD_KEY)).select(*RECORD_KEY, *RESULT_COLUMNS)
     return first_per_key(keyed, RECORD_KEY, best_result_first())
 
 

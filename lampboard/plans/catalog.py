@@ -104,7 +104,7 @@ class CatalogPlan:
     @cached_property
     def graded_items(self) -> DataFrame:
         """The ``items`` that a grade table lists."""
-        return found_in(self.items, self.graded, *ITEM_KEY)
+        return self.work.stage("graded_items", lambda: found_in(self.items, self.graded, *ITEM_KEY))
 
     @cached_property
     def feed(self) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lampboard.operators import grades, rankings
+from lampboard.operators.joins import prune_scan
 from lampboard.operators.votes import count_votes
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import current_rankings
@@ -75,6 +76,12 @@ def note_votes_from_feeds(plan: CatalogPlan) -> DataFrame:
     return rankings.rows_of_fetches(rankings.latest_fetches(plan.items, plan.feed), tallies)
 
 
+def graded_rankings(plan: CatalogPlan) -> DataFrame:
+    """The leaderboards of the graded items, for which most of the feeds need not be read."""
+    feed = prune_scan(plan.feed, rankings.item_boards(plan.graded_items), "board_id")
+    return current_rankings(plan.graded_items, feed)
+
+
 def grades_from_feeds(plan: CatalogPlan) -> DataFrame:
-    """The ``dan`` table on its own, for which only the graded items have to be collected."""
-    return Star(plan, current_rankings(plan.graded_items, plan.feed)).dan
+    """The ``dan`` table on its own, without collecting any other leaderboard."""
+    return Star(plan, graded_rankings(plan)).dan

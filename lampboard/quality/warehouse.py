@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.functions.missing import none_null
 from lampboard.functions.results import hits_exceed
 from lampboard.operators.joins import join_summary, union_all
 from lampboard.operators.ordering import top_per_key
@@ -16,7 +17,7 @@ def note_count_disputes(votes: DataFrame) -> DataFrame:
 
     A strong runner-up means that the item circulates in two versions, not that a row is garbled.
     """
-    cast = votes.dropna(subset=[*ITEM_KEY, "num_notes"])
+    cast = votes.filter(none_null(*ITEM_KEY, "num_notes"))
     turnout = (
         cast.groupBy(*ITEM_KEY)
         .agg(F.sum("votes").alias("n_votes"), F.count("*").alias("n_values"))

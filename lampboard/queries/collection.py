@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lampboard.analytics import grades
 from lampboard.operators import rankings, records
 from lampboard.plans.catalog import CatalogPlan
-from lampboard.plans.collection import Collection, current_rankings
+from lampboard.plans.collection import Collection
 from lampboard.plans.record_archive import archive_records
-from lampboard.plans.star import Star
+from lampboard.plans.star import Star, graded_rankings
 from lampboard.sources.landing import Landing
+from lampboard.storage.scratch import materialize
 from lampboard.storage.work_folder import WorkFolder
 
 
@@ -47,8 +48,8 @@ def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades on which a fresh collection and the resumed run would differ."""
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    items, markers = plan.graded_items, plan.landing.table("completed_items")
-    fresh = current_rankings(items, plan.feed)
+    markers = plan.landing.table("completed_items")
+    fresh = materialize(graded_rankings(plan), "rankings")
     cached = rankings.finished(plan.landing.table("cached_rankings"), markers)
     resumed = rankings.unfinished(fresh, markers).unionByName(cached)
     return grades.grade_changes(Star(plan, resumed).dan, Star(plan, fresh).dan)

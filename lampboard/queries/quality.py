@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection, current_rankings
-from lampboard.plans.star import Star, note_votes_from_feeds
+from lampboard.plans.star import Star, graded_rankings, note_votes_from_feeds
 from lampboard.quality import feeds, tables, titles, warehouse
 from lampboard.queries.collection import conform_detail_feed, conform_ranking
 from lampboard.sources.directory import scan_directory
@@ -29,7 +29,7 @@ def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade tables' listings, with those marked that block a strict run or award nothing."""
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    return tables.grade_table_check(plan.graded, current_rankings(plan.graded_items, plan.feed))
+    return tables.grade_table_check(plan.graded, graded_rankings(plan))
 
 
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

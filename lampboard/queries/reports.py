@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lampboard.analytics import boards, courses, grades, levels, records, rivals
 from lampboard.operators.records import item_lamps, item_plays
 from lampboard.plans.catalog import CatalogPlan
-from lampboard.plans.collection import current_rankings
-from lampboard.plans.star import Star, grades_from_feeds
+from lampboard.plans.star import Star, graded_rankings, grades_from_feeds
 from lampboard.queries.collection import best_records, conform_ranking
 from lampboard.schemas import RESULT_COLUMNS
 from lampboard.sources.landing import Landing
@@ -83,7 +82,7 @@ def table_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players hold, reach and skip to each grade."""
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    return grades.grade_distribution(current_rankings(plan.graded_items, plan.feed), plan.graded)
+    return grades.grade_distribution(graded_rankings(plan), plan.graded)
 
 
 def clear_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from lampboard.operators import grades, hash_map, rankings
 from lampboard.operators.catalog import hash_first_order
 from lampboard.operators.ordering import with_position
 from lampboard.plans.catalog import CatalogPlan
-from lampboard.plans.collection import current_rankings
-from lampboard.plans.star import Star, note_votes_from_feeds
+from lampboard.plans.star import Star, graded_rankings, note_votes_from_feeds
 from lampboard.plans.warehouse import item_order
 from lampboard.schemas import CATALOG_COLUMNS, CATALOG_ORDER, ITEM_KEY
 from lampboard.sinks.hash_lists import read_hash_lists
@@ -96,5 +95,5 @@ def grade_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_grade_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pass on a graded item, with the level that it earns."""
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    earned = grades.graded_passes(current_rankings(plan.graded_items, plan.feed), plan.graded)
+    earned = grades.graded_passes(graded_rankings(plan), plan.graded)
     return earned.select(*ITEM_KEY, "player_id", "dan_name", "level", "dan")

@@ -1,10 +1,11 @@
 """Starting Spark, building small tables and comparing results."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -100,6 +101,14 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
     return connect(data_dir).sql(statement(name)).to_arrow_table()
 
 
+def final_plan(result: DataFrame) -> str:
+    """Compute ``result`` and give the physical plan that adaptive execution ended up with."""
+    result.toArrow()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with arrays as tuples and instants in UTC."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table

@@ -8,6 +8,7 @@ from lampboard.analytics.boards import leaderboard_ranks
 from lampboard.operators import catalog, hash_map, joins
 from lampboard.plans.collection import current_rankings
 from lampboard.schemas import ITEM_KEY
+from tests.helpers import final_plan
 
 N_ROWS = 60_000
 
@@ -48,12 +49,6 @@ def assert_balanced(result: DataFrame) -> None:
     assert tasks.value_counts().max() < N_ROWS / 8
 
 
-def final_plan(result: DataFrame, capsys) -> str:
-    result.toArrow()
-    result.explain()
-    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-
 def test_a_hot_key_is_split_when_it_meets_its_summary(rows):
     assert_balanced(joins.join_summary(rows, rows.groupBy("item_hash").count(), "item_hash"))
 
@@ -86,12 +81,12 @@ def test_a_hot_board_is_ranked_by_many_tasks(rows):
     assert_balanced(leaderboard_ranks(rows.withColumn("score", F.pmod("player_id", 2000))))
 
 
-def test_a_hot_item_is_reduced_before_it_is_shuffled(rows, capsys):
+def test_a_hot_item_is_reduced_before_it_is_shuffled(rows):
     chosen = joins.found_in(catalog.item_list(rows), rows, *ITEM_KEY)
-    assert "row_number(), 1, Partial" in final_plan(chosen, capsys)
+    assert "row_number(), 1, Partial" in final_plan(chosen)
 
 
 @pytest.mark.parametrize("n_keys, broadcast", [(300, True), (joins.MAX_BROADCAST_KEYS + 1, False)])
-def test_keys_are_only_broadcast_when_few_were_counted(spark, rows, capsys, n_keys, broadcast):
+def test_keys_are_only_broadcast_when_few_were_counted(spark, rows, n_keys, broadcast):
     keys = joins.broadcast_if_few(spark.range(300).toDF("row_ord"), n_keys)
-    assert ("BroadcastHashJoin" in final_plan(rows.join(keys, "row_ord"), capsys)) == broadcast
+    assert ("BroadcastHashJoin" in final_plan(rows.join(keys, "row_ord"))) == broadcast
