@@ -103,7 +103,8 @@ def test_manifest_file_keeps_its_order_and_resolves_against_its_folder(spark, tm
 def test_manifest_file_needs_no_grade_flag_and_takes_a_base(spark, tmp_path):
     path = tmp_path / "list.csv"
     path.write_text("name,path\nA,../a.csv")
-    assert tuples(read_manifest(spark, path, base="/srv/x")) == [(1, "A", "/srv/a.csv", False, False)]
+    manifest = read_manifest(spark, path, base="/srv/x")
+    assert tuples(manifest) == [(1, "A", "/srv/a.csv", False, False)]
 
 
 @pytest.mark.parametrize(

@@ -14,11 +14,12 @@ from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
+from lampboard.queries.registry import all_queries
 from lampboard.schemas import PUBLISHED
 from lampboard.sources.landing import Landing
 from lampboard.storage.versions import VersionedTable, Versions
 from lampboard.storage.work_folder import WorkFolder
-from tests.helpers import assert_same_table, at, bag, land, stated_result, tuples
+from tests.helpers import assert_same_table, at, bag, land, side_by_side, stated_result, tuples
 
 URL, BROKEN_URL = "http://tables.example/songs", "http://tables.example/broken"
 LANDED_ROWS = {
@@ -122,6 +123,16 @@ def test_each_run_publishes_the_same_five_tables_and_map(spark, settings, tmp_pa
         assert [row[0] for row in published_lines(spark, sorted_output, "dan")] == ["10", "9"]
 
 
+def test_an_empty_id_from_the_map_stays_empty_text(spark, tmp_path):
+    changed = {"table_manifest": [(0, "Songs", URL, "0")], "hash_map": [(0, "old", "bms", "")]}
+    landing = land(tmp_path, **{**LANDED_ROWS, **changed, "local_lines": []})
+    queries = {name: all_queries()[name] for name in ("item_table", "ordered_export")}
+    with side_by_side(spark, [(query, landing) for query in queries.values()]) as result_of:
+        for name, query in queries.items():
+            assert "" in result_of(query, landing)["item_id"].to_pylist()
+            assert_same_table(result_of(query, landing), stated_result(name, landing))
+
+
 def test_a_strict_run_names_every_source_that_does_not_load(spark, settings, tmp_path):
     (tmp_path / "untitled.csv").write_text("item_id,level\n1,2\n")
     Path(settings.manifest).write_text(f"name,path\nA,{BROKEN_URL}\nB,gone.csv\nC,untitled.csv\n")
