@@ -8,6 +8,9 @@ from lampboard.operators.joins import found_in, join_summary, missing_from
 from lampboard.schemas import CATALOG_ORDER, ITEM_KEY
 from lampboard.storage.scratch import materialize
 
+# One per character of most titles. A fixed number keeps the work linear in a title's length.
+_FINE_SEGMENTS = 64
+
 
 def title_key(title: Column) -> Column:
     """A title without what retyping changes: compatibility forms, letter case and white space.
@@ -19,44 +22,53 @@ def title_key(title: Column) -> Column:
     return F.regexp_replace(F.lower(composed), r"\p{IsWhite_Space}+", "")
 
 
-def _halves(texts: DataFrame, length_changes: list[int]) -> DataFrame:
-    """Fingerprint each ``key``'s start and end, cut as the halves of a text of changed length."""
-    key, length = F.col("key"), F.length("key") + F.col("change")
-    middle = F.shiftright(length, 1)
-    halves = F.array(
-        F.xxhash64(length, F.lit("start"), F.left(key, middle)),
-        F.xxhash64(length, F.lit("end"), F.right(key, length - middle)),
-    )
-    changed = texts.withColumn("change", F.explode(F.lit(length_changes)))
-    return changed.select(key, F.explode(halves).alias("half"))
-
+def _without_one_segment(texts: DataFrame, n_segments: int, length_changes: list[int]) -> DataFrame:
+    """Cut each ``key`` into equal segments and fingerprint the ``rest`` around each of them.
 
-def _gaps(texts: DataFrame) -> DataFrame:
-    """Fingerprint what stands around every gap of at most one character in each ``key``."""
-    key, start, width = F.col("key"), F.col("start"), F.col("width")
-    rest = F.xxhash64(start, F.left(key, start), F.substr(key, start + width + 1))
+    The cuts are those of a text whose length differs by each of ``length_changes``. ``head`` and
+    ``tail`` count the characters before and after the segment.
+    """
+    key, length, segment = F.col("key"), F.col("length"), F.col("segment")
+    n_cuts = F.least(length, F.lit(n_segments))
+    head = F.floor(segment * length / n_cuts)
+    tail = length - F.floor((segment + 1) * length / n_cuts)
+    rest = F.xxhash64(length, segment, F.left(key, head), F.right(key, tail))
     return (
-        texts.select(key, F.explode(F.lit([0, 1])).alias("width"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(key) - width)))
-        .select(key, rest.alias("around_gap"))
+        texts.withColumn("change", F.explode(F.lit(length_changes)))
+        .withColumn("length", F.length(key).cast("long") + F.col("change"))
+        .filter(length > 0)
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), n_cuts - 1)))
+        .select(key, rest.alias("rest"), head.alias("head"), tail.alias("tail"))
     )
 
 
+def _one_edit_in_segment(a: Column, b: Column) -> Column:
+    """``levenshtein`` takes quadratic time even with a threshold, so it only gets the segment."""
+    head, tail = F.col("head"), F.col("tail")
+    same_rest = (F.left(a, head) == F.left(b, head)) & (F.right(a, tail) == F.right(b, tail))
+    segments = (F.substr(text, head + 1, F.length(text) - head - tail) for text in (a, b))
+    return same_rest & (F.levenshtein(*segments, 1) == 1)
+
+
 def one_edit_apart(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs of a non-empty ``key`` in ``wanted`` and one in ``known`` at edit distance 1.
 
-    One edit leaves one half of a text intact, which cheaply rules out nearly all known texts. Of
-    the rest, two are one edit apart exactly if they agree around a gap of at most one character.
-    Joining on that proposes no other pairs, however alike the titles of a series are.
+    However a text is cut, one edit changes only one segment. Halves cheaply rule out nearly all
+    known texts. The others are paired by segments so short, usually one character, that the titles
+    of a series are not all paired with each other.
     """
-    related = found_in(_halves(known, [0]), _halves(wanted, [-1, 0, 1]), "half")
-    known_gaps = _gaps(related.select("key").distinct()).withColumnRenamed("key", "known_key")
+
+    def fingerprints(candidates: DataFrame, n_segments: int) -> tuple[DataFrame, DataFrame]:
+        own = _without_one_segment(candidates, n_segments, [0])
+        return own, _without_one_segment(wanted, n_segments, [-1, 0, 1])
+
+    related = found_in(*fingerprints(known, 2), "rest").select("key").distinct()
+    offered, asked = fingerprints(related, _FINE_SEGMENTS)
     return (
-        _gaps(wanted)
-        .join(known_gaps, "around_gap")
+        asked.join(offered.select(F.col("key").alias("known_key"), "rest"), "rest")
+        .filter(_one_edit_in_segment(F.col("key"), F.col("known_key")))
         .select("key", "known_key")
         .distinct()
-        .filter(F.levenshtein("key", "known_key", 1) == 1)
     )
 
 

@@ -28,11 +28,12 @@ def parse_map_documents(documents: DataFrame) -> DataFrame:
     parsed = with_parsed(
         documents, document=json_text.parse_document(F.col("content"), "map<string, string>")
     ).withColumn("entries", json_text.document_value(F.col("document")))
-    entries = parsed.select(
-        "doc_ord",
-        F.when(F.col("entries").isNull(), F.col("content")).alias("malformed"),
-        F.posexplode_outer("entries").alias("pos", "key", "value"),
-    ).filter(F.col("pos").isNotNull() | F.col("malformed").isNotNull())
+    # Sound documents lose their text first, or it would travel with each of their entries.
+    entries = (
+        parsed.withColumn("malformed", F.when(F.col("entries").isNull(), F.col("content")))
+        .select("doc_ord", "malformed", F.posexplode_outer("entries").alias("pos", "key", "value"))
+        .filter(F.col("pos").isNotNull() | F.col("malformed").isNotNull())
+    )
 
     pair = F.col("pair")
     item_type = json_text.as_string(F.get(pair, 0))

@@ -6,6 +6,8 @@ from random import Random
 from lampboard.quality.titles import match_titles
 from tests.helpers import tuples
 
+LISTINGS = "src_ord long, row_ord long, item_type string, item_id string, title string"
+
 
 def key_of(title: str | None) -> str:
     return "".join(unicodedata.normalize("NFKC", title or "").lower().split())
@@ -47,6 +49,19 @@ def test_suggestions_are_the_items_at_the_smallest_distance(spark):
                 n_candidates = sum(distance == best for distance, _ in distances)
                 expected.append((src_ord, row_ord, title, *first, best, n_candidates))
 
-    schema = "src_ord long, row_ord long, item_type string, item_id string, title string"
     assert {row[5] for row in expected} == {0, 1}
-    assert tuples(match_titles(spark.createDataFrame(rows, schema))) == sorted(expected)
+    assert tuples(match_titles(spark.createDataFrame(rows, LISTINGS))) == sorted(expected)
+
+
+def test_very_long_titles_are_compared_in_full(spark):
+    title = "".join(Random(1).choices("abc霧", k=30_000))
+    typed = [
+        title[:-1] + "!",
+        "!" + title,
+        title[:15_000] + "!" + title[15_000:],
+        title[:777] + title[778:],
+        title[:-2] + "!!",
+    ]
+    rows = [(0, n, "bms", None, text) for n, text in enumerate(typed)] + [(1, 0, "bms", "7", title)]
+    found = match_titles(spark.createDataFrame(rows, LISTINGS)).select("row_ord", "distance")
+    assert tuples(found) == [(0, 1), (1, 1), (2, 1), (3, 1)]
