@@ -7,7 +7,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lampboard.operators.joins import join_summary
 from lampboard.storage.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
@@ -54,4 +53,5 @@ def rank_within(
     numbered = with_position(rows, [*keys, *order])
     starts = numbered.groupBy(*keys).agg(F.min("position").alias("key_start"))
     place = F.col("position") - F.col("key_start") + 1
-    return join_summary(numbered, starts, list(keys)).select(*rows.columns, place.alias(rank))
+    placed = numbered.join(materialize(starts, "key-starts"), list(keys))
+    return placed.select(*rows.columns, place.alias(rank))

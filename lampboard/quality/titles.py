@@ -98,6 +98,6 @@ def match_titles(reconciled: DataFrame) -> DataFrame:
         .groupBy("key", "distance")
         .agg(F.min("item").alias("item"), F.count("*").alias("n_candidates"))
     )
-    return join_summary(unidentified, suggestions, "key").select(
+    return unidentified.join(materialize(suggestions, "suggestions"), "key").select(
         *CATALOG_ORDER, "title", "item.*", F.col("distance").cast("long"), "n_candidates"
     )

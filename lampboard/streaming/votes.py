@@ -1,60 +1,73 @@
-"""Streams that keep a majority vote current."""
+"""Streams that keep a majority vote current. A winner is decided again only where votes came in."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from lampboard.functions.missing import none_null
 from lampboard.operators.rankings import name_votes
 from lampboard.operators.votes import count_votes, elect
 from lampboard.streaming.job import StreamJob
 from lampboard.streaming.table import StreamTable, latest_per
 
+_BALLOT = ["item_hash", "player_id", "num_notes"]
 
-class _VoteStream(StreamJob):
-    """Spark's state counts the votes; the winner is decided again only where a count changed."""
 
-    key: str
-    value: str
-    winner_schema: str
+class PlayerNameStream(StreamJob):
+    """Keeps each player's most used name, over every row of both feeds."""
+
+    name = "player_names"
 
     @cached_property
     def tallies(self) -> StreamTable:
-        """The votes for each key and value."""
-        return self._table("tallies", latest_per(self.key, self.value))
+        """The votes for each player and name, as Spark's state has counted them."""
+        return self._table("tallies", latest_per("player_id", "name"))
 
     @cached_property
-    def winners(self) -> StreamTable:
-        """The winning value of each key."""
-        schema = f"{self.winner_schema}, winner_votes long, n_votes long"
-        return self._table("winners", latest_per(self.key), schema)
+    def players(self) -> StreamTable:
+        """The winning name of each player."""
+        schema = "player_id long, name string, name_votes long, n_votes long"
+        return self._table("players", latest_per("player_id"), schema)
+
+    def changes(self) -> DataFrame:
+        return name_votes(self._both_feeds())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        tallies = self.tallies.apply_to_groups(batch, batch_id, [self.key])
-        self.winners.apply(elect(tallies, [self.key], self.value), batch_id)
+        tallies = self.tallies.apply_to_groups(batch, batch_id, ["player_id"])
+        winners = elect(tallies, ["player_id"], "name")
+        self.players.apply(winners.withColumnRenamed("winner_votes", "name_votes"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.winners.read()
+        return self.players.read()
 
 
-class PlayerNameStream(_VoteStream):
-    """Keeps each player's most used name, over every row of both feeds."""
+class NoteCountStream(StreamJob):
+    """Keeps each board's note count. A player votes once per value, however often fetched.
 
-    name = "player_names"
-    key, value, winner_schema = "player_id", "name", "player_id long, name string"
+    The ballots are remembered in a table. A stream's own ``dropDuplicates`` would send all copies
+    of a row to one task, since it can't drop any before its shuffle.
+    """
 
-    def changes(self) -> DataFrame:
-        return name_votes(self._both_feeds())
+    name = "note_counts"
 
-    def result(self) -> DataFrame:
-        return super().result().withColumnRenamed("winner_votes", "name_votes")
+    @cached_property
+    def ballots(self) -> StreamTable:
+        """The distinct note counts that each player has reported for each board."""
+        return self._table("ballots", lambda rows: rows.select(*_BALLOT).distinct())
 
+    @cached_property
+    def counts(self) -> StreamTable:
+        """The winning note count of each board."""
+        schema = "item_hash string, num_notes long, winner_votes long, n_votes long"
+        return self._table("counts", latest_per("item_hash"), schema)
 
-class NoteCountStream(_VoteStream):
-    """Keeps each board's note count. A player votes once per value, however often fetched."""
+    def changes(self) -> DataFrame:
+        return self._api_feed().select(*_BALLOT).filter(none_null(*_BALLOT))
 
-    name = "note_counts"
-    key, value, winner_schema = "item_hash", "num_notes", "item_hash string, num_notes long"
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        ballots = self.ballots.apply_to_groups(batch.distinct(), batch_id, ["item_hash"])
+        tallies = count_votes(ballots, ["item_hash"], "num_notes")
+        self.counts.apply(elect(tallies, ["item_hash"], "num_notes"), batch_id)
 
-    def changes(self) -> DataFrame:
-        ballots = self._api_feed().select(self.key, "player_id", self.value).dropna()
-        return count_votes(ballots.dropDuplicates(), [self.key], self.value)
+    def result(self) -> DataFrame:
+        return self.counts.read()
