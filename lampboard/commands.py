@@ -52,7 +52,7 @@ def bootstrap_map(spark: SparkSession, args: Namespace) -> None:
     output = StoredMap.at(spark, args.output)
     map_jobs.bootstrap_map(
         read_directory(spark, args.directory),
-        Landing(spark, args.landing).table("remote_rows"),
+        Landing(spark, args.landing).raw_rows("remote_rows"),
         WorkFolder(spark, args.work),
         output,
         args.marker,

@@ -17,7 +17,7 @@ _RECORD = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
 
 def drop_byte_order_mark(text: Column) -> Column:
     """``text`` without the byte order mark that some editors put before a file's first line."""
-    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+    return F.when(text.startswith("\N{BOM}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def ends_in_open_field(text: Column) -> Column:
@@ -32,16 +32,17 @@ def _raw_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    """The text of a raw field; null when it is empty, quoted or not."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return blank_to_null(F.when(field.startswith('"'), inner).otherwise(field))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def csv_fields(record: Column) -> Column:
     """The decoded fields of one record, or null if the record is not valid."""
-    return F.transform(_raw_fields(record), _unquote)
+    unquoted = record.rlike(r'\A[^"\r\n]++\z')
+    decoded = F.transform(_raw_fields(record), _unquote)
+    return F.when(unquoted, F.split(record, ",")).otherwise(decoded)
 
 
 def field_named(name: str, header: Column, fields: Column) -> Column:
-    """The field under the first header cell equal to ``name``; null if either is absent."""
-    return F.get(fields, (F.array_position(header, name) - 1).cast("int"))
+    """The field under the first header cell equal to ``name``; null if it is absent or empty."""
+    return blank_to_null(F.get(fields, (F.array_position(header, name) - 1).cast("int")))

@@ -1,5 +1,6 @@
 """The first half of a run: from the manifest to the reconciled catalog and its items."""
 
+import hashlib
 import logging
 from functools import cached_property
 
@@ -77,6 +78,7 @@ class CatalogPlan:
     @cached_property
     def reconciled(self) -> DataFrame:
         """The catalog with ids and hashes filled in from the updated map."""
+        # Asked for outside the stage, so that a continued run also checks the earlier ones.
         listings, entries = self.catalog, self.updated_map
         return self.work.stage("reconciled_catalog", lambda: hash_map.reconcile(listings, entries))
 
@@ -146,15 +148,18 @@ class CatalogPlan:
 
     @cached_property
     def _hashes(self) -> DataFrame:
+        """A stage per version of the map, or a rerun would undo what others have added since."""
         listings, lookup = self.catalog, self.landing.table("hash_lookup")
+        version = hashlib.sha256(str(self.stored_map.location()).encode()).hexdigest()[:12]
         return self.work.stage(
-            "hashes", lambda: hash_map.resolve_hashes(self.stored_entries, listings, lookup)
+            f"hashes-{version}",
+            lambda: hash_map.resolve_hashes(self.stored_entries, listings, lookup),
         )
 
     def _load(self) -> DataFrame:
         return catalog.load_tables(
             self._tables,
-            self.landing.table("remote_rows"),
+            self.landing.raw_rows("remote_rows"),
             self._local_lines(),
             self.settings.payload_keys,
             self.settings.headers,
@@ -174,7 +179,7 @@ class CatalogPlan:
     def _local_lines(self) -> DataFrame:
         """The landed records of local tables or, if none were landed, those of the files."""
         if self.landing.has("local_lines"):
-            return self.landing.table("local_lines")
+            return self.landing.raw_rows("local_lines")
         # There is at most one path per line of the hand-kept manifest.
         paths = {row.source for row in self._tables.filter(~F.col("is_url")).collect()}
         return read_records(self.spark, [p for p in sorted(paths) if files.is_file(self.spark, p)])

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,10 @@ def current_rankings(items: DataFrame, feed: DataFrame) -> DataFrame:
     return rows_of_fetches(materialize(latest_fetches(items, feed), "fetches"), feed)
 
 
+def _batch_of_board(batches: int) -> Column:
+    return F.pmod(F.xxhash64(*BOARD), F.lit(batches)) if batches > 1 else F.lit(0)
+
+
 class Collection:
     """The leaderboards in a work folder, stored in batches of rows and completion markers.
 
@@ -66,7 +70,7 @@ class Collection:
 
         fetches = materialize(latest_fetches(items, feed), "fetches")
         for number in range(batches):
-            due = F.lit(batches == 1) | (F.pmod(F.xxhash64(*BOARD), F.lit(batches)) == number)
+            due = _batch_of_board(batches) == number
             markers = fetches.filter(due).withColumn("finished_at", F.current_timestamp())
             rows = self.add(rows_of_fetches(fetches.filter(due), feed.filter(due)), markers)
             parts.append(rows.withColumn("origin", F.lit("feed")))

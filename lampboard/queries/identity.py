@@ -12,7 +12,7 @@ from lampboard.schemas import CATALOG_COLUMNS, CATALOG_ORDER, ITEM_KEY
 
 
 def _bootstrap(plan: CatalogPlan) -> DataFrame:
-    pages, rows = plan.landing.table("directory_pages"), plan.landing.table("remote_rows")
+    pages, rows = plan.landing.table("directory_pages"), plan.landing.raw_rows("remote_rows")
     return map_jobs.bootstrap_map(pages, rows, plan.work, plan.stored_map)
 
 

@@ -21,9 +21,9 @@ def claims_of(plan: CatalogPlan) -> DataFrame:
 def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source of the manifest and the directory can be loaded, or why not."""
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    table = plan.landing.table
-    directory = scan_directory(table("directory_pages"))
-    return tables.source_check(plan.manifest, directory, table("remote_rows"), table("local_lines"))
+    directory = scan_directory(plan.landing.table("directory_pages"))
+    remote, local = plan.landing.raw_rows("remote_rows"), plan.landing.raw_rows("local_lines")
+    return tables.source_check(plan.manifest, directory, remote, local)
 
 
 def grade_table_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,13 @@ def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of all local tables; the others are quarantined."""
-    lines = Landing(spark, data_dir).table("local_lines")
+    lines = Landing(spark, data_dir).raw_rows("local_lines")
     return _quarantining(parse_local_lines(lines), "path", "row_ord")
 
 
 def remote_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable rows of all downloaded tables; the others are quarantined."""
-    rows = Landing(spark, data_dir).table("remote_rows")
+    rows = Landing(spark, data_dir).raw_rows("remote_rows")
     return _quarantining(parse_remote_rows(rows), "url", "row_ord")
 
 
@@ -49,7 +49,7 @@ def directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the directory's selected tables, leaving out every damaged table."""
     landing = Landing(spark, data_dir)
-    pages, rows = landing.table("directory_pages"), landing.table("remote_rows")
+    pages, rows = landing.table("directory_pages"), landing.raw_rows("remote_rows")
     return map_jobs.load_directory_tables(pages, rows, WorkFolder.fresh(spark))
 
 

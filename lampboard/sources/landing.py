@@ -7,6 +7,11 @@ from lampboard.schemas import LANDED
 from lampboard.session import apply_defaults, scale_shuffles
 from lampboard.storage import files
 
+# Parquet's usual row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+# Compressed raw text that takes a task about half a second to parse.
+_BYTES_PER_PARSING_TASK = 2**19
+
 
 class Landing:
     """Reads the tables of ``schemas.LANDED``, each a file or folder called ``<name>.parquet``.
@@ -36,6 +41,18 @@ class Landing:
         """The table ``name``, read with its declared schema."""
         return self.spark.read.schema(LANDED[name]).parquet(files.literal(self.path(name)))
 
+    def raw_rows(self, name: str) -> DataFrame:
+        """The table ``remote_rows`` or ``local_lines``, ready for parsing.
+
+        Parsing costs far more than reading, so a table that is too small to be read by several
+        tasks is first dealt out to them.
+        """
+        size = files.size_of(self.spark, self.path(name))
+        tasks = min(size // _BYTES_PER_PARSING_TASK, self.spark.sparkContext.defaultParallelism)
+        if tasks > 1 and size < _ROW_GROUP_BYTES:
+            return self.table(name).repartition(tasks, "row_ord")
+        return self.table(name)
+
     def verified_table(self, name: str) -> DataFrame:
         """The table ``name``, provided that its files have exactly the declared columns."""
         stored = self.spark.read.parquet(files.literal(self.path(name)), mergeSchema=True).schema

@@ -12,10 +12,11 @@ from lampboard.errors import SourceError
 from lampboard.plans import warehouse
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection
+from lampboard.plans.map_jobs import update_map
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
 from lampboard.queries.registry import all_queries
-from lampboard.schemas import PUBLISHED
+from lampboard.schemas import HASH_MAP, PUBLISHED
 from lampboard.sources.landing import Landing
 from lampboard.storage.versions import VersionedTable, Versions
 from lampboard.storage.work_folder import WorkFolder
@@ -233,6 +234,17 @@ def test_the_map_update_takes_a_parameter_file_and_can_be_repeated(spark, settin
     assert tuples(unresolved) == [("unknown", 1)]
 
 
+def test_a_rerun_keeps_what_another_job_has_added_to_the_map(spark, messy_dir):
+    settings = RunSettings.ad_hoc(spark, messy_dir)
+    update_map(spark, settings)
+    stored = StoredMap(spark, settings.hash_map)
+    theirs = spark.createDataFrame([(999, "theirs", "bms", "5")], HASH_MAP)
+    stored.replace(stored.read().union(theirs))
+    merged = tuples(stored.read())
+    update_map(spark, settings)
+    assert tuples(stored.read()) == merged
+
+
 def test_a_parameter_file_with_an_unknown_key_is_refused(spark, tmp_path, capsys):
     (tmp_path / "parameters.json").write_text('{"manifests": "x"}')
     assert main(["update-map", str(tmp_path / "parameters.json")]) == 1
