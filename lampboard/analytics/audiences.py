@@ -17,6 +17,8 @@ from lampboard.storage.scratch import materialize
 
 # Unrelated accounts overlap a little, through the boards that nearly everyone plays.
 BACKGROUND_JACCARD = 0.15
+# The tasks over which the pairs among many copies of one account are spread.
+_SALTS = 64
 
 
 def _originals(sets: DataFrame) -> DataFrame:
@@ -138,13 +140,20 @@ def similar_players(
     sets = materialize(equal_sets(plays.toDF("member", "group"), min_boards), "player-sets")
     sizes = _originals(sets)
     others = _similar_sets(plays.join(sizes, "member", "left_semi"), sizes, threshold, miss_rate)
-    own_copies = sizes.select("member", "member", "size", F.lit(1.0))
+    copies = sets.filter(F.col("member") != F.col("original"))
+    own_copies = copies.select("original", "original", "size", F.lit(1.0))
+    return _pairs_of_copies(others.union(own_copies).distinct(), sets)
+
+
+def _pairs_of_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Hand each pair of originals on to every pair of their accounts."""
     accounts = sets.select("original", "member")
     a, b = F.col("a"), F.col("b")
+    seconds = accounts.toDF("other", "b").withColumn("salt", F.pmod(F.hash(b), F.lit(_SALTS)))
     return (
-        others.union(own_copies)
-        .join(accounts.toDF("member", "a"), "member")
-        .join(accounts.toDF("other", "b"), "other")
+        pairs.join(accounts.toDF("member", "a"), "member")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .join(seconds, ["other", "salt"])
         .filter((F.col("member") != F.col("other")) | (a < b))
         .withColumns({"player_a": F.least(a, b), "player_b": F.greatest(a, b)})
         .select("player_a", "player_b", "n_shared", "jaccard")

@@ -19,18 +19,28 @@ def conform_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_detail_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All fetches of the detail feed with clear codes and note counts."""
+    """All fetches of the detail feed with clear codes and note counts.
+
+    This makes its rows interchangeable with the API's. An unknown label counts as a failure.
+    """
     return rankings.conform_detail_feed(Landing(spark, data_dir).table("detail_rankings"))
 
 
 def collect_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current leaderboard of every listed item, as stored in a new work folder."""
+    """The current leaderboard of every listed item, as stored in a new work folder.
+
+    Each item takes the latest fetch of one board, with no fallback to another hash or feed, so that
+    no record is counted twice.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     return Collection(plan.work).complete(plan.items, plan.feed).drop("origin")
 
 
 def pending_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that the stopped run didn't finish, and how many rows it left of each."""
+    """The items that the stopped run didn't finish, and how many rows it left of each.
+
+    It tells how much work a restart has before it. Only a marker finishes an item.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     items = plan.items.select("item_type", "item_id", "item_hash", "route")
     pending = rankings.unfinished(items, plan.landing.table("completed_items"))
@@ -38,7 +48,11 @@ def pending_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stopped run's finished leaderboards, and the feeds' for all other listed items."""
+    """The stopped run's finished leaderboards, and the feeds' for all other listed items.
+
+    Rows without a marker may be half a board, so they are dropped. ``origin`` says where each row
+    comes from.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     collection = Collection(plan.work)
     collection.take_over(plan.landing)
@@ -46,7 +60,10 @@ def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grades on which a fresh collection and the resumed run would differ."""
+    """The grades on which a fresh collection and the resumed run would differ.
+
+    It shows what players would notice if a stopped run were finished instead of started again.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     markers = plan.landing.table("completed_items")
     fresh = materialize(graded_rankings(plan), "rankings")
@@ -56,7 +73,11 @@ def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stopped run's finished records after the current ones have been merged into them."""
+    """The stopped run's finished records after the current ones have been merged into them.
+
+    Leaderboards forget players; this table doesn't. It has one row per item and player, whose
+    ``action`` says what the merge did.
+    """
     star = Star.ad_hoc(spark, data_dir)
     landing, archive = star.plan.landing, star.plan.work.table("records")
     earlier = rankings.finished(landing.table("cached_rankings"), landing.table("completed_items"))
@@ -65,11 +86,17 @@ def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every API record, as stored in a history table."""
+    """Every version of every API record, as stored in a history table.
+
+    It answers what a player's result was at any time. Missing from a fetch doesn't end a version.
+    """
     history = records.record_history(conform_ranking(spark, data_dir))
     return WorkFolder.fresh(spark).table("record_history").replace(history)
 
 
 def best_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's best lamp, score and miss count per board of the API feed."""
+    """Each player's best lamp, score and miss count per board of the API feed.
+
+    This cleaned, compact view of all fetches is what the board reports and the models start from.
+    """
     return records.best_records(conform_ranking(spark, data_dir))

@@ -17,12 +17,20 @@ def _bootstrap(plan: CatalogPlan) -> DataFrame:
 
 
 def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tables of the manifest as one catalog."""
+    """All tables of the manifest as one catalog.
+
+    Everything else starts from these rows, in the order of ``src_ord`` and ``row_ord``. Identities
+    are still as the tables state them.
+    """
     return CatalogPlan.ad_hoc(spark, data_dir).catalog
 
 
 def resolve_new_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog's hashes that the stored map lacks, and what the site says about each."""
+    """The catalog's hashes that the stored map lacks, and what the site says about each.
+
+    The hashes are also written as lookup orders for a collector. Unresolved ones, often typing
+    errors, go to a side table.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     lookups = plan.lookups
     run_together(spark, [plan.export_new_hashes, plan.report_unresolved])
@@ -30,17 +38,28 @@ def resolve_new_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_hash_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored map after the update job has added the catalog's new hashes."""
+    """The stored map after the update job has added the catalog's new hashes.
+
+    A known hash opens the fast feed, and each needs to be looked up only once. New entries follow
+    the stored ones, which never change.
+    """
     return map_jobs.update_map(spark, RunSettings.ad_hoc(spark, data_dir))
 
 
 def bootstrap_hash_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first map, made from the directory's tables."""
+    """A first map, made from the directory's tables.
+
+    Rows that state both an id and a hash spare a new installation most lookups. The last row for a
+    hash names its item, and the first gives its place.
+    """
     return _bootstrap(CatalogPlan.ad_hoc(spark, data_dir))
 
 
 def seed_and_update_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new installation's map: the bootstrap's entries, then those that had to be looked up."""
+    """A new installation's map: the bootstrap's entries, then those that had to be looked up.
+
+    The update starts from the JSON that the bootstrap wrote. ``origin`` tells the two apart.
+    """
     settings = RunSettings.ad_hoc(spark, data_dir, seed_map=None)
     _bootstrap(CatalogPlan(spark, settings))
     entries = hash_map.renumber(map_jobs.update_map(spark, settings), hash_map.MAP_ORDER)
@@ -51,7 +70,10 @@ def seed_and_update_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_hash_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map that the catalog's own id and hash pairs give, which is also written as JSON."""
+    """The map that the catalog's own id and hash pairs give, which is also written as JSON.
+
+    It needs neither a stored map nor the site, and so shows what the tables alone claim.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     entries = hash_map.map_from_catalog(plan.catalog, CATALOG_ORDER)
     plan.stored_map.replace_by_json(entries, CATALOG_ORDER)
@@ -59,7 +81,10 @@ def catalog_hash_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_hash_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored map after other collectors' maps have been upserted into it."""
+    """The stored map after other collectors' maps have been upserted into it.
+
+    The later document wins, but a hash keeps its place. ``action`` says what happened to each.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     documents = plan.landing.table("map_documents")
     merged = map_jobs.merge_documents(documents, plan.work, plan.stored_map)
@@ -67,23 +92,37 @@ def merge_hash_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invert_hash_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item of the stored map with its current hash and the ones before."""
+    """Each item of the stored map with its current hash and the ones before.
+
+    A chart gets a new hash whenever it is revised. Only the current one is collected.
+    """
     stored = CatalogPlan.ad_hoc(spark, data_dir).stored_entries
     return hash_map.hash_history(hash_map.settle_entries(stored))
 
 
 def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with ids and hashes completed from the updated map."""
+    """The catalog with ids and hashes completed from the updated map.
+
+    Afterwards all listings of an item agree on its identity. The map overrules what a table says,
+    which is also how a downloaded row can turn out to be a course.
+    """
     return CatalogPlan.ad_hoc(spark, data_dir).reconciled
 
 
 def fill_ids_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's first listing, after ids have been filled in from the stored map alone."""
+    """Each item's first listing, after ids have been filled in from the stored map alone.
+
+    A quick list of what is listed, for when the site can't be asked. Rows without an id count as
+    one item per type.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     filled = hash_map.fill_ids(plan.catalog, hash_map.settle_entries(plan.stored_entries))
     return catalog.first_listings(filled).select(*CATALOG_COLUMNS, "table_name", *CATALOG_ORDER)
 
 
 def item_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listed item, with the feed that its leaderboard comes from."""
+    """One row per listed item, with the feed that its leaderboard comes from.
+
+    Many tables list the same item, and it must be collected only once.
+    """
     return CatalogPlan.ad_hoc(spark, data_dir).items

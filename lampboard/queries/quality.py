@@ -19,7 +19,10 @@ def claims_of(plan: CatalogPlan) -> DataFrame:
 
 
 def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each source of the manifest and the directory can be loaded, or why not."""
+    """Whether each source of the manifest and the directory can be loaded, or why not.
+
+    Run it before a build: a strict one stops on any source in use that is not ``ok``.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     directory = scan_directory(plan.landing.table("directory_pages"))
     remote, local = plan.landing.raw_rows("remote_rows"), plan.landing.raw_rows("local_lines")
@@ -27,54 +30,82 @@ def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grade tables' listings, with those marked that block a strict run or award nothing."""
+    """The grade tables' listings, with those marked that block a strict run or award nothing.
+
+    A slip in a grade table changes many players' grades, so each listing comes with its passes.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     return tables.grade_table_check(plan.graded, graded_rankings(plan))
 
 
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty cells per difficulty table, and what reconciliation does about them."""
+    """Empty cells per difficulty table, and what reconciliation does about them.
+
+    It points to the tables whose authors leave out ids and hashes, or get them wrong.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     return tables.catalog_completeness(plan.catalog, plan.updated_map)
 
 
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The competing claims on hashes that are given to more than one item."""
+    """The competing claims on hashes that are given to more than one item.
+
+    Stored entries are never looked up again, so this is how a stale one comes to light.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     return tables.identity_conflicts(claims_of(plan), plan.updated_map)
 
 
 def title_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested item for each listing that neither id nor hash identifies."""
+    """A suggested item for each listing that neither id nor hash identifies.
+
+    Titles are compared without case, spacing and compatibility forms, and may differ by one typo.
+    The suggestions are for a person to confirm; no job applies them.
+    """
     return titles.match_titles(CatalogPlan.ad_hoc(spark, data_dir).reconciled)
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the API feed: its impossible rows with the reasons."""
+    """The quarantine of the API feed: its impossible rows with the reasons.
+
+    The sound rows are written beside it. A feed with other columns than declared is refused.
+    """
     api = Landing(spark, data_dir).verified_table("api_rankings")
     _, quarantine = feeds.validate_feed(api, scratch_folder(spark, "validated-feed"))
     return quarantine
 
 
 def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the two feeds agree on the items that both cover."""
+    """How far the two feeds agree on the items that both cover.
+
+    An item changes feeds once its hash is known. This shows what that does to its records.
+    """
     api, detail = conform_ranking(spark, data_dir), conform_detail_feed(spark, data_dir)
     return feeds.feed_agreement(Landing(spark, data_dir).table("hash_lookup"), api, detail)
 
 
 def player_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names of the players who appear under several."""
+    """The names of the players who appear under several.
+
+    The player table keeps one name each. Here the others can be found, with when they were used.
+    """
     return feeds.player_aliases(CatalogPlan.ad_hoc(spark, data_dir).feed)
 
 
 def note_count_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items whose rows disagree on the note count, with the two leading values."""
+    """The items whose rows disagree on the note count, with the two leading values.
+
+    A close vote suggests two versions of a chart under one identity.
+    """
     votes = note_votes_from_feeds(CatalogPlan.ad_hoc(spark, data_dir))
     return warehouse.note_count_disputes(materialize(votes, "note-votes"))
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing keys, repeated keys and impossible hit counts in the published tables."""
+    """Missing keys, repeated keys and impossible hit counts in the published tables.
+
+    The tables are published unfiltered, so readers should know which items have such rows.
+    """
     star = Star.ad_hoc(spark, data_dir).stored("pg", "gr", "num_notes")
     return warehouse.warehouse_integrity(star.rankings, star.level, materialize(star.item, "items"))
 

@@ -13,84 +13,129 @@ from lampboard.storage.scratch import materialize
 
 
 def leaderboard_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's rank, percentile and gap on every board."""
+    """Every player's rank, percentile and gap on every board.
+
+    The gap is the number of points to the next better score. Equal scores share all three values.
+    """
     return boards.leaderboard_ranks(best_records(spark, data_dir))
 
 
 def board_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lamp counts, pass rate and score statistics per board."""
+    """Lamp counts, pass rate and score statistics per board.
+
+    Each player counts once, with their best results, however often the board was fetched.
+    """
     return boards.board_statistics(best_records(spark, data_dir))
 
 
 def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores that lie far outside the rest of their board."""
+    """The scores that lie far outside the rest of their board.
+
+    They are candidates for a check on automated or broken plays. Small boards are left out.
+    """
     return boards.score_outliers(best_records(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated scores at four percentiles of each board."""
+    """The estimated scores at four percentiles of each board.
+
+    They tell a player what to aim for. Each is a score that someone has really reached.
+    """
     return boards.score_quantiles(best_records(spark, data_dir))
 
 
 def nearest_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three rivals per player, with the head-to-head result."""
+    """Three rivals per player, with the head-to-head result.
+
+    A rival is someone who is repeatedly placed within three places on the same boards.
+    """
     return rivals.nearest_rivals(rivals.meetings(best_records(spark, data_dir)))
 
 
 def course_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each course's stage charts, and how many passed both the course and the chart."""
+    """Each course's stage charts, and how many passed both the course and the chart.
+
+    It shows which stages people also practise alone.
+    """
     lookup = Landing(spark, data_dir).table("hash_lookup")
     return courses.course_stages(lookup, conform_ranking(spark, data_dir))
 
 
 def wide_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records with their items' and players' attributes, as stored in one wide table."""
+    """The records with their items' and players' attributes, as stored in one wide table.
+
+    Analysts can use it without joins, in which an item's many listings would multiply its records.
+    """
     star = Star.ad_hoc(spark, data_dir).stored("player_name", *RESULT_COLUMNS, "num_notes")
     wide = records.wide_records(star.record, star.item, star.player, star.level)
     return star.plan.work.table("wide_records").replace(wide)
 
 
 def top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best players of every published item."""
+    """The ten best players of every published item.
+
+    A score counts only if its hits fit the item's voted note count. The smaller id wins a tie.
+    """
     star = Star.ad_hoc(spark, data_dir).stored("player_name", "pg", "gr", "num_notes")
     return records.top_scores(star.rankings, materialize(star.item, "items"), star.player)
 
 
 def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's activity, passes, grades and rarest pass."""
+    """Each player's activity, passes, grades and rarest pass.
+
+    The rarest pass is the passed item with the lowest pass rate, the player's showpiece.
+    """
     star = Star.ad_hoc(spark, data_dir).stored("player_name", "clear")
     return records.player_profiles(item_plays(star.rankings), star.player, star.dan)
 
 
 def level_clear_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays and pass rates per level, per difficulty table and overall."""
+    """Plays and pass rates per level, per difficulty table and overall.
+
+    It shows whether a table's levels really get harder. An item counts once in each total.
+    """
     star = Star.ad_hoc(spark, data_dir).stored("clear")
     return levels.level_clear_rates(star.rankings, star.level)
 
 
 def player_level_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's lamp counts and unplayed items per level."""
+    """Each player's lamp counts and unplayed items per level.
+
+    This is the checklist by which players work through a difficulty table.
+    """
     star = Star.ad_hoc(spark, data_dir)
     return levels.player_level_progress(item_lamps(star.record), star.level)
 
 
 def table_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shared items and agreement on levels for each pair of difficulty tables."""
+    """Shared items and agreement on levels for each pair of difficulty tables.
+
+    It tells which tables are near copies, and whose levels can be translated into each other.
+    """
     return levels.table_overlap(CatalogPlan.ad_hoc(spark, data_dir).levels)
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many players hold, reach and skip to each grade."""
+    """How many players hold, reach and skip to each grade.
+
+    It tells a player how rare their grade is, and a table's author where the steps are uneven.
+    """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     return grades.grade_distribution(graded_rankings(plan), plan.graded)
 
 
 def clear_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pass rate on each item among the holders of each grade."""
+    """The pass rate on each item among the holders of each grade.
+
+    Players can read from it which items are within reach at their own grade.
+    """
     star = Star.ad_hoc(spark, data_dir).stored("clear")
     return grades.clear_rate_by_grade(item_plays(star.rankings), star.dan)
 
 
 def grade_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the grades of one table translate into those of another."""
+    """How the grades of one table translate into those of another.
+
+    It rests on the players who hold a grade in both tables.
+    """
     return grades.grade_crosswalk(grades_from_feeds(CatalogPlan.ad_hoc(spark, data_dir)))

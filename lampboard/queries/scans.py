@@ -24,50 +24,78 @@ def _quarantining(parsed: DataFrame, *position: str) -> DataFrame:
 
 
 def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest's entries with resolved paths and typed flags."""
+    """The manifest's entries with resolved paths and typed flags.
+
+    It shows where a run would look for each table, before any entry replaces another.
+    """
     return CatalogPlan.ad_hoc(spark, data_dir).manifest
 
 
 def local_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable records of all local tables; the others are quarantined."""
+    """The readable records of all local tables; the others are quarantined.
+
+    These files are edited by hand, so columns are found by header name, missing ones are null and
+    nothing is trimmed or converted.
+    """
     lines = Landing(spark, data_dir).raw_rows("local_lines")
     return _quarantining(parse_local_lines(lines), "path", "row_ord")
 
 
 def remote_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable rows of all downloaded tables; the others are quarantined."""
+    """The readable rows of all downloaded tables; the others are quarantined.
+
+    Each table's author picks the keys, so only id, hash, level and title are taken. A row that was
+    landed twice counts once.
+    """
     rows = Landing(spark, data_dir).raw_rows("remote_rows")
     return _quarantining(parse_remote_rows(rows), "url", "row_ord")
 
 
 def directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The directory's URLs in order, with those of the chosen host selected."""
+    """The directory's URLs in order, with those of the chosen host selected.
+
+    The selected ones seed a first hash map. Pages that can't be read are logged and set aside.
+    """
     pages = Landing(spark, data_dir).table("directory_pages")
     return map_jobs.list_directory(pages, WorkFolder.fresh(spark))
 
 
 def tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the directory's selected tables, leaving out every damaged table."""
+    """The rows of the directory's selected tables, leaving out every damaged table.
+
+    Nobody maintains these tables for us, so one bad row discredits its table but not the job.
+    """
     landing = Landing(spark, data_dir)
     pages, rows = landing.table("directory_pages"), landing.raw_rows("remote_rows")
     return map_jobs.load_directory_tables(pages, rows, WorkFolder.fresh(spark))
 
 
 def map_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid entries of the maps that other collectors handed over."""
+    """The valid entries of the maps that other collectors handed over.
+
+    A hash that a document repeats takes its last value and its first place. Malformed documents and
+    entries are quarantined.
+    """
     documents = Landing(spark, data_dir).table("map_documents")
     return map_jobs.read_documents(documents, WorkFolder.fresh(spark))
 
 
 def hash_map_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored map, exported as JSON and read back with each entry's position."""
+    """The stored map, exported as JSON and read back with each entry's position.
+
+    The order has to survive the exchange, since an item goes by the hash of its last entry.
+    """
     export = StoredMap(spark, scratch_folder(spark, "map-export"))
     map_jobs.export_map(CatalogPlan.ad_hoc(spark, data_dir).stored_map, export)
     return export.read().select("item_hash", *ITEM_KEY, F.col("ord").alias("position"))
 
 
 def rankings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cached leaderboards, saved as CSV and loaded again."""
+    """The cached leaderboards, saved as CSV and loaded again.
+
+    Player names hold quotes, line breaks and words such as ``NA``. All of them come back unchanged;
+    only empty text becomes null.
+    """
     folder = scratch_folder(spark, "rankings-csv")
     write_csv(Landing(spark, data_dir).table("cached_rankings"), folder)
     return read_csv(spark, folder, RANKINGS)

@@ -20,45 +20,72 @@ def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record table, kept current from both feeds."""
+    """The record table, kept current from both feeds.
+
+    It ends with the rows of ``record_table``, without a full run after each night's fetches.
+    """
     return _catch_up(RecordStream, spark, data_dir)
 
 
 def stream_best_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's best results per board, kept current from the API feed."""
+    """Each player's best results per board, kept current from the API feed.
+
+    It ends with the rows of ``best_records``, in whatever order the fetches arrive.
+    """
     return _catch_up(BestRecordStream, spark, data_dir)
 
 
 def stream_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's majority name over both feeds."""
+    """Each player's majority name over both feeds.
+
+    Unlike in ``player_table``, every fetch of every board votes, listed or not.
+    """
     return _catch_up(PlayerNameStream, spark, data_dir)
 
 
 def stream_note_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each board's note count, by one vote per player and value."""
+    """Each board's note count, by one vote per player and value.
+
+    Fetching a board again therefore doesn't strengthen a wrong value.
+    """
     return _catch_up(NoteCountStream, spark, data_dir)
 
 
 def stream_player_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's highest grade in any fetch, and when it was first seen."""
+    """Each player's highest grade in any fetch, and when it was first seen.
+
+    Unlike in ``player_grades``, a grade stays when the pass behind it leaves the leaderboard.
+    """
     return _catch_up(GradeStream, spark, data_dir)
 
 
 def stream_hash_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored map with the hashes of all downloaded tables, resolved or not."""
+    """The stored map with the hashes of all downloaded tables, resolved or not.
+
+    Hashes are registered as they land, so a table needs no lookups on the day it is listed.
+    """
     return _catch_up(HashMapStream, spark, data_dir)
 
 
 def stream_lamp_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches at which players improved their lamps."""
+    """The fetches at which players improved their lamps.
+
+    Order is by fetch time and not by arrival, so a late fetch can change or withdraw an upgrade.
+    """
     return _catch_up(LampUpgradeStream, spark, data_dir)
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetches, rows and repeats per feed and hour."""
+    """Fetches, rows and repeats per feed and hour.
+
+    A drop in fetches or a jump in repeats shows that the collector is in trouble.
+    """
     return _catch_up(HourlyIntakeStream, spark, data_dir)
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which the collector ran without a stop."""
+    """The stretches in which the collector ran without a stop.
+
+    More than half an hour without a fetch ends one, so a night with several was interrupted.
+    """
     return _catch_up(CrawlSessionStream, spark, data_dir)
