@@ -8,8 +8,9 @@ RUNTIME_DEFAULTS = {
     # One board can hold a large share of a feed. Spark splits such a key in a join only when that
     # costs no further shuffle, unless it is told that the split always comes first.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A leaderboard row takes about ten bytes in Parquet, so the default of 4 MB would give no
-    # task less than some 400,000 rows, however many cores are idle.
+    # A compressed leaderboard row takes about ten bytes. With the defaults, no task would get fewer
+    # than 100,000 to 400,000 rows, however many cores are idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "512k",
 }
 

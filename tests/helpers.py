@@ -78,10 +78,12 @@ def land(folder: Path, **tables) -> str:
 
 
 def land_file(folder: Path, name: str, table: pa.Table) -> None:
-    """Add one more file to the landed table ``name``."""
+    """Add one more file to the landed table ``name``, hidden from streams until it is whole."""
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
+    target = parts / f"part-{len(list(parts.iterdir())):03d}.parquet"
+    pq.write_table(table, folder / "incoming")
+    (folder / "incoming").rename(target)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

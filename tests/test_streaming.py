@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from lampboard.plans.settings import RunSettings
 from lampboard.streaming.hash_map import HashMapStream
 from lampboard.streaming.intake import CrawlSessionStream
-from lampboard.streaming.records import LampUpgradeStream, RecordStream
+from lampboard.streaming.records import BestRecordStream, LampUpgradeStream, RecordStream
 from lampboard.streaming.registry import STREAM_JOBS
 from lampboard.streaming.table import StreamTable, latest_per
 from tests.helpers import (
@@ -23,7 +24,7 @@ from tests.helpers import (
 from tests.messy_tables import messy_tables
 
 
-def run_in_pieces(spark, job: type, folder: Path):
+def run_in_pieces(spark, job: type, folder: Path, compact_after: int | None):
     """Land the job's input in shuffled thirds, with a stop after the second has been stored.
 
     The tables that a job doesn't stream are complete before it starts.
@@ -31,6 +32,9 @@ def run_in_pieces(spark, job: type, folder: Path):
     streamed = ["remote_rows"] if job is HashMapStream else ["api_rankings", "detail_rankings"]
 
     class Stopping(job):
+        def _table(self, *args, **_):
+            return super()._table(*args, compact_after=compact_after)
+
         def store(self, batch, batch_id):
             super().store(batch, batch_id)
             if batch_id == 1:
@@ -53,17 +57,19 @@ def run_in_pieces(spark, job: type, folder: Path):
 
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
-    folders = {name: tmp_path_factory.mktemp(name) for name in STREAM_JOBS}
-    with ThreadPoolExecutor(5) as pool:
-        return {
-            name: (pool.submit(run_in_pieces, spark, job, folders[name]), folders[name])
-            for name, job in STREAM_JOBS.items()
-        }
+    started = {}
+    with ThreadPoolExecutor(6) as pool:
+        for (name, job), compact_after in product(STREAM_JOBS.items(), [None, 1]):
+            folder = tmp_path_factory.mktemp(name)
+            run = pool.submit(run_in_pieces, spark, job, folder, compact_after)
+            started[name, compact_after] = run, folder
+    return started
 
 
+@pytest.mark.parametrize("compact_after", [None, 1], ids=["plain", "after_a_snapshot"])
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_a_restarted_stream_ends_with_the_batch_result(runs, name):
-    run, folder = runs[name]
+def test_a_restarted_stream_ends_with_the_batch_result(runs, name, compact_after):
+    run, folder = runs[name, compact_after]
     assert_same_table(run.result(), stated_result(f"stream_{name}", str(folder)))
 
 
@@ -90,6 +96,23 @@ def test_a_late_fetch_joins_two_sessions(arrive):
     assert arrive(CrawlSessionStream, (30, 1)) == [(at(), at(minutes=60), 3, 4)]
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    def land_lamp(clear: int) -> None:
+        rows = [("h", 1, "p", clear, 1, 1, 1, 9, at())]
+        land_file(tmp_path, "api_rankings", landed_table("api_rankings", rows))
+
+    land_lamp(1)
+    job = BestRecordStream(spark, RunSettings.ad_hoc(spark, tmp_path))
+    query = job.start(processingTime="1 second")
+    try:
+        for clear, best in ((4, 4), (2, 4), (5, 5)):
+            land_lamp(clear)
+            query.processAllAvailable()
+            assert tuples(job.result().select("lamp")) == [(best,)]
+    finally:
+        query.stop()
+
+
 def test_a_batch_is_joined_with_the_splitting_of_hot_keys_turned_on(spark, messy_dir):
     keys = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin"]
     seen = []
