@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.analytics.boards import with_ranks
+from lampboard.analytics.boards import scored, with_ranks
+from lampboard.operators.records import BOARD_PLAYER
 from lampboard.storage.scratch import materialize
 
 FEATURES = ["log_boards", "mean_lamp", "mean_percentile"]
@@ -13,8 +14,9 @@ FEATURES = ["log_boards", "mean_lamp", "mean_percentile"]
 
 def player_features(best: DataFrame, min_boards: int = 5) -> DataFrame:
     """The ``FEATURES`` of each player with enough best records that have a lamp and a score."""
+    results = materialize(scored(best).select(*BOARD_PLAYER, "lamp", "score"), "results")
     return (
-        with_ranks(best)
+        with_ranks(results)
         .filter(F.col("lamp").isNotNull())
         .groupBy("player_id")
         .agg(

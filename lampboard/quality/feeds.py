@@ -118,6 +118,7 @@ def player_aliases(feed: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen"),
         )
     )
+    names = materialize(names, "names")
     renamed = names.groupBy("player_id").count().filter(F.col("count") > 1)
     aliases = found_in(names, renamed, "player_id")
     return rank_within(aliases, ["player_id"], [F.desc("n_rows"), "name"], "name_rank")
