@@ -64,8 +64,10 @@ def one_edit_apart(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     related = found_in(*fingerprints(known, 2), "rest").select("key").distinct()
     offered, asked = fingerprints(related, _FINE_SEGMENTS)
+    # Spark's size estimates ignore that each text became many rows, so it must not broadcast them.
     return (
-        asked.join(offered.select(F.col("key").alias("known_key"), "rest"), "rest")
+        asked.hint("merge")
+        .join(offered.select(F.col("key").alias("known_key"), "rest"), "rest")
         .filter(_one_edit_in_segment(F.col("key"), F.col("known_key")))
         .select("key", "known_key")
         .distinct()
