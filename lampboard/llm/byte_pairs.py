@@ -60,7 +60,7 @@ class BytePairCodec:
             places = docs.select(*document_key(), F.posexplode(self.words()).alias("place", "item"))
             others = places.join(F.broadcast(common), "item", "left_anti")
             found = others.join(table.filter(~is_common), "item").select(*KEY, "place", "part")
-            in_order = F.sort_array(F.collect_list(F.struct("place", "part")))["part"]
+            in_order = F.sort_array(F.collect_set(F.struct("place", "part")))["part"]
             rare = scratch.store(found, "rare-places").groupBy(*KEY).agg(in_order.alias("rare"))
             rare = store(rare, "rare-words")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lampboard.llm.frames import Scratch, prepare, store
 from lampboard.llm.groups import with_group_minimum
 from lampboard.llm.vectors import as_matrix, centroids, is_usable, rotation
-from lampboard.llm.words import changes, count_up, stretches
+from lampboard.llm.words import changes, stretches
 from lampboard.operators.graphs import connected_components
 from lampboard.operators.joins import join_summary
 
