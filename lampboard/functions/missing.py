@@ -6,10 +6,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructField
 
 # Placeholders that table authors write for an unknown id or hash.
 EMPTY_TEXTS = ("", "0")
+PLACEHOLDERS = (*EMPTY_TEXTS, 0)
 # What a missing value turns into on its way through a spreadsheet or data frame.
 NOT_A_NUMBER = "nan"
 
@@ -21,7 +22,7 @@ def blank_to_null(text: Column) -> Column:
 
 def is_empty(text: Column, placeholders: Sequence[str] = EMPTY_TEXTS) -> Column:
     """Whether ``text`` is null or one of ``placeholders``. The result is never null."""
-    return text.isNull() | text.isin(*placeholders)
+    return text.isNull() | text.isin(list(placeholders))
 
 
 def all_filled(columns: Iterable[str], placeholders: Sequence[str] = EMPTY_TEXTS) -> Column:
@@ -38,18 +39,26 @@ def none_null(*columns: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
-def empty_cells(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Replace each cell of ``columns`` (all by default) by whether it is empty.
+def is_empty_cell(field: StructField, placeholders: Sequence[str | int] = PLACEHOLDERS) -> Column:
+    """Whether the column ``field`` is null, NaN or one of the ``placeholders`` of its own kind.
 
-    Numbers are empty when null, zero or NaN; other values when null or written as a placeholder.
+    Texts apply to text columns and numbers to numeric ones. Other columns have no placeholders.
     """
-
-    def test(name: str) -> Column:
-        if isinstance(table.schema[name].dataType, NumericType):
-            return F.isnull(name) | F.isnan(name) | (F.col(name) == 0)
-        return is_empty(F.col(name).cast("string"))
-
-    return table.withColumns({name: test(name) for name in columns or table.columns})
+    value, texts = F.col(field.name), [each for each in placeholders if isinstance(each, str)]
+    if isinstance(field.dataType, NumericType):
+        numbers = [each for each in placeholders if not isinstance(each, str)]
+        return value.isNull() | F.isnan(value) | value.isin(numbers)
+    return is_empty(value, texts) if isinstance(field.dataType, StringType) else value.isNull()
+
+
+def empty_cells(
+    table: DataFrame,
+    columns: Sequence[str] | None = None,
+    placeholders: Sequence[str | int] = PLACEHOLDERS,
+) -> DataFrame:
+    """Replace each cell of ``columns`` (all by default) by whether it ``is_empty_cell``."""
+    names = columns or table.columns
+    return table.withColumns({n: is_empty_cell(table.schema[n], placeholders) for n in names})
 
 
 def blank_nulls(table: DataFrame) -> DataFrame:

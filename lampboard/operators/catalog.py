@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampboard.functions.missing import NOT_A_NUMBER, is_empty
@@ -55,6 +55,8 @@ def union_catalogs(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each needs ``row_ord``. Catalog columns are cast to text and are null where a table lacks them.
     """
+    if not tables:
+        tables = {"": SparkSession.active().range(0).toDF("row_ord")}
     return union_all(
         table.select(
             F.lit(place).cast("long").alias("src_ord"),

@@ -9,8 +9,15 @@ HASHES_PER_ARRAY = 10_000
 
 
 def write_hash_lists(hashes: DataFrame, folder: str, per_array: int = HASHES_PER_ARRAY) -> None:
-    """Write distinct ``item_hash`` values to the new ``folder``, about ``per_array`` to a line."""
-    n_arrays = hashes.count() // per_array + 1
+    """Write distinct ``item_hash`` values to the new ``folder``, about ``per_array`` to a line.
+
+    No hashes are written as ``[]``.
+    """
+    n_hashes = hashes.count()
+    if not n_hashes:
+        files.write_text(hashes.sparkSession, files.join(folder, "part-00000.txt"), "[]\n")
+        return
+    n_arrays = n_hashes // per_array + 1
     (
         hashes.groupBy(F.pmod(F.xxhash64("item_hash"), F.lit(n_arrays)))
         .agg(F.to_json(F.sort_array(F.collect_set("item_hash"))).alias("value"))

@@ -109,3 +109,9 @@ def test_numeric_id_order_handles_any_length(spark):
     ordered = ["0", "007", "7", "15", "984", "1031", "9" * 50, "1" + "0" * 50, "-1", "1a", "x"]
     ids = spark.createDataFrame([(item_id,) for item_id in sorted(ordered)], "id string")
     assert [row.id for row in ids.orderBy(*levels.numeric_id_order(ids.id)).collect()] == ordered
+
+
+def test_chosen_placeholders_replace_the_usual_ones_by_type(spark):
+    table = spark.createDataFrame([("NA", -1), ("-1", 0), ("", None)], "text string, number long")
+    found = missing.empty_cells(table, placeholders=["NA", -1])
+    assert tuples(found) == [(False, False), (False, True), (True, True)]

@@ -153,3 +153,9 @@ def test_an_item_goes_by_the_hash_that_was_placed_last(entries):
     stored = entries(("b", "bms", "9"), ("c", "bms", "1"), ("a", "bms", "1"), ("b", "bms", "1"))
     history = hash_map.hash_history(hash_map.settle_entries(stored))
     assert tuples(history) == [("bms", "1", "a", ("b", "c"))]
+
+
+def test_a_catalog_of_no_tables_is_empty_and_typed(spark):
+    merged = catalog.union_catalogs({})
+    assert merged.isEmpty()
+    assert merged.dtypes == catalog.union_catalogs({"A": spark.range(1).toDF("row_ord")}).dtypes

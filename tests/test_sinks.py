@@ -93,3 +93,9 @@ def test_hash_lists_are_json_arrays(spark, tmp_path):
     assert len(lines) > 1
     assert sorted(item_hash for line in lines for item_hash in json.loads(line)) == hashes
     assert bag(read_hash_lists(spark, str(tmp_path / "lists"))) == bag(table)
+
+
+def test_no_hashes_are_an_empty_array(spark, tmp_path):
+    write_hash_lists(spark.createDataFrame([], "item_hash string"), str(tmp_path / "lists"))
+    assert [path.read_text() for path in tmp_path.glob("lists/part-*")] == ["[]\n"]
+    assert read_hash_lists(spark, str(tmp_path / "lists")).isEmpty()
