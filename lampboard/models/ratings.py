@@ -10,15 +10,14 @@ changes only the penalty, so at the optimum their mean is zero.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.functions.missing import none_null
+from lampboard.models.layout import Layout, laid_out
 from lampboard.models.mixing import AndersonMixing
-from lampboard.operators.joins import broadcast_if_few, join_summary
 from lampboard.storage.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
@@ -26,6 +25,7 @@ log = logging.getLogger(__name__)
 # Far from the optimum the likelihood is flat, and a full Newton step would overshoot.
 _LONGEST_STEP = 2.0
 _SUBJECT = ["side", "id"]
+_TALLIES = ["n_outcomes", "total"]
 _PARAMETERS = {"player": "ability", "board": "difficulty"}
 
 
@@ -36,14 +36,18 @@ def sigmoid(margin: Column) -> Column:
 
 @dataclass(frozen=True)
 class Ratings:
-    """``players (player_id, ability)`` and ``boards`` with their key columns and ``difficulty``."""
+    """``players (player_id, ability)`` and ``boards`` with their key columns and ``difficulty``.
+
+    Both also have each subject's ``n_outcomes`` and their ``total``.
+    """
 
     players: DataFrame
     boards: DataFrame
+    board_key: Sequence[str]
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, ability minus difficulty. An unseen player or board counts as average."""
-        key = [name for name in self.boards.columns if name != "difficulty"]
+        key = list(self.board_key)
         rated = rows.join(self.players, "player_id", "left").join(self.boards, key, "left")
         margin = F.zeroifnull("ability") - F.zeroifnull("difficulty")
         return rated.select(*rows.columns, margin.alias("margin"))
@@ -57,15 +61,13 @@ class RatingModel:
         hurdles: The heights of the hurdles.
         penalty: The weight of half the sum of all squared parameters.
         tolerance: The fit ends when a sweep moves no parameter by more than this.
-        max_sweeps: The fit also ends after this many sweeps.
-        must_converge: Whether reaching ``max_sweeps`` is an error rather than early stopping.
+        max_sweeps: The fit fails if it hasn't ended after this many sweeps.
     """
 
     hurdles: Sequence[float] = (0.0,)
     penalty: float = 1.0
     tolerance: float = 1e-6
     max_sweeps: int = 500
-    must_converge: bool = True
 
     def chances(self, margin: Column) -> list[Column]:
         """The chance of clearing each hurdle."""
@@ -80,46 +82,40 @@ class RatingModel:
         numbered = outcomes.join(boards, list(board_key)).select(
             F.col("player_id").alias("player"), "board", F.col("outcome").cast("double")
         )
-        numbered = materialize(numbered, "outcomes").filter(none_null("player", "board"))
-        values = self._solve(numbered, sizes)
+        with laid_out(materialize(numbered, "outcomes"), sizes["board"]) as layout:
+            values = self._solve(layout)
+        players = _values_of(values, "player", "value", *_TALLIES)
         return Ratings(
-            _values_of(values, "player").withColumnRenamed("player", "player_id"),
-            boards.join(_values_of(values, "board"), "board").drop("board"),
+            players.withColumnRenamed("player", "player_id"),
+            boards.join(_values_of(values, "board", "value", *_TALLIES), "board").drop("board"),
+            board_key,
         )
 
-    def _solve(self, outcomes: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    def _solve(self, layout: Layout) -> DataFrame:
         """Sweep until nothing moves; gives the ``value`` of each ``side`` and ``id``."""
-        loop, mixing = LoopState("ratings"), AndersonMixing()
-        progress = {side: F.count_if(F.col("side") == side) for side in _PARAMETERS}
-        progress["movement"] = F.max(F.abs("step_0"))
-        state, totals = None, sizes
+        loop, mixing, state = LoopState("ratings"), AndersonMixing(), None
         for sweep in range(1, self.max_sweeps + 1):
-            swept = self._sweep(outcomes, state, sizes=totals)
+            swept = self._sweep(layout, state)
             if state is not None:
                 swept = swept.join(state.select(*_SUBJECT, *mixing.history()), _SUBJECT)
-            swept, totals = loop.save(swept, **progress, **mixing.totals())
+            swept, totals = loop.save(swept, movement=F.max(F.abs("step_0")), **mixing.totals())
             if totals["movement"] is None:
                 return swept.withColumn("value", F.lit(0.0))
             log.debug("Sweep %d moved a rating by up to %g", sweep, totals["movement"])
             state = swept.withColumn("value", mixing.blend(totals))
             if totals["movement"] <= self.tolerance:
                 return state
-        if self.must_converge:
-            raise RuntimeError(f"Ratings still move by {totals['movement']:g} in sweep {sweep}")
-        return state
+        raise RuntimeError(f"Ratings still move by {totals['movement']:g} in sweep {sweep}")
 
-    def _sweep(
-        self, outcomes: DataFrame, state: DataFrame | None, sizes: Mapping[str, int]
-    ) -> DataFrame:
-        """Move the boards and then the players, from zero at first. ``sizes`` counts each side."""
+    def _sweep(self, layout: Layout, state: DataFrame | None) -> DataFrame:
+        """Move the boards and then the players, from zero at first."""
 
         def attach(rows: DataFrame, side: str, values: DataFrame | None, column: str) -> DataFrame:
             if values is None:
                 return rows.withColumn(_PARAMETERS[side], F.lit(0.0))
-            own = broadcast_if_few(_values_of(values, side, column), sizes[side])
-            return join_summary(rows, own, side)
+            return layout.attach(rows, side, _values_of(values, side, column))
 
-        able = attach(outcomes, "player", state, "value")
+        able = attach(layout.outcomes, "player", state, "value")
         boards = self._newton_step(attach(able, "board", state, "value"), "board")
         players = self._newton_step(attach(able, "board", boards, "proposal_0"), "player")
         return boards.unionByName(players)
@@ -128,20 +124,24 @@ class RatingModel:
         chances = self.chances(F.col("ability") - F.col("difficulty"))
         sums = rated.groupBy(F.col(side).alias("id")).agg(
             F.max(_PARAMETERS[side]).alias("value"),
-            F.sum(F.col("outcome") - sum(chances)).alias("surplus"),
+            F.count("*").alias("n_outcomes"),
+            F.sum("outcome").alias("total"),
+            F.sum(sum(chances)).alias("expected"),
             F.sum(sum(chance * (1 - chance) for chance in chances)).alias("information"),
         )
-        value, surplus = F.col("value"), F.col("surplus")
+        value, surplus = F.col("value"), F.col("total") - F.col("expected")
         slope = (surplus if side == "player" else -surplus) - self.penalty * value
         step = slope / (F.col("information") + self.penalty)
         step = F.greatest(F.least(step, F.lit(_LONGEST_STEP)), F.lit(-_LONGEST_STEP))
         return sums.select(
             F.lit(side).alias("side"),
             "id",
+            *_TALLIES,
             (value + step).alias("proposal_0"),
             step.alias("step_0"),
         )
 
 
-def _values_of(state: DataFrame, side: str, column: str = "value") -> DataFrame:
-    return state.filter(F.col("side") == side).select("id", column).toDF(side, _PARAMETERS[side])
+def _values_of(state: DataFrame, side: str, column: str, *more: str) -> DataFrame:
+    own = state.filter(F.col("side") == side)
+    return own.select("id", column, *more).toDF(side, _PARAMETERS[side], *more)

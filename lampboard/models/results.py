@@ -1,4 +1,7 @@
-"""Rating players and boards, and predicting a player's lamp and score on a board."""
+"""Rating players and boards, and predicting a player's lamp and score on a board.
+
+Each fit runs until no rating moves by more than its ``tolerance``, and fails if that never happens.
+"""
 
 import math
 from collections.abc import Sequence
@@ -17,8 +20,8 @@ from lampboard.storage.scratch import materialize
 
 HIGHER_LAMPS = [lamp for lamp in LAMPS if lamp > LOWEST_LAMP]
 
-# Held-out error stops falling after three sweeps, long before the fit has converged.
-PREDICTION_SWEEPS = 3
+# A step of this many logits changes a predicted chance or score rate by 0.0003 at most.
+PREDICTION_TOLERANCE = 1e-3
 # Overall shares average over unequal players, which makes the hurdles look closer than they are.
 HURDLE_SPREAD = 1.4
 LAMP_PENALTY = 0.5
@@ -31,10 +34,6 @@ def _hurdle(share_clearing: float | None) -> float:
     return math.log((1 - share) / share)
 
 
-def _early_stopping(hurdles: Sequence[float], penalty: float) -> RatingModel:
-    return RatingModel(hurdles, penalty, max_sweeps=PREDICTION_SWEEPS, must_converge=False)
-
-
 def pass_outcomes(best: DataFrame) -> DataFrame:
     """The ``best_records`` that have a lamp, stored with an ``outcome`` of 1 for a pass, else 0."""
     outcome = is_pass(F.col("lamp")).cast("long").alias("outcome")
@@ -46,14 +45,11 @@ def rate_passes(outcomes: DataFrame) -> DataFrame:
     ratings = RatingModel().fit(outcomes, ["item_hash"])
 
     def subjects(kind: str, key: str, values: DataFrame, parameter: str) -> DataFrame:
-        counts = outcomes.groupBy(key).agg(
-            F.count("*").alias("n_outcomes"), F.sum("outcome").alias("n_passed")
-        )
-        return counts.join(values, key).select(
+        return values.select(
             F.lit(kind).alias("kind"),
             F.col(key).cast("string").alias("subject"),
             "n_outcomes",
-            "n_passed",
+            F.col("total").cast("long").alias("n_passed"),
             (1000 + 100 * F.col(parameter)).alias("rating"),
         )
 
@@ -61,25 +57,30 @@ def rate_passes(outcomes: DataFrame) -> DataFrame:
     return players.unionByName(subjects("board", "item_hash", ratings.boards, "difficulty"))
 
 
-def fit_lamps(lamps: DataFrame, board_key: Sequence[str]) -> tuple[RatingModel, Ratings]:
+def fit_lamps(
+    lamps: DataFrame, board_key: Sequence[str], tolerance: float
+) -> tuple[RatingModel, Ratings]:
     """Fit a hurdle per lamp above a failure to stored rows with a ``player_id`` and a ``lamp``."""
     shares = lamps.agg(*(F.avg((F.col("lamp") >= lamp).cast("int")) for lamp in HIGHER_LAMPS))
-    model = _early_stopping([HURDLE_SPREAD * _hurdle(s) for s in shares.first()], LAMP_PENALTY)
+    hurdles = [HURDLE_SPREAD * _hurdle(share) for share in shares.first()]
+    model = RatingModel(hurdles, LAMP_PENALTY, tolerance)
     return model, model.fit(lamps.withColumn("outcome", F.col("lamp") - LOWEST_LAMP), board_key)
 
 
-def predict_lamps(best: DataFrame) -> DataFrame:
+def predict_lamps(best: DataFrame, tolerance: float = PREDICTION_TOLERANCE) -> DataFrame:
     """Each best record's chance of each lamp or a better one, learned without the held out."""
     lamps = best.select(*BOARD_PLAYER, "lamp", held_out(*BOARD_PLAYER).alias("held_out"))
     lamps = materialize(lamps.filter(F.col("lamp").isNotNull()), "lamps")
-    model, ratings = fit_lamps(lamps.filter(~F.col("held_out")), ["item_hash"])
+    model, ratings = fit_lamps(lamps.filter(~F.col("held_out")), ["item_hash"], tolerance)
     chances = zip(HIGHER_LAMPS, model.chances(F.col("margin")), strict=True)
     return ratings.with_margin(lamps).select(
         *lamps.columns, *(chance.alias(f"p_{LAMPS[lamp]}") for lamp, chance in chances)
     )
 
 
-def predict_scores(best: DataFrame, api: DataFrame) -> DataFrame:
+def predict_scores(
+    best: DataFrame, api: DataFrame, tolerance: float = PREDICTION_TOLERANCE
+) -> DataFrame:
     """The score to expect for each best record, learned without the held out.
 
     The model is about the share of a board's top score. That follows from the note count in the
@@ -97,7 +98,8 @@ def predict_scores(best: DataFrame, api: DataFrame) -> DataFrame:
     training = scores.filter(~F.col("held_out") & (F.col("top_score") > 0)).withColumn(
         "outcome", F.least(F.col("score") / F.col("top_score"), F.lit(1.0))
     )
-    model = _early_stopping([_hurdle(training.agg(F.avg("outcome")).first()[0])], SCORE_PENALTY)
+    hurdle = _hurdle(training.agg(F.avg("outcome")).first()[0])
+    model = RatingModel([hurdle], SCORE_PENALTY, tolerance)
     (share,) = model.chances(F.col("margin"))
     return (
         model.fit(training, ["item_hash"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lampboard.functions.levels import level_number
 from lampboard.models.holdout import held_out, held_out_player
 from lampboard.models.ratings import Ratings
-from lampboard.models.results import fit_lamps
+from lampboard.models.results import PREDICTION_TOLERANCE, fit_lamps
 from lampboard.operators.joins import found_in, join_summary, missing_from
 from lampboard.operators.records import item_lamps
 from lampboard.schemas import ITEM_KEY
@@ -35,12 +35,14 @@ def _on_line(measure: str) -> Column:
     return F.least(F.greatest(estimate, line.lowest), line.highest)
 
 
-def _rate(record: DataFrame) -> Ratings:
-    _, ratings = fit_lamps(materialize(item_lamps(record), "lamps"), ITEM_KEY)
+def _rate(record: DataFrame, tolerance: float) -> Ratings:
+    _, ratings = fit_lamps(materialize(item_lamps(record), "lamps"), ITEM_KEY, tolerance)
     return ratings
 
 
-def estimate_levels(record: DataFrame, level: DataFrame) -> DataFrame:
+def estimate_levels(
+    record: DataFrame, level: DataFrame, tolerance: float = PREDICTION_TOLERANCE
+) -> DataFrame:
     """An estimated level number for each played item of each table, whether it has one or not.
 
     Difficulty is measured from lamps alone. Only its translation into a table's numbers is learned
@@ -51,7 +53,7 @@ def estimate_levels(record: DataFrame, level: DataFrame) -> DataFrame:
     )
     candidates = (
         found_in(numbers, record, *ITEM_KEY)
-        .join(_rate(record).boards, ITEM_KEY, "left")
+        .join(_rate(record, tolerance).boards, ITEM_KEY, "left")
         .withColumns({"difficulty": F.zeroifnull("difficulty"), "held_out": held_out(*ITEM_KEY)})
     )
     candidates = materialize(candidates, "candidates")
@@ -66,13 +68,15 @@ def estimate_levels(record: DataFrame, level: DataFrame) -> DataFrame:
     )
 
 
-def predict_grades(record: DataFrame, graded: DataFrame, dan: DataFrame) -> DataFrame:
+def predict_grades(
+    record: DataFrame, graded: DataFrame, dan: DataFrame, tolerance: float = PREDICTION_TOLERANCE
+) -> DataFrame:
     """The grade that every player would hold in every grade table, beside the one they do hold.
 
     Ability is measured on the items outside the grade tables, so the grade courses can't give the
     answer away.
     """
-    abilities = _rate(missing_from(record, graded, *ITEM_KEY)).players
+    abilities = _rate(missing_from(record, graded, *ITEM_KEY), tolerance).players
     players = (
         record.select("player_id")
         .dropna()

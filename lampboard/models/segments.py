@@ -1,5 +1,7 @@
 """Segments of players by how much they play, how well they clear and how well they score."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from lampboard.analytics.boards import scored, with_ranks
 from lampboard.operators.records import BOARD_PLAYER
 from lampboard.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["log_boards", "mean_lamp", "mean_percentile"]
 
 
@@ -30,8 +34,18 @@ def player_features(best: DataFrame, min_boards: int = 5) -> DataFrame:
     )
 
 
-def segment_players(features: DataFrame, n_segments: int = 6, seed: int = 1) -> DataFrame:
-    """Add each player's ``segment``, by k-means on the standardised features."""
+def segment_players(
+    features: DataFrame,
+    n_segments: int = 6,
+    seed: int = 1,
+    tolerance: float = 1e-4,
+    max_steps: int = 1_000,
+) -> DataFrame:
+    """Add each player's ``segment``, by k-means on the standardised features.
+
+    The fit ends when no centre moves by more than ``tolerance`` standard deviations. If it ends
+    after ``max_steps`` instead, a warning is logged.
+    """
     features = materialize(features, "player-features")
     moments = features.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     scaled = [
@@ -42,7 +56,9 @@ def segment_players(features: DataFrame, n_segments: int = 6, seed: int = 1) ->
     if not scaled:
         return features.withColumn("segment", F.lit(0).cast("long"))
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.02).fit(points)
+    model = KMeans(k=n_segments, seed=seed, maxIter=max_steps, tol=tolerance).fit(points)
+    if model.summary.numIter >= max_steps:
+        log.warning("The segments may not have settled within %d steps", max_steps)
     return model.transform(points).select(
         *features.columns, F.col("prediction").cast("long").alias("segment")
     )

@@ -1,6 +1,7 @@
 """Spark settings that the jobs rely on."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give the setting ``key`` a ``value`` for the length of a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def scale_shuffles(spark: SparkSession, landed_bytes: Callable[[], int]) -> None:
     """Raise the number of shuffle partitions to suit the input, unless one has been chosen."""
     if spark.conf.get(_PARTITIONS, None) is None:

@@ -1,14 +1,18 @@
 """Models: against an exact solver where there is one optimum, otherwise on held-out rows."""
 
 import hashlib
+from threading import current_thread, main_thread
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lampboard.analytics.play_graph import PlayGraph
 from lampboard.models import results, scales, segments
 from lampboard.models.holdout import held_out, held_out_player
+from lampboard.models.ratings import RatingModel
+from lampboard.models.recommendations import recommend
 from lampboard.queries import collection, models
 from lampboard.schemas import ITEM_KEY
 from tests.helpers import assert_same_table, side_by_side, stated_result
@@ -80,6 +84,33 @@ def pass_outcomes(data_dir: str) -> pd.DataFrame:
     return best.assign(outcome=(best.lamp >= 3).astype(int))
 
 
+def test_without_broadcasts_only_parameters_move_and_the_optimum_is_reached(
+    spark, tiny_dir, spark_settings, monkeypatch
+):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("lampboard.operators.joins.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("lampboard.models.layout._OUTCOMES_PER_PIECE", 10)
+    plans, sweep = [], RatingModel._sweep
+
+    def watched(model, layout, state):
+        swept = sweep(model, layout, state)
+        if state is not None and not plans and current_thread() is main_thread():
+            plans.append(swept._jdf.queryExecution().executedPlan().initialPlan())
+        return swept
+
+    def shuffled_columns(node) -> list[str]:
+        assert "Broadcast" not in node.nodeName()
+        own = list(node.schema().fieldNames()) if node.nodeName() == "Exchange" else []
+        children = map(node.children().apply, range(node.children().size()))
+        return own + [name for child in children for name in shuffled_columns(child)]
+
+    monkeypatch.setattr(RatingModel, "_sweep", watched)
+    rated = models.ability_and_difficulty(spark, tiny_dir).collect()
+    assert {"ability", "difficulty", "outcome"} - set(shuffled_columns(plans[0])) == {"outcome"}
+    found = {(row.kind, row.subject): row.rating for row in rated}
+    assert found == pytest.approx(exact_ratings(pass_outcomes(tiny_dir)), abs=1e-4)
+
+
 def test_ratings_reach_the_optimum(fetch, tiny_dir):
     outcomes = pass_outcomes(tiny_dir)
     found = fetch(models.ability_and_difficulty, tiny_dir).set_index(["kind", "subject"])
@@ -90,6 +121,12 @@ def test_ratings_reach_the_optimum(fetch, tiny_dir):
         assert found.n_passed[kind].to_dict() == by_subject.sum().to_dict()
 
 
+def test_a_fit_that_misses_its_tolerance_fails(spark):
+    outcomes = spark.createDataFrame([("h", 1, 1), ("h", 2, 0), ("i", 2, 1)], [*PAIR, "outcome"])
+    with pytest.raises(RuntimeError, match="still move"):
+        RatingModel(max_sweeps=1).fit(outcomes, ["item_hash"])
+
+
 def test_ratings_of_lopsided_and_unconnected_subjects_reach_the_optimum(spark):
     rows = [("everyone passes", player, 1) for player in range(300)]
     rows += [(f"never passed {n}", player, 0) for n in range(12) for player in range(400, 412)]
@@ -212,6 +249,21 @@ def test_recommendations_are_eligible_and_beat_popularity(fetch, request, folder
     assert rows.hit.sum() >= least_gain * popular_hits
 
 
+def test_boards_with_equal_audiences_are_recommended_alike(spark):
+    rows = [(board, player) for board in ("A", "X1", "X2") for player in range(8)] + [("A", 8)]
+    rows += [(f"popular {n}", player) for n in range(12) for player in range(100 + n, 130)]
+    graph = PlayGraph.of(spark.createDataFrame(rows, "item_hash string, player_id long"))
+    best_two = recommend(graph).filter("player_id = 8 AND rank <= 2")
+    assert {row.item_hash for row in best_two.collect()} == {"X1", "X2"}
+
+
+def test_segments_that_have_not_settled_are_reported(spark, caplog):
+    rows = [(n, n % 7 / 7, n % 5 / 5, n % 11 / 11) for n in range(200)]
+    features = spark.createDataFrame(rows, ["player_id", *segments.FEATURES])
+    segments.segment_players(features, max_steps=1)
+    assert "The segments may not have settled within 1 steps" in caplog.messages
+
+
 def test_segments_are_tight(fetch, small_dir):
     ranks = stated("leaderboard_ranks", small_dir).merge(pass_outcomes(small_dir), on=PAIR)
     players = ranks.groupby("player_id").agg(
