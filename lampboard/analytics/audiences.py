@@ -10,15 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.analytics.play_graph import PlayGraph
-from lampboard.operators.joins import bring_together, join_summary
+from lampboard.operators.joins import join_summary, union_all
 from lampboard.operators.ordering import top_per_key
-from lampboard.operators.overlap import equal_sets, shared_groups
+from lampboard.operators.overlap import (
+    LIST_LENGTH,
+    SLICE_SIZE,
+    equal_sets,
+    pairs_in_small_groups,
+    shared_groups,
+)
 from lampboard.storage.scratch import materialize
 
 # Unrelated accounts overlap a little, through the boards that nearly everyone plays.
 BACKGROUND_JACCARD = 0.15
 # The tasks over which the pairs among many copies of one account are spread.
 _SALTS = 64
+_LISTED = ["member", "other", "n_shared", "jaccard"]
 
 
 def _originals(sets: DataFrame) -> DataFrame:
@@ -30,49 +37,78 @@ def _jaccard(size_a: str, size_b: str) -> Column:
     return n_shared / (F.col(size_a) + F.col(size_b) - n_shared)
 
 
-def board_sets(graph: PlayGraph, min_players: int) -> DataFrame:
-    """The stored ``equal_sets`` of the boards with at least ``min_players``."""
-    return materialize(equal_sets(graph.plays.toDF("member", "group"), min_players), "board-sets")
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    turned = F.struct(F.col("other").alias("member"), F.col("member").alias("other"))
+    return pairs.select(F.inline(F.array(F.struct("member", "other"), turned)), "n_shared")
 
 
-def neighbouring_boards(graph: PlayGraph, sets: DataFrame, min_shared: int) -> DataFrame:
-    """Both directions of each two originals in ``board_sets`` with ``min_shared`` common players.
+def _through_heavy_players(
+    plays: DataFrame, boards: DataFrame, min_shared: int, n: int
+) -> DataFrame:
+    """The ``n`` closest of ``boards (member, size, item_hash)`` if only ``plays`` were shared.
 
-    The columns are ``board``, ``audience``, ``other``, ``other_audience`` and ``n_shared``.
+    Boards with the same heavy players are of one kind. Of those that share nobody else with a
+    board, the ones with the smallest audiences are closest, so each kind puts up only ``n``. Boards
+    of one kind and size get the same list.
     """
-    sizes = _originals(sets)
-    memberships = graph.plays.toDF("member", "group").join(sizes, "member", "left_semi")
-    pairs = (
-        materialize(shared_groups(memberships, min_shared), "pairs")
-        .join(sizes, "member")
-        .join(sizes.toDF("other", "other_size"), "other")
+    kinds = equal_sets(plays, min_shared).toDF("member", "n_heavy", "kind")
+    kinds = materialize(kinds.join(boards, "member"), "kinds")
+    leaders = kinds.filter(F.col("member") == F.col("kind"))
+    related = _both_ways(shared_groups(plays.join(leaders, "member", "left_semi"), min_shared))
+    related = related.union(leaders.select("kind", "kind", "n_heavy"))
+    entrants = top_per_key(kinds, ["kind"], ["size", "item_hash"], n)
+    entrants = entrants.select("kind", "member", "size", "item_hash")
+    offers = join_summary(
+        related.toDF("kind", "other_kind", "n_shared"),
+        entrants.toDF("other_kind", "other", "other_size", "other_hash"),
+        "other_kind",
     )
-    forwards = pairs.select("member", "size", "other", "other_size", "n_shared")
-    backwards = pairs.select("other", "other_size", "member", "size", "n_shared")
-    columns = ["board", "audience", "other", "other_audience", "n_shared"]
-    return forwards.union(backwards).toDF(*columns)
+    weighed = join_summary(kinds.select("kind", "size").distinct(), offers, "kind")
+    closest_first = [F.desc(_jaccard("size", "other_size")), "other_hash"]
+    lists = top_per_key(weighed, ["kind", "size"], closest_first, n)
+    return join_summary(kinds, lists, ["kind", "size"]).select("member", "other", "n_shared")
 
 
-def similar_boards(graph: PlayGraph, per_board: int = 10, min_shared: int = 5) -> DataFrame:
+def similar_boards(
+    graph: PlayGraph, per_board: int = 10, min_shared: int = 5, heavy_above: int = LIST_LENGTH
+) -> DataFrame:
     """For each board, the boards whose audiences are most like its own. Exact.
 
     Ties go to the smaller hash, so of any number of copies only the first few can make a list: one
-    more than it has places, since a board doesn't list itself.
+    more than it has places, since a board doesn't list itself. The boards of a player who has more
+    than ``heavy_above`` are never paired up, which changes no result. No pairs are stored.
     """
-    sets = board_sets(graph, min_shared)
-    others = neighbouring_boards(graph, sets, min_shared).select(
-        "board", "other", "n_shared", _jaccard("audience", "other_audience").alias("jaccard")
-    )
-    own_copies = _originals(sets).select("member", "member", "size", F.lit(1.0))
-    named = sets.join(graph.boards.toDF("member", "item_hash"), "member")
-    named = named.select("original", "item_hash")
-    foremost = top_per_key(named, ["original"], ["item_hash"], per_board + 1).drop("rank")
-    alike = join_summary(others.union(own_copies), foremost.toDF("other", "other_hash"), "other")
-
+    n, plays = per_board + 1, graph.plays.toDF("member", "group")
+    sets = equal_sets(plays, min_shared).join(graph.boards.toDF("member", "item_hash"), "member")
+    sets = materialize(sets, "board-sets")
+    boards = sets.groupBy("original", "size").agg(F.min("item_hash"))
+    boards = materialize(boards.toDF("member", "size", "item_hash"), "originals")
+    plays = plays.join(boards, "member", "left_semi")
+    loads = plays.groupBy("group").agg((F.count("*") > heavy_above).alias("heavy"))
+    plays = materialize(join_summary(plays, loads, "group"), "compared-plays")
+    light, heavy = (plays.filter(F.col("heavy") == flag).drop("heavy") for flag in (False, True))
     closest_first = [F.desc("jaccard"), "other_hash"]
-    shortlists = top_per_key(alike, ["board"], closest_first, per_board + 1)
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        others = boards.toDF("other", "other_size", "other_hash")
+        sized = pairs.join(boards.drop("item_hash"), "member").join(others, "other")
+        measured = sized.withColumn("jaccard", _jaccard("size", "other_size"))
+        return top_per_key(measured, ["member"], closest_first, n).select(*_LISTED)
+
+    found = [
+        closest(_both_ways(pairs_in_small_groups(light, heavy, min_shared))),
+        boards.select("member", "member", "size", F.lit(1.0)).toDF(*_LISTED),
+    ]
+    if not heavy.isEmpty():
+        found.append(closest(_through_heavy_players(heavy, boards, min_shared, n)))
+    best = union_all(found).groupBy("member", "other").max("n_shared", "jaccard").toDF(*_LISTED)
+
+    named = sets.select("original", "item_hash")
+    foremost = top_per_key(named, ["original"], ["item_hash"], n).drop("rank")
+    alike = join_summary(best, foremost.toDF("other", "other_hash"), "other")
+    shortlists = top_per_key(alike, ["member"], closest_first, n)
     listed = (
-        join_summary(named.toDF("board", "item_hash"), shortlists, "board")
+        join_summary(named.toDF("member", "item_hash"), shortlists, "member")
         .filter(F.col("item_hash") != F.col("other_hash"))
         .select("item_hash", "other_hash", "n_shared", "jaccard")
     )
@@ -91,24 +127,31 @@ def minhash_shape(n_sets: int, threshold: float, miss_rate: float) -> tuple[int,
     return width, math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
 
 
-def _minhash_buckets(plays: DataFrame, width: int, n_bands: int) -> DataFrame:
-    """Each player as a ``member`` of one ``group`` per band, which alike players tend to share."""
-    minima = [F.min(F.xxhash64("seed", F.lit(n))) for n in range(width)]
+def _minhash_buckets(plays: DataFrame, sizes: DataFrame, width: int, n_bands: int) -> DataFrame:
+    """Each player as a ``member`` of one ``group`` per band, which alike players tend to share.
+
+    A player's boards are gathered first, in slices, so that a play isn't repeated for each band.
+    """
+    piece = F.pmod(F.xxhash64("board"), F.ceil(F.col("size") / SLICE_SIZE))
+    gathered = plays.join(sizes, "member").groupBy("member", piece)
+
+    def least(n: int) -> Column:
+        return F.array_min(F.transform("boards", lambda board: F.xxhash64(board, "band", F.lit(n))))
+
     return (
-        bring_together(plays, "member")
+        gathered.agg(F.collect_list("board").alias("boards"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .withColumn("seed", F.xxhash64("board", "band"))
         .groupBy("member", "band")
-        .agg(F.xxhash64(*minima).alias("group"))
+        .agg(F.xxhash64(*(F.min(least(n)) for n in range(width))).alias("group"))
         .drop("band")
     )
 
 
 def _similar_sets(
-    plays: DataFrame, sizes: DataFrame, threshold: float, miss_rate: float
+    plays: DataFrame, sizes: DataFrame, threshold: float, shape: tuple[int, int]
 ) -> DataFrame:
     """MinHash bands propose pairs of a ``member`` and an ``other``, and a join measures them."""
-    buckets = _minhash_buckets(plays, *minhash_shape(sizes.count(), threshold, miss_rate))
+    buckets = _minhash_buckets(plays, sizes, *shape)
     size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
     candidates = (
         shared_groups(materialize(buckets, "buckets"), 1)
@@ -129,17 +172,23 @@ def _similar_sets(
 
 
 def similar_players(
-    graph: PlayGraph, threshold: float = 0.7, min_boards: int = 20, miss_rate: float = 0.01
+    graph: PlayGraph,
+    threshold: float = 0.7,
+    min_boards: int = 20,
+    miss_rate: float = 0.01,
+    shape: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Pairs of accounts whose sets of boards have a Jaccard similarity of at least ``threshold``.
 
     Every pair is measured exactly. One right at the threshold is missed at ``miss_rate``, a closer
-    one more rarely and one with equal sets never.
+    one more rarely and one with equal sets never. By default the ``minhash_shape`` follows the
+    number of accounts, so new accounts can change which pairs are missed; a fixed ``shape`` can't.
     """
     plays = graph.plays.select("player_id", "board").toDF("member", "board")
     sets = materialize(equal_sets(plays.toDF("member", "group"), min_boards), "player-sets")
     sizes = _originals(sets)
-    others = _similar_sets(plays.join(sizes, "member", "left_semi"), sizes, threshold, miss_rate)
+    shape = shape or minhash_shape(sizes.count(), threshold, miss_rate)
+    others = _similar_sets(plays.join(sizes, "member", "left_semi"), sizes, threshold, shape)
     copies = sets.filter(F.col("member") != F.col("original"))
     own_copies = copies.select("original", "original", "size", F.lit(1.0))
     return _pairs_of_copies(others.union(own_copies).distinct(), sets)

@@ -86,7 +86,8 @@ def dense_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
     and the edges that a node of each needs. The degrees come back as ``<column>_degree``.
 
     Only degrees are carried from step to step. Weak nodes leave and their neighbours count the
-    loss, so once few nodes are leaving, a step scans the edges without shuffling them.
+    loss, so once few nodes are leaving, a step scans the edges without shuffling them. Whenever
+    half of the edges have gone, the others are stored anew.
     """
     left, right = min_degrees
     on_left, degree = F.col("side") == left, F.col("degree")
@@ -103,18 +104,25 @@ def dense_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
         leaving = nodes.filter(weak).select(F.col("node").alias(side))
         return edges.join(broadcast_if_few(leaving, most_leaving), side, "left_semi")
 
+    def between(nodes: DataFrame) -> DataFrame:
+        kept = edges.select(left, right)
+        for side in min_degrees:
+            degrees = nodes.filter(F.col("side") == side).select("node", "degree")
+            kept = kept.join(degrees.toDF(side, f"{side}_degree"), side)
+        return kept
+
     # A step removes the weak nodes and at most as many others as those have edges.
-    loop, reach = LoopState("degrees"), F.sum(F.when(weak, degree + 1))
-    nodes, totals = loop.save(add_up(ends(edges, left, 1), ends(edges, right, 1)), reach=reach)
+    sums = {"reach": F.sum(F.when(weak, degree + 1)), "edges": F.sum(F.when(on_left, degree))}
+    loop, survivors = LoopState("degrees"), LoopState("edges")
+    nodes, totals = loop.save(add_up(ends(edges, left, 1), ends(edges, right, 1)), **sums)
+    n_stored = totals["edges"]
     while most_leaving := totals["reach"]:
+        if 0 < (totals["edges"] or 0) <= n_stored / 2:
+            edges, _ = survivors.save(between(nodes).select(left, right))
+            n_stored = totals["edges"]
         lefts, rights = nodes.filter(on_left), nodes.filter(~on_left)
         rights = add_up(rights, ends(lost_edges(lefts, left, most_leaving), right, -1))
         losses = ends(lost_edges(rights, right, most_leaving), left, -1)
         remaining = add_up(lefts.filter(~weak), losses).unionByName(rights.filter(~weak))
-        nodes, totals = loop.save(remaining, reach=reach)
-
-    core = edges.select(left, right)
-    for side in min_degrees:
-        degrees = nodes.filter(F.col("side") == side).select("node", "degree")
-        core = core.join(degrees.toDF(side, f"{side}_degree"), side)
-    return core
+        nodes, totals = loop.save(remaining, **sums)
+    return between(nodes)

@@ -50,12 +50,7 @@ def shared_groups(
     oversized = materialize(_parts(memberships, "group", list_length, "pieces"), "large-groups")
     sliced = materialize(_parts(memberships, "member", slice_size, "slices"), "hot-members")
     sized = memberships.join(oversized, "group", "left").fillna({"pieces": 1})
-    lists = (
-        sized.groupBy("group", "pieces", _part_of("member", "pieces").alias("piece"))
-        .agg(F.sort_array(F.collect_list("member")).alias("others"))
-        .filter((F.col("pieces") > 1) | (F.size("others") > 1))
-        .drop("pieces")
-    )
+    lists = _lists(sized)
     if min_shared == 1 or oversized.isEmpty():
         return _count(sized.withColumn("needed", F.lit(min_shared)), lists, sliced).drop("needed")
 
@@ -68,15 +63,45 @@ def shared_groups(
         .filter(F.col("aside").isNull() | ~F.array_contains("aside", F.col("group")))
         .withColumn("needed", min_shared - F.zeroifnull(F.array_size("aside")))
     )
+    candidates = materialize(_count(probes, lists, sliced), "candidates")
+    asked = candidates.join(aside, "member", "left").withColumn("group", F.explode_outer("aside"))
+    return _add_held(asked, memberships).filter(F.col("n_shared") >= min_shared)
+
+
+def pairs_in_small_groups(small: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
+    """Those ``shared_groups`` of two stored sets of memberships that share a ``small`` group.
+
+    The ``large`` groups count too, but their members are never paired up.
+    """
+    credit = large.groupBy("member").count()
+    probes = join_summary(small, credit, "member", "left").withColumns(
+        {"needed": min_shared - F.zeroifnull("count"), "pieces": F.lit(1)}
+    )
+    sliced = materialize(_parts(small, "member", SLICE_SIZE, "slices"), "hot-members")
+    found = _count(probes, _lists(small.withColumn("pieces", F.lit(1))), sliced)
+    if large.isEmpty():
+        return found.drop("needed")
+    asked = found.join(large, "member", "left")
+    return _add_held(asked, large).filter(F.col("n_shared") >= min_shared)
+
+
+def _add_held(asked: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Raise each pair's ``n_shared`` by those of its rows whose ``group`` holds ``other`` too."""
     held = memberships.select(F.col("member").alias("other"), "group", F.lit(True).alias("held"))
     return (
-        materialize(_count(probes, lists, sliced), "candidates")
-        .join(aside, "member", "left")
-        .withColumn("group", F.explode_outer("aside"))
-        .join(held, ["other", "group"], "left")
+        asked.join(held, ["other", "group"], "left")
         .groupBy("member", "other")
         .agg((F.max("n_shared") + F.count("held")).alias("n_shared"))
-        .filter(F.col("n_shared") >= min_shared)
+    )
+
+
+def _lists(sized: DataFrame) -> DataFrame:
+    """The sorted members in each ``piece`` of each group that has more than one."""
+    return (
+        sized.groupBy("group", "pieces", _part_of("member", "pieces").alias("piece"))
+        .agg(F.sort_array(F.collect_list("member")).alias("others"))
+        .filter((F.col("pieces") > 1) | (F.size("others") > 1))
+        .drop("pieces")
     )
 
 
