@@ -49,6 +49,18 @@ def refetch_plan(items: DataFrame, feed: DataFrame) -> DataFrame:
     return with_position(boards, most_urgent_first)
 
 
+def judge_fetches(feed: DataFrame, least_share: float = 0.9) -> DataFrame:
+    """Each fetch of ``feed``, and whether its download was ``cut_off``.
+
+    Boards only grow, but for the odd closed account. A fetch counts as cut off if it has less than
+    ``least_share`` of the players of the board's largest earlier fetch, and lacks more than one.
+    """
+    sizes = feed.groupBy(*FETCH).agg(F.count_distinct("player_id").alias("n_players"))
+    size = F.col("n_players")
+    most = F.max(size).over(Window.partitionBy(*BOARD).orderBy("fetched_at"))
+    return sizes.select(*FETCH, ((size < most * least_share) & (size < most - 1)).alias("cut_off"))
+
+
 def fetch_churn(feed: DataFrame) -> DataFrame:
     """For each fetch after a board's first, the players who joined and left since the one before.
 

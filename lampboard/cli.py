@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -41,6 +42,12 @@ def _renaming(text: str) -> tuple[str, str]:
     return column, name
 
 
+def _output_header(text: str) -> tuple[str, ...]:
+    if not (parts := re.fullmatch(r"(\w+)\.(\w+)=(.+)", text)):
+        raise argparse.ArgumentTypeError("expected TABLE.COLUMN=NAME")
+    return parts.groups()
+
+
 def _add_renaming(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     command.add_argument(
         flag, action="append", default=[], type=_renaming, metavar="COLUMN=NAME", help=meaning
@@ -75,13 +82,23 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--lenient", action="store_true", help="skip bad sources and grade levels")
     build.add_argument("--seed-map", help="map to start from while hash_map is an empty folder")
     build.add_argument("--base", help="folder for the manifest's relative paths")
-    build.add_argument("--batches", type=int, default=1, help="parts to collect leaderboards in")
+    build.add_argument("--batches", type=int, help="shares of the feeds' files to collect in turn")
     build.add_argument(
         "--take-over-cache",
         action="store_true",
         help="start from the landed cached_rankings and completed_items of a stopped run",
     )
     _add_renaming(build, "--header", "a column's header in local tables")
+    build.add_argument(
+        "--output-header",
+        action="append",
+        default=[],
+        type=_output_header,
+        metavar="TABLE.COLUMN=NAME",
+        help="the header to publish a column under",
+    )
+    refresh = add(commands.refresh, "parameters", "output")
+    refresh.add_argument("--delivery", type=int, action="append", help="apply only this batch_no")
 
     add(commands.update_map, "parameters")
     bootstrap = add(commands.bootstrap_map, "landing", "directory", "work", "output")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lampboard.errors import InputError
 from lampboard.plans import map_jobs, record_archive, warehouse
 from lampboard.plans.collection import Collection
+from lampboard.plans.refresh import refresh_warehouse
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
 from lampboard.plans.warehouse import Release
@@ -23,6 +24,9 @@ from lampboard.streaming.registry import STREAM_JOBS
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Publish the five tables and update the hash map. A used work folder is continued."""
+    output_headers = {}
+    for table, column, header in args.output_header:
+        output_headers.setdefault(table, {})[column] = header
     settings = RunSettings(
         landing=args.landing,
         manifest=args.manifest,
@@ -34,12 +38,19 @@ def build(spark: SparkSession, args: Namespace) -> None:
         payload_keys=dict(args.payload_key),
         headers=dict(args.header),
         batches=args.batches,
+        output_headers=output_headers,
     )
     if args.take_over_cache:
         Collection(WorkFolder(spark, args.work)).take_over(Landing(spark, args.landing))
     print(warehouse.build_warehouse(spark, settings, args.output).path)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Apply newly delivered leaderboards to a built warehouse and publish it again."""
+    settings = RunSettings.from_file(args.parameters)
+    print(refresh_warehouse(spark, settings, args.output, args.delivery).path)
+
+
 def update_map(spark: SparkSession, args: Namespace) -> None:
     """Look up the listed tables' unknown hashes and add them to the hash map."""
     settings = RunSettings.from_file(args.parameters)
@@ -81,7 +92,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
     release = Release.latest(spark, args.releases)
     tables = (release.table(name) for name in ("item", "player", "dan"))
     manifest = read_manifest(spark, args.manifest)
-    print(warehouse.export_in_order(*tables, manifest, args.output, not args.text_ids).path)
+    options = {"numeric_ids": not args.text_ids, "headers": release.headers}
+    print(warehouse.export_in_order(*tables, manifest, args.output, **options).path)
 
 
 def diff(spark: SparkSession, args: Namespace) -> None:

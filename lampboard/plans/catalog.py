@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lampboard.errors import SourceError
 from lampboard.operators import catalog, grades, hash_map
-from lampboard.operators.joins import found_in
+from lampboard.operators.joins import found_in, union_all
 from lampboard.operators.rankings import union_feeds
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
-from lampboard.schemas import CATALOG_ORDER, ITEM_KEY
+from lampboard.schemas import CATALOG_ORDER, FEEDS, ITEM_KEY
 from lampboard.sinks.hash_lists import write_hash_lists
 from lampboard.sources.csv_files import read_records
 from lampboard.sources.landing import Landing
@@ -47,6 +47,16 @@ class CatalogPlan:
         """The plan of ``RunSettings.ad_hoc``."""
         return cls(spark, RunSettings.ad_hoc(spark, landing))
 
+    @cached_property
+    def mapped(self) -> WorkFolder:
+        """The part of the work folder for the stages that depend on the stored map.
+
+        There is one per version of the map. A rerun would else undo what others have added since,
+        or publish tables that contradict it.
+        """
+        version = hashlib.sha256(str(self.stored_map.location()).encode()).hexdigest()[:12]
+        return WorkFolder(self.spark, self.work.path(f"map-{version}"))
+
     @cached_property
     def manifest(self) -> DataFrame:
         """The scanned manifest."""
@@ -80,7 +90,7 @@ class CatalogPlan:
         """The catalog with ids and hashes filled in from the updated map."""
         # Asked for outside the stage, so that a continued run also checks the earlier ones.
         listings, entries = self.catalog, self.updated_map
-        return self.work.stage("reconciled_catalog", lambda: hash_map.reconcile(listings, entries))
+        return self.mapped.stage("reconciled", lambda: hash_map.reconcile(listings, entries))
 
     @cached_property
     def items(self) -> DataFrame:
@@ -99,19 +109,25 @@ class CatalogPlan:
         They are few, which Spark can only tell once they are stored. It would otherwise shuffle
         all records to join them.
         """
-        return self.work.stage(
+        return self.mapped.stage(
             "grade_levels", lambda: grades.grade_levels(self.reconciled, self.manifest)
         )
 
     @cached_property
     def graded_items(self) -> DataFrame:
         """The ``items`` that a grade table lists."""
-        return self.work.stage("graded_items", lambda: found_in(self.items, self.graded, *ITEM_KEY))
+        return self.mapped.stage(
+            "graded_items", lambda: found_in(self.items, self.graded, *ITEM_KEY)
+        )
 
     @cached_property
     def feed(self) -> DataFrame:
         """Both leaderboard feeds as one."""
-        api, detail = self.landing.table("api_rankings"), self.landing.table("detail_rankings")
+        return union_feeds(*map(self.landing.table, FEEDS), self.settings.clear_labels)
+
+    def feed_part(self, part: int, n_parts: int) -> DataFrame:
+        """The rows of ``feed`` in one of ``n_parts`` shares of its files. No other file is read."""
+        api, detail = (self.landing.table_part(name, part, n_parts) for name in FEEDS)
         return union_feeds(api, detail, self.settings.clear_labels)
 
     def report_skipped(self) -> None:
@@ -148,12 +164,9 @@ class CatalogPlan:
 
     @cached_property
     def _hashes(self) -> DataFrame:
-        """A stage per version of the map, or a rerun would undo what others have added since."""
         listings, lookup = self.catalog, self.landing.table("hash_lookup")
-        version = hashlib.sha256(str(self.stored_map.location()).encode()).hexdigest()[:12]
-        return self.work.stage(
-            f"hashes-{version}",
-            lambda: hash_map.resolve_hashes(self.stored_entries, listings, lookup),
+        return self.mapped.stage(
+            "hashes", lambda: hash_map.resolve_hashes(self.stored_entries, listings, lookup)
         )
 
     def _load(self) -> DataFrame:
@@ -177,9 +190,15 @@ class CatalogPlan:
         return [f"{row.source} ({row.table_name}) is {row.status}" for row in bad]
 
     def _local_lines(self) -> DataFrame:
-        """The landed records of local tables or, if none were landed, those of the files."""
-        if self.landing.has("local_lines"):
-            return self.landing.raw_rows("local_lines")
+        """The records of each local table: its landed lines if it has any, else its file's."""
         # There is at most one path per line of the hand-kept manifest.
         paths = {row.source for row in self._tables.filter(~F.col("is_url")).collect()}
-        return read_records(self.spark, [p for p in sorted(paths) if files.is_file(self.spark, p)])
+        sources = []
+        if self.landing.has("local_lines"):
+            landed = self.landing.table("local_lines").filter(F.col("path").isin(sorted(paths)))
+            paths -= {row.path for row in landed.select("path").distinct().collect()}
+            sources.append(self.landing.raw_rows("local_lines"))
+        present = [path for path in sorted(paths) if files.is_file(self.spark, path)]
+        if present or not sources:
+            sources.append(read_records(self.spark, present))
+        return union_all(sources)

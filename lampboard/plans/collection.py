@@ -1,21 +1,25 @@
 """Collecting leaderboards so that a stopped run can go on where it was."""
 
-import logging
+import json
+from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lampboard.operators.joins import filter_by_keys, union_all
-from lampboard.operators.rankings import BOARD, latest_fetches, rows_of_fetches
-from lampboard.schemas import ITEM_KEY, MARKERS, RANKINGS
-from lampboard.sources.landing import Landing
+from lampboard.operators.rankings import latest_fetches, rows_of_fetches
+from lampboard.plans.catalog import CatalogPlan
+from lampboard.schemas import FEEDS, ITEM_KEY, MARKERS, RANKINGS
+from lampboard.sources.landing import BYTES_PER_BATCH, Landing
 from lampboard.storage import files
-from lampboard.storage.scratch import materialize, write_table
+from lampboard.storage.scratch import materialize
 from lampboard.storage.versions import Versions
 from lampboard.storage.work_folder import WorkFolder
 
-log = logging.getLogger(__name__)
+_ROW_FOLDERS, _DELIVERIES = "rows.json", "deliveries.json"
+_REPLACING = "-replacing"
 
 
 def current_rankings(items: DataFrame, feed: DataFrame) -> DataFrame:
@@ -27,60 +31,98 @@ def current_rankings(items: DataFrame, feed: DataFrame) -> DataFrame:
     return rows_of_fetches(materialize(latest_fetches(items, feed), "fetches"), feed)
 
 
-def _batch_of_board(batches: int) -> Column:
-    return F.pmod(F.xxhash64(*BOARD), F.lit(batches)) if batches > 1 else F.lit(0)
-
-
 class Collection:
-    """The leaderboards in a work folder, stored in batches of rows and completion markers.
+    """The leaderboards in a work folder, stored in lots of rows and completion markers.
 
-    Rows count only if their item is marked in the same batch. That is how a half-written
-    leaderboard is discarded, and why nothing has to be deleted before it is collected again.
+    Rows count only if their item is marked in the same lot. That is how a half-written leaderboard
+    is discarded, and why nothing has to be deleted before it is collected again. An item's
+    first lot holds until one that was stored by ``replace`` follows.
     """
 
     def __init__(self, work: WorkFolder):
         self._spark = work.spark
-        self._batches = Versions(work.spark, work.path("leaderboards"))
-
-    def add(self, rows: DataFrame, markers: DataFrame) -> DataFrame:
-        """Store a batch, its rows before its markers, and return the stored rows."""
-        with self._batches.new() as batch:
-            stored = write_table(rows.select(*RANKINGS.names), files.join(batch, "rows"))
-            markers.select(*MARKERS.names).write.parquet(files.join(batch, "markers"))
-        return stored
+        self._work = work
+        self._lots = Versions(work.spark, work.path("leaderboards"))
 
     def take_over(self, landing: Landing) -> None:
         """Copy in, as they are, the landed rows and markers that a stopped run left behind."""
-        self.add(landing.table("cached_rankings"), landing.table("completed_items"))
-
-    def complete(self, items: DataFrame, feed: DataFrame, batches: int = 1) -> DataFrame:
-        """Collect the unfinished ``items`` and return the rows of all of them.
-
-        ``origin`` is ``cache`` for rows that were there before and ``feed`` for the others. Boards
-        are dealt into the ``batches`` by their key, so each batch joins only its share of the feed.
+        with self._lots.new() as lot:
+            rows = files.join(lot, "rows")
+            landing.table("cached_rankings").write.parquet(rows)
+            self._seal(lot, [rows], landing.table("completed_items"))
+
+    def replace(self, rows: DataFrame, items: DataFrame, deliveries: Iterable[int]) -> None:
+        """Store ``rows`` as the whole leaderboards that ``deliveries`` brought for ``items``."""
+        with self._lots.new(_REPLACING) as lot:
+            folder = files.join(lot, "rows")
+            rows.select(*RANKINGS.names).write.parquet(folder)
+            files.write_text(self._spark, files.join(lot, _DELIVERIES), json.dumps([*deliveries]))
+            self._seal(lot, [folder], items.withColumn("finished_at", F.current_timestamp()))
+
+    def deliveries(self) -> set[int]:
+        """The deliveries that ``replace`` has stored."""
+        lots = (lot for lot in self._lots.complete() if lot.endswith(_REPLACING))
+        notes = (files.read_text(self._spark, files.join(lot, _DELIVERIES)) for lot in lots)
+        return {number for note in notes for number in json.loads(note)}
+
+    def complete(self, plan: CatalogPlan) -> DataFrame:
+        """Collect the unfinished items of ``plan`` and return the rows of all of its items.
+
+        ``origin`` is ``cache`` for the items that were finished before and ``feed`` for the others.
+        If there are no others, the feeds aren't opened.
+        """
+        parts, items = [], plan.items
+        if lots := self._lots.complete():
+            marked = self._read([[files.join(lot, "markers")] for lot in lots], MARKERS)
+            lot = F.col("lot")
+            replaces = lot.isin([n for n, path in enumerate(lots) if path.endswith(_REPLACING)])
+            valid = F.coalesce(F.max(F.when(replaces, lot)), F.min(lot)).alias("lot")
+            marks = marked.groupBy(*ITEM_KEY).agg(valid)
+            finished = materialize(filter_by_keys(marks, items.select(*ITEM_KEY)), "finished")
+            reused = filter_by_keys(self._read(map(self._row_folders, lots), RANKINGS), finished)
+            parts.append(reused.withColumn("origin", F.lit("cache")))
+            items = filter_by_keys(items, finished.drop("lot"), "left_anti")
+        if not lots or not items.isEmpty():
+            fresh = self._read([self._collect(plan, items, f"lot-{len(lots)}")], RANKINGS)
+            parts.append(fresh.withColumn("origin", F.lit("feed")))
+        return union_all(parts).drop("lot")
+
+    def _collect(self, plan: CatalogPlan, items: DataFrame, name: str) -> list[str]:
+        """Store the latest fetches of ``items`` as a new lot; returns the folders of its rows.
+
+        One narrow pass over the feeds lists the fetches. The second is cut into batches of whole
+        files, so each row is read once however many there are. The list and every batch are stages,
+        which a stop doesn't lose.
         """
-        parts = []
-        if earlier := self._batches.complete():
-            marked = self._read(earlier, "markers", MARKERS)
-            first_marks = marked.groupBy(*ITEM_KEY).agg(F.min("batch").alias("batch"))
-            finished = materialize(filter_by_keys(first_marks, items.select(*ITEM_KEY)), "finished")
-            reused = filter_by_keys(self._read(earlier, "rows", RANKINGS), finished)
-            parts.append(reused.drop("batch").withColumn("origin", F.lit("cache")))
-            items = filter_by_keys(items, finished.drop("batch"), "left_anti")
-
-        fetches = materialize(latest_fetches(items, feed), "fetches")
-        for number in range(batches):
-            due = _batch_of_board(batches) == number
-            markers = fetches.filter(due).withColumn("finished_at", F.current_timestamp())
-            rows = self.add(rows_of_fetches(fetches.filter(due), feed.filter(due)), markers)
-            parts.append(rows.withColumn("origin", F.lit("feed")))
-            log.info("Collected batch %d of %d", number + 1, batches)
-        return union_all(parts)
-
-    def _read(self, batches: list[str], name: str, schema: StructType) -> DataFrame:
+        stages = WorkFolder(self._spark, plan.mapped.path(name))
+        fetches = stages.stage("fetches", lambda: latest_fetches(items, plan.feed))
+        n_batches = plan.settings.batches or plan.landing.size(FEEDS) // BYTES_PER_BATCH + 1
+
+        def rows_of(batch: int) -> DataFrame:
+            return rows_of_fetches(fetches, plan.feed_part(batch, n_batches))
+
+        folders = []
+        for batch in range(n_batches):
+            stage = f"rows-{batch + 1}-of-{n_batches}"
+            stages.stage(stage, partial(rows_of, batch))
+            folders.append(stages.table(stage).require_current())
+        with self._lots.new() as lot:
+            self._seal(lot, folders, fetches.withColumn("finished_at", F.current_timestamp()))
+        return folders
+
+    def _seal(self, lot: str, row_folders: list[str], markers: DataFrame) -> None:
+        inside = [folder.removeprefix(self._work.path("")) for folder in row_folders]
+        files.write_text(self._spark, files.join(lot, _ROW_FOLDERS), json.dumps(inside))
+        markers.select(*MARKERS.names).write.parquet(files.join(lot, "markers"))
+
+    def _row_folders(self, lot: str) -> list[str]:
+        inside = json.loads(files.read_text(self._spark, files.join(lot, _ROW_FOLDERS)))
+        return [self._work.path(folder) for folder in inside]
+
+    def _read(self, lots: Iterable[list[str]], schema: StructType) -> DataFrame:
         return union_all(
             self._spark.read.schema(schema)
-            .parquet(files.literal(files.join(batch, name)))
-            .withColumn("batch", F.lit(number))
-            for number, batch in enumerate(batches)
+            .parquet(*map(files.literal, folders))
+            .withColumn("lot", F.lit(number))
+            for number, folders in enumerate(lots)
         )

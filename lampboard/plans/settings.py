@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from lampboard.errors import InputError
 from lampboard.functions.results import CLEAR_LABELS
+from lampboard.schemas import PUBLISHED
 from lampboard.sources.landing import Landing
 from lampboard.storage import files
 from lampboard.storage.scratch import scratch_folder
@@ -29,8 +30,10 @@ class RunSettings:
         payload_keys: Payload key of each catalog column that downloaded tables name differently.
         headers: Header of each catalog column that local tables name differently.
         clear_labels: The detail feed's labels, from worst to best.
-        batches: Parts in which leaderboards are collected. A stop loses at most one of them, but
-            each scans the feeds.
+        batches: Shares of the feeds' files that are collected one after the other. A stop loses at
+            most one of them. By default their number follows the size of the feeds.
+        output_headers: For each published table, the header of each column that its readers know
+            by another name.
     """
 
     landing: str
@@ -43,11 +46,17 @@ class RunSettings:
     payload_keys: Mapping[str, str] = field(default_factory=dict)
     headers: Mapping[str, str] = field(default_factory=dict)
     clear_labels: Sequence[str] = CLEAR_LABELS
-    batches: int = 1
+    batches: int | None = None
+    output_headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def __post_init__(self):
-        if self.batches < 1:
+        if self.batches is not None and self.batches < 1:
             raise InputError(f"batches must be at least 1, not {self.batches}")
+        for table, headers in self.output_headers.items():
+            columns = PUBLISHED[table].names if table in PUBLISHED else []
+            chosen = {headers.get(column, column).lower() for column in columns} - {""}
+            if not set(headers) <= set(columns) or len(chosen) < len(columns):
+                raise InputError(f"{table} can't be published under the headers {dict(headers)}")
 
     @classmethod
     def from_file(cls, path: str) -> "RunSettings":

@@ -71,9 +71,9 @@ def items_from_feeds(plan: CatalogPlan) -> DataFrame:
 
 
 def note_votes_from_feeds(plan: CatalogPlan) -> DataFrame:
-    """The votes on note counts, tallied per fetch first, so that no feed row is shuffled."""
-    tallies = count_votes(plan.feed, rankings.FETCH, "num_notes")
-    return rankings.rows_of_fetches(rankings.latest_fetches(plan.items, plan.feed), tallies)
+    """The votes on note counts, tallied per fetch in one pass that shuffles no feed row."""
+    tallies = materialize(count_votes(plan.feed, rankings.FETCH, "num_notes"), "tallies")
+    return rankings.rows_of_fetches(rankings.latest_fetches(plan.items, tallies), tallies)
 
 
 def graded_rankings(plan: CatalogPlan) -> DataFrame:

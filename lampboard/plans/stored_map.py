@@ -1,5 +1,6 @@
 """The hash map that is kept between runs."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,15 @@ from lampboard.storage import files
 from lampboard.storage.versions import Versions
 
 _PARQUET, _JSON = ".parquet", ".json"
-_AS_PARQUET, _AS_JSON = "map.parquet", "map.json"
+_AS_PARQUET, _AS_JSON, _AS_PARTS = "map.parquet", "map.json", "map.parts"
 
 
 class StoredMap(Versions):
     """A folder of map versions, as Parquet or in the JSON exchange form.
 
-    Until the first version is stored, the map is ``seed``, or empty without one. A new version has
-    the format of the one that it replaces; a map that starts from nothing is kept as Parquet.
+    Until the first version is stored, the map is ``seed``, or empty without one. A seed is a JSON
+    file, a Parquet table or another folder of versions. A JSON map is replaced by one in JSON, and
+    any other by Parquet.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: str | None = None):
@@ -42,9 +44,11 @@ class StoredMap(Versions):
         """The path of the current entries."""
         version = self.current()
         if version is None:
-            return self.seed
-        as_json = files.join(version, _AS_JSON)
-        return as_json if files.exists(self.spark, as_json) else files.join(version, _AS_PARQUET)
+            if self.seed is None or self.seed.endswith((_PARQUET, _JSON)):
+                return self.seed
+            return StoredMap(self.spark, self.seed).location() or self.seed
+        forms = (files.join(version, name) for name in (_AS_PARQUET, _AS_JSON, _AS_PARTS))
+        return next(form for form in forms if files.exists(self.spark, form))
 
     def read(self) -> DataFrame:
         """The current rows. A seed may repeat a hash; ``settle_entries`` resolves that."""
@@ -54,11 +58,14 @@ class StoredMap(Versions):
             return self.spark.range(0).select(*nothing)
         if location.endswith(_PARQUET):
             return self.spark.read.schema(HASH_MAP).parquet(files.literal(location))
+        if location.endswith(_AS_PARTS):
+            parts = json.loads(files.read_text(self.spark, location))
+            return self.spark.read.schema(HASH_MAP).parquet(*map(files.literal, parts))
         return read_map_json(self.spark, location)
 
     def write(self, entries: DataFrame, version: str) -> None:
         """Write one row per hash into a ``version`` that ``new`` has handed out."""
-        if (self.location() or _PARQUET).endswith(_PARQUET):
+        if (self.location() or _PARQUET).endswith((_PARQUET, _AS_PARTS)):
             entries.select(*HASH_MAP.names).write.parquet(files.join(version, _AS_PARQUET))
         else:
             write_map_json(entries, files.join(version, _AS_JSON))
@@ -68,6 +75,11 @@ class StoredMap(Versions):
         with self.new() as version:
             self.write(entries, version)
 
+    def replace_by_parts(self, folders: Sequence[str]) -> None:
+        """Make the Parquet ``folders`` the current map without copying them. They must stay."""
+        with self.new() as version:
+            files.write_text(self.spark, files.join(version, _AS_PARTS), json.dumps(folders))
+
     def replace_by_json(self, entries: DataFrame, order: Sequence[str] = MAP_ORDER) -> None:
         """Like ``replace``, but in the JSON form, with the entries in the given ``order``."""
         with self.new() as version:

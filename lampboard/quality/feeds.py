@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.functions.missing import is_empty_cell
 from lampboard.functions.results import hits_exceed, is_lamp, score
 from lampboard.operators.joins import found_in, join_summary
 from lampboard.operators.ordering import rank_within
@@ -16,6 +17,21 @@ from lampboard.storage.scratch import materialize, write_table
 from lampboard.storage.versions import Versions
 
 
+def count_missing(table: DataFrame, placeholders: Sequence[str | int]) -> DataFrame:
+    """Each column's rows, nulls, and empty cells by default and by ``placeholders``."""
+    counts = (
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(field.name)).alias("n_null"),
+            F.count_if(is_empty_cell(field)).alias("n_empty_default"),
+            F.count_if(is_empty_cell(field, placeholders)).alias("n_empty_chosen"),
+        )
+        for field in table.schema
+    )
+    return table.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+
+
 def fault_list() -> Column:
     """The faults of a row of the API feed, joined by commas; empty text for a sound row."""
     pg, gr, notes = F.col("pg"), F.col("gr"), F.col("notes")

@@ -33,7 +33,7 @@ def collect_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     no record is counted twice.
     """
     plan = CatalogPlan.ad_hoc(spark, data_dir)
-    return Collection(plan.work).complete(plan.items, plan.feed).drop("origin")
+    return Collection(plan.work).complete(plan).drop("origin")
 
 
 def pending_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def resume_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = CatalogPlan.ad_hoc(spark, data_dir)
     collection = Collection(plan.work)
     collection.take_over(plan.landing)
-    return collection.complete(plan.items, plan.feed)
+    return collection.complete(plan)
 
 
 def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:

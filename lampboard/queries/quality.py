@@ -1,16 +1,22 @@
 """Checks of the landed inputs and audits of the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lampboard.operators.joins import union_all
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection, current_rankings
 from lampboard.plans.star import Star, graded_rankings, note_votes_from_feeds
 from lampboard.quality import feeds, tables, titles, warehouse
 from lampboard.queries.collection import conform_detail_feed, conform_ranking
+from lampboard.schemas import FEEDS
 from lampboard.sources.directory import scan_directory
 from lampboard.sources.landing import Landing
 from lampboard.storage.scratch import materialize, scratch_folder
 
+# What the feeds and their spreadsheet exports write for an unknown name or count.
+FEED_PLACEHOLDERS = ("", " ", "NA", "N/A", "nan", "null", -1, 65535)
+
 
 def claims_of(plan: CatalogPlan) -> DataFrame:
     """What the stored map, the lookup feed and the catalog say about each hash."""
@@ -38,6 +44,21 @@ def grade_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.grade_table_check(plan.graded, graded_rankings(plan))
 
 
+def placeholder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing values in every column of the leaderboard tables.
+
+    They are counted by the usual placeholders and by those that the feeds are known to use, so a
+    reader can tell which values to treat as unknown.
+    """
+    landing = Landing(spark, data_dir)
+    return union_all(
+        feeds.count_missing(landing.table(name), FEED_PLACEHOLDERS).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in (*FEEDS, "cached_rankings")
+    )
+
+
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty cells per difficulty table, and what reconciliation does about them.
 
@@ -116,5 +137,5 @@ def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = materialize(current_rankings(plan.items, plan.feed), "rankings")
     stopped = Collection(plan.work)
     stopped.take_over(plan.landing)
-    resumed = stopped.complete(plan.items, plan.feed)
+    resumed = stopped.complete(plan)
     return warehouse.release_changes(Star(plan, resumed).tables(), Star(plan, fresh).tables())

@@ -52,6 +52,14 @@ LANDED = {
     "completed_items": MARKERS,
 }
 
+FEEDS = ("api_rankings", "detail_rankings")
+# The next crawl of each feed. Its rows also name the delivery that brought them.
+INCOMING = ("api_incoming", "detail_incoming")
+LANDED |= {
+    incoming: StructType([*LANDED[feed], StructField("batch_no", INTEGER)])
+    for feed, incoming in zip(FEEDS, INCOMING, strict=True)
+}
+
 PUBLISHED = {
     "item": _table(**_ITEM, item_hash=TEXT, title=TEXT, num_notes=INTEGER),
     "player": _table(player_id=INTEGER, name=TEXT),

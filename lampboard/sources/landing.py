@@ -1,12 +1,17 @@
 """The folder in which a collector lands its downloads as Parquet tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lampboard.errors import SchemaError
 from lampboard.schemas import LANDED
 from lampboard.session import apply_defaults, scale_shuffles
 from lampboard.storage import files
 
+# The landed bytes that a job takes on at a time, and so the most work that a stop can cost.
+BYTES_PER_BATCH = 2**38
 # Parquet's usual row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
 # Compressed raw text that takes a task about half a second to parse.
@@ -25,9 +30,9 @@ class Landing:
         apply_defaults(spark)
         scale_shuffles(spark, self.size)
 
-    def size(self) -> int:
-        """The bytes of all landed tables."""
-        return sum(files.size_of(self.spark, self.path(name)) for name in LANDED)
+    def size(self, names: Iterable[str] = LANDED) -> int:
+        """The bytes of the landed tables ``names``, by default all."""
+        return sum(files.size_of(self.spark, self.path(name)) for name in names)
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
@@ -41,6 +46,11 @@ class Landing:
         """The table ``name``, read with its declared schema."""
         return self.spark.read.schema(LANDED[name]).parquet(files.literal(self.path(name)))
 
+    def table_part(self, name: str, part: int, n_parts: int) -> DataFrame:
+        """The rows in one of ``n_parts`` shares of the table's files, which are dealt by name."""
+        share = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(n_parts))
+        return self.table(name).filter(share == part) if n_parts > 1 else self.table(name)
+
     def raw_rows(self, name: str) -> DataFrame:
         """The table ``remote_rows`` or ``local_lines``, ready for parsing.
 
@@ -69,5 +79,7 @@ class Landing:
         reader = self.spark.readStream.schema(LANDED[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A file source refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(files.join(files.literal(self.folder), f"{{{name}.parquet}}"))

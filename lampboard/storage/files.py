@@ -2,6 +2,8 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 
@@ -33,8 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a plain file."""
-    system, location = _locate(spark, path)
+    """Whether ``path`` is a plain file. It isn't if no file system here serves such a path."""
+    try:
+        system, location = _locate(spark, path)
+    except (Py4JJavaError, IllegalArgumentException):
+        return False
     return system.isFile(location)
 
 

@@ -1,5 +1,6 @@
 """The folder in which one run of a job keeps its finished stages."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping
@@ -16,6 +17,12 @@ log = logging.getLogger(__name__)
 _PARAMETERS = "_parameters.json"
 
 
+def origin_of(rows: DataFrame) -> str:
+    """A stage parameter that stands for the files from which ``rows`` are read."""
+    paths = sorted(rows.inputFiles()) or [str(rows.semanticHash())]
+    return f"{paths[0]} ({hashlib.sha256(json.dumps(paths).encode()).hexdigest()[:12]})"
+
+
 class WorkFolder:
     """Finished stages and side tables of one run.
 

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lampboard.queries.registry import Query
 from lampboard.queries.statements import statement
-from lampboard.schemas import LANDED
+from lampboard.schemas import FEEDS, LANDED
 from lampboard.session import build_session
 
 
@@ -86,6 +86,14 @@ def land_file(folder: Path, name: str, table: pa.Table) -> None:
     (folder / "incoming").rename(target)
 
 
+def land_in_files(folder: Path, tables: dict, n_files: int) -> str:
+    """Like ``land``, but deal the rows of each feed into ``n_files`` files."""
+    for name in FEEDS:
+        for number in range(n_files):
+            land_file(folder, name, landed_table(name, tables[name][number::n_files]))
+    return land(folder, **{**tables, **dict.fromkeys(FEEDS)})
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table in ``data_dir``."""
     connection = duckdb.connect()

@@ -91,6 +91,9 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         rows = rows + random.sample(rows, len(rows) // 8)
         return random.sample(rows, len(rows))
 
+    def delivered(boards: list[tuple], clears: list, sizes: list) -> list[tuple]:
+        return [(*row, pick([0, 1, 2])) for key in boards for row in fetches(key, clears, sizes)]
+
     def document() -> str:
         values = [list(item()), list(item()), ["bms", 12], ["bms"], None, [1, "2"], ["bms", 1.0]]
         entries = (f'"{pick(hashes)}": {json.dumps(pick(values))}' for _ in range(12))
@@ -134,4 +137,6 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             [(*item(), *result(codes), pick([9, 10, None])) for _ in range(500)]
         ),
         "completed_items": [(*item(), at(days=-pick([20, 21]))) for _ in range(25)],
+        "api_incoming": delivered([(board,) for board in hashes[::2]], codes, [9, 50, None]),
+        "detail_incoming": delivered(detail_boards[::2], labels, [19, 20]),
     }

@@ -2,6 +2,8 @@
 
 import csv
 import json
+from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 
@@ -16,11 +18,21 @@ from lampboard.plans.map_jobs import update_map
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
 from lampboard.queries.registry import all_queries
-from lampboard.schemas import HASH_MAP, PUBLISHED
+from lampboard.schemas import FEEDS, HASH_MAP, PUBLISHED
 from lampboard.sources.landing import Landing
 from lampboard.storage.versions import VersionedTable, Versions
 from lampboard.storage.work_folder import WorkFolder
-from tests.helpers import assert_same_table, at, bag, land, side_by_side, stated_result, tuples
+from tests.helpers import (
+    assert_same_table,
+    at,
+    bag,
+    land,
+    land_in_files,
+    side_by_side,
+    stated_result,
+    tuples,
+)
+from tests.messy_tables import messy_tables
 
 URL, BROKEN_URL = "http://tables.example/songs", "http://tables.example/broken"
 LANDED_ROWS = {
@@ -104,6 +116,13 @@ def published(spark, output: Path) -> dict:
     return {name: sorted(published_lines(spark, output, name)) for name in PUBLISHED}
 
 
+def damage(folder: Path, *tables: str) -> None:
+    """Make the files of ``tables`` unreadable, on purpose."""
+    for path in (folder / f"{name}.parquet" for name in tables):
+        for file in path.iterdir() if path.is_dir() else [path]:
+            file.write_bytes(b"no longer a Parquet file")
+
+
 def stored_map(spark, settings: RunSettings) -> list[tuple]:
     return tuples(StoredMap.at(spark, settings.hash_map).read())
 
@@ -126,8 +145,10 @@ def test_each_run_publishes_the_same_five_tables_and_map(spark, settings, tmp_pa
 
 def test_an_empty_id_from_the_map_stays_empty_text(spark, tmp_path):
     changed = {"table_manifest": [(0, "Songs", URL, "0")], "hash_map": [(0, "old", "bms", "")]}
+    changed["hash_lookup"] = [("old", "bms", ""), ("new", "bms", "10")]
     landing = land(tmp_path, **{**LANDED_ROWS, **changed, "local_lines": []})
-    queries = {name: all_queries()[name] for name in ("item_table", "ordered_export")}
+    names = ("item_table", "ordered_export", "build_from_empty_map")
+    queries = {name: all_queries()[name] for name in names}
     with side_by_side(spark, [(query, landing) for query in queries.values()]) as result_of:
         for name, query in queries.items():
             assert "" in result_of(query, landing)["item_id"].to_pylist()
@@ -184,7 +205,7 @@ def test_a_continued_run_reads_neither_sources_nor_feeds(spark, settings, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(warehouse, "write_csv", disk_full)
         build(settings, tmp_path / "out")
-    land(Path(settings.landing), local_lines=None)
+    damage(Path(settings.landing), "remote_rows", "hash_lookup", *FEEDS)
     assert build(settings, tmp_path / "out") == 0
     assert published(spark, tmp_path / "out") == RELEASE
     assert stored_map(spark, settings) == UPDATED_MAP
@@ -198,29 +219,87 @@ def test_a_taken_over_cache_is_used_only_where_it_is_marked_complete(spark, sett
     assert charts == [["bms", "10", "10"], ["bms", "9", "7"]]
 
 
-def test_a_collection_that_stops_between_batches_loses_and_doubles_nothing(spark, messy_dir):
-    class Stopping(Collection):
-        stored = 0
+def test_a_collection_that_stops_between_batches_loses_and_doubles_nothing(spark, tmp_path):
+    started = []
 
-        def add(self, rows, markers):
-            self.stored += 1
-            if self.stored > 2:
+    class Stopping(CatalogPlan):
+        def feed_part(self, part, n_parts):
+            started.append(part)
+            if started == [0, 1, 2]:
                 raise InterruptedError
-            return super().add(rows, markers)
+            return super().feed_part(part, n_parts)
+
+    landing = land_in_files(tmp_path, messy_tables(seed=1), n_files=12)
+    settings = RunSettings.ad_hoc(spark, landing, batches=4)
+
+    def collect():
+        plan = Stopping(spark, settings)
+        return Collection(plan.work).complete(plan)
 
-    plan = CatalogPlan.ad_hoc(spark, messy_dir)
-    stopping = Stopping(plan.work)
-    stopping.take_over(plan.landing)
+    Collection(WorkFolder(spark, settings.work)).take_over(Landing(spark, landing))
     with pytest.raises(InterruptedError):
-        stopping.complete(plan.items, plan.feed, batches=3)
-
-    expected = stated_result("resume_collection", messy_dir)
-    resumed = Collection(plan.work).complete(plan.items, plan.feed, batches=2)
-    assert_same_table(resumed.drop("origin"), expected.drop_columns("origin"))
-    due_at_first = expected["origin"].to_pylist().count("feed")
-    assert 0 < resumed.filter("origin = 'feed'").count() < due_at_first
-    again = Collection(plan.work).complete(plan.items, plan.feed)
-    assert bag(again) == bag(resumed.replace("feed", "cache", "origin"))
+        collect()
+    resumed = collect()
+    assert started == [0, 1, 2, 2, 3]
+    assert_same_table(resumed, stated_result("resume_collection", landing))
+    damage(Path(landing), *FEEDS)
+    assert bag(collect()) == bag(resumed.replace("feed", "cache", "origin"))
+
+
+def test_batches_read_each_feed_file_once(spark, tmp_path):
+    plan = CatalogPlan.ad_hoc(spark, land_in_files(tmp_path, messy_tables(seed=1), n_files=12))
+    assert sum((bag(plan.feed_part(n, 8)) for n in range(8)), Counter()) == bag(plan.feed)
+    damage(tmp_path / "api_rankings.parquet", "part-000")
+    readable = []
+    for n in range(8):
+        with suppress(Exception):
+            readable.append(plan.feed_part(n, 8).toArrow())
+    assert len(readable) == 7
+
+
+def test_a_strict_run_loads_one_table_from_landed_lines_and_one_from_its_file(
+    spark, settings, tmp_path
+):
+    with open(settings.manifest, "a") as manifest:
+        manifest.write("Extra,extra.csv,0\n")
+    (tmp_path / "extra.csv").write_text("item_type,item_id,level,title\nbms,9,outdated,t\n")
+    lines = [(f"{tmp_path}/extra.csv", 1, "item_type,item_id,level,title", "bms,9,landed,t")]
+    land(Path(settings.landing), **{**LANDED_ROWS, "local_lines": lines})
+    assert build(settings, tmp_path / "out") == 0
+    levels = sorted([*RELEASE["level"], ["bms", "9", "Extra", "landed"]])
+    assert published(spark, tmp_path / "out") == {**RELEASE, "level": levels}
+
+
+def test_a_rerun_follows_a_map_that_has_changed(spark, settings, tmp_path):
+    assert build(settings, tmp_path / "out") == 0
+    assert main(["merge-maps", settings.landing, settings.hash_map, settings.work]) == 0
+    assert build(settings, tmp_path / "out") == 0
+
+    def moved(rows):
+        return sorted(["course", "6", *row[2:]] if row[:2] == ["bms", "9"] else row for row in rows)
+
+    assert (0, "old", "course", "6") in stored_map(spark, settings)
+    assert published(spark, tmp_path / "out") == {name: moved(t) for name, t in RELEASE.items()}
+
+
+def test_map_jobs_refuse_another_landing_in_a_used_work_folder(spark, settings, tmp_path, capsys):
+    other = land(tmp_path / "other", **LANDED_ROWS)
+    for landing, status in ((settings.landing, 0), (other, 1)):
+        directory, output = Landing(spark, landing).path("directory_pages"), str(tmp_path / "first")
+        assert main(["merge-maps", landing, settings.hash_map, settings.work]) == status
+        assert main(["bootstrap-map", landing, directory, settings.work, output]) == status
+    assert capsys.readouterr().err.count("belongs to a run with") == 2
+
+
+def test_tables_are_published_under_chosen_headers(spark, settings, tmp_path):
+    for unusable in ("player.id=x", "players.name=x", "player.name=player_id"):
+        assert build(settings, tmp_path / "out", "--output-header", unusable) == 1
+    assert build(settings, tmp_path / "out", "--output-header", "player.player_id=account no.") == 0
+    release = warehouse.Release.latest(spark, tmp_path / "out")
+    for name, header in (("player", "account no.,name"), ("dan", "player_id,dan_name,dan")):
+        paths = Path(release.path, name).glob("*.csv")
+        assert {path.read_text().splitlines()[0] for path in paths} == {header}
+    assert tuples(release.table("player").select("player_id", "name")) == [(9, "NA"), (10, ' "Q" ')]
 
 
 def test_the_map_update_takes_a_parameter_file_and_can_be_repeated(spark, settings, tmp_path):
