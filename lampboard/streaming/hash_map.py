@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lampboard.operators.hash_map import listed_hashes, settle_entries, unknown_hashes
 from lampboard.operators.joins import union_all
+from lampboard.plans.stored_map import StoredMap
 from lampboard.sources.remote_tables import PAYLOAD_KEYS, parse_payloads
 from lampboard.streaming.job import StreamJob
 from lampboard.streaming.table import StreamTable, latest_per
@@ -15,7 +16,8 @@ from lampboard.streaming.table import StreamTable, latest_per
 class HashMapStream(StreamJob):
     """Extends a copy of the stored map by each hash that lands and that the site can resolve.
 
-    An unresolved hash waits in a side table and is tried again when it next lands.
+    An unresolved hash waits in a side table and is tried again when it next lands. New
+    entries follow the older ones in map order, as in a batch update.
     """
 
     name = "hash_map"
@@ -23,9 +25,14 @@ class HashMapStream(StreamJob):
     @cached_property
     def entries(self) -> StreamTable:
         """The map. A hash is only ever added once, so its batches need no merging."""
-        schema = "item_hash string, item_type string, item_id string, status string"
+        schema = "item_hash string, item_type string, item_id string, status string, ord long"
         return self._table("entries", lambda rows: rows, schema)
 
+    @cached_property
+    def kept_map(self) -> StoredMap:
+        """The ``entries`` as a stored map, whose folder a run can take as its ``seed_map``."""
+        return StoredMap(self.spark, self.plan.work.path(self.name, "map"))
+
     @cached_property
     def unresolved(self) -> StreamTable:
         """The hashes for which a lookup has failed."""
@@ -42,17 +49,18 @@ class HashMapStream(StreamJob):
         lookup = self.plan.landing.table("hash_lookup")
         answers = self._keep_for_batch(new.join(lookup, "item_hash", "left"))
         resolved = F.col("item_id").isNotNull()
-        added = answers.filter(resolved).withColumn("status", F.lit("registered"))
+        place = known.agg(F.zeroifnull(F.max("ord") + 1)).scalar()
+        added = answers.filter(resolved).withColumns({"status": F.lit("registered"), "ord": place})
         self.entries.apply(union_all([self._stored_map(), added]) if first else added, batch_id)
         self.unresolved.apply(answers.filter(~resolved), batch_id)
+        self.kept_map.replace_by_parts(self.entries.folders())
 
     def result(self) -> DataFrame:
         if self.entries.is_new():
-            return self._stored_map()
-        entries = self.entries.read()
+            return self._stored_map().drop("ord")
+        entries = self.entries.read().drop("ord")
         waiting = unknown_hashes(self.unresolved.read(), entries)
         return union_all([entries, waiting.withColumn("status", F.lit("unresolved"))])
 
     def _stored_map(self) -> DataFrame:
-        entries = settle_entries(self.plan.stored_entries)
-        return entries.drop("ord").withColumn("status", F.lit("stored"))
+        return settle_entries(self.plan.stored_entries).withColumn("status", F.lit("stored"))

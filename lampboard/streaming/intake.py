@@ -11,7 +11,7 @@ from lampboard.operators.catalog import API_ROUTE, DETAIL_ROUTE
 from lampboard.operators.joins import union_all
 from lampboard.schemas import IDENTITY, INTEGER
 from lampboard.streaming.job import StreamJob
-from lampboard.streaming.table import StreamTable, latest_per
+from lampboard.streaming.table import StreamTable, by_day_of, latest_per
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -35,8 +35,8 @@ class HourlyIntakeStream(StreamJob):
     """Counts fetches, rows, repeated rows and rows without a player, per feed and hour.
 
     To recognise a repeat however late it comes, every distinct row has to be remembered. They are
-    kept in Parquet rather than in Spark's state, and only the hours that a batch touches are
-    counted again.
+    kept in Parquet by day rather than in Spark's state, and only the hours that a batch touches
+    are counted again.
     """
 
     name = "hourly_intake"
@@ -44,9 +44,9 @@ class HourlyIntakeStream(StreamJob):
 
     @cached_property
     def rows(self) -> StreamTable:
-        """Each distinct row with its number of copies. Compacting would only mix the hours."""
+        """Each distinct row with its number of copies."""
         schema = StructType([*self._changes.schema, StructField("copies", INTEGER)])
-        return self._table("rows", _add_copies, schema, compact_after=None)
+        return self._table("rows", _add_copies, schema, bucket=by_day_of("hour_start"))
 
     @cached_property
     def hours(self) -> StreamTable:
@@ -99,7 +99,8 @@ class CrawlSessionStream(StreamJob):
     @cached_property
     def fetches(self) -> StreamTable:
         """The size and the slot of each fetch."""
-        return self._table("fetches", latest_per("item_hash", "fetched_at"))
+        merge = latest_per("item_hash", "fetched_at")
+        return self._table("fetches", merge, bucket=by_day_of("slot"))
 
     @cached_property
     def slots(self) -> StreamTable:

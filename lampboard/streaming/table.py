@@ -1,13 +1,18 @@
 """The sink of the streaming jobs: a Parquet table that takes one set of changes per batch."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lampboard.operators.joins import bring_together
 from lampboard.operators.ordering import first_per_key
-from lampboard.schemas import INTEGER, TIME
+from lampboard.schemas import INTEGER
 from lampboard.storage import files
 from lampboard.storage.scratch import LoopState
 from lampboard.storage.versions import Versions
@@ -20,12 +25,24 @@ def latest_per(*keys: str) -> Merge:
     return lambda rows: first_per_key(rows, keys, [F.desc("batch_id")])
 
 
+def by_hash_of(key: str, n_buckets: int = 64) -> Column:
+    """Buckets for a table that is looked up by ``key``. Their number is fixed for its life."""
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets))
+
+
+def by_day_of(instant: str) -> Column:
+    """Buckets for a table that is looked up by the time ``instant``."""
+    return F.floor(F.unix_seconds(instant) / 86_400)
+
+
 class StreamTable:
     """A table whose batches are stored side by side and combined by ``merge`` when it is read.
 
-    A batch so costs what it changes, not what the table holds. Every ``compact_after`` batches, or
-    never for None, the merged table is stored as a snapshot. A batch that Spark repeats after a
-    stop takes the place of its earlier attempt, so it counts exactly once.
+    A batch so costs what it changes, not what the table holds. With ``bucket``, an integer that
+    follows from the keys that the table is looked up by, each batch is stored by bucket and a
+    lookup opens only the buckets of its keys. A bucket that is in more than ``compact_after``
+    pieces, never for None, is merged into a snapshot. A batch that Spark repeats after a stop takes
+    the place of its earlier attempt, so it counts exactly once.
     """
 
     def __init__(
@@ -35,20 +52,24 @@ class StreamTable:
         schema: StructType | str,
         merge: Merge,
         compact_after: int | None = 20,
+        bucket: Column | None = None,
     ):
         self._spark = spark
         self._versions = Versions(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._compact_after = compact_after
+        self._bucket = bucket
         self._touched = LoopState("touched-groups")
+        self._buckets_in = cache(self._list_buckets)
 
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store and return a batch's ``changes``, which must need no merging among themselves."""
         path = self._write(changes, "changes", batch_id)
-        if self._compact_after and len(self._parts()) > self._compact_after:
-            self._write(self.read(), "snapshot", batch_id)
-        return self._spark.read.schema(self._schema).parquet(files.literal(path))
+        most = self._compact_after or math.inf
+        if scattered := [pieces for pieces in self._pieces().values() if len(pieces) > most]:
+            self._write(self._merge(self._scan(chain(*scattered))), "snapshot", batch_id)
+        return self._scan([path]).select(*self._schema.names)
 
     def apply_to_groups(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """Like ``apply``, but return all rows of the groups by ``keys`` that have changed.
@@ -64,41 +85,56 @@ class StreamTable:
 
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, as it was ``before_batch`` and limited to the keys in ``only`` if given."""
-        parts = self._parts(before_batch)
-        schema = StructType([*self._schema, StructField("batch_id", INTEGER)])
-        rows = self._spark.read.schema(schema).parquet(*map(files.literal, parts))
+        buckets = self._pieces(before_batch)
+        if only is not None and self._bucket is not None:
+            wanted = {f"bucket={n}" for (n,) in only.select(self._bucket).distinct().collect()}
+            buckets = {name: pieces for name, pieces in buckets.items() if name in wanted}
+        rows = self._scan(chain(*buckets.values()))
         if only is not None:
-            rows = _limit_to(rows, only)
-        return (self._merge(rows) if len(parts) > 1 else rows).select(*self._schema.names)
+            rows = rows.join(only, only.columns, "left_semi")
+        in_pieces = any(len(pieces) > 1 for pieces in buckets.values())
+        return (self._merge(rows) if in_pieces else rows).select(*self._schema.names)
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that ``read`` merges."""
+        return list(chain(*self._pieces().values()))
 
     def is_new(self) -> bool:
         """Whether no batch has been stored yet."""
-        return not self._parts()
+        return self._versions.current() is None
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType([*self._schema, StructField("batch_id", INTEGER)])
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(files.literal, folders))
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> str:
-        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        stamped = rows.select(*self._schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
         with self._versions.new(f"-{kind}-{batch_id}") as path:
-            rows.select(*self._schema.names, stamp).write.parquet(path)
+            if self._bucket is None:
+                stamped.write.parquet(path)
+            else:
+                dealt = bring_together(stamped.withColumn("bucket", self._bucket), "bucket")
+                dealt.write.partitionBy("bucket").parquet(path)
         return path
 
-    def _parts(self, before_batch: int | None = None) -> Sequence[str]:
-        """The last snapshot, and the last attempt at each later batch."""
-        parts, snapshot_batch = {}, -1
-        for path in self._versions.complete():
-            _, kind, number = path.rsplit("-", 2)
+    def _list_buckets(self, version: str) -> list[str]:
+        if self._bucket is None:
+            return [""]
+        return [n for n in files.child_names(self._spark, version) if n.startswith("bucket=")]
+
+    def _pieces(self, before_batch: int | None = None) -> dict[str, list[str]]:
+        """For each bucket, its last snapshot and the last attempt at each later batch."""
+        pieces, snapshot_batch = defaultdict(dict), defaultdict(lambda: -1)
+        for version in self._versions.complete():
+            _, kind, number = version.rsplit("-", 2)
             batch_id = int(number)
             if before_batch is not None and batch_id >= before_batch:
                 break
-            if kind == "snapshot":
-                parts, snapshot_batch = {batch_id: path}, batch_id
-            elif batch_id > snapshot_batch:
-                parts[batch_id] = path
-        return list(parts.values())
-
-
-def _limit_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Batches follow the clock, so a time among the keys also lets the scan skip older files."""
-    for field in keys.schema:
-        if field.dataType == TIME:
-            rows = rows.filter(F.col(field.name) >= keys.agg(F.min(field.name)).scalar())
-    return rows.join(keys, keys.columns, "left_semi")
+            for bucket in self._buckets_in(version):
+                folder = files.join(version, bucket)
+                if kind == "snapshot":
+                    pieces[bucket], snapshot_batch[bucket] = {batch_id: folder}, batch_id
+                elif batch_id > snapshot_batch[bucket]:
+                    pieces[bucket][batch_id] = folder
+        return {bucket: list(folders.values()) for bucket, folders in pieces.items()}

@@ -3,16 +3,21 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lampboard.functions.missing import none_null
 from lampboard.operators.rankings import name_votes
 from lampboard.operators.votes import count_votes, elect
 from lampboard.streaming.job import StreamJob
-from lampboard.streaming.table import StreamTable, latest_per
+from lampboard.streaming.table import StreamTable, by_hash_of, latest_per
 
 _BALLOT = ["item_hash", "player_id", "num_notes"]
 
 
+def _add_votes(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("item_hash", "num_notes").agg(F.sum("votes").alias("votes"))
+
+
 class PlayerNameStream(StreamJob):
     """Keeps each player's most used name, over every row of both feeds."""
 
@@ -21,7 +26,8 @@ class PlayerNameStream(StreamJob):
     @cached_property
     def tallies(self) -> StreamTable:
         """The votes for each player and name, as Spark's state has counted them."""
-        return self._table("tallies", latest_per("player_id", "name"))
+        merge = latest_per("player_id", "name")
+        return self._table("tallies", merge, bucket=by_hash_of("player_id"))
 
     @cached_property
     def players(self) -> StreamTable:
@@ -44,8 +50,9 @@ class PlayerNameStream(StreamJob):
 class NoteCountStream(StreamJob):
     """Keeps each board's note count. A player votes once per value, however often fetched.
 
-    The ballots are remembered in a table. A stream's own ``dropDuplicates`` would send all copies
-    of a row to one task, since it can't drop any before its shuffle.
+    The ballots are remembered in a table, and only new ones are added to running tallies. A
+    stream's own ``dropDuplicates`` would send all copies of a row to one task, since it can't drop
+    any before its shuffle.
     """
 
     name = "note_counts"
@@ -53,7 +60,13 @@ class NoteCountStream(StreamJob):
     @cached_property
     def ballots(self) -> StreamTable:
         """The distinct note counts that each player has reported for each board."""
-        return self._table("ballots", lambda rows: rows.select(*_BALLOT).distinct())
+        return self._table("ballots", lambda rows: rows, bucket=by_hash_of("item_hash"))
+
+    @cached_property
+    def tallies(self) -> StreamTable:
+        """The votes for each board and note count."""
+        schema = "item_hash string, num_notes long, votes long"
+        return self._table("tallies", _add_votes, schema, bucket=by_hash_of("item_hash"))
 
     @cached_property
     def counts(self) -> StreamTable:
@@ -65,8 +78,12 @@ class NoteCountStream(StreamJob):
         return self._api_feed().select(*_BALLOT).filter(none_null(*_BALLOT))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        ballots = self.ballots.apply_to_groups(batch.distinct(), batch_id, ["item_hash"])
-        tallies = count_votes(ballots, ["item_hash"], "num_notes")
+        ballots = batch.distinct()
+        if batch_id > 0:
+            ballots = self._keep_for_batch(ballots)
+            ballots = ballots.join(self.ballots.read(batch_id, only=ballots), _BALLOT, "left_anti")
+        gained = count_votes(self.ballots.apply(ballots, batch_id), ["item_hash"], "num_notes")
+        tallies = self.tallies.apply_to_groups(gained, batch_id, ["item_hash"])
         self.counts.apply(elect(tallies, ["item_hash"], "num_notes"), batch_id)
 
     def result(self) -> DataFrame:

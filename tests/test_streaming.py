@@ -1,17 +1,21 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lampboard.plans.settings import RunSettings
+from lampboard.plans.warehouse import build_warehouse
 from lampboard.streaming.hash_map import HashMapStream
-from lampboard.streaming.intake import CrawlSessionStream
+from lampboard.streaming.intake import CrawlSessionStream, HourlyIntakeStream
 from lampboard.streaming.records import BestRecordStream, LampUpgradeStream, RecordStream
 from lampboard.streaming.registry import STREAM_JOBS
 from lampboard.streaming.table import StreamTable, latest_per
+from lampboard.streaming.votes import NoteCountStream, PlayerNameStream
 from tests.helpers import (
     assert_same_table,
     at,
@@ -32,8 +36,8 @@ def run_in_pieces(spark, job: type, folder: Path, compact_after: int | None):
     streamed = ["remote_rows"] if job is HashMapStream else ["api_rankings", "detail_rankings"]
 
     class Stopping(job):
-        def _table(self, *args, **_):
-            return super()._table(*args, compact_after=compact_after)
+        def _table(self, *args, **options):
+            return super()._table(*args, **options, compact_after=compact_after)
 
         def store(self, batch, batch_id):
             super().store(batch, batch_id)
@@ -138,3 +142,54 @@ def test_snapshots_and_repeated_batches_change_no_row(spark, tmp_path):
     assert tuples(table.read(before_batch=2)) == [(0, 0), (1, 1), (2, 1)]
     assert tuples(table.read(only=spark.range(3, 4))) == [(3, 3)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_only_the_scattered_buckets_are_compacted(spark, tmp_path):
+    table = StreamTable(spark, tmp_path, "id long", latest_per("id"), 2, bucket=F.col("id") % 3)
+    for batch_id, n_rows in [(0, 3), (1, 1), (2, 1), (2, 1), (3, 0), (4, 2)]:
+        table.apply(spark.range(n_rows), batch_id)
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+    assert [path.name for path in tmp_path.glob("*-snapshot-*/bucket=*")] == ["bucket=0"]
+
+
+@pytest.mark.parametrize("job", [NoteCountStream, PlayerNameStream, HourlyIntakeStream])
+def test_a_small_late_batch_reads_only_its_part_of_the_stored_state(spark, tmp_path, job):
+    def arrive(rows: list[tuple]):
+        land_file(landing, "api_rankings", landed_table("api_rankings", rows))
+        return job(spark, settings).catch_up()
+
+    landing, work = tmp_path / "landing", tmp_path / "work"
+    settings = RunSettings.ad_hoc(spark, land(landing, api_rankings=None), work=str(work))
+    arrive([(f"h{n}", n, "p", 1, 1, 1, 1, 9, at(days=n)) for n in range(20)])
+    late = [("h3", 3, name, 1, 1, 1, 1, 8, at(days=3)) for name in "qq"]
+    arrive(late)
+    touched = {path.name for path in work.glob("*/*/*-changes-1/bucket=*")}
+    others = [f for f in work.glob("*/*/*/bucket=*/*.parquet") if f.parent.name not in touched]
+    assert len(touched) == 1 and len(others) > 10
+    for file in others:
+        file.write_bytes(b"made unreadable on purpose")
+    assert_same_table(arrive(late), stated_result(f"stream_{job.name}", str(landing)))
+
+
+def test_a_build_starts_from_the_map_that_the_stream_kept(spark, tmp_path):
+    url = "http://tables.example/songs"
+    landing = land(
+        tmp_path,
+        remote_rows=None,
+        table_manifest=[(0, "Songs", url, "0")],
+        hash_map=[(7, "stored", "bms", "1")],
+        hash_lookup=[("z first", "bms", "1"), ("a second", "bms", "1")],
+        api_rankings=[("a second", 1, "p", 1, 1, 1, 1, 9, at())],
+    )
+    settings = RunSettings.ad_hoc(spark, landing)
+    for n, item_hash in enumerate(["z first", "a second"]):
+        payload = json.dumps({"md5": item_hash, "level": "1", "title": "t"})
+        land_file(tmp_path, "remote_rows", landed_table("remote_rows", [(url, n, payload)]))
+        HashMapStream(spark, settings).catch_up()
+    kept = HashMapStream(spark, settings).kept_map
+    in_order = [(7, "stored"), (8, "z first"), (9, "a second")]
+    assert tuples(kept.read().select("ord", "item_hash")) == in_order
+
+    seeded = RunSettings.ad_hoc(spark, landing, seed_map=kept.folder)
+    release = build_warehouse(spark, seeded, str(tmp_path / "out"))
+    assert tuples(release.table("item")) == [("bms", "1", "a second", "t", 9)]
