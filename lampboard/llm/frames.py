@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampboard.session import RUNTIME_DEFAULTS, apply_defaults
+from lampboard.session import RUNTIME_DEFAULTS, apply_defaults, temporary_setting
 from lampboard.storage import files
 from lampboard.storage.scratch import scratch_folder
 
@@ -69,6 +69,21 @@ def annotate(
     return with_fields(joined, derive(F.col(found), on)).drop(*on, found)
 
 
+def among_commonest(counted: DataFrame, key: str, at_most: int) -> Column:
+    """A condition that up to ``at_most`` rows of ``counted`` meet, by greatest ``count``.
+
+    Unlike a limit, it brings no rows together. They are counted in bands, of which there are a few
+    thousand however large the table is. A hash of ``key`` decides between similar counts.
+    """
+    band = F.floor(8 * F.log2("count")) * 16 + F.pmod(F.xxhash64(key), F.lit(16))
+    n_rows = 0
+    for level, n in sorted(counted.groupBy(band).count().collect(), reverse=True):
+        n_rows += n
+        if n_rows > at_most:
+            return band > level
+    return F.lit(True)
+
+
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to the shared checkpoint folder, where it outlives any executor."""
     return _write(frame, scratch_folder(frame.sparkSession, label))
@@ -97,10 +112,6 @@ class Scratch:
 def _write(frame: DataFrame, path: str) -> DataFrame:
     """Write a step and free its shuffle files, which would else wait for a garbage collection."""
     spark = frame.sparkSession
-    chosen = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with temporary_setting(spark, _FREE_SHUFFLES, "true"):
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, chosen)
     return spark.read.schema(frame.schema).parquet(files.literal(path))

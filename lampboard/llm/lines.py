@@ -40,17 +40,23 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     return annotate(docs, starts, lambda found, _: _without(found["starts"], min_run))
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """``remove_repeated_lines`` with no added columns, and without the rows that lose all lines."""
+def drop_repeated_lines(docs: DataFrame, min_run: int = 3, length: str | None = None) -> DataFrame:
+    """``remove_repeated_lines`` with no added columns, and without the rows that lose all lines.
+
+    If ``length`` names a column, it gets the new number of characters of each text that changes.
+    """
     name = unused_name(docs, "cleaned")
     cleaned = annotate(
         docs,
         _later_runs(docs, min_run),
         lambda found, _: F.struct(_without(found["starts"], min_run).alias(name)),
     )
-    result = F.col(name)
-    stays = F.size(result["removed_lines"]) < F.greatest(result["n_lines"], F.lit(1))
-    return cleaned.filter(stays).withColumn("text", result["text"]).drop(name)
+    text, n_removed = F.col(name)["text"], F.size(F.col(name)["removed_lines"])
+    kept = cleaned.filter((n_removed == 0) | (n_removed < F.col(name)["n_lines"]))
+    if length is not None:
+        recounted = F.when(n_removed > 0, F.length(text)).otherwise(F.col(length))
+        kept = kept.withColumn(length, recounted)
+    return kept.withColumn("text", text).drop(name)
 
 
 def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
