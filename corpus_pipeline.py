@@ -23,8 +23,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated runs of lines and recount ``n_chars``. A text that loses all lines goes."""
-    cleaned = drop_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return drop_repeated_lines(docs, length="n_chars")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
