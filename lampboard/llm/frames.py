@@ -65,7 +65,10 @@ def annotate(
     found = unused_name(docs, "found")
     rest = [name for name in findings.columns if name not in KEY]
     keyed = docs.withColumns(dict(zip(on, key or document_key(), strict=True)))
-    joined = keyed.join(findings.select(*KEY, F.struct(*rest)).toDF(*on, found), on, "left")
+    # Findings grow with the corpus, so they aren't broadcast. They are far smaller than the texts
+    # of their partition, though, so a hash join spares those a sort.
+    packed = findings.select(*KEY, F.struct(*rest)).toDF(*on, found).hint("shuffle_hash")
+    joined = keyed.join(packed, on, "left")
     return with_fields(joined, derive(F.col(found), on)).drop(*on, found)
 
 
