@@ -9,7 +9,6 @@ weights that scoring needs one small broadcast and no shuffle.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,8 @@ _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum()
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SIEVE_SIZE = 2**22
 _EXAMPLES_PER_SHARD = 4_096
+# Added to a feature's count in either class, so that a rare one can't look decisive by chance.
+_PRIOR = 10
 # Steps are added up as integers, so that the order in which tasks finish doesn't change a model.
 _FIXED_POINT = 2**24
 
@@ -46,7 +47,7 @@ class ToxicityModel:
 class Ftrl:
     """The update rule. A coordinate's rate is ``alpha / (beta + sqrt(its squared gradients))``."""
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 0.1
     l1: float = 4.0
     l2: float = 0.01
@@ -56,13 +57,18 @@ class Ftrl:
         excess = np.clip(z, -self.l1, self.l1) - z
         return excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, examples: Iterable[tuple[np.ndarray, int]]) -> np.ndarray:
-        """``state``, the rows ``z`` and ``squares``, after each ``(coordinates, label)``."""
+    def learn(
+        self, state: np.ndarray, values: np.ndarray, examples: Iterable[tuple[np.ndarray, int]]
+    ) -> np.ndarray:
+        """``state``, the rows ``z`` and ``squares``, after each ``(coordinates, label)`` in turn.
+
+        A coordinate has its entry of ``values`` wherever it occurs.
+        """
         z, squares = state = state.copy()
         for at, label in examples:
-            before = squares[at]
+            before, value = squares[at], values[at]
             weights = self.weights(z[at], before)
-            gradient = _logistic(weights.sum()) - label
+            gradient = (_logistic((weights * value).sum()) - label) * value
             squares[at] = after = before + gradient**2
             z[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
         return state
@@ -83,35 +89,33 @@ def train_toxicity(
     once. Where the labels of an id or a text disagree, toxic wins. Of several texts under one id,
     one is used. Without any toxic example, the model scores every text 0.
 
-    In each epoch, shards of the examples start from one state and their changes are averaged.
+    A feature's value is how unevenly the two classes have it, the log-count ratio of Wang and
+    Manning, "Baselines and Bigrams" (2012). The penalty so falls hardest on common, neutral words.
     """
     spark, rule = docs.sparkSession, rule or Ftrl()
     prepare(spark)
     with Scratch(spark) as scratch:
         examples = scratch.store(_sample(docs, labels, max_examples), "examples")
-        n_examples, any_toxic = examples.agg(F.count("*"), F.max("label")).first()
-        if not any_toxic:
+        n_examples, toxic_share = examples.agg(F.count("*"), F.avg("label")).first()
+        if not toxic_share:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
         admitted = scratch.store(_commonest_features(examples, max_features), "features")
-        features = np.sort(admitted.toArrow()["feature"].to_numpy())
-        n_shards = math.ceil(n_examples / _EXAMPLES_PER_SHARD)
-        shard = F.pmod("lot", F.lit(n_shards)).alias("shard")
+        features, n_all, n_toxic = map(np.array, admitted.toArrow().sort_by("feature").columns)
+        clean_share = max(1 - toxic_share, 1 / n_examples)
+        ratios = (n_toxic / toxic_share + _PRIOR) / ((n_all - n_toxic) / clean_share + _PRIOR)
+        values = np.append(np.abs(np.log(ratios)), 1.0)
         coordinates = _coordinates(spark.sparkContext.broadcast(features)).alias("coordinates")
-        examples = scratch.store(examples.select(shard, "lot", "label", coordinates), "coordinates")
-        state = np.zeros((2, len(features) + 1))
+        examples = scratch.store(examples.select("lot", "label", coordinates), "coordinates")
+        state, n_shards = np.zeros((2, len(values))), math.ceil(n_examples / _EXAMPLES_PER_SHARD)
         for _ in range(epochs):
-            shared = spark.sparkContext.broadcast(state)
-            shards = examples.repartitionById(n_shards, F.col("shard").cast("int"))
-            steps = shards.sortWithinPartitions("lot").mapInArrow(
-                partial(_learn_shard, rule=rule, state=shared), "at long, z long, squares long"
-            )
-            summed = scratch.store(steps.groupBy("at").sum("z", "squares"), "steps")
-            at, *sums = (column.to_numpy() for column in summed.toArrow().columns)
+            shared = spark.sparkContext.broadcast((state, values))
+            steps = scratch.store(_steps(examples, n_shards, rule, shared), "steps")
+            at, *sums = map(np.array, steps.toArrow().columns)
             state[:, at] += np.array(sums) / (_FIXED_POINT * n_shards)
             shared.destroy()
-    *weights, bias = rule.weights(*state)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(features[used], np.array(weights)[used], float(bias))
+    weights = rule.weights(*state) * values
+    used = np.flatnonzero(weights[:-1])
+    return ToxicityModel(features[used], weights[used], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -157,13 +161,14 @@ def _commonest_features(examples: DataFrame, at_most: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, feature = map(np.concatenate, zip(*_occurrences(batch["text"]), strict=True))
-            _, once_per_row = np.unique(feature + row, return_index=True)
-            features, counts = np.unique(feature[once_per_row], return_counts=True)
-            yield pa.record_batch({"feature": features, "n": counts})
+            _, once = np.unique(feature + row, return_index=True)
+            held = pa.table({"feature": feature[once], "label": batch["label"].take(row[once])})
+            tally = [("label", "count"), ("label", "sum")]
+            yield from held.group_by("feature", use_threads=False).aggregate(tally).to_batches()
 
-    counts = examples.select("text").mapInArrow(count, "feature long, n long")
-    totals = counts.groupBy("feature").agg(F.sum("n").alias("n")).filter("n > 1")
-    return totals.orderBy(F.desc("n"), "feature").limit(at_most)
+    counts = examples.mapInArrow(count, "feature long, label_count long, label_sum long")
+    totals = counts.groupBy("feature").agg(F.sum("label_count").alias("count"), F.sum("label_sum"))
+    return totals.filter("count > 1").orderBy(F.desc("count"), "feature").limit(at_most)
 
 
 def _coordinates(features: Broadcast) -> Column:
@@ -179,17 +184,23 @@ def _coordinates(features: Broadcast) -> Column:
     return coordinates("text")
 
 
-def _learn_shard(
-    batches: Iterator[pa.RecordBatch], rule: Ftrl, state: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    examples = (
-        (own.values.to_numpy(), label)
-        for batch in batches
-        for own, label in zip(batch["coordinates"], batch["label"].to_pylist(), strict=True)
-    )
-    steps = np.rint((rule.learn(state.value, examples) - state.value) * _FIXED_POINT).astype("i8")
-    at = np.flatnonzero(steps.any(axis=0))
-    yield pa.record_batch({"at": at, "z": steps[0, at], "squares": steps[1, at]})
+def _steps(examples: DataFrame, n_shards: int, rule: Ftrl, start: Broadcast) -> DataFrame:
+    """One epoch: each shard learns from the state and values ``start``; their changes add up."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, values = start.value
+        shard = (
+            (own.values.to_numpy(), label)
+            for batch in batches
+            for own, label in zip(batch["coordinates"], batch["label"].to_pylist(), strict=True)
+        )
+        steps = np.rint((rule.learn(state, values, shard) - state) * _FIXED_POINT).astype(np.int64)
+        at = np.flatnonzero(steps.any(axis=0))
+        yield pa.record_batch({"at": at, "z": steps[0, at], "squares": steps[1, at]})
+
+    shards = examples.repartitionById(n_shards, F.pmod("lot", F.lit(n_shards)).cast("int"))
+    steps = shards.sortWithinPartitions("lot").mapInArrow(learn, "at long, z long, squares long")
+    return steps.groupBy("at").sum("z", "squares")
 
 
 def _logistic(margin):

@@ -40,13 +40,13 @@ def model(training):
 
 def test_two_updates_worked_by_hand():
     rule = Ftrl(alpha=1.0, beta=1.0, l1=0.25, l2=0.0)
-    first = rule.learn(np.zeros((2, 3)), [(np.array([0, 1]), 1)])
+    first = rule.learn(np.zeros((2, 3)), np.ones(3), [(np.array([0, 1]), 1)])
     assert first.tolist() == [[-0.5, -0.5, 0], [0.25, 0.25, 0]]
     assert rule.weights(*first) == pytest.approx([1 / 6, 1 / 6, 0])
 
     gradient = 1 / (1 + math.exp(-1 / 6))
     squares = 0.25 + gradient**2
-    second = rule.learn(first, [(np.array([1]), 0)])
+    second = rule.learn(first, np.ones(3), [(np.array([1]), 0)])
     assert second[:, 1] == pytest.approx([gradient - 0.5 - (squares**0.5 - 0.5) / 6, squares])
     assert rule.weights(*second) == pytest.approx([1 / 6, 0, 0])
 
