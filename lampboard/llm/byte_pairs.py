@@ -6,6 +6,7 @@ texts in a broadcast of bounded size; only the occurrences of the others are shu
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-from lampboard.llm.frames import KEY, Scratch, document_key, prepare, store
+from lampboard.llm.frames import KEY, Scratch, among_commonest, document_key, prepare, store
 
 # With its ids, a word of this length takes at most 160 bytes of the broadcast.
 _MAX_COMMON_BYTES = 32
+# Handing a row to Python costs as much as dozens of lookups, so items are joined side by side.
+_ITEMS_PER_ROW = 16
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -55,7 +58,8 @@ class BytePairCodec:
         """
         with Scratch(self._spark) as scratch:
             table = scratch.store(self._word_table(docs), "words")
-            is_common = _commonest(table, max_common)
+            short = F.octet_length("item") <= _MAX_COMMON_BYTES
+            is_common = short & among_commonest(table.filter(short), "item", max_common)
             common = store(table.filter(is_common).select("item", "part"), "common-words")
             places = docs.select(*document_key(), F.posexplode(self.words()).alias("place", "item"))
             others = places.join(F.broadcast(common), "item", "left_anti")
@@ -91,7 +95,7 @@ class BytePairCodec:
         keep = [name for name in keep if name.lower() != "text"]
         texts = _look_up_in_order(
             encoded.select(F.struct(F.lit(0), *_numbered(keep)), "ids"),
-            self._spark.createDataFrame(pieces),
+            store(self._spark.createDataFrame(pieces), "pieces"),
             missing=b"",
             finish=lambda data: data.decode(errors="replace").encode(),
         )
@@ -105,8 +109,10 @@ class BytePairCodec:
         def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = Tokenizer.from_str(definition.value).encode
             for words in batches:
-                ids = (encode(word, add_special_tokens=False).ids for word in words.to_pylist())
-                yield pa.array([np.array(each, unit).tobytes() for each in ids], pa.binary())
+                tokens = encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(tokens.ids, unit).tobytes()
+                bounds = np.searchsorted(tokens.word_ids, range(len(words) + 1)) * unit.itemsize
+                yield pa.array([ids[a:b] for a, b in pairwise(bounds.tolist())], pa.binary())
 
         counts = docs.select(F.explode(self.words()).alias("item")).groupBy("item").count()
         return counts.withColumn("part", ids_of("item"))
@@ -156,22 +162,10 @@ def _word_pattern(definition: dict) -> str:
         raise ValueError("This tokenizer doesn't encode a word independently of its neighbours.")
     starts = sorted({"'", *(token["content"][0] for token in added)})
     binding = r"\p{Cn}" + "".join(rf"\x{{{ord(sign):X}}}" for sign in starts)
-    space, letters = r"\p{IsWhite_Space}", r"\p{L}++(?!\p{Cn})"
+    space, letters = r"\p{IsWhite_Space}", r"(?>\p{L}+)(?!\p{Cn})"
     signs = rf"[^\p{{L}}{space}{binding}]++(?![{binding}])"
-    return f"{space}*+(?:{letters}|{signs}|[^{space}]*+)"
-
-
-def _commonest(table: DataFrame, at_most: int) -> Column:
-    """A condition that at most ``at_most`` rows of the word table meet: short, frequent words."""
-    short = F.octet_length("item") <= _MAX_COMMON_BYTES
-    # There are at most 512 of these bands, however large the corpus.
-    band = F.floor(8 * F.log2("count"))
-    n_words = 0
-    for level, n in sorted(table.filter(short).groupBy(band).count().collect(), reverse=True):
-        n_words += n
-        if n_words > at_most:
-            return short & (band > level)
-    return short
+    # The commonest cases come first, in a form that is quicker to match.
+    return rf" ?[a-zA-Z]+(?=[ -@\n])|[.,](?= )|{space}*+(?:{letters}|{signs}|[^{space}]*+)"
 
 
 def _look_up_in_order(
@@ -180,15 +174,22 @@ def _look_up_in_order(
     """Join each item of an array to the small ``table (item, part)`` and put the parts together.
 
     ``rows`` hold a struct and the array. The result has the struct's fields and ``joined``, which
-    is ``finish`` of the concatenated parts. A broadcast join keeps the exploded items in order, so
-    they are gathered as they stream by; the struct travels only with the last of them.
+    is ``finish`` of the concatenated parts; an item that isn't in the table gives ``missing``. A
+    broadcast join keeps the exploded items in order, so they are gathered as they stream by, and
+    the struct travels only with the last of them.
     """
-    sized = rows.toDF("row", "items").withColumn("size", F.greatest(F.size("items"), F.lit(1)))
-    items = sized.select("row", "size", F.posexplode_outer("items").alias("place", "item"))
-    parts = items.join(F.broadcast(table), "item", "left").select(
-        F.when(F.zeroifnull("place") == F.col("size") - 1, F.struct("row", "size")).alias("last"),
-        F.coalesce("part", F.lit(missing)).alias("part"),
+    lanes = range(_ITEMS_PER_ROW)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("items") - 1, F.lit(0)), F.lit(len(lanes)))
+    sized = rows.toDF("row", "items").withColumn("size", F.size(starts))
+    joined = sized.select("*", F.posexplode_outer(starts).alias("place", "start")).select(
+        F.when(F.col("place") == F.col("size") - 1, F.struct("row", "size")).alias("last"),
+        *(F.get("items", F.col("start") + n).alias(f"item_{n}") for n in lanes),
     )
+    for n in lanes:
+        joined = joined.join(F.broadcast(table.toDF(f"item_{n}", f"part_{n}")), f"item_{n}", "left")
+    fallbacks = [F.when(F.isnull(f"item_{n}"), b"").otherwise(missing) for n in lanes]
+    found = F.concat(*(F.coalesce(f"part_{n}", fallbacks[n]) for n in lanes))
+    parts = joined.select("last", found.alias("part"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_pending = bytearray(), 0
