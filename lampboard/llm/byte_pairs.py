@@ -75,7 +75,10 @@ class BytePairCodec:
             missing=b"\xff" * self._unit.itemsize,
             finish=lambda ids: zstandard.compress(ids, 1),
         )
-        whole = gapped.join(rare, KEY, "left").withColumn("whole", self._fill("joined", "rare"))
+        # The join's shuffle is spelled out. Without rare words Spark would drop it and start a
+        # second Python worker for each task, which an executor then keeps.
+        both = gapped.repartition(*KEY).join(rare.hint("merge"), KEY, "left")
+        whole = both.withColumn("whole", self._fill("joined", "rare"))
         return whole.select(*_named(keep), "whole.*")
 
     def decode(self, encoded: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampboard.llm.frames import Scratch, prepare
-from lampboard.llm.words import Words, changes, gram_hashes, text_slices, utf8
+from lampboard.llm.words import Words, changes, gram_hashes, small_batches, text_slices, utf8
 from lampboard.operators.ordering import first_per_key
 
 # The places of a feature's words: one word, two in a row, and two with one or two between them.
@@ -159,15 +159,15 @@ def _commonest_features(examples: DataFrame, at_most: int) -> DataFrame:
     """Only features that recur get a coordinate, so their hashes can be too wide to collide."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             row, feature = map(np.concatenate, zip(*_occurrences(batch["text"]), strict=True))
             _, once = np.unique(feature + row, return_index=True)
-            held = pa.table({"feature": feature[once], "label": batch["label"].take(row[once])})
-            tally = [("label", "count"), ("label", "sum")]
-            yield from held.group_by("feature", use_threads=False).aggregate(tally).to_batches()
+            features, at, n = np.unique(feature[once], return_inverse=True, return_counts=True)
+            n_toxic = np.bincount(at, batch["label"].to_numpy()[row[once]]).astype(np.int64)
+            yield pa.record_batch({"feature": features, "n": n, "n_toxic": n_toxic})
 
-    counts = examples.mapInArrow(count, "feature long, label_count long, label_sum long")
-    totals = counts.groupBy("feature").agg(F.sum("label_count").alias("count"), F.sum("label_sum"))
+    counts = examples.mapInArrow(count, "feature long, n long, n_toxic long")
+    totals = counts.groupBy("feature").agg(F.sum("n").alias("count"), F.sum("n_toxic"))
     return totals.filter("count > 1").orderBy(F.desc("count"), "feature").limit(at_most)
 
 
