@@ -41,6 +41,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     codec, keep = byte_pair_codec(spark), ["doc_id", "lang", "source", "text_sha256"]
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     encoded = codec.encode(docs.withColumn("text_sha256", digest), keep)
+    # Stored in between, so that a task needs only one Python worker at a time.
+    encoded = store(encoded.drop("packed_ids"), "ids")
     return codec.decode(encoded, [*keep, "ids"]).select(
         *keep,
         F.size("ids").cast("long").alias("n_tokens"),
