@@ -6,7 +6,7 @@ texts in a broadcast of bounded size; only the occurrences of the others are shu
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,8 @@ from lampboard.llm.frames import KEY, Scratch, among_commonest, document_key, pr
 # With its ids, a word of this length takes at most 160 bytes of the broadcast.
 _MAX_COMMON_BYTES = 32
 # Handing a row to Python costs as much as dozens of lookups, so items are joined side by side.
-_ITEMS_PER_ROW = 16
+# With many more, the generated code would be too long for the JVM to compile.
+_ITEMS_PER_ROW = 12
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -39,10 +40,12 @@ class BytePairCodec:
         definition |= {"truncation": None, "padding": None}
         self._spark = spark
         self._word_pattern = _word_pattern(definition)
-        self._definition = spark.sparkContext.broadcast(json.dumps(definition))
-        self._vocabulary = Tokenizer.from_str(self._definition.value).get_vocab()
-        # Between steps, ids take the fewest bytes that leave one value over to mark a gap.
-        self._unit = np.min_scalar_type(max(self._vocabulary.values()) + 1).newbyteorder("<")
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self._vocabulary = tokenizer.get_vocab()
+        # Between steps, ids take the fewest bytes with which none looks like part of a gap.
+        self._unit = np.dtype("<u2" if max(self._vocabulary.values()) < 0xFF00 else "<u4")
+        self._gap = b"\xff" * self._unit.itemsize
 
     def words(self) -> Column:
         """The column ``text`` as words that encode independently. The last is always empty."""
@@ -70,10 +73,10 @@ class BytePairCodec:
 
         keep = [name for name in keep if name.lower() not in ("ids", "packed_ids")]
         gapped = _look_up_in_order(
-            docs.select(F.struct(*document_key(), *_numbered(keep)), self.words()),
+            docs.select(*document_key(), *_numbered(keep), self.words().alias("items")),
             common,
-            missing=b"\xff" * self._unit.itemsize,
-            finish=lambda ids: zstandard.compress(ids, 1),
+            missing=self._gap,
+            finish=lambda ids: list(map(zstandard.ZstdCompressor(1).compress, ids)),
         )
         # The join's shuffle is spelled out. Without rare words Spark would drop it and start a
         # second Python worker for each task, which an executor then keeps.
@@ -97,20 +100,20 @@ class BytePairCodec:
         pieces = pa.table({"item": list(self._vocabulary.values()), "part": spelled})
         keep = [name for name in keep if name.lower() != "text"]
         texts = _look_up_in_order(
-            encoded.select(F.struct(F.lit(0), *_numbered(keep)), "ids"),
+            encoded.select(*_numbered(keep), F.col("ids").alias("items")),
             store(self._spark.createDataFrame(pieces), "pieces"),
             missing=b"",
-            finish=lambda data: data.decode(errors="replace").encode(),
+            finish=lambda texts: [text.decode(errors="replace").encode() for text in texts],
         )
         return texts.select(*_named(keep), F.col("joined").cast("string").alias("text"))
 
     def _word_table(self, docs: DataFrame) -> DataFrame:
         """Each distinct word as ``item``, with its ``count`` and its ids as ``part``."""
-        definition, unit = self._definition, self._unit
+        tokenizer, unit = self._tokenizer, self._unit
 
         @F.arrow_udf("binary")
         def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = Tokenizer.from_str(definition.value).encode
+            encode = tokenizer.value.encode
             for words in batches:
                 tokens = encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
                 ids = np.array(tokens.ids, unit).tobytes()
@@ -122,21 +125,16 @@ class BytePairCodec:
 
     def _fill(self, gapped: str, rare: str) -> Column:
         """Put the ids of a document's rare words, in order, into the gaps between the others."""
-        unit = self._unit
+        unit, gap = self._unit, self._gap
 
-        def fill(compressed: bytes, parts: list[bytes]) -> np.ndarray:
-            ids = np.frombuffer(zstandard.decompress(compressed), unit)
-            is_gap = ids == np.iinfo(unit).max
-            widths = np.ones(len(ids), np.int64)
-            widths[is_gap] = [len(part) // unit.itemsize for part in parts]
-            whole = np.repeat(ids, widths).astype("<i4")
-            whole[np.repeat(is_gap, widths)] = np.frombuffer(b"".join(parts), unit)
-            return whole
+        def fill(common: bytes, parts: list[bytes] | None) -> np.ndarray:
+            in_turn = zip(common.split(gap), [*(parts or []), b""], strict=True)
+            return np.frombuffer(b"".join(chain(*in_turn)), unit).astype("<i4")
 
         @F.arrow_udf("ids array<int>, packed_ids binary")
         def filled(compressed: pa.Array, parts: pa.Array) -> pa.Array:
-            pairs = zip(compressed.to_pylist(), parts.to_pylist(), strict=True)
-            ids = [fill(common, others or []) for common, others in pairs]
+            common = map(zstandard.ZstdDecompressor().decompress, compressed.to_pylist())
+            ids = list(map(fill, common, parts.to_pylist()))
             packed = pa.array([each.tobytes() for each in ids], pa.binary())
             columns = [pa.array(ids, pa.list_(pa.int32())), packed]
             return pa.StructArray.from_arrays(columns, ["ids", "packed_ids"])
@@ -172,20 +170,19 @@ def _word_pattern(definition: dict) -> str:
 
 
 def _look_up_in_order(
-    rows: DataFrame, table: DataFrame, missing: bytes, finish: Callable[[bytes], bytes]
+    rows: DataFrame, table: DataFrame, missing: bytes, finish: Callable[[list], list[bytes]]
 ) -> DataFrame:
-    """Join each item of an array to the small ``table (item, part)`` and put the parts together.
+    """Join each of a row's ``items`` to the small ``table (item, part)`` and concatenate the parts.
 
-    ``rows`` hold a struct and the array. The result has the struct's fields and ``joined``, which
-    is ``finish`` of the concatenated parts; an item that isn't in the table gives ``missing``. A
-    broadcast join keeps the exploded items in order, so they are gathered as they stream by, and
-    the struct travels only with the last of them.
+    ``joined`` takes the place of ``items``, after ``finish`` has seen a batch of such values. An
+    item that isn't in the table gives ``missing``. A broadcast join keeps the exploded items in
+    order, so they are gathered as they stream by, and the other columns travel only with the last.
     """
-    lanes = range(_ITEMS_PER_ROW)
+    lanes, others = range(_ITEMS_PER_ROW), rows.drop("items").schema
     starts = F.sequence(F.lit(0), F.greatest(F.size("items") - 1, F.lit(0)), F.lit(len(lanes)))
-    sized = rows.toDF("row", "items").withColumn("size", F.size(starts))
+    sized = rows.withColumn("size", F.size(starts))
     joined = sized.select("*", F.posexplode_outer(starts).alias("place", "start")).select(
-        F.when(F.col("place") == F.col("size") - 1, F.struct("row", "size")).alias("last"),
+        F.when(F.col("place") == F.col("size") - 1, F.struct("size", *others.names)).alias("last"),
         *(F.get("items", F.col("start") + n).alias(f"item_{n}") for n in lanes),
     )
     for n in lanes:
@@ -207,15 +204,15 @@ def _look_up_in_order(
                 if n_pending + stop - start != size:
                     raise RuntimeError("The items of a row were not joined in order.")
                 pending += data[offsets[start] : offsets[stop]]
-                joined.append(finish(bytes(pending)))
+                joined.append(pending)
                 pending, n_pending, start = bytearray(), 0, stop
             pending += data[offsets[start] : offsets[len(batch)]]
             n_pending += len(batch) - start
             if joined:
-                yield pa.record_batch({"row": lasts.field("row"), "joined": joined})
+                columns = {name: lasts.field(name) for name in others.names}
+                yield pa.record_batch({**columns, "joined": finish(joined)})
 
-    schema = StructType([parts.schema["last"].dataType["row"], StructField("joined", BinaryType())])
-    return parts.mapInArrow(gather, schema).select("row.*", "joined")
+    return parts.mapInArrow(gather, StructType([*others, StructField("joined", BinaryType())]))
 
 
 def _numbered(names: Sequence[str]) -> list[Column]:

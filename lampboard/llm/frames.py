@@ -15,7 +15,7 @@ KEY = ["doc", "variant"]
 _DEFAULTS = {
     **RUNTIME_DEFAULTS,
     # Python workers live outside the executor's heap, so they get their texts in small batches.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LAST_ID = 2**63 - 1
