@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampboard.llm.frames import Scratch, prepare
+from lampboard.llm.frames import Scratch, among_commonest, prepare
 from lampboard.llm.words import Words, changes, gram_hashes, small_batches, text_slices, utf8
 from lampboard.operators.ordering import first_per_key
 
@@ -99,7 +99,8 @@ def train_toxicity(
         n_examples, toxic_share = examples.agg(F.count("*"), F.avg("label")).first()
         if not toxic_share:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
-        admitted = scratch.store(_commonest_features(examples, max_features), "features")
+        recurring = scratch.store(_recurring_features(examples), "features")
+        admitted = recurring.filter(among_commonest(recurring, "feature", max_features))
         features, n_all, n_toxic = map(np.array, admitted.toArrow().sort_by("feature").columns)
         clean_share = max(1 - toxic_share, 1 / n_examples)
         ratios = (n_toxic / toxic_share + _PRIOR) / ((n_all - n_toxic) / clean_share + _PRIOR)
@@ -155,7 +156,7 @@ def _sample(docs: DataFrame, labels: DataFrame, at_most: int) -> DataFrame:
     return first_per_key(per_id, ["lot"], [F.desc("label")]).select("lot", "label", "text")
 
 
-def _commonest_features(examples: DataFrame, at_most: int) -> DataFrame:
+def _recurring_features(examples: DataFrame) -> DataFrame:
     """Only features that recur get a coordinate, so their hashes can be too wide to collide."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +169,7 @@ def _commonest_features(examples: DataFrame, at_most: int) -> DataFrame:
 
     counts = examples.mapInArrow(count, "feature long, n long, n_toxic long")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("count"), F.sum("n_toxic"))
-    return totals.filter("count > 1").orderBy(F.desc("count"), "feature").limit(at_most)
+    return totals.filter("count > 1")
 
 
 def _coordinates(features: Broadcast) -> Column:
