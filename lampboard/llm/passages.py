@@ -28,6 +28,7 @@ from lampboard.llm.words import (
     utf8,
 )
 from lampboard.operators.joins import join_summary
+from lampboard.operators.ordering import first_per_key
 
 # Only periodic text keeps one minimiser for longer. Its runs are cut, and the pieces then repeat.
 _MAX_RUN_WINDOWS = 64
@@ -67,13 +68,13 @@ def remove_repeated_passages(
     with Scratch(docs.sparkSession) as scratch:
         runs = scratch.store(texts.mapInArrow(partial(_find_runs, window=window), _RUNS), "runs")
         shared = scratch.store(_in_shared_buckets(runs), "shared-runs")
-        distinct = scratch.store(_distinct_runs(shared), "distinct-runs")
+        packed = scratch.store(_pack(_distinct_runs(shared), texts), "packed-runs")
         fits = F.col("bucket_size") <= max_bucket
-        buckets = _pack(distinct.filter(fits), texts).repartition("minimiser")
+        buckets = packed.filter(fits).repartition("minimiser")
         repeats = buckets.sortWithinPartitions("minimiser").mapInArrow(
             partial(_count_buckets, window=window, min_count=min_count), _REPEATS
         )
-        crowded = _count_singly(_pack(distinct.filter(~fits), texts), window, min_count)
+        crowded = _count_singly(packed.filter(~fits), window, min_count)
         later = shared.join(repeats.unionByName(crowded), "digest").filter("doc > earliest")
         start = F.col("word") + F.col("skipped")
         span = F.array(start, start + F.col("n_windows") + window - 1)
@@ -140,10 +141,10 @@ def _pack(runs: DataFrame, texts: DataFrame) -> DataFrame:
             packed = pa.array([data[n][at : at + size] for n, at, size in places], pa.binary())
             yield wanted.drop_columns(["byte", "n_bytes"]).append_column("packed", packed)
 
-    run = F.struct("minimiser", "digest", "doc", "copies", "byte", "n_bytes")
+    run = F.struct("minimiser", "bucket_size", "digest", "doc", "copies", "byte", "n_bytes")
     wanted = runs.groupBy(*KEY).agg(F.collect_list(run).alias("runs"))
-    sources = texts.repartition(*KEY).join(wanted, KEY).dropDuplicates(KEY)
-    schema = "minimiser long, digest binary, doc long, copies long, packed binary"
+    sources = first_per_key(texts.join(wanted, KEY), KEY, KEY)
+    schema = "minimiser long, bucket_size long, digest binary, doc long, copies long, packed binary"
     return sources.mapInArrow(cut, schema)
 
 
