@@ -7,8 +7,8 @@ pre-tokens that share a prefix share that work in a trie.
 
 import math
 import re
-from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,6 +25,9 @@ _UNKNOWN_PENALTY = 10.0
 # Longer prefixes are hardly ever shared. They are scored all the same, but get no node.
 _MAX_DEPTH = 64
 
+Node = tuple[int, float, str, tuple | None]
+_ROOT: Node = (0, 0.0, "", None)
+
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
     """The log-probability of each ordinary piece.
@@ -42,58 +45,69 @@ def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
     return dict(zip(model.id_to_piece(ids), scores, strict=True))
 
 
-class PrefixTrie:
-    """Pre-tokens by their characters. A node holds its prefix's forward score and token count.
+class PrefixTrie(dict):
+    """Pre-tokens by their characters. Looking one up inserts it, and gives its terminal node.
 
-    A character outside the vocabulary counts as its UTF-8 bytes with ``byte_fallback``, else as one
-    token. Once there are ``max_nodes`` nodes the trie starts anew, which changes no count.
+    A node is named by the prefix that it spells. It holds that prefix's token count and forward
+    score, its last character and its parent. A character outside the vocabulary counts as its UTF-8
+    bytes with ``byte_fallback``, else as one token. Once there are ``max_nodes`` nodes the trie
+    starts anew, which changes no count.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool, max_nodes: int):
-        endings = {piece[start:]: -math.inf for piece in scores for start in range(len(piece))}
-        self._endings = endings | dict(scores)
+        super().__init__({"": _ROOT})
         self._longest = max(map(len, scores))
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
         self._max_nodes = max_nodes
-        # A node is named by the prefix that it spells, so its parent is that less one character.
-        self.nodes: dict[str, tuple[float, int]] = {"": (0.0, 0)}
-
-    def count(self, pre_tokens: list[str]) -> int:
-        """The tokens of all ``pre_tokens``. Those that aren't in the trie yet are inserted."""
-        find, insert = self.nodes.get, self._insert
-        return sum([(find(word) or insert(word))[1] for word in pre_tokens])
-
-    def _insert(self, word: str) -> tuple[float, int]:
-        nodes = self.nodes
-        if len(nodes) >= self._max_nodes:
-            nodes.clear()
-            nodes[""] = (0.0, 0)
-        shared = min(len(word), _MAX_DEPTH)
-        while word[:shared] not in nodes:
-            shared -= 1
-        path = deque([nodes[word[:end]] for end in range(shared + 1)], self._longest)
-        for end in range(shared + 1, len(word) + 1):
-            path.append(self._forward(word, end, path))
-            if end <= _MAX_DEPTH:
-                nodes[word[:end]] = path[-1]
-        return path[-1]
-
-    def _forward(self, word: str, end: int, ancestors: deque) -> tuple[float, int]:
-        """The best way to reach ``word[:end]`` by one piece. The longer piece wins a tie."""
-        best, count, ending = -math.inf, 0, self._endings.get
-        if ending(word[end - 1], best) == best:
-            n_tokens = len(word[end - 1].encode()) if self._byte_fallback else 1
-            best, count = ancestors[-1][0] + self._unknown, ancestors[-1][1] + n_tokens
-        start = end
-        for score_before, count_before in reversed(ancestors):
-            start -= 1
-            score = ending(word[start:end])
-            if score is None:
-                break
+        # The pieces spelled backwards: each character leads to a score and to the longer endings.
+        self._endings: dict[str, tuple[float, dict]] = {}
+        for piece in scores:
+            longer = self._endings
+            for start in reversed(range(len(piece))):
+                ending = scores.get(piece[start:], -math.inf), {}
+                _, longer = longer.setdefault(piece[start], ending)
+
+    def count(self, pre_tokens: Iterable[str]) -> int:
+        """The tokens of all ``pre_tokens``."""
+        return sum([self[word][0] for word in pre_tokens])
+
+    def __missing__(self, word: str) -> Node:
+        if len(self) >= self._max_nodes:
+            self.clear()
+            self[""] = _ROOT
+        prefix = word[:_MAX_DEPTH]
+        while prefix not in self:
+            prefix = prefix[:-1]
+        node = self[prefix]
+        for sign in word[len(prefix) : _MAX_DEPTH]:
+            prefix += sign
+            self[prefix] = node = self._child(node, sign)
+        for start in range(_MAX_DEPTH, len(word), _MAX_DEPTH):
+            rest = word[start : start + _MAX_DEPTH]
+            node = reduce(self._child, rest, _with_ancestors(node, self._longest))
+        return node
+
+    def _child(self, parent: Node, sign: str) -> Node:
+        """The node below ``parent``, reached by the best last piece. The longer one wins a tie."""
+        score, longer = self._endings.get(sign, (-math.inf, {}))
+        count, best = parent[0] + 1, parent[1] + max(score, self._unknown)
+        if score < self._unknown and self._byte_fallback:
+            count = parent[0] + len(sign.encode())
+        _, _, earlier, before = parent
+        while earlier in longer:
+            score, longer = longer[earlier]
+            count_before, score_before, earlier, before = before
             if score_before + score >= best:
-                best, count = score_before + score, count_before + 1
-        return best, count
+                count, best = count_before + 1, score_before + score
+        return count, best, sign, parent
+
+
+def _with_ancestors(node: Node, n: int) -> Node:
+    """``node`` with only the ``n`` nearest ancestors, so that a long word needs no long path."""
+    if n == 0 or node[3] is None:
+        return *node[:2], "", None
+    return *node[:3], _with_ancestors(node[3], n - 1)
 
 
 def count_tokens(docs: DataFrame, model_path: str, max_nodes: int = 500_000) -> DataFrame:

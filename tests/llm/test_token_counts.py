@@ -46,18 +46,18 @@ def test_counts_are_those_of_the_best_of_all_segmentations(max_nodes):
     draw.shuffle(words)
     trie = PrefixTrie(scores, byte_fallback=True, max_nodes=max_nodes)
     assert [trie.count([word]) for word in words] == [max(segmentations(w))[1] for w in words]
-    assert len(trie.nodes) <= max_nodes + 6
+    assert len(trie) <= max_nodes + 6
 
 
 def test_a_shared_prefix_is_scored_once(monkeypatch):
     trie, scored = PrefixTrie({"a": -1.5, "b": -1.5}, False, 100), []
-    forward = trie._forward
+    child = trie._child
 
-    def watched(word, end, ancestors):
-        scored.append(word[:end])
-        return forward(word, end, ancestors)
+    def watched(parent, sign):
+        scored.extend(prefix + sign for prefix, node in trie.items() if node is parent)
+        return child(parent, sign)
 
-    monkeypatch.setattr(trie, "_forward", watched)
+    monkeypatch.setattr(trie, "_child", watched)
     assert trie.count(["aab", "aaa", "aa", "aab"]) == 11
     assert scored == ["a", "aa", "aab", "aaa"]
 
