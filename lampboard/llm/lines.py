@@ -1,7 +1,8 @@
-"""Removing runs of lines that occur earlier in the corpus, found by winnowing.
+"""Removing the lines that occur earlier in the corpus, in long runs or on their own.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) takes the smallest line hash of every window of
 lines as a fingerprint. Two runs that agree for a whole window are so guaranteed to share one.
+Shorter repeats are found among the remaining lines, by the earliest place of each hash.
 """
 
 from collections.abc import Iterator
@@ -18,14 +19,17 @@ from lampboard.llm.frames import KEY, Scratch, annotate, document_key, prepare,
 from lampboard.llm.words import changes, count_up, small_batches, stretches, utf8
 from lampboard.operators.joins import join_summary
 
+# The shortest run that is found by winnowing.
+_WINDOW = 3
+_HASHED = "doc long, variant long, hashes array<long>"
 _WINNOWED = "doc long, variant long, fingerprint long, line long, reach long, around array<long>"
 _CLEANED = pa.struct(
     {"text": pa.string(), "n_lines": pa.int64(), "removed_lines": pa.list_(pa.int64())}
 )
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Remove every run of ``min_run`` or more lines that also starts earlier in the input.
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
+    """Remove every line that occurs earlier in the input, or only such runs of ``min_run`` or more.
 
     Earlier means under a smaller ``doc_id``, or higher up in the same document, so each line
     survives where it first occurs. Lines end at a line feed and are compared without their outer
@@ -66,16 +70,69 @@ def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
     prepare(docs.sparkSession)
     texts = docs.select(*document_key(), "text")
     with Scratch(docs.sparkSession) as scratch:
-        winnowed = texts.mapInArrow(partial(_winnow, window=min_run), _WINNOWED)
-        places = scratch.store(winnowed, "fingerprints")
-        recurring = places.groupBy("fingerprint").count().filter("count > 1")
-        matches = join_summary(places, recurring.select("fingerprint"), "fingerprint")
-        runs = scratch.store(_extend(matches, min_run), "line-runs")
-        place = F.struct(*KEY, "start")
-        earliest = runs.groupBy("fingerprint", "run").agg(F.min(place).alias("earliest"))
-        paired = join_summary(runs, earliest, ["fingerprint", "run"])
-        later = paired.filter(place > F.col("earliest"))
-        return store(later.groupBy(*KEY).agg(F.collect_set("start").alias("starts")), "lines")
+        hashed = scratch.store(texts.mapInArrow(_hash_lines, _HASHED), "line-hashes")
+        hashed = hashed.filter(F.size("hashes") >= min_run)
+        later = _long_runs(hashed, max(min_run, _WINDOW), scratch)
+        if min_run < _WINDOW:
+            later = _with_short_runs(hashed, scratch.store(later, "long-runs"), min_run)
+        return store(later, "lines")
+
+
+def _long_runs(hashed: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The ``starts`` of each document's runs of ``window`` lines that also start earlier."""
+    winnowed = hashed.mapInArrow(partial(_winnow, window=window), _WINNOWED)
+    places = scratch.store(winnowed, "fingerprints")
+    recurring = places.groupBy("fingerprint").count().filter("count > 1")
+    matches = join_summary(places, recurring.select("fingerprint"), "fingerprint")
+    runs = scratch.store(_extend(matches, window), "line-runs")
+    place = F.struct(*KEY, "start")
+    earliest = runs.groupBy("fingerprint", "run").agg(F.min(place).alias("earliest"))
+    paired = join_summary(runs, earliest, ["fingerprint", "run"])
+    later = paired.filter(place > F.col("earliest"))
+    return later.groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
+
+
+def _with_short_runs(hashed: DataFrame, long_runs: DataFrame, length: int) -> DataFrame:
+    """The ``starts`` of all later runs of ``length`` lines, within ``long_runs`` or on their own.
+
+    What lies within a long run is known to repeat, so only the rest competes for the earliest
+    place. Those places go back to their documents, where every other start is a repeat. The copies
+    of a common line are so reduced within each task, and never meet in a join.
+    """
+
+    def starts_except(starts: Column) -> Column:
+        every = F.sequence(F.lit(0), F.col("n_lines") - length)
+        return F.array_except(every, F.coalesce(starts, F.array()))
+
+    def run_at(start: Column) -> Column:
+        run = F.xxhash64(F.slice("hashes", start + 1, length))
+        return F.struct(start.alias("start"), run.alias("run"))
+
+    sized = hashed.withColumn("n_lines", F.size("hashes").cast("long"))
+    within = F.transform("starts", lambda start: F.sequence(start, start + _WINDOW - length))
+    undecided = F.transform(starts_except(F.flatten(within)), run_at)
+    firsts = (
+        sized.join(long_runs, KEY, "left")
+        .select(*KEY, F.inline(undecided))
+        .groupBy("run")
+        .agg(F.min(F.struct(*KEY, "start")).alias("earliest"))
+        .select("earliest.*")
+        .groupBy(*KEY)
+        .agg(F.collect_list("start").alias("firsts"))
+    )
+    paired = sized.select(*KEY, "n_lines").distinct().join(firsts, KEY, "left")
+    later = paired.select(*KEY, starts_except(F.col("firsts")).alias("starts"))
+    return later.filter(F.size("starts") > 0)
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``hashes`` of each text's non-blank lines, without their outer white space."""
+    for batch in small_batches(batches):
+        texts = [list(filter(None, map(bytes.strip, t.split(b"\n")))) for t in utf8(batch["text"])]
+        digests = b"".join(xxhash.xxh3_64_digest(line) for lines in texts for line in lines)
+        bounds = np.cumsum([0, *map(len, texts)])
+        hashes = pa.ListArray.from_arrays(bounds, np.frombuffer(digests, "<i8"))
+        yield pa.record_batch({**{name: batch[name] for name in KEY}, "hashes": hashes})
 
 
 def _winnow(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -83,15 +140,13 @@ def _winnow(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
 
     ``around`` holds those hashes, beginning ``reach`` lines above the fingerprint's ``line``.
     """
-    for batch in small_batches(batches):
-        texts = [list(filter(None, map(bytes.strip, t.split(b"\n")))) for t in utf8(batch["text"])]
-        n_lines = np.array([len(lines) for lines in texts], np.int64)
+    for batch in batches:
+        n_lines = batch["hashes"].value_lengths().to_numpy().astype(np.int64)
         n_windows = np.maximum(n_lines - window + 1, 0)
         if not n_windows.any():
             continue
-        digests = b"".join(xxhash.xxh3_64_digest(line) for lines in texts for line in lines)
-        hashes = np.frombuffer(digests, "<i8")
-        row = np.repeat(np.arange(len(texts)), n_windows)
+        hashes = batch["hashes"].flatten().to_numpy()
+        row = np.repeat(np.arange(len(batch)), n_windows)
         origin = (np.cumsum(n_lines) - n_lines)[row]
         first = origin + count_up(n_windows)
         chosen = first + np.lib.stride_tricks.sliding_window_view(hashes, window)[first].argmin(1)

@@ -38,12 +38,35 @@ def test_exactly_the_later_runs_go(spark, many_partitions, min_run):
 def test_a_run_is_found_though_each_of_its_lines_first_occurs_elsewhere(spark):
     rows = [(1, "c\nx\nb\ny\na"), (2, "a\nb\nc"), (3, "top\n\na\n\n b\nc\n\nend\n")]
     assert bag(remove_repeated_lines(documents(spark, rows))) == {
+        (1, "c\nx\nb\ny\na", 5, ()): 1,
+        (2, "", 3, (0, 1, 2)): 1,
+        (3, "top\n\nend\n", 5, (2, 4, 5)): 1,
+    }
+    assert bag(remove_repeated_lines(documents(spark, rows), min_run=3)) == {
         (1, "c\nx\nb\ny\na", 5, ()): 1,
         (2, "a\nb\nc", 3, ()): 1,
         (3, "top\n\nend\n", 5, (2, 4, 5)): 1,
     }
 
 
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        (["a\nshare\nb", "c\nshare\nd", "share\ne"], ["a\nshare\nb", "c\nd", "e"]),
+        (["a\nhome\ncontact", "b\nhome\ncontact"], ["a\nhome\ncontact", "b"]),
+        (["only line", "only line"], ["only line", ""]),
+        (["a\nb\na\nc"], ["a\nb\nc"]),
+        (["a\nb\nc\nx\ny", "y\na\nb\nc\nown\nx"], ["a\nb\nc\nx\ny", "own"]),
+    ],
+    ids=["lone_line", "two_line_footer", "one_line_copy", "within_a_text", "beside_a_long_run"],
+)
+def test_the_query_removes_repeats_shorter_than_a_window(spark, tmp_path, texts, expected):
+    # The texts and their boilerplate are made up for this test.
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = records(queries.repeated_lines(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [row["text"] for row in cleaned] == expected
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     run = "a\nb\nc"
     rows = [(5, run), (5, run), (6, run), (None, f"own\n{run}"), (7, None), (8, "")]
@@ -71,5 +94,5 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_equals_brute_force(spark, small_dir):
     rows = list(bag(queries.read_table(spark, small_dir, "documents").select("doc_id", "text")))
     cleaned = records(queries.repeated_lines(spark, small_dir))
-    assert {row["doc_id"]: row["removed_lines"] for row in cleaned} == brute_force(rows, 3)
+    assert {row["doc_id"]: row["removed_lines"] for row in cleaned} == brute_force(rows, 1)
     assert any(row["n_removed"] for row in cleaned)
