@@ -22,7 +22,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of lines and recount ``n_chars``. A text that loses all lines goes."""
+    """Cut out later copies of lines and recount ``n_chars``. A text that loses all lines goes."""
     return drop_repeated_lines(docs, length="n_chars")
 
 

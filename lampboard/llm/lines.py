@@ -44,7 +44,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
     return annotate(docs, starts, lambda found, _: _without(found["starts"], min_run))
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = 3, length: str | None = None) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_run: int = 1, length: str | None = None) -> DataFrame:
     """``remove_repeated_lines`` with no added columns, and without the rows that lose all lines.
 
     If ``length`` names a column, it gets the new number of characters of each text that changes.

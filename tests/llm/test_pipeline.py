@@ -71,6 +71,26 @@ def test_each_filter_drops_what_it_should_and_nothing_else(outputs):
     assert [(row["doc_id"], row["text"], row["n_chars"]) for row in changed] == [(402, "second", 6)]
 
 
+def test_shared_lines_are_cut_and_each_document_keeps_its_own_text(spark, tmp_path):
+    # The texts and their licence line are made up for this test.
+    licence, passage = "Free to copy.", " ".join(prose("shared", 64))
+    rows = [
+        (1, f"one\n{licence}\n{passage}\nhome\ncontact"),
+        (2, f"two\n{licence}\nmore"),
+        (3, f"{passage}\nthree"),
+        (4, "four\nhome\ncontact"),
+        (5, licence),
+    ]
+    folder = land(tmp_path, rows)
+    kept = corpus_pipeline.dedup_lines(spark, read_table(spark, folder, "documents"), folder)
+    assert bag(kept.select("doc_id", "text", "n_chars")) == {
+        (*rows[0], None): 1,
+        (2, "two\nmore", 8): 1,
+        (3, "three", 5): 1,
+        (4, "four", 4): 1,
+    }
+
+
 def test_the_mixture_is_taken_and_encoded(outputs, tokenizer_dir):
     *_, distinct, mixed, encoded = outputs
     before, after = (sum(len((r["text"] or "").split()) for r in t) for t in (distinct, mixed))
