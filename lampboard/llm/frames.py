@@ -1,6 +1,7 @@
 """Naming documents, storing intermediate steps and bringing findings back to their rows."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,9 +113,13 @@ class Scratch:
         return _write(frame, self._paths[-1])
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Lets a write free its shuffle files, which would else wait for a garbage collection."""
+    return temporary_setting(spark, _FREE_SHUFFLES, "true")
+
+
 def _write(frame: DataFrame, path: str) -> DataFrame:
-    """Write a step and free its shuffle files, which would else wait for a garbage collection."""
     spark = frame.sparkSession
-    with temporary_setting(spark, _FREE_SHUFFLES, "true"):
+    with freeing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(files.literal(path))

@@ -1,7 +1,7 @@
 """The operators with production settings, as functions of a session and a folder of tables.
 
-The folder holds ``documents``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Tokenizer files
-are looked for in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``.
+Tokenizer files are looked for in ``tokenizer_dir``, by default the one named by ``TOKENIZER_DIR``.
 """
 
 import os
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampboard.llm.byte_pairs import BytePairCodec
+from lampboard.llm.importance import Resampling, weigh_documents
 from lampboard.llm.lines import remove_repeated_lines
+from lampboard.llm.manifest import write_manifest
 from lampboard.llm.mixing import Mixture, plan_mixture
 from lampboard.llm.near_duplicates import Similarity, near_duplicate_groups
 from lampboard.llm.neighbours import build_index, search
@@ -18,6 +20,7 @@ from lampboard.llm.passages import remove_repeated_passages
 from lampboard.llm.sharding import write_shards
 from lampboard.llm.similar_vectors import similar_vector_groups
 from lampboard.llm.token_counts import count_tokens
+from lampboard.llm.token_files import Layout, read_token_files, write_token_files
 from lampboard.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from lampboard.storage import files
 from lampboard.storage.scratch import scratch_folder
@@ -115,6 +118,33 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_shards(docs, scratch_folder(spark, "shards"), range(N_SHARDS))
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in the quarter that is drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    weighed = weigh_documents(docs, target, Resampling(percent=25, seed=7))
+    return weighed.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def manifest_audit(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Whether ``copy`` still has each document, by its proof in a new manifest of ``original``."""
+    manifest = write_manifest(original, scratch_folder(original.sparkSession, "manifest"))
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    digest = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    checked = manifest.verify(copy)
+    return checked.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's place, length and checksum, as read back from newly written token files."""
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    tokenizer = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")
+    write_token_files(docs, folder, tokenizer, Layout(end_id=0))
+    read_back = read_token_files(spark, folder, packed=True)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
