@@ -69,18 +69,23 @@ def item_boards(items: DataFrame) -> DataFrame:
 
 
 def latest_fetches(items: DataFrame, feed: DataFrame) -> DataFrame:
-    """The newest fetch of each item's board; ``fetched_at`` is null if there has been none."""
-    newest = feed.groupBy(*BOARD).agg(F.max("fetched_at").alias("fetched_at"))
+    """The newest fetch of each item's board; ``fetched_at`` is null if there has been none.
+
+    ``n_landed`` counts the rows of all the board's fetches.
+    """
+    newest = feed.groupBy(*BOARD).agg(
+        F.max("fetched_at").alias("fetched_at"), F.count("*").alias("n_landed")
+    )
     return join_summary(item_boards(items), newest, BOARD, "left")
 
 
-def rows_of_fetches(fetches: DataFrame, feed: DataFrame) -> DataFrame:
+def rows_of_fetches(fetches: DataFrame, feed: DataFrame, on: Sequence[str] = FETCH) -> DataFrame:
     """The feed's rows, or its per-fetch aggregates, that belong to ``fetches``, keyed by item.
 
     This is a join rather than a window over each board, so that Spark can split a hot board.
     """
-    values = [name for name in feed.columns if name not in FETCH]
-    return feed.join(fetches, FETCH).select(*ITEM_KEY, *values)
+    values = [name for name in feed.columns if name not in on]
+    return feed.join(fetches, list(on)).select(*ITEM_KEY, *values)
 
 
 def finished(rows: DataFrame, markers: DataFrame) -> DataFrame:

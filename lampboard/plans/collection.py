@@ -1,34 +1,29 @@
 """Collecting leaderboards so that a stopped run can go on where it was."""
 
-import json
+import hashlib
+import posixpath
+import uuid
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lampboard.operators.joins import filter_by_keys, union_all
-from lampboard.operators.rankings import latest_fetches, rows_of_fetches
+from lampboard.operators.rankings import latest_fetches
 from lampboard.plans.catalog import CatalogPlan
+from lampboard.plans.fetch_list import FetchList
 from lampboard.schemas import FEEDS, ITEM_KEY, MARKERS, RANKINGS
 from lampboard.sources.landing import BYTES_PER_BATCH, Landing
-from lampboard.storage import files
+from lampboard.storage.growing import GrowingTable
 from lampboard.storage.scratch import materialize
-from lampboard.storage.versions import Versions
 from lampboard.storage.work_folder import WorkFolder
 
-_ROW_FOLDERS, _DELIVERIES = "rows.json", "deliveries.json"
-_REPLACING = "-replacing"
-
 
 def current_rankings(items: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows of each item's latest fetch.
-
-    The list of fetches is stored first. Knowing its size, Spark spares the feed its shuffle
-    whenever the list is small enough to broadcast.
-    """
-    return rows_of_fetches(materialize(latest_fetches(items, feed), "fetches"), feed)
+    """The rows of each item's latest fetch."""
+    stages = WorkFolder.fresh(feed.sparkSession)
+    return FetchList(stages, latest_fetches(items, feed)).rows_in(feed)
 
 
 class Collection:
@@ -37,33 +32,41 @@ class Collection:
     Rows count only if their item is marked in the same lot. That is how a half-written leaderboard
     is discarded, and why nothing has to be deleted before it is collected again. An item's
     first lot holds until one that was stored by ``replace`` follows.
+
+    All lots share one table of rows and one of markers, so plans don't grow with their number.
     """
 
     def __init__(self, work: WorkFolder):
+        def table(name: str, columns: str) -> GrowingTable:
+            schema = StructType.fromDDL(f"{columns}, lot long")
+            return GrowingTable(work.spark, work.path("leaderboards", name), schema)
+
         self._spark = work.spark
-        self._work = work
-        self._lots = Versions(work.spark, work.path("leaderboards"))
+        self._rows = table("rows", RANKINGS.toDDL())
+        self._markers = table("markers", f"{MARKERS.toDDL()}, precedence int")
+        self._deliveries = table("deliveries", "batch_no long")
+
+    def lots(self) -> list[str]:
+        """The names of the lots whose markers have been stored, oldest first."""
+        return list(self._markers.labels().values())
 
     def take_over(self, landing: Landing) -> None:
         """Copy in, as they are, the landed rows and markers that a stopped run left behind."""
-        with self._lots.new() as lot:
-            rows = files.join(lot, "rows")
-            landing.table("cached_rankings").write.parquet(rows)
-            self._seal(lot, [rows], landing.table("completed_items"))
+        lot = _lot_name(uuid.uuid4())
+        _add(self._rows, landing.table("cached_rankings"), lot)
+        self._seal(lot, landing.table("completed_items"))
 
     def replace(self, rows: DataFrame, items: DataFrame, deliveries: Iterable[int]) -> None:
         """Store ``rows`` as the whole leaderboards that ``deliveries`` brought for ``items``."""
-        with self._lots.new(_REPLACING) as lot:
-            folder = files.join(lot, "rows")
-            rows.select(*RANKINGS.names).write.parquet(folder)
-            files.write_text(self._spark, files.join(lot, _DELIVERIES), json.dumps([*deliveries]))
-            self._seal(lot, [folder], items.withColumn("finished_at", F.current_timestamp()))
+        lot = _lot_name(uuid.uuid4())
+        numbers = F.explode(F.lit(sorted(deliveries)).cast("array<long>")).alias("batch_no")
+        _add(self._rows, rows, lot)
+        _add(self._deliveries, self._spark.range(0, 1, 1, 1).select(numbers), lot)
+        self._seal(lot, items.withColumn("finished_at", F.current_timestamp()), replaces=True)
 
     def deliveries(self) -> set[int]:
         """The deliveries that ``replace`` has stored."""
-        lots = (lot for lot in self._lots.complete() if lot.endswith(_REPLACING))
-        notes = (files.read_text(self._spark, files.join(lot, _DELIVERIES)) for lot in lots)
-        return {number for note in notes for number in json.loads(note)}
+        return {row.batch_no for row in _read(self._deliveries, self.lots()).collect()}
 
     def complete(self, plan: CatalogPlan) -> DataFrame:
         """Collect the unfinished items of ``plan`` and return the rows of all of its items.
@@ -72,57 +75,53 @@ class Collection:
         If there are no others, the feeds aren't opened.
         """
         parts, items = [], plan.items
-        if lots := self._lots.complete():
-            marked = self._read([[files.join(lot, "markers")] for lot in lots], MARKERS)
-            lot = F.col("lot")
-            replaces = lot.isin([n for n, path in enumerate(lots) if path.endswith(_REPLACING)])
-            valid = F.coalesce(F.max(F.when(replaces, lot)), F.min(lot)).alias("lot")
-            marks = marked.groupBy(*ITEM_KEY).agg(valid)
+        if lots := self.lots():
+            valid = F.max_by("lot", "precedence").alias("lot")
+            marks = _read(self._markers, lots).groupBy(*ITEM_KEY).agg(valid)
             finished = materialize(filter_by_keys(marks, items.select(*ITEM_KEY)), "finished")
-            reused = filter_by_keys(self._read(map(self._row_folders, lots), RANKINGS), finished)
+            reused = filter_by_keys(_read(self._rows, lots), finished)
             parts.append(reused.withColumn("origin", F.lit("cache")))
             items = filter_by_keys(items, finished.drop("lot"), "left_anti")
         if not lots or not items.isEmpty():
-            fresh = self._read([self._collect(plan, items, f"lot-{len(lots)}")], RANKINGS)
+            fresh = _read(self._rows, [self._collect(plan, items, len(lots))])
             parts.append(fresh.withColumn("origin", F.lit("feed")))
         return union_all(parts).drop("lot")
 
-    def _collect(self, plan: CatalogPlan, items: DataFrame, name: str) -> list[str]:
-        """Store the latest fetches of ``items`` as a new lot; returns the folders of its rows.
+    def _collect(self, plan: CatalogPlan, items: DataFrame, turn: int) -> str:
+        """Store the latest fetches of ``items`` as the lot after ``turn`` others; returns its name.
 
         One narrow pass over the feeds lists the fetches. The second is cut into batches of whole
-        files, so each row is read once however many there are. The list and every batch are stages,
-        which a stop doesn't lose.
+        files, so each row is read once however many there are. A restart arrives at the same name,
+        and so finds the list and the batches that were stored before the stop.
         """
-        stages = WorkFolder(self._spark, plan.mapped.path(name))
-        fetches = stages.stage("fetches", lambda: latest_fetches(items, plan.feed))
+        stages = WorkFolder(self._spark, plan.mapped.path(f"lot-{turn}"))
+        wanted = FetchList(stages, latest_fetches(items, plan.feed))
         n_batches = plan.settings.batches or plan.landing.size(FEEDS) // BYTES_PER_BATCH + 1
+        lot = _lot_name(posixpath.basename(plan.mapped.folder), turn, n_batches)
+        stored = set(self._rows.labels().values())
+        for batch in range(n_batches):
+            if f"{lot}-{batch}" not in stored:
+                rows = wanted.rows_in_batch(plan.feed_part(batch, n_batches), n_batches)
+                _add(self._rows, rows, lot, f"-{batch}")
+        self._seal(lot, wanted.fetches.withColumn("finished_at", F.current_timestamp()))
+        return lot
 
-        def rows_of(batch: int) -> DataFrame:
-            return rows_of_fetches(fetches, plan.feed_part(batch, n_batches))
+    def _seal(self, lot: str, markers: DataFrame, replaces: bool = False) -> None:
+        """Make ``lot`` count: above all earlier lots if it ``replaces``, and else below them."""
+        turn = len(self.lots()) + 1
+        precedence = F.lit(turn if replaces else -turn)
+        _add(self._markers, markers.withColumn("precedence", precedence), lot)
 
-        folders = []
-        for batch in range(n_batches):
-            stage = f"rows-{batch + 1}-of-{n_batches}"
-            stages.stage(stage, partial(rows_of, batch))
-            folders.append(stages.table(stage).require_current())
-        with self._lots.new() as lot:
-            self._seal(lot, folders, fetches.withColumn("finished_at", F.current_timestamp()))
-        return folders
-
-    def _seal(self, lot: str, row_folders: list[str], markers: DataFrame) -> None:
-        inside = [folder.removeprefix(self._work.path("")) for folder in row_folders]
-        files.write_text(self._spark, files.join(lot, _ROW_FOLDERS), json.dumps(inside))
-        markers.select(*MARKERS.names).write.parquet(files.join(lot, "markers"))
-
-    def _row_folders(self, lot: str) -> list[str]:
-        inside = json.loads(files.read_text(self._spark, files.join(lot, _ROW_FOLDERS)))
-        return [self._work.path(folder) for folder in inside]
-
-    def _read(self, lots: Iterable[list[str]], schema: StructType) -> DataFrame:
-        return union_all(
-            self._spark.read.schema(schema)
-            .parquet(*map(files.literal, folders))
-            .withColumn("lot", F.lit(number))
-            for number, folders in enumerate(lots)
-        )
+
+def _lot_name(*origin: object) -> str:
+    """Hex digits that also fit the integer column ``lot``."""
+    return hashlib.sha256(repr(origin).encode()).hexdigest()[:15]
+
+
+def _add(table: GrowingTable, rows: DataFrame, lot: str, suffix: str = "") -> None:
+    table.append(rows.withColumn("lot", F.lit(int(lot, 16)).cast("long")), lot + suffix)
+
+
+def _read(table: GrowingTable, lots: Iterable[str]) -> DataFrame:
+    wanted, labels = set(lots), table.labels()
+    return table.read(piece for piece in labels if labels[piece].partition("-")[0] in wanted)

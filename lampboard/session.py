@@ -1,5 +1,6 @@
 """Spark settings that the jobs rely on."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -51,6 +52,12 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
         spark.conf.set(key, before)
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The setting ``key``, a size such as ``10MB``, in bytes."""
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def scale_shuffles(spark: SparkSession, landed_bytes: Callable[[], int]) -> None:
     """Raise the number of shuffle partitions to suit the input, unless one has been chosen."""
     if spark.conf.get(_PARTITIONS, None) is None:

@@ -1,14 +1,19 @@
 """File operations on whichever file system a path names, through Hadoop's client."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+_BUFFER_BYTES = 2**20
+
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,10 +27,15 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all its parents."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, spelled as in a scan's ``_metadata.file_path``."""
-    system, location = _locate(spark, path)
-    return _locate(spark, system.makeQualified(location).toString())[1].toUri().toString()
+    return _locate(spark, absolute(spark, path))[1].toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -77,6 +87,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Make the new file ``target`` of the bytes of ``sources``, the running job's files beside it.
+
+    A file system such as HDFS joins their blocks without moving a byte, and uses the sources up.
+    On any other the bytes stream through one small buffer.
+    """
+    system, location = _locate(spark, target)
+    parts = [_locate(spark, source)[1] for source in sources if size_of(spark, source)]
+    joins_blocks = system.hasPathCapability(location, "fs.capability.paths.concat")
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    with closing(system.create(location, False)) as whole:
+        for part in [] if joins_blocks else parts:
+            with closing(system.open(part)) as stream:
+                copy(stream, whole, _BUFFER_BYTES)
+    if joins_blocks and parts:
+        array = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH), len(parts))
+        array[:] = parts
+        system.concat(location, array)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file that the running job has made its final name."""
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder. Only for folders that the running job made itself."""
     system, location = _locate(spark, path)

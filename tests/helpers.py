@@ -116,7 +116,7 @@ def final_plan(result: DataFrame) -> str:
     result.toArrow()
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
