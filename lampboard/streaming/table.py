@@ -1,10 +1,6 @@
 """The sink of the streaming jobs: a Parquet table that takes one set of changes per batch."""
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from functools import cache
-from itertools import chain
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +9,8 @@ from pyspark.sql.types import StructField, StructType
 from lampboard.operators.joins import bring_together
 from lampboard.operators.ordering import first_per_key
 from lampboard.schemas import INTEGER
-from lampboard.storage import files
+from lampboard.storage.growing import GrowingTable
 from lampboard.storage.scratch import LoopState
-from lampboard.storage.versions import Versions
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -36,13 +31,12 @@ def by_day_of(instant: str) -> Column:
 
 
 class StreamTable:
-    """A table whose batches are stored side by side and combined by ``merge`` when it is read.
+    """A table whose batches are stored as partitions and combined by ``merge`` when it is read.
 
     A batch so costs what it changes, not what the table holds. With ``bucket``, an integer that
-    follows from the keys that the table is looked up by, each batch is stored by bucket and a
-    lookup opens only the buckets of its keys. A bucket that is in more than ``compact_after``
-    pieces, never for None, is merged into a snapshot. A batch that Spark repeats after a stop takes
-    the place of its earlier attempt, so it counts exactly once.
+    follows from the keys that the table is looked up by, batches are partitioned further, and Spark
+    prunes a lookup to the buckets of its keys. More than ``compact_after`` batches, never for None,
+    are merged into a snapshot. A batch that Spark repeats after a stop counts only once.
     """
 
     def __init__(
@@ -54,22 +48,21 @@ class StreamTable:
         compact_after: int | None = 20,
         bucket: Column | None = None,
     ):
-        self._spark = spark
-        self._versions = Versions(spark, folder)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._columns = schema.names
+        self._partitions = {} if bucket is None else {"bucket": bucket}
+        added = (StructField(name, INTEGER) for name in ("batch_id", *self._partitions))
+        self._table = GrowingTable(spark, folder, StructType([*schema, *added]))
         self._merge = merge
         self._compact_after = compact_after
-        self._bucket = bucket
         self._touched = LoopState("touched-groups")
-        self._buckets_in = cache(self._list_buckets)
 
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store and return a batch's ``changes``, which must need no merging among themselves."""
-        path = self._write(changes, "changes", batch_id)
-        most = self._compact_after or math.inf
-        if scattered := [pieces for pieces in self._pieces().values() if len(pieces) > most]:
-            self._write(self._merge(self._scan(chain(*scattered))), "snapshot", batch_id)
-        return self._scan([path]).select(*self._schema.names)
+        piece = self._append(changes, "changes", batch_id)
+        if self._compact_after and len(self._pieces()) > self._compact_after:
+            self._append(self.read(), "snapshot", batch_id)
+        return self._table.read([piece]).select(*self._columns)
 
     def apply_to_groups(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """Like ``apply``, but return all rows of the groups by ``keys`` that have changed.
@@ -85,56 +78,39 @@ class StreamTable:
 
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, as it was ``before_batch`` and limited to the keys in ``only`` if given."""
-        buckets = self._pieces(before_batch)
-        if only is not None and self._bucket is not None:
-            wanted = {f"bucket={n}" for (n,) in only.select(self._bucket).distinct().collect()}
-            buckets = {name: pieces for name, pieces in buckets.items() if name in wanted}
-        rows = self._scan(chain(*buckets.values()))
+        pieces = self._pieces(before_batch)
+        rows = self._table.read(pieces)
         if only is not None:
+            for name, value in self._partitions.items():
+                wanted = [n for (n,) in only.select(value).distinct().collect()]
+                rows = rows.filter(F.col(name).isin(wanted))
             rows = rows.join(only, only.columns, "left_semi")
-        in_pieces = any(len(pieces) > 1 for pieces in buckets.values())
-        return (self._merge(rows) if in_pieces else rows).select(*self._schema.names)
+        rows = rows.drop(*self._partitions)
+        return (self._merge(rows) if len(pieces) > 1 else rows).select(*self._columns)
 
     def folders(self) -> list[str]:
         """The Parquet folders that ``read`` merges."""
-        return list(chain(*self._pieces().values()))
+        return list(map(self._table.path, self._pieces()))
 
     def is_new(self) -> bool:
         """Whether no batch has been stored yet."""
-        return self._versions.current() is None
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        schema = StructType([*self._schema, StructField("batch_id", INTEGER)])
-        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(files.literal, folders))
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> str:
-        stamped = rows.select(*self._schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
-        with self._versions.new(f"-{kind}-{batch_id}") as path:
-            if self._bucket is None:
-                stamped.write.parquet(path)
-            else:
-                dealt = bring_together(stamped.withColumn("bucket", self._bucket), "bucket")
-                dealt.write.partitionBy("bucket").parquet(path)
-        return path
-
-    def _list_buckets(self, version: str) -> list[str]:
-        if self._bucket is None:
-            return [""]
-        return [n for n in files.child_names(self._spark, version) if n.startswith("bucket=")]
-
-    def _pieces(self, before_batch: int | None = None) -> dict[str, list[str]]:
-        """For each bucket, its last snapshot and the last attempt at each later batch."""
-        pieces, snapshot_batch = defaultdict(dict), defaultdict(lambda: -1)
-        for version in self._versions.complete():
-            _, kind, number = version.rsplit("-", 2)
-            batch_id = int(number)
-            if before_batch is not None and batch_id >= before_batch:
+        return not self._table.labels()
+
+    def _append(self, rows: DataFrame, kind: str, batch_id: int) -> str:
+        rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), **self._partitions})
+        for name in self._partitions:
+            rows = bring_together(rows, name)
+        return self._table.append(rows, f"{kind}-{batch_id}", *self._partitions)
+
+    def _pieces(self, before_batch: int | None = None) -> list[str]:
+        """The last snapshot, and the last attempt at each later batch."""
+        pieces, snapshot_batch = {}, -1
+        for piece, label in self._table.labels().items():
+            kind, number = label.split("-")
+            if before_batch is not None and int(number) >= before_batch:
                 break
-            for bucket in self._buckets_in(version):
-                folder = files.join(version, bucket)
-                if kind == "snapshot":
-                    pieces[bucket], snapshot_batch[bucket] = {batch_id: folder}, batch_id
-                elif batch_id > snapshot_batch[bucket]:
-                    pieces[bucket][batch_id] = folder
-        return {bucket: list(folders.values()) for bucket, folders in pieces.items()}
+            if kind == "snapshot":
+                pieces, snapshot_batch = {number: piece}, int(number)
+            elif int(number) > snapshot_batch:
+                pieces[number] = piece
+        return list(pieces.values())

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from pathlib import Path
@@ -19,6 +20,7 @@ from lampboard.streaming.votes import NoteCountStream, PlayerNameStream
 from tests.helpers import (
     assert_same_table,
     at,
+    final_plan,
     land,
     land_file,
     landed_table,
@@ -141,15 +143,24 @@ def test_snapshots_and_repeated_batches_change_no_row(spark, tmp_path):
     assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert tuples(table.read(before_batch=2)) == [(0, 0), (1, 1), (2, 1)]
     assert tuples(table.read(only=spark.range(3, 4))) == [(3, 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    scanned = list(map(Path, table.folders()))
+    assert len(scanned) == 2
+    for file in tmp_path.glob("piece=*/*.parquet"):
+        if file.parent not in scanned:
+            file.write_bytes(b"made unreadable on purpose")
+    assert table.read().count() == 5
 
 
-def test_only_the_scattered_buckets_are_compacted(spark, tmp_path):
-    table = StreamTable(spark, tmp_path, "id long", latest_per("id"), 2, bucket=F.col("id") % 3)
+def test_a_lookup_is_one_scan_that_spark_prunes(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.maxMetadataStringLength": "100000"})
+    table = StreamTable(spark, tmp_path, "id long", latest_per("id"), 3, bucket=F.col("id") % 3)
     for batch_id, n_rows in [(0, 3), (1, 1), (2, 1), (2, 1), (3, 0), (4, 2)]:
         table.apply(spark.range(n_rows), batch_id)
     assert tuples(table.read()) == [(0,), (1,), (2,)]
-    assert [path.name for path in tmp_path.glob("*-snapshot-*/bucket=*")] == ["bucket=0"]
+    lookup = table.read(only=spark.range(1, 2))
+    assert tuples(lookup) == [(1,)]
+    (pruning,) = re.findall(r"PartitionFilters: \[(.*?)\]", final_plan(lookup))
+    assert "piece#" in pruning and re.search(r"bucket#\d+L = 1", pruning)
 
 
 @pytest.mark.parametrize("job", [NoteCountStream, PlayerNameStream, HourlyIntakeStream])
