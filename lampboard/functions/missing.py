@@ -15,6 +15,11 @@ PLACEHOLDERS = (*EMPTY_TEXTS, 0)
 NOT_A_NUMBER = "nan"
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this ``name``, in which a dot or a backtick means nothing."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def blank_to_null(text: Column) -> Column:
     """Null for empty text. Nothing is trimmed."""
     return F.nullif(text, F.lit(""))
@@ -27,7 +32,7 @@ def is_empty(text: Column, placeholders: Sequence[str] = EMPTY_TEXTS) -> Column:
 
 def all_filled(columns: Iterable[str], placeholders: Sequence[str] = EMPTY_TEXTS) -> Column:
     """Whether none of the named text columns is empty."""
-    return reduce(and_, (~is_empty(F.col(name), placeholders) for name in columns))
+    return reduce(and_, (~is_empty(column_named(name), placeholders) for name in columns))
 
 
 def none_null(*columns: str) -> Column:
@@ -36,7 +41,7 @@ def none_null(*columns: str) -> Column:
     Unlike ``dropna``, a filter by this reaches the scan. It also equals the filter that a join on
     these columns implies, so two branches of a plan can still share a shuffle.
     """
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(and_, (column_named(name).isNotNull() for name in columns))
 
 
 def is_empty_cell(field: StructField, placeholders: Sequence[str | int] = PLACEHOLDERS) -> Column:
@@ -44,7 +49,8 @@ def is_empty_cell(field: StructField, placeholders: Sequence[str | int] = PLACEH
 
     Texts apply to text columns and numbers to numeric ones. Other columns have no placeholders.
     """
-    value, texts = F.col(field.name), [each for each in placeholders if isinstance(each, str)]
+    value = column_named(field.name)
+    texts = [each for each in placeholders if isinstance(each, str)]
     if isinstance(field.dataType, NumericType):
         numbers = [each for each in placeholders if not isinstance(each, str)]
         return value.isNull() | F.isnan(value) | value.isin(numbers)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.functions.missing import is_empty_cell
+from lampboard.functions.missing import column_named, is_empty_cell
 from lampboard.functions.results import hits_exceed, is_lamp, score
 from lampboard.operators.joins import found_in, join_summary
 from lampboard.operators.ordering import rank_within
@@ -23,7 +23,7 @@ def count_missing(table: DataFrame, placeholders: Sequence[str | int]) -> DataFr
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(field.name)).alias("n_null"),
+            F.count_if(column_named(field.name).isNull()).alias("n_null"),
             F.count_if(is_empty_cell(field)).alias("n_empty_default"),
             F.count_if(is_empty_cell(field, placeholders)).alias("n_empty_chosen"),
         )

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lampboard.functions import levels, missing, paths, results
-from tests.helpers import tuples
+from lampboard.quality.feeds import count_missing
+from tests.helpers import at, tuples
 
 LARGEST = 2**63 - 1
 
@@ -115,3 +116,24 @@ def test_chosen_placeholders_replace_the_usual_ones_by_type(spark):
     table = spark.createDataFrame([("NA", -1), ("-1", 0), ("", None)], "text string, number long")
     found = missing.empty_cells(table, placeholders=["NA", -1])
     assert tuples(found) == [(False, False), (False, True), (True, True)]
+
+
+def test_column_names_may_hold_dots_and_backticks(spark):
+    names = ["a.b", "c`d", "a"]
+    table = spark.createDataFrame([("0", 1, "x"), (None, 0, "y")]).toDF(*names)
+    cells = missing.empty_cells(table)
+    assert (cells.columns, tuples(cells)) == (names, [(True, False, False), (True, True, False)])
+    assert tuples(missing.empty_cells(table, ["c`d"])) == [(None, True, "y"), ("0", False, "x")]
+    assert tuples(missing.blank_nulls(table)) == [("", 0, "y"), ("0", 1, "x")]
+    assert table.filter(missing.none_null(*names) & ~missing.all_filled(["a.b"])).count() == 1
+
+
+def test_missing_cells_counted_by_hand(spark):
+    rows = [("", 0, at()), ("0", -1, None), ("NA", 65535, at()), (None, 65535, at())]
+    rows += [("na", None, at()), ("-1", 7, at())]
+    table = spark.createDataFrame(rows).toDF("a.b", "c`d", "time")
+    assert tuples(count_missing(table, ["", "NA", -1, 65535])) == [
+        ("a.b", 6, 1, 3, 3),
+        ("c`d", 6, 1, 2, 4),
+        ("time", 6, 1, 1, 1),
+    ]
