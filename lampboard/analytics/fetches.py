@@ -10,6 +10,8 @@ from lampboard.storage.scratch import materialize
 # A board's own growth counts as much as that of all boards once it has been watched for this many
 # row hours: a hundred rows for ten days.
 PRIOR_ROW_HOURS = 24_000
+# A whole download has at least this percentage of the most players that its board has shown.
+LEAST_PERCENT = 90
 
 
 def board_spans(feed: DataFrame) -> DataFrame:
@@ -49,24 +51,28 @@ def refetch_plan(items: DataFrame, feed: DataFrame) -> DataFrame:
     return with_position(boards, most_urgent_first)
 
 
-def judge_fetches(feed: DataFrame, least_share: float = 0.9) -> DataFrame:
+def _is_cut_off(least_percent: int) -> Column:
+    size = F.col("n_players")
+    most = F.max(size).over(Window.partitionBy(*BOARD).orderBy("fetched_at"))
+    return (100 * size < least_percent * most) & (size < most - 1)
+
+
+def judge_fetches(feed: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """Each fetch of ``feed``, and whether its download was ``cut_off``.
 
     Boards only grow, but for the odd closed account. A fetch counts as cut off if it has less than
-    ``least_share`` of the players of the board's largest earlier fetch, and lacks more than one.
+    ``least_percent`` of the players of the board's largest earlier fetch, and lacks more than one.
     """
     sizes = feed.groupBy(*FETCH).agg(F.count_distinct("player_id").alias("n_players"))
-    size = F.col("n_players")
-    most = F.max(size).over(Window.partitionBy(*BOARD).orderBy("fetched_at"))
-    return sizes.select(*FETCH, ((size < most * least_share) & (size < most - 1)).alias("cut_off"))
+    return sizes.select(*FETCH, _is_cut_off(least_percent).alias("cut_off"))
 
 
-def fetch_churn(feed: DataFrame) -> DataFrame:
+def fetch_churn(feed: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """For each fetch after a board's first, the players who joined and left since the one before.
 
     Players hardly ever leave a leaderboard, so many leavers point to a download that was cut off.
-    That matters because only a board's latest fetch is published. The windows span one row per
-    fetch of a board.
+    ``cut_off`` marks those that a refresh would hold back, by the rule of ``judge_fetches``. The
+    windows span one row per fetch of a board.
     """
     on_board = Window.partitionBy(*BOARD, "player_id").orderBy("fetched_at")
     cohorts = (
@@ -85,6 +91,7 @@ def fetch_churn(feed: DataFrame) -> DataFrame:
     stayed = F.when(freshest.last_seen == before.fetched_at, freshest["size"]).otherwise(0)
     return (
         fetches.withColumn("before", F.lag(F.struct("fetched_at", "n_players")).over(in_time))
+        .withColumn("cut_off", _is_cut_off(least_percent))
         .filter(before.isNotNull())
         .select(
             *FETCH,
@@ -92,5 +99,6 @@ def fetch_churn(feed: DataFrame) -> DataFrame:
             "n_players",
             (F.col("n_players") - stayed).alias("n_joined"),
             (before.n_players - stayed).alias("n_left"),
+            "cut_off",
         )
     )

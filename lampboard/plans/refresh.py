@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampboard.analytics.fetches import judge_fetches
-from lampboard.operators.joins import found_in, union_all
+from lampboard.operators.joins import found_in, prune_scan, union_all
 from lampboard.operators.rankings import BOARD, FETCH, latest_fetches, rows_of_fetches, union_feeds
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection
@@ -45,8 +45,9 @@ def refresh_warehouse(
 def _apply(plan: CatalogPlan, collection: Collection, new: set[int], applied: set[int]) -> None:
     boards = materialize(_incoming(plan, new).select(*BOARD).distinct(), "touched-boards")
     incoming = _incoming(plan, applied | new).join(boards, BOARD)
-    history = plan.feed.join(boards, BOARD).unionByName(incoming)
-    judged = materialize(judge_fetches(history), "judged-fetches")
+    earlier = prune_scan(plan.feed, boards, "board_id").join(boards, BOARD)
+    history = materialize(earlier, "earlier-fetches").unionByName(incoming)
+    judged = materialize(judge_fetches(history, plan.settings.least_percent), "judged-fetches")
 
     quarantine = plan.work.table("cut_off_rows")
     held_back = found_in(incoming, judged.filter("cut_off"), *FETCH)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from lampboard.analytics.fetches import LEAST_PERCENT
 from lampboard.errors import InputError
 from lampboard.functions.results import CLEAR_LABELS
 from lampboard.schemas import PUBLISHED
@@ -34,6 +35,8 @@ class RunSettings:
             most one of them. By default their number follows the size of the feeds.
         output_headers: For each published table, the header of each column that its readers know
             by another name.
+        least_percent: A refresh holds back a download with fewer players than this percentage of
+            its board's largest earlier fetch.
     """
 
     landing: str
@@ -48,8 +51,11 @@ class RunSettings:
     clear_labels: Sequence[str] = CLEAR_LABELS
     batches: int | None = None
     output_headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    least_percent: int = LEAST_PERCENT
 
     def __post_init__(self):
+        if not 0 <= self.least_percent <= 100:
+            raise InputError(f"least_percent must be from 0 to 100, not {self.least_percent}")
         if self.batches is not None and self.batches < 1:
             raise InputError(f"batches must be at least 1, not {self.batches}")
         for table, headers in self.output_headers.items():

@@ -18,7 +18,7 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many players joined and left each board between two fetches."""
+    """How many players joined and left each board between two fetches, and which were cut off."""
     return fetches.fetch_churn(CatalogPlan.ad_hoc(spark, data_dir).feed)
 
 

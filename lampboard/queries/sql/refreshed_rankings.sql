@@ -24,7 +24,7 @@ WITH incoming AS (
 ), chosen AS (
     SELECT route, board_type, board_id, max(fetched_at) AS fetched_at
     FROM judged
-    WHERE NOT (touched AND most - n_players > 1 AND n_players < most * 0.9::DOUBLE)
+    WHERE NOT (touched AND most - n_players > 1 AND 10 * n_players < 9 * most)
     GROUP BY ALL
 )
 SELECT item_type, item_id, player_id, player_name, clear, pg, gr, minbp, num_notes

@@ -74,3 +74,12 @@ def test_unused_boards_are_explained_and_their_players_counted(spark, feed_of):
         ("stray", "unknown_hash", 1),
     ]
     assert tuples(coverage.stranded_players(items, unused, feed)) == [("bms", "1", 2, 2)]
+
+
+def test_churn_marks_the_fetches_that_a_refresh_holds_back(feed_of):
+    sizes = [70, 63, 62, 9, 8]
+    feed = feed_of(*(("h", day, range(size)) for day, size in enumerate(sizes)))
+    for percent, marks in ((90, [False, True, True, True]), (12, [False, False, False, True])):
+        expected = [(at(days=day), mark) for day, mark in enumerate(marks, 1)]
+        for judge in (fetches.fetch_churn, fetches.judge_fetches):
+            assert tuples(judge(feed, percent).select("fetched_at", "cut_off"))[-4:] == expected
