@@ -4,6 +4,8 @@
 Difficulty tables each have their own header, and a broken record has to be noticed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +27,25 @@ def ends_in_open_field(text: Column) -> Column:
     return text.rlike(rf"\A(?:(?:{_FIELD}),)*+{_OPEN_FIELD}\z")
 
 
+def is_record(text: Column) -> Column:
+    """Whether ``text`` is one valid, non-empty record without a terminator."""
+    return (text != "") & text.rlike(rf"\A{_RECORD}\z")
+
+
+def csv_record(values: Iterable[Column]) -> Column:
+    """``values`` as one record. Null is an empty field, and only what needs quotes gets them."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    return F.concat_ws(",", *(field(value.cast("string")) for value in values))
+
+
 def _raw_fields(record: Column) -> Column:
-    """The fields of one record, still quoted; null unless it is a valid, non-empty record."""
-    valid = (record != "") & record.rlike(rf"\A{_RECORD}\z")
-    return F.when(valid, F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")))
+    """The fields of one record, still quoted; null unless it ``is_record``."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(is_record(record), fields)
 
 
 def _unquote(field: Column) -> Column:

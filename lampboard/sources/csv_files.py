@@ -6,7 +6,7 @@ files are read as text and cut into records instead.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lampboard.functions.csv_text import (
@@ -14,13 +14,16 @@ from lampboard.functions.csv_text import (
     drop_byte_order_mark,
     ends_in_open_field,
     field_named,
+    is_record,
 )
 from lampboard.schemas import LANDED
+from lampboard.sources.blocks import BLOCK, in_block, in_file, joined, read_pieces, sum_before
 from lampboard.sources.parsing import verdict, with_parsed
 from lampboard.storage import files
 from lampboard.storage.scratch import materialize
 
-_BLOCK = ["file", "block"]
+# A record is gathered in one task. Quotes that lie further apart than this are taken for strays.
+MAX_RECORD_LINES = 100_000
 
 
 def parse_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -49,22 +52,13 @@ def parse_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read UTF-8 CSV files into ``(path, row_ord, header, line)``, the shape of ``local_lines``.
 
-    ``row_ord`` is the number of the line on which a record starts, from 0. Blank lines are skipped.
-    A large file is read in blocks, although quoted fields may hold line breaks.
+    Each file's first record by ``split_records`` is its header.
     """
     if not paths:
         return spark.createDataFrame([], LANDED["local_lines"])
     file_of = {path: files.qualified(spark, path) for path in paths}
-    one_path_per_file = {file: files.literal(path) for path, file in file_of.items()}
-    lines = spark.read.text(list(one_path_per_file.values()), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("arrival"),
-        F.col("value").alias("text"),
-        ends_in_open_field(F.col("value")).alias("opens"),
-        ends_in_open_field(F.concat(F.lit('"'), "value")).alias("stays_open"),
-    )
-    records = materialize(_join_quoted_lines(materialize(lines, "csv-lines")), "csv-records")
+    one_path_per_file = {file: path for path, file in file_of.items()}
+    records = split_records(spark, list(one_path_per_file.values()))
     headers = records.groupBy("file").agg(
         F.min("row_ord").alias("header_ord"), F.min_by("line", "row_ord").alias("header")
     )
@@ -76,68 +70,80 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines into records. A record goes on for as long as a quoted field is open.
+def split_records(
+    spark: SparkSession, paths: Sequence[str], max_lines: int = MAX_RECORD_LINES
+) -> DataFrame:
+    """Each record of some files, read in blocks, as ``(file, row_ord, line)``.
 
-    Whether one is open after a line is told by ``opens`` if none was open before it, and otherwise
-    by ``stays_open``. Each block is followed under both assumptions, so that no block has to wait
-    for the one before it.
+    ``row_ord`` is the number of the line on which a record starts, from 0. Blank lines are skipped.
+    A quoted field may hold line breaks, provided that it closes properly within ``max_lines``. If
+    it doesn't, its first line alone is the broken record, and reading goes on with the next one.
+    Records of one line are not shuffled, unless there are very many of the others.
     """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("arrival")
-    lines = _accumulate_quoting(lines, in_block)
-    is_open = F.when(F.col("starts_open"), F.col("stays_open")).otherwise(F.col("opens"))
-    numbered = lines.join(_block_starts(lines), _BLOCK).withColumns(
-        {
-            "row_ord": F.col("lines_before") + _sum_before(F.lit(1), in_block),
-            "record": F.col("records_before") + _sum_before((~is_open).cast("int"), in_block),
-        }
-    )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("row_ord", "text")))["text"], "\n")
-    return (
-        numbered.groupBy("file", "record")
-        .agg(F.min("row_ord").alias("row_ord"), F.regexp_replace(text, r"\r\z", "").alias("line"))
-        .filter(F.col("line") != "")
+    lines = read_pieces(
+        spark,
+        paths,
+        "\n",
+        opens=ends_in_open_field,
+        stays_open=lambda text: ends_in_open_field(_continued(text)),
+        closes=lambda text: is_record(_continued(_without_return(text))),
     )
+    records = lines.select("file", F.col("piece").alias("row_ord"), "text")
+    if not lines.filter("opens").isEmpty():
+        spanned = materialize(_spanned_lines(lines, max_lines), "spanned-lines")
+        single = lines.join(spanned, ["file", "piece"], "left_anti").select("file", "piece", "text")
+        several = lines.join(spanned, ["file", "piece"]).groupBy("file", "row_ord")
+        records = several.agg(joined("\n").alias("text")).union(single)
+    line = _without_return(F.col("text"))
+    return records.select("file", "row_ord", line.alias("line")).filter(F.col("line") != "")
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Whether each block ``starts_open``, and how many lines and records end before it."""
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(~F.col("opens")).alias("ends_if_closed"),
-        F.count_if(~F.col("stays_open")).alias("ends_if_open"),
-        *(F.max_by(name, "arrival").alias(name) for name in ("opens", "stays_open")),
-    )
-    n_ends = F.when(F.col("starts_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
-    return (
-        _accumulate_quoting(blocks, in_file)
-        .withColumn("starts_open", F.lag("opens", 1, False).over(in_file))
-        .select(
-            *_BLOCK,
-            "starts_open",
-            _sum_before(F.col("n_lines"), in_file).alias("lines_before"),
-            _sum_before(n_ends, in_file).alias("records_before"),
-        )
-    )
+def _continued(text: Column) -> Column:
+    """A line as a reader sees it who is inside a quoted field."""
+    return F.concat(F.lit('"'), text)
 
 
-def _accumulate_quoting(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make each piece's ``opens`` and ``stays_open`` speak for all text up to its end.
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
-    A piece in which the two agree makes everything before it irrelevant. From there on, each piece
-    that ``opens`` turns the state around.
+
+def _spanned_lines(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Each ``piece`` that is one of several lines of a record, with that record's ``row_ord``.
+
+    A line through which a field ``stays_open`` has an even number of quotes, so it can't open one
+    itself. Leaving those out, a record is a line that ``opens`` right before one that ``closes``.
     """
-    opens, turns = F.col("opens"), F.col("turns")
-    forgotten = F.max(F.when(opens == F.col("stays_open"), turns - opens.cast("int"))).over(order)
-    odd = (turns - F.zeroifnull("forgotten")) % 2 == 1
-    return (
-        pieces.withColumn("turns", F.count_if(opens).over(order))
-        .withColumn("forgotten", forgotten)
-        .withColumns({"opens": odd, "stays_open": odd != F.isnull("forgotten")})
-        .drop("turns", "forgotten")
+    marks = materialize(lines.filter(~F.col("stays_open")).drop("text"), "quoted-lines")
+    mark, partner = F.struct("piece", "closes"), F.col("partner")
+    firsts = marks.groupBy(*BLOCK).agg(F.min(mark).alias("first"))
+    beyond = firsts.select(*BLOCK, F.lead("first").over(in_file()).alias("beyond"))
+    pairs = F.col("opens") & partner.closes & (partner.piece - F.col("piece") < max_lines)
+    paired = (
+        marks.join(beyond, BLOCK)
+        .withColumn("partner", F.coalesce(F.lead(mark).over(in_block()), "beyond"))
+        .withColumn("pairs", pairs.eqNullSafe(True))
+    )
+    return _take_turns(paired).select(
+        "file",
+        F.col("piece").alias("row_ord"),
+        F.explode(F.sequence("piece", partner.piece)).alias("piece"),
     )
 
 
-def _sum_before(value: Column, order: WindowSpec) -> Column:
-    return F.sum(value).over(order) - value
+def _take_turns(marks: DataFrame) -> DataFrame:
+    """The ``marks`` that begin a record.
+
+    A line that closes one record can't also open the next, even if it ``pairs`` with a later line.
+    So in an unbroken run of such lines, which may cross blocks, only every other one does.
+    """
+    counted = marks.withColumn("n_pairs", F.count_if("pairs").over(in_block()))
+    at_break = F.max(F.when(~F.col("pairs"), F.col("n_pairs"))).over(in_block())
+    counted = counted.withColumn("at_break", at_break)
+    blocks = counted.groupBy(*BLOCK).max("n_pairs", "at_break").toDF(*BLOCK, "n_pairs", "at_break")
+    earlier_blocks = in_file().rowsBetween(Window.unboundedPreceding, -1)
+    last_break = F.max(F.col("before") + F.col("at_break")).over(earlier_blocks)
+    runs = blocks.withColumn("before", sum_before(F.col("n_pairs"), in_file())).select(
+        *BLOCK, (F.col("before") - F.zeroifnull(last_break)).alias("run_before")
+    )
+    run = F.col("n_pairs") - F.coalesce("at_break", -F.col("run_before"))
+    return counted.join(runs, BLOCK).filter(run % 2 == 1)

@@ -1,0 +1,111 @@
+"""Cutting a file that is one huge JSON object into small objects, without parsing it in one task.
+
+The file is read in pieces between commas. A comma separates two members if it lies outside all
+strings and inside exactly one bracket, which the pieces' quotes and brackets add up to tell.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import functions as F
+
+from lampboard.sources.blocks import BLOCK, in_block, in_file, joined, read_pieces, sum_before
+from lampboard.storage import files
+from lampboard.storage.scratch import materialize
+
+MEMBERS_PER_OBJECT = 2_000
+# A lost quote or bracket makes one member of all that follows it. No task is given that much.
+MAX_OBJECT_BYTES = 2**26
+
+# What a file has beyond its pieces and their commas if it ends in one more comma, for which the
+# reader gives no piece. The reader also skips the three bytes of a byte order mark.
+_TRAILING_COMMA_BYTES = (1, 4)
+
+
+def split_object(
+    spark: SparkSession, path: str, members_per_object: int = MEMBERS_PER_OBJECT
+) -> DataFrame:
+    """The file ``path`` as ``(first_member, content)``: objects of consecutive members.
+
+    The file is a valid object if and only if every ``content`` is one. Members that exceed
+    ``MAX_OBJECT_BYTES`` together are taken for damage, and give an invalid excerpt.
+    """
+    pieces = _number_members(read_pieces(spark, [path], ",", step=_step))
+    first = F.col("member") - F.col("member") % members_per_object
+    pieces = materialize(pieces.select(first.alias("first_member"), "piece", "text"), "members")
+
+    extents = pieces.groupBy("first_member").agg(
+        F.sum(F.octet_length("text") + 1).alias("n_bytes"), F.min("piece").alias("first_piece")
+    )
+    extents = materialize(extents, "extents")
+    last, n_bytes = extents.agg(F.max("first_member"), F.sum("n_bytes") - 1).first()
+    if last is None:
+        return spark.createDataFrame([(0, "")], "first_member long, content string")
+    fits = F.col("n_bytes") <= MAX_OBJECT_BYTES
+    texts = (
+        pieces.join(extents, "first_member")
+        .filter(fits | (F.col("piece") == F.col("first_piece")))
+        .groupBy("first_member", fits.alias("fits"))
+        .agg(joined(",").alias("text"))
+    )
+    end_of_file = "," if files.size_of(spark, path) - n_bytes in _TRAILING_COMMA_BYTES else ""
+    closing = F.when(F.col("first_member") < last, "}").otherwise(end_of_file)
+    content = F.concat(
+        F.when(F.col("first_member") > 0, "{").otherwise(""),
+        "text",
+        F.when(F.col("fits"), closing).otherwise("…"),
+    )
+    # Nothing beside a comma is an error, but would pass for an empty object once the comma is gone.
+    is_gap = F.lit(last > 0) & content.rlike(r"\A\s*+\{\s*+\}\s*+\z")
+    return texts.select("first_member", F.when(is_gap, "{,}").otherwise(content).alias("content"))
+
+
+def _step(text: Column) -> Column:
+    """What a piece does to the state of a reader.
+
+    It ``flips`` between outside and inside a string if it has an odd number of quotes. It changes
+    the depth by ``if_outside`` or ``if_inside``, depending on where it begins. No piece begins
+    within an escape, since a comma can't be escaped.
+    """
+
+    def opened(marks: Column) -> Column:
+        return F.length(F.translate(marks, '"]}', "")) - F.length(F.translate(marks, '"[{', ""))
+
+    marks = F.regexp_replace(text, r'(?s)[^\\"\[\]{}]++|\\.?', "")
+    outside = F.regexp_replace(marks, r'"[^"]*+"?', "")
+    return F.struct(
+        (F.length(F.translate(marks, "[]{}", "")) % 2).alias("flips"),
+        opened(outside).alias("if_outside"),
+        (opened(marks) - opened(outside)).alias("if_inside"),
+    )
+
+
+def _accumulate(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make each row's ``step`` that of all text up to its end."""
+    step, turned = F.col("step"), F.col("turned")
+
+    def depth(straight: str, other: str) -> Column:
+        change = F.when(turned, step[other]).otherwise(step[straight])
+        return F.sum(change).over(order).alias(straight)
+
+    flips = ((turned.cast("int") + step.flips) % 2).alias("flips")
+    total = F.struct(flips, depth("if_outside", "if_inside"), depth("if_inside", "if_outside"))
+    steps = steps.withColumn("turned", sum_before(step.flips, order) % 2 == 1)
+    return steps.withColumn("step", total).drop("turned")
+
+
+def _number_members(pieces: DataFrame) -> DataFrame:
+    """Add the ``member`` of the outermost object, from 0, that each piece is a part of."""
+    step, start = F.col("step"), F.col("start")
+    pieces = materialize(_accumulate(pieces, in_block()), "nesting")
+    ends = pieces.groupBy(*BLOCK).agg(F.max_by("step", "piece").alias("step"))
+    starts = _accumulate(ends, in_file()).select(*BLOCK, F.lag(step).over(in_file()).alias("start"))
+
+    flips = F.zeroifnull(start.flips)
+    own = F.when(flips == 1, step.if_inside).otherwise(step.if_outside)
+    ends_member = (flips == step.flips) & (F.zeroifnull(start.if_outside) + own == 1)
+    judged = pieces.join(materialize(starts, "block-states"), BLOCK)
+    judged = judged.withColumn("ends", ends_member.cast("int"))
+
+    counts = judged.groupBy(*BLOCK).agg(F.sum("ends").alias("n_ends"))
+    earlier = counts.select(*BLOCK, sum_before(F.col("n_ends"), in_file()).alias("earlier"))
+    numbered = judged.join(materialize(earlier, "block-members"), BLOCK)
+    return numbered.withColumn("member", F.col("earlier") + sum_before(F.col("ends"), in_block()))

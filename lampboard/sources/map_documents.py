@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampboard.functions import json_text
+from lampboard.sources.json_objects import split_object
 from lampboard.sources.parsing import verdict, with_parsed
 from lampboard.storage import files
 
@@ -11,11 +12,13 @@ from lampboard.storage import files
 def read_map_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON file, or a folder written by ``write_map_json``, as ``(doc_ord, content)``.
 
-    In a folder ``doc_ord`` is the position of an object's first entry in the whole map.
+    ``doc_ord`` is the position of an object's first entry in the whole map. A single file is read
+    by many tasks and cut into such objects, and it is only valid if all of them are.
     """
-    first_entry = F.lit(0) if files.is_file(spark, path) else F.col("first_entry")
+    if files.is_file(spark, path):
+        return split_object(spark, path).toDF("doc_ord", "content")
     return spark.read.text(files.literal(path), wholetext=True).select(
-        first_entry.cast("long").alias("doc_ord"), F.col("value").alias("content")
+        F.col("first_entry").cast("long").alias("doc_ord"), F.col("value").alias("content")
     )
 
 

@@ -1,10 +1,13 @@
 """The Spark session and the folders that the tests share."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
+from lampboard.session import temporary_setting
+from lampboard.storage.scratch import materialize
 from tests.helpers import land, local_session
 from tests.messy_tables import messy_tables
 
@@ -54,6 +57,25 @@ def spark_settings(spark):
     change(before)
 
 
+@pytest.fixture
+def block_bytes(spark, monkeypatch):
+    """Sets how much of a text file one task reads, so that small files are cut as large ones are.
+
+    Stored tables keep their usual tasks, or they would be read by thousands.
+    """
+
+    def change(size: int) -> None:
+        def store(frame, label):
+            setting = temporary_setting(spark, "spark.sql.files.maxPartitionBytes", str(size))
+            with setting if label == "pieces" else nullcontext():
+                return materialize(frame, label)
+
+        monkeypatch.setattr("lampboard.sources.blocks.materialize", store)
+        monkeypatch.setattr("lampboard.sinks.csv_tables.size_setting", lambda *_: size)
+
+    return change
+
+
 @pytest.fixture
 def many_partitions(spark_settings):
     """Keeps small tables spread over several tasks, as large ones would be."""

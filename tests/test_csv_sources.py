@@ -1,13 +1,15 @@
 """Local difficulty tables and manifests. The damaged records are made up for the tests."""
 
 import csv
+import re
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from lampboard.errors import SchemaError
 from lampboard.schemas import CATALOG_COLUMNS, LANDED
-from lampboard.sources.csv_files import read_records
+from lampboard.sources.csv_files import read_records, split_records
 from lampboard.sources.local_tables import parse_local_lines
 from lampboard.sources.manifest import read_manifest
 from lampboard.sources.parsing import readable_rows, unreadable_rows
@@ -54,11 +56,9 @@ def test_headers_can_be_renamed(spark):
 
 
 def test_files_are_read_in_order_even_when_blocks_cut_through_records(
-    spark, spark_settings, many_partitions, tmp_path
+    spark, block_bytes, many_partitions, tmp_path
 ):
-    spark_settings(
-        {"spark.sql.files.maxPartitionBytes": "90", "spark.sql.files.openCostInBytes": "1"}
-    )
+    block_bytes(90)
     random = Random(5)
     titles = ["plain", "霧の塔", 'say "hi"', "a,b", "two\nlines", "a\r\n\r\nb", "long\n" * 50]
     layouts = {
@@ -90,6 +90,50 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
     assert tuples(unreadable_rows(parsed, "row_ord")) == [(1, '1,12" mix'), (4, '3,7"')]
 
 
+@pytest.mark.parametrize("ending", [[], ['5001,"a, b"', '5002,"two\nlines"']])
+def test_an_unclosed_quote_costs_only_its_own_line(spark, block_bytes, tmp_path, ending):
+    block_bytes(4_000)
+    path = tmp_path / "table.csv"
+    sound = [*(f"{n},plain" for n in range(1, 5_001)), *ending]
+    path.write_text("\n".join(["item_id,title", '0,"never closed', *sound]))
+    parsed = parse_local_lines(read_records(spark, [str(path)]))
+    assert tuples(unreadable_rows(parsed, "row_ord")) == [(1, '0,"never closed')]
+    found = tuples(readable_rows(parsed).select("item_id", "title"))
+    assert found == sorted(map(tuple, csv.reader(sound)))
+
+
+def records_one_by_one(lines: list[str], max_lines: int) -> list[tuple[int, str]]:
+    """From each line on, the fewest lines that are a valid record, or else that line alone."""
+    field = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+    records, start = [], 0
+    while start < len(lines):
+        tries = ["\n".join(lines[start : start + n + 1]) for n in range(max_lines)]
+        record = next((t for t in tries if re.fullmatch(rf"{field}(,{field})*\r?", t)), tries[0])
+        records.append((start, record.removesuffix("\r")))
+        start += record.count("\n") + 1
+    return [record for record in records if record[1]]
+
+
+@pytest.mark.parametrize(("n_bytes", "max_lines"), [(64, 40), (100_000, 3)])
+def test_any_mess_of_quotes_is_cut_as_a_sequential_reader_would(
+    spark, block_bytes, tmp_path, n_bytes, max_lines
+):
+    block_bytes(n_bytes)
+    random = Random(11)
+    bits = ['"', '"', '""', ",", ',"', '",', "a", "b", "\r"]
+    contents = {
+        "mess.csv": ["".join(random.choices(bits, k=random.randrange(4))) for _ in range(1_200)],
+        "lone quotes.csv": ['"'] * 151,
+        "far apart.csv": ['1,"', *["plain text"] * 30, '",', '2,"', *["plain text"] * 50, '"'],
+    }
+    expected = []
+    for name, lines in contents.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+        expected += [(name[:3], *record) for record in records_one_by_one(lines, max_lines)]
+    found = split_records(spark, [str(tmp_path / name) for name in contents], max_lines)
+    assert [(Path(file).name[:3], *rest) for file, *rest in tuples(found)] == sorted(expected)
+
+
 def test_manifest_file_keeps_its_order_and_resolves_against_its_folder(spark, tmp_path):
     path = tmp_path / "list.csv"
     path.write_text('is_dan,path,name\n0,https://a.example/t,Z\nTrue,./g.csv,"A, B"\n,,NA\n')
