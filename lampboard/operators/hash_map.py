@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lampboard.functions.missing import all_filled
 from lampboard.operators.joins import join_summary, missing_from, union_all
-from lampboard.operators.ordering import with_position
+from lampboard.operators.ordering import rank_within, with_position
 from lampboard.schemas import IDENTITY, ITEM_KEY
 from lampboard.sources.parsing import readable_rows
 
@@ -143,7 +143,10 @@ def invert_map(entries: DataFrame) -> DataFrame:
 
 
 def hash_history(entries: DataFrame) -> DataFrame:
-    """Each item's current hash and, in map order, the ``older_hashes`` that it replaces."""
+    """Each item's current hash and, in map order, the ``older_hashes`` that it replaces.
+
+    All hashes of an item meet in one array. Where one may have millions, use ``superseded_hashes``.
+    """
     hashes = F.col("hashes")
     return (
         entries.groupBy(*ITEM_KEY)
@@ -156,6 +159,22 @@ def hash_history(entries: DataFrame) -> DataFrame:
     )
 
 
+def superseded_hashes(entries: DataFrame) -> DataFrame:
+    """One row per ``older_hash`` of an item, with the ``item_hash`` that has replaced it.
+
+    ``revision`` counts an item's hashes from 1 in map order. A placeholder item that a large share
+    of the map points to is spread over as many tasks as it needs.
+    """
+    current = invert_map(entries).withColumnRenamed("item_hash", "current_hash")
+    older = join_summary(entries, current, ITEM_KEY).filter("item_hash <> current_hash")
+    return rank_within(older, ITEM_KEY, MAP_ORDER, "revision").select(
+        *ITEM_KEY,
+        F.col("current_hash").alias("item_hash"),
+        F.col("item_hash").alias("older_hash"),
+        "revision",
+    )
+
+
 def fill_ids(catalog: DataFrame, entries: DataFrame) -> DataFrame:
     """Give each row whose hash is in the map that entry's item, even if the row named another."""
     mapped = entries.select("item_hash", F.struct(*ITEM_KEY).alias("mapped"))

@@ -100,6 +100,15 @@ def invert_hash_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_map.hash_history(hash_map.settle_entries(stored))
 
 
+def superseded_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored hash that a later one of its item has replaced, one to a row.
+
+    Joining by ``older_hash`` leads links and records under an old hash to the current board.
+    """
+    stored = Landing(spark, data_dir).table("hash_map")
+    return hash_map.superseded_hashes(hash_map.settle_entries(stored))
+
+
 def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with ids and hashes completed from the updated map.
 

@@ -1,5 +1,8 @@
 """Hot keys on a cluster in miniature: nothing is broadcast, and tasks hold a few kilobytes."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from lampboard.analytics.boards import leaderboard_ranks
 from lampboard.operators import catalog, hash_map, joins
 from lampboard.plans.collection import current_rankings
 from lampboard.schemas import ITEM_KEY
-from tests.helpers import final_plan
+from tests.helpers import final_plan, tuples
 
 N_ROWS = 60_000
 
@@ -77,6 +80,19 @@ def test_a_hot_item_is_reconciled_by_many_tasks(rows):
     assert_balanced(hash_map.reconcile(rows, entries))
 
 
+def test_the_older_hashes_of_a_hot_item_are_listed_by_many_tasks(rows):
+    entries = rows.select(*ITEM_KEY, rows.title.alias("item_hash"), rows.row_ord.alias("ord"))
+    expected = [
+        (*item, current, older, revision)
+        for *item, current, history in tuples(hash_map.hash_history(entries))
+        for revision, older in enumerate(history, 1)
+    ]
+    listed = hash_map.superseded_hashes(entries)
+    assert tuples(listed) == sorted(expected)
+    sorted_by_task = [path for path in listed.inputFiles() if "/sorted-" in path]
+    assert max(pq.read_metadata(urlparse(path).path).num_rows for path in sorted_by_task) < 7_500
+
+
 def test_a_hot_board_is_ranked_by_many_tasks(rows):
     assert_balanced(leaderboard_ranks(rows.withColumn("score", F.pmod("player_id", 2000))))
 
