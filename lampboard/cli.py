@@ -27,6 +27,7 @@ _PATHS = {
     "hash_map": "stored hash map: a folder of versions, a .json file or a .parquet table",
     "work": "folder for the finished stages of this run",
     "releases": "output folder of the build command",
+    "package": "folder that the package command printed, or a copy of it",
     "output": "folder that receives a new version",
     "parameters": "local JSON file with landing, manifest, hash_map, work and other settings",
 }
@@ -106,10 +107,13 @@ def _parser() -> argparse.ArgumentParser:
     for command in (build, bootstrap):
         _add_renaming(command, "--payload-key", "a column's key in downloaded tables")
     add(commands.merge_maps, "landing", "hash_map", "work")
-    add(commands.export_map, "hash_map", "output")
+    export_map = add(commands.export_map, "hash_map", "output")
+    export_map.add_argument("--single-file", action="store_true", help="write one JSON object")
 
     export = add(commands.export, "releases", "manifest", "output")
     export.add_argument("--text-ids", action="store_true", help="sort item ids as text")
+    add(commands.package, "releases", "hash_map", "output")
+    add(commands.verify_package, "package")
     diff = add(commands.diff, "releases")
     add(commands.archive, "releases", "output")
     add(commands.validate_feed, "landing", "output")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lampboard.errors import InputError
 from lampboard.plans import map_jobs, record_archive, warehouse
 from lampboard.plans.collection import Collection
+from lampboard.plans.package import Package, package_release
 from lampboard.plans.refresh import refresh_warehouse
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
@@ -83,7 +84,7 @@ def merge_maps(spark: SparkSession, args: Namespace) -> None:
 def export_map(spark: SparkSession, args: Namespace) -> None:
     """Write the hash map as JSON, for handing it to another collector."""
     output = StoredMap(spark, args.output)
-    map_jobs.export_map(StoredMap.at(spark, args.hash_map), output)
+    map_jobs.export_map(StoredMap.at(spark, args.hash_map), output, args.single_file)
     print(output.location())
 
 
@@ -96,6 +97,17 @@ def export(spark: SparkSession, args: Namespace) -> None:
     print(warehouse.export_in_order(*tables, manifest, args.output, **options).path)
 
 
+def package(spark: SparkSession, args: Namespace) -> None:
+    """Pack the latest release and the hash map into six single files with an inventory."""
+    release, stored_map = Release.latest(spark, args.releases), StoredMap.at(spark, args.hash_map)
+    print(package_release(release, stored_map, args.output).path)
+
+
+def verify_package(spark: SparkSession, args: Namespace) -> None:
+    """Read a package's files and compare them with its inventory."""
+    Package(spark, args.package).verify()
+
+
 def diff(spark: SparkSession, args: Namespace) -> None:
     """Compare the latest release with the one before, row by row."""
     paths = Versions(spark, args.releases).complete()

@@ -19,3 +19,7 @@ class MapFormatError(InputError):
 
 class WorkFolderError(InputError):
     """A work folder holds the stages of a run with other parameters."""
+
+
+class PackageError(InputError):
+    """A package's files don't hold what its inventory lists."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lampboard.operators.hash_map import MAP_ORDER
 from lampboard.schemas import HASH_MAP
-from lampboard.sinks.map_json import read_map_json, write_map_json
+from lampboard.sinks.map_json import read_map_json, write_map_file, write_map_json
 from lampboard.storage import files
 from lampboard.storage.versions import Versions
 
@@ -80,7 +80,10 @@ class StoredMap(Versions):
         with self.new() as version:
             files.write_text(self.spark, files.join(version, _AS_PARTS), json.dumps(folders))
 
-    def replace_by_json(self, entries: DataFrame, order: Sequence[str] = MAP_ORDER) -> None:
+    def replace_by_json(
+        self, entries: DataFrame, order: Sequence[str] = MAP_ORDER, single_file: bool = False
+    ) -> None:
         """Like ``replace``, but in the JSON form, with the entries in the given ``order``."""
+        write = write_map_file if single_file else write_map_json
         with self.new() as version:
-            write_map_json(entries, files.join(version, _AS_JSON), order)
+            write(entries, files.join(version, _AS_JSON), order)

@@ -9,6 +9,7 @@ from lampboard.errors import MapFormatError
 from lampboard.operators.hash_map import MAP_ORDER
 from lampboard.operators.ordering import with_position
 from lampboard.schemas import ITEM_KEY
+from lampboard.sinks.single_file import write_single_file
 from lampboard.sources.map_documents import parse_map_documents, read_map_documents
 from lampboard.sources.parsing import unreadable_rows
 from lampboard.storage import files
@@ -44,14 +45,26 @@ def write_map_json(
     )
 
 
+def write_map_file(entries: DataFrame, path: str, order: Sequence[str] = MAP_ORDER) -> None:
+    """Write a map with one row per hash, by ``order``, as one object in the new file ``path``.
+
+    Each entry is a line that begins with the comma before it, so no task needs to know another's.
+    """
+    place = F.struct(*dict.fromkeys([*order, "item_hash"]))
+    comma = F.when(place == entries.agg(F.min(place)).scalar(), " ").otherwise(",")
+    alone = F.to_json(F.create_map("item_hash", F.array(*ITEM_KEY)))
+    line = F.concat(comma, F.regexp_replace(alone, r"\A\{|\}\z", ""))
+    write_single_file(entries.orderBy(*order, "item_hash").select(line), path, "{\n", "}\n")
+
+
 def read_map_json(spark: SparkSession, path: str) -> DataFrame:
     """Load a JSON file or an exported folder as map rows whose ``ord`` counts from 0.
 
     Damage raises ``MapFormatError``: a job that went on would store the map without those entries.
     """
     parsed = materialize(parse_map_documents(read_map_documents(spark, path)), "map-entries")
-    fault = unreadable_rows(parsed, "pos").select("pos", F.left("raw", F.lit(200))).first()
-    if fault:
+    faults = unreadable_rows(parsed, "doc_ord", "pos").orderBy("doc_ord", "pos")
+    if fault := faults.select("pos", F.left("raw", F.lit(200))).first():
         what = "is not a JSON object" if fault.pos is None else "has an invalid entry"
         raise MapFormatError(f"{path} {what}: {fault[1]!r}")
     return parsed.select((F.col("doc_ord") + F.col("pos")).alias("ord"), "item_hash", *ITEM_KEY)
