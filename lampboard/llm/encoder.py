@@ -42,7 +42,9 @@ class Encoder:
         """The ids of each of ``texts``, in the type ``unit``. A null text has only the end id."""
         words, bounds = self._split(utf8(texts))
         coded = words.dictionary_encode()
-        parts = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.binary())
+        # Many times faster than ``to_pylist``, which makes an Arrow scalar of each word first.
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        parts = pa.array(self._look_up(distinct), pa.binary())
         _, offsets, data = parts.take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int32)[bounds] // self.unit.itemsize
         ids = np.insert(np.frombuffer(data, self.unit, bounds[-1]), bounds[1:], self._end_id)
