@@ -2,8 +2,9 @@
 
 The model is fitted by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the
 Trenches", 2013). Its features say which word n-grams and skip-grams a text has, however long it is,
-so that one insult isn't diluted by the harmless words around it. The L1 penalty leaves so few
-weights that scoring needs one small broadcast and no shuffle.
+so that one insult isn't diluted by the harmless words around it. All of them, however rare, are
+hashed into a fixed number of coordinates. The L1 penalty alone decides which get a weight, and
+leaves so few that scoring needs one small broadcast and no shuffle.
 """
 
 import math
@@ -17,16 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampboard.llm.frames import Scratch, among_commonest, prepare
-from lampboard.llm.words import Words, changes, gram_hashes, small_batches, text_slices, utf8
+from lampboard.llm.frames import Scratch, prepare
+from lampboard.llm.words import Words, changes, gram_hashes, stretches, text_slices, utf8
 from lampboard.operators.ordering import first_per_key
 
 # The places of a feature's words: one word, two in a row, and two with one or two between them.
 PATTERNS = ((0,), (0, 1), (0, 2), (0, 3))
+# The size of the hash space, and so the bound of all that training collects or broadcasts.
+N_COORDINATES = 2**24
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_SIEVE_SIZE = 2**22
 _EXAMPLES_PER_SHARD = 4_096
 # Added to a feature's count in either class, so that a rare one can't look decisive by chance.
 _PRIOR = 10
@@ -78,16 +80,15 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_features: int = 2**18,
     epochs: int = 8,
     rule: Ftrl | None = None,
 ) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` that ``labels (doc_id, toxic)`` marks with 0 or 1.
 
-    It learns from at most ``max_examples`` ids, picked by hash, and from the ``max_features``
-    features that most of them have. Null ids and labels are ignored, and copies of a text count
-    once. Where the labels of an id or a text disagree, toxic wins. Of several texts under one id,
-    one is used. Without any toxic example, the model scores every text 0.
+    It learns from at most ``max_examples`` ids, picked by hash, and from all their features. Null
+    ids and labels are ignored, and copies of a text count once. Where the labels of an id or a text
+    disagree, toxic wins. Of several texts under one id, that with the smallest hash is used.
+    Without any toxic example, the model scores every text 0.
 
     A feature's value is how unevenly the two classes have it, the log-count ratio of Wang and
     Manning, "Baselines and Bigrams" (2012). The penalty so falls hardest on common, neutral words.
@@ -99,15 +100,18 @@ def train_toxicity(
         n_examples, toxic_share = examples.agg(F.count("*"), F.avg("label")).first()
         if not toxic_share:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
-        recurring = scratch.store(_recurring_features(examples), "features")
-        admitted = recurring.filter(among_commonest(recurring, "feature", max_features))
-        features, n_all, n_toxic = map(np.array, admitted.toArrow().sort_by("feature").columns)
-        clean_share = max(1 - toxic_share, 1 / n_examples)
-        ratios = (n_toxic / toxic_share + _PRIOR) / ((n_all - n_toxic) / clean_share + _PRIOR)
-        values = np.append(np.abs(np.log(ratios)), 1.0)
+        n_shards = math.ceil(n_examples / _EXAMPLES_PER_SHARD)
+        valued = _valued_features(examples, toxic_share, max(1 - toxic_share, 1 / n_examples))
+        # A weight is zero while its ``z`` is within the L1 penalty. Until then ``z`` is the shards'
+        # mean gradient of the past epochs plus one shard's own. Where that can never be enough,
+        # the coordinate changes no prediction, and leaving it out changes no weight.
+        may_move = F.col("most_gradient") * ((epochs - 1) / n_shards + 1) > rule.l1
+        moving = scratch.store(valued.filter(may_move).select("feature", "value"), "features")
+        features, values = map(np.array, moving.toArrow().sort_by("feature").columns)
+        values = np.append(values, 1.0)
         coordinates = _coordinates(spark.sparkContext.broadcast(features)).alias("coordinates")
         examples = scratch.store(examples.select("lot", "label", coordinates), "coordinates")
-        state, n_shards = np.zeros((2, len(values))), math.ceil(n_examples / _EXAMPLES_PER_SHARD)
+        state = np.zeros((2, len(values)))
         for _ in range(epochs):
             shared = spark.sparkContext.broadcast((state, values))
             steps = scratch.store(_steps(examples, n_shards, rule, shared), "steps")
@@ -156,20 +160,22 @@ def _sample(docs: DataFrame, labels: DataFrame, at_most: int) -> DataFrame:
     return first_per_key(per_id, ["lot"], [F.desc("label")]).select("lot", "label", "text")
 
 
-def _recurring_features(examples: DataFrame) -> DataFrame:
-    """Only features that recur get a coordinate, so their hashes can be too wide to collide."""
+def _valued_features(examples: DataFrame, toxic_share: float, clean_share: float) -> DataFrame:
+    """Each ``feature`` with its ``value``, and the ``most_gradient`` that one epoch can give it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            row, feature = map(np.concatenate, zip(*_occurrences(batch["text"]), strict=True))
-            _, once = np.unique(feature + row, return_index=True)
-            features, at, n = np.unique(feature[once], return_inverse=True, return_counts=True)
-            n_toxic = np.bincount(at, batch["label"].to_numpy()[row[once]]).astype(np.int64)
-            yield pa.record_batch({"feature": features, "n": n, "n_toxic": n_toxic})
+        for batch in batches:
+            row, feature = _once_per_row(_occurrences(batch["text"]))
+            marked = np.sort(2 * feature + batch["label"].to_numpy()[row])
+            starts, n = stretches(changes(marked >> 1))
+            n_toxic = np.add.reduceat(marked & 1, starts)
+            yield pa.record_batch({"feature": marked[starts] >> 1, "n": n, "n_toxic": n_toxic})
 
     counts = examples.mapInArrow(count, "feature long, n long, n_toxic long")
-    totals = counts.groupBy("feature").agg(F.sum("n").alias("count"), F.sum("n_toxic"))
-    return totals.filter("count > 1")
+    toxic, clean = F.sum("n_toxic"), F.sum("n") - F.sum("n_toxic")
+    value = F.abs(F.log((toxic / toxic_share + _PRIOR) / (clean / clean_share + _PRIOR)))
+    most = value * F.greatest(toxic, clean)
+    return counts.groupBy("feature").agg(value.alias("value"), most.alias("most_gradient"))
 
 
 def _coordinates(features: Broadcast) -> Column:
@@ -209,25 +215,26 @@ def _logistic(margin):
 
 
 def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every occurrence of a feature in ``texts``, as arrays of row numbers and 64-bit hashes."""
+    """Every occurrence of a feature in ``texts``, as arrays of row numbers and coordinates."""
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "))
     for part in text_slices(plain):
         words = Words(utf8(plain[part]), _ASCII_SEPARATORS)
         hashes = words.hashes()
         for pattern in PATTERNS:
             row, first = words.windows(pattern[-1] + 1)
-            yield row + part.start, gram_hashes(hashes, pattern)[first].view(np.int64)
+            wide = gram_hashes(hashes, pattern)[first].view(np.int64)
+            yield row + part.start, wide & (N_COORDINATES - 1)
+
+
+def _once_per_row(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(np.concatenate([row * N_COORDINATES + feature for row, feature in found]))
+    return np.divmod(pairs[changes(pairs)], N_COORDINATES)
 
 
 def find_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which row has which of the sorted hashes ``known``, as ascending pairs of numbers."""
-    sieve = np.zeros(_SIEVE_SIZE, bool)
-    sieve[known % _SIEVE_SIZE] = True
-    found = []
-    for row, hashes in _occurrences(texts):
-        likely = np.flatnonzero(sieve[hashes & (_SIEVE_SIZE - 1)])
-        row, hashes = row[likely], hashes[likely]
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        found.append((row * len(known) + at)[known[at] == hashes])
-    pairs = np.sort(np.concatenate(found))
-    return np.divmod(pairs[changes(pairs)], max(len(known), 1))
+    is_known = np.zeros(N_COORDINATES, bool)
+    is_known[known] = True
+    marked = ((row, hashes, is_known[hashes]) for row, hashes in _occurrences(texts))
+    row, hashes = _once_per_row((row[hit], hashes[hit]) for row, hashes, hit in marked)
+    return row, np.searchsorted(known, hashes)

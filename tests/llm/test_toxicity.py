@@ -2,14 +2,24 @@
 
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lampboard.llm import queries
-from lampboard.llm.toxicity import Ftrl, drop_toxic, score_toxicity, train_toxicity
-from tests.helpers import final_plan
+from lampboard.llm.toxicity import (
+    Ftrl,
+    _occurrences,
+    _sample,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity,
+)
+from tests.helpers import final_plan, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -51,6 +61,65 @@ def test_two_updates_worked_by_hand():
     assert rule.weights(*second) == pytest.approx([1 / 6, 0, 0])
 
 
+def plain_ftrl(examples: list[tuple[int, set, int]], n_shards: int, epochs: int) -> dict:
+    """The weights after ``(lot, features, label)``, with every feature kept in dictionaries."""
+    rule, share = Ftrl(), np.mean([label for *_, label in examples])
+    n = Counter((feature, label) for _, features, label in examples for feature in features)
+    ratios = {f: (n[f, 1] / share + 10) / (n[f, 0] / (1 - share) + 10) for f, _ in n}
+    values = {"bias": 1.0} | {f: abs(math.log(ratio)) for f, ratio in ratios.items()}
+
+    def weight(z: float, squares: float) -> float:
+        excess = math.copysign(max(abs(z) - rule.l1, 0), -z)
+        return excess / ((rule.beta + squares**0.5) / rule.alpha + rule.l2)
+
+    state = dict.fromkeys(values, (0.0, 0.0))
+    for _ in range(epochs):
+        shards = [dict(state) for _ in range(n_shards)]
+        for lot, features, label in sorted(examples):
+            own = shards[lot % n_shards]
+            weights = {f: weight(*own[f]) for f in [*features, "bias"]}
+            error = 1 / (1 + math.exp(-sum(w * values[f] for f, w in weights.items()))) - label
+            for f, w in weights.items():
+                (z, before), gradient = own[f], error * values[f]
+                after = before + gradient**2
+                own[f] = z + gradient - (after**0.5 - before**0.5) / rule.alpha * w, after
+        state = {f: [sum(own[f][n] for own in shards) / n_shards for n in (0, 1)] for f in state}
+    return {f: weight(*state[f]) * values[f] for f in state if weight(*state[f])}
+
+
+@pytest.mark.parametrize("n_shards", [1, 3])
+def test_the_model_is_that_of_plain_ftrl_over_all_features(spark, monkeypatch, n_shards):
+    monkeypatch.setattr("lampboard.llm.toxicity._EXAMPLES_PER_SHARD", 300 // n_shards)
+    docs = documents(spark, [(n, example(n)[0]) for n in range(300)])
+    labels = spark.createDataFrame([(n, example(n)[1]) for n in range(300)], LABELS)
+    examples = [
+        (lot, {int(f) for _, own in _occurrences(pa.array([text])) for f in own}, example(n)[1])
+        for n, text, lot in docs.select("*", F.xxhash64("text")).collect()
+    ]
+    model = train_toxicity(docs, labels, epochs=4)
+    weights = dict(zip(model.features.tolist(), model.weights, strict=True), bias=model.bias)
+    assert weights == pytest.approx(plain_ftrl(examples, n_shards, epochs=4), abs=1e-4)
+
+
+def test_a_rare_insult_is_learned_among_very_many_commoner_features(spark):
+    # Each of 320,000 features is in five texts, and the made-up insult in only four.
+    filler = [f"{n} " + " ".join(prose(n % 40, 2_000, 10**9)) for n in range(200)]
+    rows = [*enumerate(filler), *((200 + n, f"a{n} snarfle b{n}") for n in range(4))]
+    labels = spark.createDataFrame([(n, int(n >= 200)) for n, _ in rows], LABELS)
+    model = train_toxicity(documents(spark, rows), labels)
+    docs = documents(spark, [(1, "you snarfle"), (2, "you there")])
+    assert [row["doc_id"] for row in records(drop_toxic(docs, model, 0.3))] == [2]
+
+
+def test_toxic_wins_a_disagreement_and_an_id_gives_one_text(spark):
+    rows = [(1, "split id"), (2, "copied"), (3, "copied"), (4, "this"), (4, "that")]
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 1), (4, 0)], LABELS)
+    docs = documents(spark, rows)
+    chosen = docs.filter("doc_id = 4").orderBy(F.xxhash64("text")).first().text
+    expected = [("copied", 1), ("split id", 1), (chosen, 0)]
+    assert tuples(_sample(docs, labels, 10).select("text", "label")) == expected
+
+
 def test_words_pairs_and_skip_grams_are_learned_with_few_weights(spark, model):
     unseen = documents(spark, [(n, example(n)[0]) for n in range(2_000, 2_180)])
     scored = records(score_toxicity(unseen, model))
