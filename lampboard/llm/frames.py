@@ -28,13 +28,21 @@ def prepare(spark: SparkSession) -> None:
 
 
 def document_key(*also: str) -> list[Column]:
-    """The columns of ``KEY``: the id, and a hash of id, text and the columns ``also``."""
+    """The columns of ``KEY``: the id, and a hash of id, text and the columns ``also``.
+
+    The hash skips nulls, so it is also told which of ``also`` are null.
+    """
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        F.xxhash64("doc_id", "text", *also).alias("variant"),
+        F.xxhash64("doc_id", "text", *also, *map(F.isnull, also)).alias("variant"),
     ]
 
 
+def id_of(doc: Column) -> Column:
+    """The ``doc_id`` that the key column ``doc`` stands for."""
+    return F.nullif(doc, F.lit(_LAST_ID))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until ``frame`` has no such column."""
     taken = {column.lower() for column in frame.columns}

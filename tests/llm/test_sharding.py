@@ -11,6 +11,22 @@ from tests.helpers import bag, final_plan
 from tests.llm.corpora import ODD_TEXTS, documents, records, with_clashes
 
 
+def plain_table(shards: list[int], n_slots: int) -> list[int]:
+    """Every shard's whole order of preference is written out, and taken slots are struck off."""
+    orders, table = {}, [None] * n_slots
+    for shard in sorted(shards):
+        number = xxhash.xxh3_128_intdigest(str(shard).encode())
+        offset, skip = number // (n_slots - 1), number % (n_slots - 1) + 1
+        orders[shard] = [(offset + n * skip) % n_slots for n in range(n_slots)]
+        assert sorted(orders[shard]) == list(range(n_slots))
+    for turn in range(n_slots):
+        shard = sorted(shards)[turn % len(shards)]
+        table[slot := orders[shard][0]] = shard
+        for order in orders.values():
+            order.remove(slot)
+    return table
+
+
 def test_shards_own_equally_many_slots_in_whatever_order_they_are_named():
     table = lookup_table(range(64), 65_537)
     assert set(Counter(table).values()) == {1_024, 1_025}
@@ -34,7 +50,7 @@ def test_unusable_tables_are_refused(shards, n_slots):
 
 def test_placement_is_one_lookup_without_a_shuffle(spark):
     placed = assign_shards(spark.range(2_000).selectExpr("id doc_id", "'' text"), [3, 5, 8], 101)
-    table = lookup_table([3, 5, 8], 101)
+    table = plain_table([3, 5, 8], 101)
     for row in records(placed):
         digest = xxhash.xxh64_digest(row["doc_id"].to_bytes(8, "little"), seed=42)
         assert row["shard"] == table[int.from_bytes(digest, signed=True) % 101]
