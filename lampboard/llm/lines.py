@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) takes the smallest line hash of every window of
 lines as a fingerprint. Two runs that agree for a whole window are so guaranteed to share one.
-Shorter repeats are found among the remaining lines, by the earliest place of each hash.
+Matches are extended both ways and chained into whole runs, each with the place that it repeats.
+Shorter repeats are found among the remaining lines, by the earliest place of each 128-bit hash.
 """
 
 from collections.abc import Iterator
@@ -11,18 +12,28 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lampboard.llm.frames import KEY, Scratch, annotate, document_key, prepare, store, unused_name
+from lampboard.llm.frames import (
+    KEY,
+    Scratch,
+    annotate,
+    document_key,
+    id_of,
+    prepare,
+    store,
+    unused_name,
+    with_fields,
+)
 from lampboard.llm.words import changes, count_up, small_batches, stretches, utf8
 from lampboard.operators.joins import join_summary
 
 # The shortest run that is found by winnowing.
 _WINDOW = 3
-_HASHED = "doc long, variant long, hashes array<long>"
-_WINNOWED = "doc long, variant long, fingerprint long, line long, reach long, around array<long>"
+_HASHED = "doc long, variant long, hashes array<binary>"
+_WINNOWED = "doc long, variant long, fingerprint long, line long, reach long, around array<binary>"
 _CLEANED = pa.struct(
     {"text": pa.string(), "n_lines": pa.int64(), "removed_lines": pa.list_(pa.int64())}
 )
@@ -39,9 +50,19 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
     ``removed_lines``, the numbers of those removed, counting all lines from 0. A null text stays
     null. Repeated rows are cleaned alike and take nothing from each other. Different texts under
     one id are ordered by their hash, and rows without an id come last.
+
+    ``repeated_runs`` tells where whole passages were copied from: ``n_lines`` from ``start`` on
+    repeat those of ``source_id`` from ``source_start`` on, counting non-blank lines. A run has at
+    least three lines or ``min_run``, and lasts as long as every such window first occurs there.
     """
-    starts = _later_runs(docs, min_run)
-    return annotate(docs, starts, lambda found, _: _without(found["starts"], min_run))
+    name = unused_name(docs, "cleaned")
+
+    def describe(found: Column, _: list[str]) -> Column:
+        runs = F.coalesce(found.runs, F.array()).alias("repeated_runs")
+        return F.struct(_without(found, min_run).alias(name), runs)
+
+    described = annotate(docs, _later_runs(docs, min_run), describe)
+    return with_fields(described, F.col(name)).drop(name)
 
 
 def drop_repeated_lines(docs: DataFrame, min_run: int = 1, length: str | None = None) -> DataFrame:
@@ -53,7 +74,7 @@ def drop_repeated_lines(docs: DataFrame, min_run: int = 1, length: str | None =
     cleaned = annotate(
         docs,
         _later_runs(docs, min_run),
-        lambda found, _: F.struct(_without(found["starts"], min_run).alias(name)),
+        lambda found, _: F.struct(_without(found, min_run).alias(name)),
     )
     text, n_removed = F.col(name)["text"], F.size(F.col(name)["removed_lines"])
     kept = cleaned.filter((n_removed == 0) | (n_removed < F.col(name)["n_lines"]))
@@ -64,7 +85,7 @@ def drop_repeated_lines(docs: DataFrame, min_run: int = 1, length: str | None =
 
 
 def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
-    """For each document that repeats earlier runs, their ``starts`` among its non-blank lines."""
+    """For each document with repeats, its long ``runs`` and the ``starts`` of its shorter ones."""
     if min_run < 1:
         raise ValueError("A run needs at least one line.")
     prepare(docs.sparkSession)
@@ -75,11 +96,13 @@ def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
         later = _long_runs(hashed, max(min_run, _WINDOW), scratch)
         if min_run < _WINDOW:
             later = _with_short_runs(hashed, scratch.store(later, "long-runs"), min_run)
+        else:
+            later = later.withColumn("starts", F.array().cast("array<long>"))
         return store(later, "lines")
 
 
 def _long_runs(hashed: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """The ``starts`` of each document's runs of ``window`` lines that also start earlier."""
+    """Each document's ``runs`` of ``window`` or more lines that also start earlier."""
     winnowed = hashed.mapInArrow(partial(_winnow, window=window), _WINNOWED)
     places = scratch.store(winnowed, "fingerprints")
     recurring = places.groupBy("fingerprint").count().filter("count > 1")
@@ -89,11 +112,33 @@ def _long_runs(hashed: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     earliest = runs.groupBy("fingerprint", "run").agg(F.min(place).alias("earliest"))
     paired = join_summary(runs, earliest, ["fingerprint", "run"])
     later = paired.filter(place > F.col("earliest"))
-    return later.groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
+    return _chain(later.select(*KEY, "start", "earliest").distinct(), window)
+
+
+def _chain(windows: DataFrame, length: int) -> DataFrame:
+    """Join the ``windows`` that follow each other both here and at their ``earliest`` place."""
+    source = F.col("earliest")
+    match = F.struct(source.doc, source.variant, (source.start - F.col("start")).alias("shift"))
+    in_turn = F.row_number().over(Window.partitionBy(*KEY).orderBy("match", "start"))
+    first, last = F.min("start"), F.max("start")
+    run = F.struct(
+        first.alias("start"),
+        (last - first + length).alias("n_lines"),
+        id_of(F.col("match.doc")).alias("source_id"),
+        (first + F.col("match.shift")).alias("source_start"),
+    )
+    return (
+        windows.withColumn("match", match.cast("struct<doc: long, variant: long, shift: long>"))
+        .withColumn("stretch", F.col("start") - in_turn)
+        .groupBy(*KEY, "match", "stretch")
+        .agg(run.alias("run"))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    )
 
 
 def _with_short_runs(hashed: DataFrame, long_runs: DataFrame, length: int) -> DataFrame:
-    """The ``starts`` of all later runs of ``length`` lines, within ``long_runs`` or on their own.
+    """Add the ``starts`` of the later runs of ``length`` lines that lie within no long run.
 
     What lies within a long run is known to repeat, so only the rest competes for the earliest
     place. Those places go back to their documents, where every other start is a repeat. The copies
@@ -105,33 +150,35 @@ def _with_short_runs(hashed: DataFrame, long_runs: DataFrame, length: int) -> Da
         return F.array_except(every, F.coalesce(starts, F.array()))
 
     def run_at(start: Column) -> Column:
-        run = F.xxhash64(F.slice("hashes", start + 1, length))
+        run = F.concat(*(F.get("hashes", (start + n).cast("int")) for n in range(length)))
         return F.struct(start.alias("start"), run.alias("run"))
 
+    def starts_in(run: Column) -> Column:
+        return F.sequence(run.start, run.start + run.n_lines - length)
+
     sized = hashed.withColumn("n_lines", F.size("hashes").cast("long"))
-    within = F.transform("starts", lambda start: F.sequence(start, start + _WINDOW - length))
-    undecided = F.transform(starts_except(F.flatten(within)), run_at)
+    undecided = starts_except(F.flatten(F.transform("runs", starts_in)))
     firsts = (
         sized.join(long_runs, KEY, "left")
-        .select(*KEY, F.inline(undecided))
+        .select(*KEY, F.inline(F.transform(undecided, run_at)))
         .groupBy("run")
         .agg(F.min(F.struct(*KEY, "start")).alias("earliest"))
         .select("earliest.*")
         .groupBy(*KEY)
         .agg(F.collect_list("start").alias("firsts"))
     )
-    paired = sized.select(*KEY, "n_lines").distinct().join(firsts, KEY, "left")
-    later = paired.select(*KEY, starts_except(F.col("firsts")).alias("starts"))
-    return later.filter(F.size("starts") > 0)
+    documents = sized.select(*KEY, "n_lines").distinct()
+    paired = documents.join(long_runs, KEY, "left").join(firsts, KEY, "left")
+    starts = F.array_except(undecided, F.coalesce("firsts", F.array())).alias("starts")
+    return paired.select(*KEY, "runs", starts).filter("runs IS NOT NULL OR size(starts) > 0")
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``hashes`` of each text's non-blank lines, without their outer white space."""
     for batch in small_batches(batches):
         texts = [list(filter(None, map(bytes.strip, t.split(b"\n")))) for t in utf8(batch["text"])]
-        digests = b"".join(xxhash.xxh3_64_digest(line) for lines in texts for line in lines)
-        bounds = np.cumsum([0, *map(len, texts)])
-        hashes = pa.ListArray.from_arrays(bounds, np.frombuffer(digests, "<i8"))
+        digests = [list(map(xxhash.xxh3_128_digest, lines)) for lines in texts]
+        hashes = pa.array(digests, pa.list_(pa.binary()))
         yield pa.record_batch({**{name: batch[name] for name in KEY}, "hashes": hashes})
 
 
@@ -145,14 +192,15 @@ def _winnow(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         n_windows = np.maximum(n_lines - window + 1, 0)
         if not n_windows.any():
             continue
-        hashes = batch["hashes"].flatten().to_numpy()
+        digests = batch["hashes"].flatten()
+        hashes = np.frombuffer(b"".join(digests.to_numpy(zero_copy_only=False)), "<i8")[::2]
         row = np.repeat(np.arange(len(batch)), n_windows)
         origin = (np.cumsum(n_lines) - n_lines)[row]
         first = origin + count_up(n_windows)
         chosen = first + np.lib.stride_tricks.sliding_window_view(hashes, window)[first].argmin(1)
         at, n_chosen = stretches(changes(chosen))
         sizes = n_chosen + window - 1
-        around = hashes[np.repeat(first[at], sizes) + count_up(sizes)]
+        around = digests.take(np.repeat(first[at], sizes) + count_up(sizes))
         yield pa.record_batch(
             {
                 **{name: batch[name].take(row[at]) for name in KEY},
@@ -180,15 +228,14 @@ def _extend(matches: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _without(starts: Column, length: int) -> Column:
-    """The column ``text`` without the runs of ``length`` lines that begin at ``starts``."""
+def _without(repeats: Column, length: int) -> Column:
+    """The column ``text`` without the long runs of ``repeats`` and its short ones of ``length``."""
 
-    def clean(data: bytes | None, found: list[int] | None) -> tuple:
+    def clean(data: bytes | None, removed: list[int] | None) -> tuple:
         lines = (data or b"").split(b"\n")
         filled = [n for n, line in enumerate(lines) if line.strip()]
-        if not found:
+        if not removed:
             return data, len(filled), []
-        removed = sorted({start + n for start in found for n in range(length)})
         bounds = [*filled, len(lines)]
         gone = {n for line in removed for n in range(bounds[line], bounds[line + 1])}
         kept = b"\n".join(line for n, line in enumerate(lines) if n not in gone)
@@ -199,5 +246,8 @@ def _without(starts: Column, length: int) -> Column:
         rows = map(clean, texts.cast(pa.large_binary()).to_pylist(), found.to_pylist())
         return pa.array(list(rows), _CLEANED)
 
+    long = F.transform(repeats.runs, lambda run: F.sequence(run.start, run.start + run.n_lines - 1))
+    short = F.transform(repeats.starts, lambda start: F.sequence(start, start + length - 1))
+    numbers = F.array_union(F.coalesce(F.flatten(long), F.array()), F.flatten(short))
     # Else Spark would copy the call into any filter on its result, and clean each text twice.
-    return cleaned.asNondeterministic()("text", starts)
+    return cleaned.asNondeterministic()("text", F.sort_array(numbers))

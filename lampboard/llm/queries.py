@@ -62,10 +62,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier, on their own or in runs."""
+    """Each document without the lines that occur earlier, and the sources of its copied runs."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
-    return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
+    return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "repeated_runs", "text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,28 @@ def brute_force(rows: list[tuple[int, str | None]], min_run: int) -> dict[int, l
     return removed
 
 
+def copied_runs(rows: list[tuple[int, str | None]], window: int) -> dict[int, list[list[int]]]:
+    """Each document's runs as ``[start, n_lines, source_id, source_start]``."""
+    first_places, found = {}, {}
+    for doc_id, text in sorted(rows):
+        lines = tuple(filter(None, map(bytes.strip, (text or "").encode().split(b"\n"))))
+        runs, before = found.setdefault(doc_id, []), None
+        for start in range(len(lines) - window + 1):
+            source = first_places.setdefault(lines[start : start + window], (doc_id, start))
+            if source == (doc_id, start):
+                source = None
+            elif before == (source[0], source[1] - 1):
+                runs[-1][1] += 1
+            else:
+                runs.append([start, window, *source])
+            before = source
+    return found
+
+
+def runs_of(cleaned: list[dict]) -> dict[int, list[list[int]]]:
+    return {row["doc_id"]: [[*run.values()] for run in row["repeated_runs"]] for row in cleaned}
+
+
 @pytest.mark.parametrize("min_run", [1, 2, 3, 6])
 def test_exactly_the_later_runs_go(spark, many_partitions, min_run):
     draw = random.Random(min_run)
@@ -33,16 +55,18 @@ def test_exactly_the_later_runs_go(spark, many_partitions, min_run):
     rows = list(enumerate([*texts, *ODD_TEXTS, very_long], start=-5))
     cleaned = records(remove_repeated_lines(documents(spark, rows), min_run))
     assert {row["doc_id"]: row["removed_lines"] for row in cleaned} == brute_force(rows, min_run)
+    assert runs_of(cleaned) == copied_runs(rows, max(min_run, 3))
+    assert runs_of(cleaned)[rows[-1][0]] == [[15_000, 5_000, rows[-1][0], 0]]
 
 
 def test_a_run_is_found_though_each_of_its_lines_first_occurs_elsewhere(spark):
     rows = [(1, "c\nx\nb\ny\na"), (2, "a\nb\nc"), (3, "top\n\na\n\n b\nc\n\nend\n")]
-    assert bag(remove_repeated_lines(documents(spark, rows))) == {
+    assert bag(remove_repeated_lines(documents(spark, rows)).drop("repeated_runs")) == {
         (1, "c\nx\nb\ny\na", 5, ()): 1,
         (2, "", 3, (0, 1, 2)): 1,
         (3, "top\n\nend\n", 5, (2, 4, 5)): 1,
     }
-    assert bag(remove_repeated_lines(documents(spark, rows), min_run=3)) == {
+    assert bag(remove_repeated_lines(documents(spark, rows), min_run=3).drop("repeated_runs")) == {
         (1, "c\nx\nb\ny\na", 5, ()): 1,
         (2, "a\nb\nc", 3, ()): 1,
         (3, "top\n\nend\n", 5, (2, 4, 5)): 1,
@@ -95,4 +119,5 @@ def test_the_query_equals_brute_force(spark, small_dir):
     rows = list(bag(queries.read_table(spark, small_dir, "documents").select("doc_id", "text")))
     cleaned = records(queries.repeated_lines(spark, small_dir))
     assert {row["doc_id"]: row["removed_lines"] for row in cleaned} == brute_force(rows, 1)
-    assert any(row["n_removed"] for row in cleaned)
+    assert runs_of(cleaned) == copied_runs(rows, 3)
+    assert any(row["n_removed"] and row["repeated_runs"] for row in cleaned)
