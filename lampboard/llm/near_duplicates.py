@@ -9,7 +9,8 @@ Three things keep the pairs few without losing a link that passes the estimate.
 shingles are one node. A sketch is listed only under its rarest values, by the prefix filter of
 Bayardo, Ma and Srikant (2007). And the members of a long list aren't paired up: they are listed
 again by all their shingles, linked to the centres of those lists, and compared further only where
-they are still in different groups.
+they are still in different groups. That last comparison, which a crowd of pages from one template
+needs in full, is made in tiles on hashed sets. Only the links found there are read as words.
 """
 
 import math
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 
 from lampboard.llm.frames import KEY, Scratch, annotate, document_key, prepare, store, unused_name
 from lampboard.llm.groups import with_group, with_group_minimum
-from lampboard.llm.words import Words, changes, gram_hashes, small_batches, utf8
+from lampboard.llm.words import Words, changes, gram_hashes, small_batches, stretches, utf8
 from lampboard.operators.graphs import connected_components
-from lampboard.operators.joins import broadcast_if_few, join_summary
-from lampboard.operators.ordering import first_per_key
+from lampboard.operators.joins import broadcast_if_few, join_summary, missing_from
+from lampboard.operators.ordering import first_per_key, with_position
 
 _SKETCH_BITS, _SET_BITS = 256, 512
+_SETS_PER_BLOCK = 256
+_VALUES_PER_PRODUCT = 8_192
 _SKETCHED = (
     "doc_id long, doc long, variant long, size long, digest binary, sketch array<long>, "
     "sketch_parity array<long>, set_parity array<long>"
@@ -94,9 +97,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None)
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """The row with the smallest id of each of the ``near_duplicate_groups``, once."""
-    firsts = _group(docs, similarity or Similarity()).select("first.*").distinct()
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The row with the smallest id of each of the ``near_duplicate_groups``, once.
+
+    Cleaning can hide a near copy, for example by cutting out the lines that it has in common with
+    its original. ``earlier (doc_id, text)`` gives the texts from before such a step. A document
+    then also goes if an earlier text of its id is in a group with a smaller id of ``docs``. Rows
+    without an id, and ids with several texts in ``docs``, are judged only as they are.
+    """
+    similarity = similarity or Similarity()
+    if earlier is None:
+        firsts = _group(docs, similarity).select("first.*").distinct()
+    else:
+        firsts = _firsts_by_both_texts(docs, earlier, similarity)
     stays = unused_name(docs, "stays")
 
     def mark(found: Column, on: list[str]) -> Column:
@@ -106,6 +121,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     return annotate(docs, firsts, mark).filter(stays).drop(stays)
 
 
+def _firsts_by_both_texts(docs: DataFrame, earlier: DataFrame, similarity: Similarity) -> DataFrame:
+    """The keys of the documents that come first in the groups of all of their texts."""
+    prepare(docs.sparkSession)
+    docs, earlier = docs.select("doc_id", "text"), earlier.select("doc_id", "text")
+    texts = docs.select("doc_id", *document_key()).groupBy("doc_id", "doc")
+    lone = texts.agg(F.min("variant").alias("variant"), F.max("variant").alias("last"))
+    with Scratch(docs.sparkSession) as scratch:
+        lone = scratch.store(lone.filter("variant = last").drop("last"), "keys")
+        changed = earlier.to(docs.schema.toNullable()).join(lone.hint("shuffle_hash"), "doc_id")
+        changed = scratch.store(changed.filter(document_key()[1] != F.col("variant")), "earlier")
+        grouped = _group(docs.union(changed.select("doc_id", "text")), similarity)
+        beaten = grouped.filter(F.col("doc_id") != F.col("first.doc_id"))
+        own = missing_from(changed.select(*KEY, "doc_id"), beaten, "doc_id")
+        others = missing_from(grouped.select("first.*").distinct(), changed, "doc_id")
+        return store(own.distinct().union(others), "firsts")
+
+
 def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, its set's ``size`` and the ``first`` document of its group."""
     prepare(docs.sparkSession)
@@ -150,11 +182,7 @@ class _LinkSearch:
     def _with_crowded(self, crowded: DataFrame, other_pairs: DataFrame) -> DataFrame:
         """The components once the ``crowded`` nodes have been linked through their whole sets."""
         similarity = self.similarity
-        sets = self._texts_of(crowded).mapInArrow(
-            partial(_whole_sets, n_words=similarity.shingle_words),
-            "node long, values array<long>, size long",
-        )
-        lists = self._lists(sets, similarity.least_shared(F.col("size")))
+        lists = self._lists(self._sets_of(crowded), similarity.least_shared(F.col("size")))
         lists = self.scratch.store(self._described(lists), "whole-lists")
         # The value at which two sets first meet bounds their overlap by what is left of either.
         most = F.least("a.remaining", "b.remaining")
@@ -165,16 +193,45 @@ class _LinkSearch:
         stars = self._pairs(centres, lists, may_overlap & (F.col("a.node") != F.col("b.node")))
         components = connected_components(self._links(other_pairs.unionByName(stars)))
 
-        lists = self.scratch.store(with_group(lists, components), "grouped-lists")
+        # Alike sets tend to have the same smallest value, so a crowd fills blocks of its own.
+        minima = self.nodes.join(crowded, "node").select("node", F.get("sketch", 0).alias("least"))
+        block = F.floor(F.col("position") / _SETS_PER_BLOCK).alias("block")
+        blocks = with_position(minima, ["least", "node"]).select("node", block)
+        lists = lists.join(with_group(blocks, components), "node")
+        lists = self.scratch.store(lists, "grouped-lists")
         shares = lists.groupBy("value", "group").count()
         largest = first_per_key(shares, ["value"], [F.desc("count"), "group"])
         outsiders = join_summary(lists, largest, ["value", "group"], "left_anti")
         apart = F.col("a.group") != F.col("b.group")
-        bridges = self._links(self._pairs(outsiders, lists, may_overlap & apart))
+        bridges = self._bridges(self._matches(outsiders, lists, may_overlap & apart))
         if bridges.isEmpty():
             return components
         return connected_components(bridges.union(components))
 
+    def _bridges(self, matches: DataFrame) -> DataFrame:
+        """Enough links to connect the groups that ``matches`` may connect.
+
+        The matches are never stored or shuffled. They only say which sets go to the tile of which
+        two blocks, and a set goes there once however many partners it has.
+        """
+        similarity = self.similarity
+        tile = F.sort_array(F.array("a.block", "b.block")).alias("tile")
+        ends = (F.struct(f"{end}.node", f"{end}.group") for end in "ab")
+        seats = matches.select(tile, F.inline(F.array(*ends))).distinct()
+        seats = self.scratch.store(seats, "seats")
+        if seats.isEmpty():
+            return seats
+        sets = self._sets_of(seats.select("node").distinct())
+        tiles = seats.join(sets, "node").groupBy("tile")
+        found = tiles.applyInArrow(lambda sets: _link_tile(sets, similarity), "a long, b long")
+        return self._links(found)
+
+    def _sets_of(self, wanted: DataFrame) -> DataFrame:
+        return self._texts_of(wanted).mapInArrow(
+            partial(_whole_sets, n_words=self.similarity.shingle_words),
+            "node long, values array<long>, size long",
+        )
+
     def _lists(self, sets: DataFrame, need: Column) -> DataFrame:
         """List each of ``sets (node, values, size)`` under its rarest values.
 
@@ -199,7 +256,10 @@ class _LinkSearch:
         return lists.join(self.nodes.select("node", "size", "sketch_parity", "set_parity"), "node")
 
     def _pairs(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
-        """The ``wanted`` pairs of nodes in one list, unless their sizes or parities rule them out.
+        return self._matches(left, right, wanted).select("a.node", "b.node").toDF("a", "b")
+
+    def _matches(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+        """The ``wanted`` rows ``a`` and ``b`` of one list, unless sizes or parities rule them out.
 
         Every bit in which two parities differ needs a value that only one side holds.
         """
@@ -217,13 +277,14 @@ class _LinkSearch:
             & similarity.reached(sum(sizes) - unshared, sum(sizes) + unshared)
         )
         same_list = F.col("a.value") == F.col("b.value")
-        pairs = left.alias("a").join(right.alias("b"), same_list & wanted & possible)
-        return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        return left.alias("a").join(right.alias("b"), same_list & wanted & possible)
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` that pass the estimate of their union sketch and then the exact test."""
         similarity = self.similarity
-        sketched = _with_both(pairs.distinct(), self.nodes.select("node", "sketch"))
+        low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
+        once = pairs.groupBy(low, high).agg(F.min("a").alias("a"), F.max("b").alias("b"))
+        sketched = _with_both(once.select("a", "b"), self.nodes.select("node", "sketch"))
         union = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, similarity.sketch_size)
         agreeing = F.size(F.array_intersect(union, F.array_intersect("of_a", "of_b")))
         enough = F.least(similarity.least_shared(F.size(union)), F.lit(similarity.least_agreeing()))
@@ -263,6 +324,30 @@ def _similar(similarity: Similarity, *texts: bytes) -> bool:
     return similarity.reached(shared, len(left) + len(right) - shared)
 
 
+def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """A spanning forest of the groups that the hashed sets of one tile link."""
+    tile = tile.sort_by("node")
+    nodes, groups, sizes = (tile[name].to_numpy() for name in ("node", "group", "size"))
+    values = tile["values"].combine_chunks().flatten().to_numpy()
+    order = np.argsort(values)
+    _, n_holders = stretches(changes(values[order]))
+    holder = np.repeat(np.arange(len(tile)), sizes)[order][np.repeat(n_holders > 1, n_holders)]
+    column = np.repeat(np.arange(np.sum(n_holders > 1)), n_holders[n_holders > 1])
+    shared = np.zeros((len(tile), len(tile)), np.int64)
+    for start, n in zip(*stretches(changes(column // _VALUES_PER_PRODUCT)), strict=True):
+        own = column[start : start + n] % _VALUES_PER_PRODUCT
+        holds = np.zeros((len(tile), own[-1] + 1), np.float32)
+        holds[holder[start : start + n], own] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    linked, links = similarity.reached(shared, sizes[:, None] + sizes - shared), []
+    for a in range(len(tile)):
+        others = np.flatnonzero(linked[a] & (groups != groups[a]))
+        joining, first = np.unique(groups[others], return_index=True)
+        links += [{"a": nodes[a], "b": b} for b in nodes[others[first]]]
+        groups = np.where(np.isin(groups, joining), groups[a], groups)
+    return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+
 def _hashed_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles."""
     words = Words([text.lower() for text in utf8(texts)])

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lampboard.llm.frames import Scratch
@@ -78,19 +79,44 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id", "text")) == Counter(expected)
 
 
-def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
-    draw, base, verified, store = random.Random(2), prose("crowd", 200), [], Scratch.store
+@pytest.fixture
+def verified(monkeypatch) -> list[frozenset]:
+    """Fills with the pairs whose texts are compared."""
+    pairs, store = [], Scratch.store
 
     def watched(scratch, frame, label):
         stored = store(scratch, frame, label)
         if label == "likely":
-            verified.append(stored.count())
+            pairs.extend(map(frozenset, stored.collect()))
         return stored
 
     monkeypatch.setattr(Scratch, "store", watched)
+    return pairs
+
+
+def test_pages_of_one_template_are_not_compared_text_by_text(spark, verified):
+    # Most pairs of these made-up pages have a similarity near 0.7, and a few reach the threshold.
+    draw, template = random.Random(3), prose("template", 400)
+    choices = np.array([[draw.randrange(3) for _ in range(50)] for _ in range(2_000)])
+    pages = [
+        " ".join(f"{n}-{own[n // 8]}" if n % 8 == 4 else word for n, word in enumerate(template))
+        for own in choices
+    ]
+    n_unshared = 2 * (choices[:, None] != choices).sum(axis=2)
+    linked = 100 * (399 - n_unshared) >= 80 * (399 + n_unshared)
+    firsts = [min(group) for group in groups_of(len(pages), lambda a, b: linked[a, b])]
+    assert 100 < len(set(firsts)) < 1_900
+
+    found = near_duplicate_groups(documents(spark, enumerate(pages)), Similarity(2))
+    assert bag(found) == Counter((n, 399, first, n == first) for n, first in enumerate(firsts))
+    assert len(set(verified)) == len(verified) < 30 * len(pages)
+
+
+def test_a_crowd_of_near_copies_is_not_paired_up(spark, verified):
+    draw, base = random.Random(2), prose("crowd", 200)
     rows = [(n, " ".join(edited(base, 2, draw))) for n in range(2_000)]
     assert [row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()] == [0]
-    assert sum(verified) < 15 * len(rows)
+    assert len(verified) < 15 * len(rows)
 
 
 def test_an_empty_table_stays_empty(spark):
