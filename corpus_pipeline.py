@@ -1,8 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. Nulls, empty texts and repeated rows are
-treated as the stage's operator says, and an empty table stays empty.
+All but the last return the columns that they were given, whatever those are called; the last leaves
+further columns out. Texts are processed whole however long, and a tie goes to the smaller id. Null
+and empty texts pass the filters and are left out by the mixture; encoded, they have no ids.
+Repeated rows become one in near-dedup. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,13 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Line dedup has left a near copy only the lines in which it differs from its original. So the
+    documents that got this far are compared both as they are now and as they were at first.
+    """
+    at_first = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8), at_first)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
