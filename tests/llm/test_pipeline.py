@@ -91,6 +91,27 @@ def test_shared_lines_are_cut_and_each_document_keeps_its_own_text(spark, tmp_pa
     }
 
 
+def test_a_near_copy_goes_although_line_dedup_has_cut_what_it_shared(spark, tmp_path):
+    def page(seed: str, *edited: int) -> str:
+        return "\n".join(" ".join(prose((seed, n), 40) + ["new"] * (n in edited)) for n in range(9))
+
+    rows = [(1, page("a")), (2, page("a", 3)), (3, page("a", 0, 8)), (4, page("b") + FOOTER)]
+    rows += [(5, page("c") + FOOTER), (6, page("c", 1)), (7, page("d")), (8, page("d", 2))]
+    folder = land(tmp_path, rows)
+    # An original that an earlier stage has rejected takes no copy with it.
+    docs = read_table(spark, folder, "documents").filter("doc_id <> 7")
+    cut = store(corpus_pipeline.dedup_lines(spark, docs, folder), "lines")
+    assert cut.count() == 7
+    kept = corpus_pipeline.dedup_documents(spark, cut, folder)
+    assert bag(kept) == bag(cut.filter("doc_id IN (1, 4, 5, 8)"))
+
+
+def test_null_and_empty_texts_are_encoded_as_nothing(spark, tmp_path):
+    folder = land(tmp_path, [(1, None), (2, ""), (2, ""), (None, None)])
+    encoded = corpus_pipeline.encode(spark, read_table(spark, folder, "documents"), folder)
+    assert bag(encoded.select("n_tokens", "ids", "round_trip")) == {(0, (), True): 4}
+
+
 def test_the_mixture_is_taken_and_encoded(outputs, tokenizer_dir):
     *_, distinct, mixed, encoded = outputs
     before, after = (sum(len((r["text"] or "").split()) for r in t) for t in (distinct, mixed))
