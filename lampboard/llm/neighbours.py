@@ -4,10 +4,13 @@ This follows Gao and Long, "RaBitQ" (2024). A vector's direction from the centro
 random and kept as one sign bit per axis. With two scalars, the bits give an unbiased estimate of
 its inner product with a query, and a bound on the error. A vector is measured exactly only if, by
 that bound, it may be among the nearest.
+
+Only codes and scalars meet the queries. The original vectors are shuffled just for reranking, as
+often whether there are ten queries or ten million.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -16,13 +19,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lampboard.llm.frames import prepare, store
+from lampboard.llm.frames import Scratch, prepare, store
 from lampboard.llm.vectors import as_matrix, centroids, is_usable, rotation
 from lampboard.operators.ordering import first_per_key, top_per_key
 
-_QUERIES_PER_PRODUCT = 256
+_QUERIES_PER_PRODUCT = 64
 _CODES = "vec_id long, dim int, embedding {}, code binary, radius double, alignment double"
+_CHOSEN = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "code_block": pa.int64(),
+        "ids": pa.list_(pa.int64()),
+        "estimates": pa.list_(pa.float64()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -50,7 +62,7 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> CodeI
 
 
 def search(
-    index: CodeIndex, queries: DataFrame, k: int = 10, confidence: float = 3.0, block: int = 4_096
+    index: CodeIndex, queries: DataFrame, k: int = 10, confidence: float = 3.0, block: int = 16_384
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each of ``queries (vec_id, embedding)``.
 
@@ -58,43 +70,87 @@ def search(
     Ties go to the smaller id. A query is compared with all vectors of its length but the one with
     its own id. Queries are left out, and repeated ones count once, as vectors do in the index.
 
-    The error bound is ``confidence`` standard deviations wide. About ``block`` queries meet as many
-    vectors at a time, so neither side has to fit anywhere.
+    The likeliest few vectors are measured first, and say how near any other would have to be. Then
+    all whose error bound of ``confidence`` standard deviations allows that are measured too. About
+    ``block`` queries meet as many codes at a time, so neither side has to fit anywhere.
     """
-    asked, seed = _usable(queries), index.seed
-    n_asked = asked.groupBy("dim").agg(F.count("*").alias("n_queries"))
-    spaces = store(index.spaces.join(n_asked, "dim"), "searched-spaces")
-
-    def own_block(count: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.ceil(F.col(count) / block))
-
-    def every_block(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / block) - 1))
-
-    tile = ["dim", "query_block", "code_block"]
-    codes = index.codes.join(spaces, "dim").select(
-        *index.codes.columns,
-        own_block("n_vectors").alias("code_block"),
-        every_block("n_queries").alias("query_block"),
-    )
-    asked = asked.join(spaces, "dim").select(
-        *asked.columns,
-        "centroid",
-        every_block("n_vectors").alias("code_block"),
-        own_block("n_queries").alias("query_block"),
-    )
-    found = (
-        asked.groupBy(*tile)
-        .cogroup(codes.groupBy(*tile))
-        .applyInArrow(
-            lambda left, right: _search_tile(left, right, k, confidence, seed),
-            "query_id long, vec_id long, score double",
-        )
-    )
-    nearest = top_per_key(found, ["query_id"], ["score", "vec_id"], k)
+    with Scratch(queries.sparkSession) as scratch:
+        asked = scratch.store(_usable(queries).withColumnRenamed("vec_id", "query_id"), "queries")
+        n_asked = asked.groupBy("dim").agg(F.count("*").alias("n_queries"))
+        spaces = scratch.store(index.spaces.join(n_asked, "dim"), "searched-spaces")
+        tiles = _Tiles(index, spaces, confidence, block)
+
+        likely = tiles.scan(asked, partial(_likeliest, n=3 * k))
+        likely = likely.select("query_id", "code_block", F.inline(F.arrays_zip("ids", "estimates")))
+        likely = top_per_key(likely, ["query_id"], ["estimates", "ids"], 3 * k)
+        likely = likely.groupBy("query_id", "code_block").agg(F.collect_list("ids").alias("ids"))
+        first = scratch.store(_nearest(tiles.rerank(likely, asked, k), k), "likeliest")
+
+        reach = first.groupBy("query_id").agg(F.max("score").alias("reach"))
+        possible = tiles.scan(asked.join(reach, "query_id"), _within_reach)
+        found = tiles.rerank(possible, asked, k).unionByName(first.drop("rank"))
+        return store(_nearest(found.distinct(), k), "neighbours")
+
+
+def _nearest(measured: DataFrame, k: int) -> DataFrame:
+    nearest = top_per_key(measured, ["query_id"], ["score", "vec_id"], k)
     return nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
+@dataclass(frozen=True)
+class _Tiles:
+    """Brings blocks of queries to blocks of the index."""
+
+    index: CodeIndex
+    spaces: DataFrame
+    confidence: float
+    block: int
+
+    def scan(self, asked: DataFrame, choose: Callable) -> DataFrame:
+        """The ``ids`` that ``choose`` picks for each query in each ``code_block``, by the codes."""
+        confidence, seed = self.confidence, self.index.seed
+        tile = ["dim", "query_block", "code_block"]
+        residual = F.zip_with("embedding", "centroid", lambda own, mean: own - mean)
+        codes = self._placed().withColumn("query_block", self._every_block("n_queries"))
+        asked = asked.join(self.spaces, "dim").select(
+            *asked.drop("embedding").columns,
+            residual.alias("residual"),
+            self._own_block("query_id", "n_queries").alias("query_block"),
+            self._every_block("n_vectors").alias("code_block"),
+        )
+        return (
+            asked.groupBy(*tile)
+            .cogroup(codes.select(*tile, "vec_id", "code", "radius", "alignment").groupBy(*tile))
+            .applyInArrow(
+                lambda left, right: _scan_tile(left, right, choose, confidence, seed),
+                from_arrow_schema(_CHOSEN),
+            )
+        )
+
+    def rerank(self, chosen: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+        """The exact ``score`` of the ``k`` nearest of each row's ``ids``."""
+        requests = chosen.select("query_id", "code_block", "ids").join(asked, "query_id")
+        vectors = self._placed().select("dim", "code_block", "vec_id", "embedding")
+        return (
+            requests.groupBy("dim", "code_block")
+            .cogroup(vectors.groupBy("dim", "code_block"))
+            .applyInArrow(
+                lambda left, right: _measure(left, right, k),
+                "query_id long, vec_id long, score double",
+            )
+        )
+
+    def _placed(self) -> DataFrame:
+        codes = self.index.codes.join(self.spaces, "dim")
+        return codes.withColumn("code_block", self._own_block("vec_id", "n_vectors"))
+
+    def _own_block(self, key: str, count: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.ceil(F.col(count) / self.block))
+
+    def _every_block(self, count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / self.block) - 1))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     usable = rows.filter(is_usable("embedding") & F.col("vec_id").isNotNull())
@@ -145,24 +201,45 @@ def _estimates(
             yield estimate, estimate - 2 * length * errors
 
 
-def _search_tile(queries: pa.Table, codes: pa.Table, k: int, confidence: float, seed: int):
-    """The ``k`` nearest of one block of codes for each of one block of queries."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+def _likeliest(query: dict, estimate: np.ndarray, lower: np.ndarray, n: int) -> tuple:
+    """The places of the ``n`` smallest estimates, the first of equal ones, and their values."""
+    last = min(n, len(estimate)) - 1
+    near = np.flatnonzero(~(estimate > np.partition(estimate, last)[last]))
+    places = near[np.argsort(estimate[near], stable=True)[:n]]
+    return places, estimate[places]
+
+
+def _within_reach(query: dict, estimate: np.ndarray, lower: np.ndarray) -> tuple:
+    """The places whose ``lower`` bound doesn't rule them out."""
+    return np.flatnonzero(~(lower > np.square(query["reach"]) * (1 + 1e-9))), None
+
+
+def _scan_tile(queries: pa.Table, codes: pa.Table, choose: Callable, confidence: float, seed: int):
+    rows = []
     if len(queries) and len(codes):
-        ids, vectors = codes["vec_id"].to_numpy(), as_matrix(codes["embedding"])
-        points = as_matrix(queries["embedding"])
-        bounds = _estimates(points - as_matrix(queries["centroid"][:1]), codes, confidence, seed)
-        for query_id, point, (estimate, lower) in zip(
-            queries["vec_id"].to_pylist(), points, bounds, strict=True
-        ):
-            # The likeliest few, measured exactly, say how near the others would have to be.
-            likely = np.argpartition(estimate, min(3 * k, len(ids) - 1))[: 3 * k + 1]
-            likely = likely[ids[likely] != query_id]
-            squares = np.sort(np.square(vectors[likely] - point).sum(axis=1))
-            chosen = ~(lower > squares[:k].max(initial=0) * (1 + 1e-9)) & (ids != query_id)
-            chosen[likely] = True
-            distances = np.sqrt(np.square(vectors[chosen] - point).sum(axis=1))
-            best = np.lexsort((ids[chosen], distances))[:k]
-            found.append((np.full(len(best), query_id), ids[chosen][best], distances[best]))
+        codes = codes.sort_by("vec_id")
+        ids = codes["vec_id"].to_numpy()
+        bounds = _estimates(as_matrix(queries["residual"]), codes, confidence, seed)
+        for query, bound in zip(queries.drop_columns("residual").to_pylist(), bounds, strict=True):
+            others = ids != query["query_id"]
+            if not others.any():
+                continue
+            places, estimates = choose(query, *(values[others] for values in bound))
+            if len(places):
+                rows.append(query | {"ids": ids[others][places], "estimates": estimates})
+    return pa.Table.from_pylist(rows, _CHOSEN)
+
+
+def _measure(requests: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(requests):
+        block = block.sort_by("vec_id")
+        ids, vectors = block["vec_id"].to_numpy(), as_matrix(block["embedding"])
+        asked = requests["query_id"].to_pylist(), as_matrix(requests["embedding"]), requests["ids"]
+        for query_id, point, wanted in zip(*asked, strict=True):
+            places = np.searchsorted(ids, wanted.values.to_numpy())
+            distances = np.sqrt(np.square(vectors[places] - point).sum(axis=1))
+            best = np.lexsort((places, distances))[:k]
+            found.append((np.full(len(best), query_id), ids[places[best]], distances[best]))
     columns = map(np.concatenate, zip(*found, strict=True))
     return pa.table(list(columns), ["query_id", "vec_id", "score"])
