@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.analytics.play_graph import PlayGraph
+from lampboard.operators.bit_sets import bit_sets, closest_in_tiles
 from lampboard.operators.joins import join_summary, union_all
-from lampboard.operators.ordering import top_per_key
+from lampboard.operators.ordering import top_per_key, with_position
 from lampboard.operators.overlap import (
     LIST_LENGTH,
     SLICE_SIZE,
@@ -54,18 +55,14 @@ def _through_heavy_players(
     kinds = equal_sets(plays, min_shared).toDF("member", "n_heavy", "kind")
     kinds = materialize(kinds.join(boards, "member"), "kinds")
     leaders = kinds.filter(F.col("member") == F.col("kind"))
-    related = _both_ways(shared_groups(plays.join(leaders, "member", "left_semi"), min_shared))
-    related = related.union(leaders.select("kind", "kind", "n_heavy"))
-    entrants = top_per_key(kinds, ["kind"], ["size", "item_hash"], n)
-    entrants = entrants.select("kind", "member", "size", "item_hash")
-    offers = join_summary(
-        related.toDF("kind", "other_kind", "n_shared"),
-        entrants.toDF("other_kind", "other", "other_size", "other_hash"),
-        "other_kind",
-    )
-    weighed = join_summary(kinds.select("kind", "size").distinct(), offers, "kind")
-    closest_first = [F.desc(_jaccard("size", "other_size")), "other_hash"]
-    lists = top_per_key(weighed, ["kind", "size"], closest_first, n)
+    words = bit_sets(plays.join(leaders, "member", "left_semi")).withColumnRenamed("member", "kind")
+    words = materialize(words, "kind-bits")
+    seekers = with_position(kinds.select("kind", "size").distinct(), ["kind", "size"])
+    entrants = with_position(top_per_key(kinds, ["kind"], ["size", "item_hash"], n), ["item_hash"])
+    sides = seekers.join(words, "kind"), entrants.join(words, "kind")
+    lists = closest_in_tiles(*sides, min_shared, n)
+    others = entrants.select("position", "member").toDF("other_position", "other")
+    lists = lists.join(seekers, "position").join(others, "other_position")
     return join_summary(kinds, lists, ["kind", "size"]).select("member", "other", "n_shared")
 
 
@@ -75,8 +72,8 @@ def similar_boards(
     """For each board, the boards whose audiences are most like its own. Exact.
 
     Ties go to the smaller hash, so of any number of copies only the first few can make a list: one
-    more than it has places, since a board doesn't list itself. The boards of a player who has more
-    than ``heavy_above`` are never paired up, which changes no result. No pairs are stored.
+    more than it has places, since a board doesn't list itself. Players with more boards than
+    ``heavy_above`` are compared as bit sets, which changes no result. Only short lists are stored.
     """
     n, plays = per_board + 1, graph.plays.toDF("member", "group")
     sets = equal_sets(plays, min_shared).join(graph.boards.toDF("member", "item_hash"), "member")
@@ -176,18 +173,18 @@ def similar_players(
     threshold: float = 0.7,
     min_boards: int = 20,
     miss_rate: float = 0.01,
-    shape: tuple[int, int] | None = None,
+    tuned_for: int = 100_000,
 ) -> DataFrame:
     """Pairs of accounts whose sets of boards have a Jaccard similarity of at least ``threshold``.
 
     Every pair is measured exactly. One right at the threshold is missed at ``miss_rate``, a closer
-    one more rarely and one with equal sets never. By default the ``minhash_shape`` follows the
-    number of accounts, so new accounts can change which pairs are missed; a fixed ``shape`` can't.
+    one more rarely and one with equal sets never. The ``minhash_shape`` is the cheapest for about
+    ``tuned_for`` accounts. It doesn't follow the data, so other accounts never decide on a pair.
     """
     plays = graph.plays.select("player_id", "board").toDF("member", "board")
     sets = materialize(equal_sets(plays.toDF("member", "group"), min_boards), "player-sets")
     sizes = _originals(sets)
-    shape = shape or minhash_shape(sizes.count(), threshold, miss_rate)
+    shape = minhash_shape(tuned_for, threshold, miss_rate)
     others = _similar_sets(plays.join(sizes, "member", "left_semi"), sizes, threshold, shape)
     copies = sets.filter(F.col("member") != F.col("original"))
     own_copies = copies.select("original", "original", "size", F.lit(1.0))
