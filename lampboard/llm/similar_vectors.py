@@ -5,6 +5,9 @@ axes into blocks: a pair within the budget is within its proportional share in a
 Each block is range-joined on a grid of cells, and the candidates are verified on the original
 vectors. A pair belongs to the first block that admits it, so links are counted once and in place,
 and only counts and spanning trees leave a task.
+
+Grids cost a copy of each vector per block, and more for every cell within its reach. A label that
+fills only a few cells does without them: its vectors meet once, and all blocks are joined there.
 """
 
 import math
@@ -32,6 +35,7 @@ _ROWS_AT_ONCE = 256
 _ROWS_PER_SWEEP = 64
 _PAIRS_AT_ONCE = 4_096
 _CELL = ["space", "block", "cell"]
+_ALL_BLOCKS = -1
 
 
 def similar_vector_groups(
@@ -39,7 +43,7 @@ def similar_vector_groups(
     threshold: float,
     within: str | None = None,
     block_axes: int = 8,
-    cell_rows: int = 2_048,
+    cell_rows: int = 8_192,
     seed: int = 0,
 ) -> DataFrame:
     """For each row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -146,10 +150,13 @@ class _PigeonholeJoin:
             for start, length in zip(*stretches(marks), strict=True):
                 rows = batch.slice(start, length)
                 centroid = as_matrix(rows["centroid"][:1])[0]
-                dim = len(centroid)
+                dim, n_cells = len(centroid), rows["n_vectors"][0].as_py() / self.cell_rows
+                if n_cells <= len(self.blocks(dim)) / 2:
+                    yield _in_one_cell(rows)
+                    continue
                 spread = math.sqrt(max(1 - centroid @ centroid, _SLACK) / dim)
                 points = (_unit(_scaled(rows["embedding"])) - centroid) @ rotation_for(dim)
-                n_cuts = max(math.ceil(math.log2(rows["n_vectors"][0].as_py() / self.cell_rows)), 0)
+                n_cuts = max(math.ceil(math.log2(n_cells)), 0)
                 for block, (axes, budget) in enumerate(self.blocks(dim)):
                     row, cell, home = _reachable_cells(points[:, axes], budget, n_cuts, spread)
                     yield pa.record_batch(
@@ -170,15 +177,9 @@ class _PigeonholeJoin:
         vectors = _scaled(tile["embedding"])
         dim, norms = vectors.shape[1], np.linalg.norm(vectors, axis=1)
         points = _unit(vectors) @ rotation(dim, dim, self.seed)
-        *earlier, (axes, budget) = self.blocks(dim)[: block + 1]
         sides = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
         n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for a, b in _pairs_in_range(points[:, axes], *sides, budget):
-            if low == high:
-                a, b = a[a < b], b[a < b]
-            for other_axes, other_budget in earlier:
-                new = np.square(points[a, other_axes] - points[b, other_axes]).sum(1) > other_budget
-                a, b = a[new], b[new]
+        for a, b in self._candidates(points, sides, block, low == high):
             cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
             a, b = a[cosines >= self.threshold], b[cosines >= self.threshold]
             np.add.at(n_links, a, copies[b])
@@ -187,6 +188,33 @@ class _PigeonholeJoin:
         found = pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]})
         return found.filter(n_links > 0)
 
+    def _candidates(
+        self, points: np.ndarray, sides: tuple, block: int, one_part: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs across ``sides`` that ``block``, or any one, is the first to admit."""
+        blocks = self.blocks(points.shape[1])
+        for n in range(len(blocks)) if block == _ALL_BLOCKS else [block]:
+            *earlier, (axes, budget) = blocks[: n + 1]
+            for a, b in _pairs_in_range(points[:, axes], *sides, budget):
+                if one_part:
+                    a, b = a[a < b], b[a < b]
+                for other, other_budget in earlier:
+                    new = np.square(points[a, other] - points[b, other]).sum(1) > other_budget
+                    a, b = a[new], b[new]
+                yield a, b
+
+
+def _in_one_cell(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "space": rows["space"],
+            "block": np.full(len(rows), _ALL_BLOCKS),
+            "cell": np.zeros(len(rows), np.int64),
+            "node": rows["node"],
+            "at_home": np.ones(len(rows), bool),
+        }
+    )
+
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Each vector times a power of two, which changes no cosine and keeps its squares finite."""
