@@ -25,6 +25,7 @@ _PATHS = {
     "manifest": "list of difficulty tables: a CSV file or a .parquet table",
     "directory": "directory of difficulty tables: a JSON file or a .parquet table of pages",
     "hash_map": "stored hash map: a folder of versions, a .json file or a .parquet table",
+    "map_file": "one JSON object from hash to [type, id], or a folder that export-map wrote",
     "work": "folder for the finished stages of this run",
     "releases": "output folder of the build command",
     "package": "folder that the package command printed, or a copy of it",
@@ -107,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (build, bootstrap):
         _add_renaming(command, "--payload-key", "a column's key in downloaded tables")
     add(commands.merge_maps, "landing", "hash_map", "work")
+    add(commands.import_map, "map_file", "hash_map", "work")
     export_map = add(commands.export_map, "hash_map", "output")
     export_map.add_argument("--single-file", action="store_true", help="write one JSON object")
 

@@ -81,6 +81,13 @@ def merge_maps(spark: SparkSession, args: Namespace) -> None:
     print(stored.location())
 
 
+def import_map(spark: SparkSession, args: Namespace) -> None:
+    """Upsert another collector's map file into the hash map."""
+    stored = StoredMap.at(spark, args.hash_map)
+    map_jobs.merge_file(args.map_file, WorkFolder(spark, args.work), stored)
+    print(stored.location())
+
+
 def export_map(spark: SparkSession, args: Namespace) -> None:
     """Write the hash map as JSON, for handing it to another collector."""
     output = StoredMap(spark, args.output)

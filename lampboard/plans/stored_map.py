@@ -20,8 +20,8 @@ class StoredMap(Versions):
     """A folder of map versions, as Parquet or in the JSON exchange form.
 
     Until the first version is stored, the map is ``seed``, or empty without one. A seed is a JSON
-    file, a Parquet table or another folder of versions. A JSON map is replaced by one in JSON, and
-    any other by Parquet.
+    file, a Parquet table or another folder of versions. A JSON map is replaced by one in the same
+    form, a single file or parts, and any other by Parquet.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: str | None = None):
@@ -65,8 +65,11 @@ class StoredMap(Versions):
 
     def write(self, entries: DataFrame, version: str) -> None:
         """Write one row per hash into a ``version`` that ``new`` has handed out."""
-        if (self.location() or _PARQUET).endswith((_PARQUET, _AS_PARTS)):
+        location = self.location() or _PARQUET
+        if location.endswith((_PARQUET, _AS_PARTS)):
             entries.select(*HASH_MAP.names).write.parquet(files.join(version, _AS_PARQUET))
+        elif files.is_file(self.spark, location):
+            write_map_file(entries, files.join(version, _AS_JSON))
         else:
             write_map_json(entries, files.join(version, _AS_JSON))
 

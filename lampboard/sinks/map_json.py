@@ -10,10 +10,9 @@ from lampboard.operators.hash_map import MAP_ORDER
 from lampboard.operators.ordering import with_position
 from lampboard.schemas import ITEM_KEY
 from lampboard.sinks.single_file import write_single_file
-from lampboard.sources.map_documents import parse_map_documents, read_map_documents
+from lampboard.sources.map_documents import parse_map_file
 from lampboard.sources.parsing import unreadable_rows
 from lampboard.storage import files
-from lampboard.storage.scratch import materialize
 
 ENTRIES_PER_OBJECT = 50_000
 
@@ -62,9 +61,9 @@ def read_map_json(spark: SparkSession, path: str) -> DataFrame:
 
     Damage raises ``MapFormatError``: a job that went on would store the map without those entries.
     """
-    parsed = materialize(parse_map_documents(read_map_documents(spark, path)), "map-entries")
-    faults = unreadable_rows(parsed, "doc_ord", "pos").orderBy("doc_ord", "pos")
-    if fault := faults.select("pos", F.left("raw", F.lit(200))).first():
+    parsed = parse_map_file(spark, path)
+    fault = unreadable_rows(parsed, "pos").select("pos", F.left("raw", F.lit(200))).first()
+    if fault:
         what = "is not a JSON object" if fault.pos is None else "has an invalid entry"
         raise MapFormatError(f"{path} {what}: {fault[1]!r}")
-    return parsed.select((F.col("doc_ord") + F.col("pos")).alias("ord"), "item_hash", *ITEM_KEY)
+    return parsed.select(F.col("pos").alias("ord"), "item_hash", *ITEM_KEY)

@@ -71,7 +71,8 @@ def block_bytes(spark, monkeypatch):
                 return materialize(frame, label)
 
         monkeypatch.setattr("lampboard.sources.blocks.materialize", store)
-        monkeypatch.setattr("lampboard.sinks.csv_tables.size_setting", lambda *_: size)
+        for reader in ("sinks.csv_tables", "sources.map_documents"):
+            monkeypatch.setattr(f"lampboard.{reader}.size_setting", lambda *_: size)
 
     return change
 

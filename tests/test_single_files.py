@@ -24,6 +24,7 @@ from lampboard.sinks.single_file import write_single_file
 from lampboard.sources import json_objects
 from lampboard.sources.blocks import read_pieces
 from lampboard.storage import files
+from lampboard.storage.work_folder import WorkFolder
 from tests.helpers import bag, final_plan, land, stated_result, tuples
 from tests.test_sinks import AWKWARD_TEXTS
 
@@ -50,9 +51,10 @@ def test_one_json_object_is_read_by_many_tasks(
 ):
     entries, path = awkward_map(n_entries), tmp_path / "map [1].json"
     path.write_text(json.dumps(entries, **options), encoding="utf-8-sig")
+    expected = [(n, key, *item) for n, (key, item) in enumerate(entries.items())]
+    assert tuples(read_map_json(spark, str(path))) == expected
     block_bytes(n_bytes)
     assert read_pieces(spark, [str(path)], ",").select("block").distinct().count() > 15
-    expected = [(n, key, *item) for n, (key, item) in enumerate(entries.items())]
     assert tuples(read_map_json(spark, str(path))) == expected
 
 
@@ -215,3 +217,21 @@ def test_a_map_is_exported_as_a_single_file(spark, tmp_path):
     assert main(["export-map", *paths, "--single-file"]) == 0
     written = json.loads(Path(StoredMap(spark, paths[1]).location()).read_text())
     assert list(written.items()) == [("b", ["bms", "1"]), ("a", ["bms", "2"])]
+
+
+def test_a_map_file_is_imported_wholly_or_not_at_all_and_stays_a_file(spark, block_bytes, tmp_path):
+    block_bytes(10_000)
+    theirs = json.dumps({f"h{n}": ["bms", n] for n in range(2_500)})[:-1]
+    theirs += ', "short": ["bms"], "h0": ["course", "7"]}'
+    (tmp_path / "map.json").write_text('{"h1": ["bms", "0"]}')
+    paths = [str(tmp_path / name) for name in ("theirs.json", "map.json", "work")]
+    merged = [("h1", ["bms", "1"]), ("h0", ["course", "7"])]
+    merged += [(f"h{n}", ["bms", str(n)]) for n in range(2, 2_500)]
+    untouched = [("h1", ["bms", "0"])]
+    for text, entries, pos in ((theirs[:-1], untouched, None), (theirs, merged, 2_500)):
+        Path(paths[0]).write_text(text)
+        assert main(["import-map", *paths]) == 0
+        stored = Path(StoredMap.at(spark, paths[1]).location()).read_text()
+        assert list(json.loads(stored).items()) == entries
+        quarantine = WorkFolder(spark, paths[2]).table("quarantined_entries").read()
+        assert tuples(quarantine.select("pos")) == [(pos,)]
