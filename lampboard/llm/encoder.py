@@ -2,6 +2,7 @@
 
 import json
 import string
+from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,24 +20,31 @@ _VISIBLE = range(0x21, 0x7F)
 _SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 
 
+@dataclass(frozen=True)
 class Encoder:
-    """The tokenizer in the file ``path``, which adds no token but ``end_id`` after each text.
+    """A tokenizer that adds no token but ``end_id`` after each text.
 
-    Special tokens in a text are recognised, and nothing is truncated or padded. Broadcast it, and
-    each worker remembers its words from one task to the next.
+    Special tokens in a text are recognised, and nothing is truncated or padded. Broadcast its
+    fields, and each worker keeps its ``known`` words from one task to the next.
     """
 
-    def __init__(self, path: str, end_id: int):
+    tokenizer: Tokenizer
+    end_id: int
+    unit: np.dtype
+    cut_before: np.ndarray
+    cut_between: np.ndarray
+    known: dict[bytes, bytes]
+
+    @classmethod
+    def from_file(cls, path: str, end_id: int) -> "Encoder":
+        """The encoder of a ``tokenizers`` file."""
         if not 0 <= end_id < 2**31:
             raise ValueError(f"{end_id} can't be the id of a token.")
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         definition |= {"truncation": None, "padding": None}
-        self._tokenizer = Tokenizer.from_str(json.dumps(definition))
-        last_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self.unit = np.dtype("<u2" if last_id < 2**16 else "<u4")
-        self._end_id = end_id
-        self._cut_before, self._cut_between = _safe_cuts(definition)
-        self._known: dict[bytes, bytes] = {}
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
+        unit = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        return cls(tokenizer, end_id, unit, *_safe_cuts(definition), known={})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of ``texts``, in the type ``unit``. A null text has only the end id."""
@@ -47,7 +55,7 @@ class Encoder:
         parts = pa.array(self._look_up(distinct), pa.binary())
         _, offsets, data = parts.take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int32)[bounds] // self.unit.itemsize
-        ids = np.insert(np.frombuffer(data, self.unit, bounds[-1]), bounds[1:], self._end_id)
+        ids = np.insert(np.frombuffer(data, self.unit, bounds[-1]), bounds[1:], self.end_id)
         return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
 
     def _split(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -56,8 +64,8 @@ class Encoder:
         origins = np.cumsum([0, *map(len, texts)])
         pairs = np.ndarray(len(data) - 1, ">u2", data, strides=(1,))
         is_cut = np.zeros(len(data), bool)
-        is_cut[:-1] = self._cut_before.take(pairs)
-        is_cut[1:] |= self._cut_between.take(pairs)
+        is_cut[:-1] = self.cut_before.take(pairs)
+        is_cut[1:] |= self.cut_between.take(pairs)
         is_cut[origins] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -66,18 +74,18 @@ class Encoder:
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of each of the distinct ``words``."""
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        parts = list(map(self._known.get, words))
+        if len(self.known) > _MAX_KNOWN_WORDS:
+            self.known.clear()
+        parts = list(map(self.known.get, words))
         new = [n for n, part in enumerate(parts) if part is None]
         asked = [words[n].decode(errors="replace") for n in new]
-        tokens = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
+        tokens = self.tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(tokens.ids, self.unit).tobytes()
         bounds = np.searchsorted(tokens.word_ids, np.arange(len(new) + 1)) * self.unit.itemsize
         for n, (start, end) in zip(new, pairwise(bounds.tolist()), strict=True):
             parts[n] = ids[start:end]
             if len(words[n]) <= _MAX_KNOWN_BYTES:
-                self._known[words[n]] = parts[n]
+                self.known[words[n]] = parts[n]
         return parts
 
 

@@ -28,7 +28,7 @@ from lampboard.llm.frames import KEY, Scratch, annotate, document_key, prepare,
 from lampboard.llm.words import small_batches, utf8
 from lampboard.operators.ordering import with_position
 
-# The histograms come to the driver and the gains are broadcast, at eight bytes a bucket.
+# The histograms are collected and the gains broadcast, at eight bytes a bucket.
 MAX_BUCKETS = 2**22
 
 # All of ASCII but digits and small letters.

@@ -65,15 +65,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, layout:
     """
     spark = docs.sparkSession
     prepare(spark)
-    encoder = spark.sparkContext.broadcast(Encoder(tokenizer_path, layout.end_id))
+    # Only the fields, since a worker without this package could not load the class from there.
+    shared = spark.sparkContext.broadcast(vars(Encoder.from_file(tokenizer_path, layout.end_id)))
     texts = docs.select(F.col("doc_id").cast("long"), "text").orderBy(*document_key())
-    filled = partial(_fill_files, encoder=encoder, layout=layout)
+    filled = partial(_fill_files, shared=shared, layout=layout)
     streams = texts.mapInArrow(filled, "part string, until string, value binary")
     writer = streams.withColumn("value", F.col("value").cast("string")).write
     with freeing_shuffles(spark):
         # The writer ends each value with a separator, which is made the stream's own last byte.
         writer.partitionBy("part", "until").text(folder, compression="none", lineSep="\0")
-    encoder.destroy()
+    shared.destroy()
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
@@ -120,14 +121,14 @@ class TokenSequences(Sequence):
 
 
 def _fill_files(
-    batches: Iterator[pa.RecordBatch], encoder: Broadcast, layout: Layout
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, layout: Layout
 ) -> Iterator[pa.RecordBatch]:
     """One row per file of a sorted range: its folder, and its bytes but for the last."""
 
     def shares() -> Iterator[tuple[int, int, pa.RecordBatch]]:
-        until = 0
+        encoder, until = Encoder(**shared.value), 0
         for batch in batches:
-            ids = encoder.value.encode(batch["text"])
+            ids = encoder.encode(batch["text"])
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
             bounds = until + ids.offsets.to_numpy().astype(np.int64)
             numbers, until = bounds[:-1] // layout.tokens_per_file, bounds[-1]

@@ -47,7 +47,7 @@ def folder(spark, many_partitions, path, tmp_path):
 def test_remembered_words_encode_like_whole_texts(tokenizer_dir, monkeypatch, name, end_id):
     monkeypatch.setattr("lampboard.llm.encoder._MAX_KNOWN_WORDS", 300)
     file = str(tokenizer_dir / name)
-    encoder, library = Encoder(file, end_id), Tokenizer.from_file(file)
+    encoder, library = Encoder.from_file(file, end_id), Tokenizer.from_file(file)
     text = strategies.lists(strategies.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
