@@ -103,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--delivery", type=int, action="append", help="apply only this batch_no")
 
     add(commands.update_map, "parameters")
+    add(commands.new_hashes, "parameters", "output")
     bootstrap = add(commands.bootstrap_map, "landing", "directory", "work", "output")
     bootstrap.add_argument("--marker", default=DEFAULT_HOST_MARKER, help="text that selects a URL")
     for command in (build, bootstrap):

@@ -5,7 +5,9 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from lampboard.errors import InputError
+from lampboard.operators.hash_map import listed_hashes, unknown_hashes
 from lampboard.plans import map_jobs, record_archive, warehouse
+from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection
 from lampboard.plans.package import Package, package_release
 from lampboard.plans.refresh import refresh_warehouse
@@ -15,6 +17,7 @@ from lampboard.plans.warehouse import Release
 from lampboard.quality import feeds
 from lampboard.quality.warehouse import release_changes
 from lampboard.queries.registry import all_queries
+from lampboard.sinks.hash_lists import write_hash_file
 from lampboard.sources.directory import read_directory
 from lampboard.sources.landing import Landing
 from lampboard.sources.manifest import read_manifest
@@ -59,13 +62,22 @@ def update_map(spark: SparkSession, args: Namespace) -> None:
     print(StoredMap.at(spark, settings.hash_map).location())
 
 
+def new_hashes(spark: SparkSession, args: Namespace) -> None:
+    """Write the listed tables' unknown hashes as one JSON array, for a collector to look up."""
+    plan = CatalogPlan(spark, RunSettings.from_file(args.parameters))
+    with Versions(spark, args.output).new(".json") as path:
+        write_hash_file(unknown_hashes(listed_hashes(plan.catalog), plan.stored_entries), path)
+    print(path)
+
+
 def bootstrap_map(spark: SparkSession, args: Namespace) -> None:
     """Make a first hash map from a directory of difficulty tables."""
-    output = StoredMap.at(spark, args.output)
+    output, work = StoredMap.at(spark, args.output), WorkFolder(spark, args.work)
+    origin = {"directory": args.directory}
     map_jobs.bootstrap_map(
-        read_directory(spark, args.directory),
+        work.stage("pages", lambda: read_directory(spark, args.directory), origin),
         Landing(spark, args.landing).raw_rows("remote_rows"),
-        WorkFolder(spark, args.work),
+        work,
         output,
         args.marker,
         dict(args.payload_key),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lampboard.sinks.single_file import write_json_file
+from lampboard.sources.json_files import ARRAY, read_json_file
 from lampboard.storage import files
 
 HASHES_PER_ARRAY = 10_000
@@ -28,5 +30,19 @@ def write_hash_lists(hashes: DataFrame, folder: str, per_array: int = HASHES_PER
 
 def read_hash_lists(spark: SparkSession, path: str) -> DataFrame:
     """Load the hashes of a file or folder with one JSON array per line."""
-    hashes = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
-    return spark.read.text(files.literal(path)).select(F.explode(hashes).alias("item_hash"))
+    return _hashes_in(spark.read.text(files.literal(path)), "value")
+
+
+def write_hash_file(hashes: DataFrame, path: str) -> None:
+    """Write distinct ``item_hash`` values, sorted, as one array in the new file ``path``."""
+    write_json_file(hashes, path, ARRAY, F.array("item_hash"), ["item_hash"])
+
+
+def read_hash_file(spark: SparkSession, path: str) -> DataFrame:
+    """Load the hashes of a file that is one JSON array, of any size and layout."""
+    return _hashes_in(read_json_file(spark, path, ARRAY), "content")
+
+
+def _hashes_in(arrays: DataFrame, column: str) -> DataFrame:
+    hashes = F.from_json(column, "array<string>", {"mode": "FAILFAST"})
+    return arrays.select(F.explode(hashes).alias("item_hash"))

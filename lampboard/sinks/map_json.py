@@ -9,7 +9,8 @@ from lampboard.errors import MapFormatError
 from lampboard.operators.hash_map import MAP_ORDER
 from lampboard.operators.ordering import with_position
 from lampboard.schemas import ITEM_KEY
-from lampboard.sinks.single_file import write_single_file
+from lampboard.sinks.single_file import write_json_file
+from lampboard.sources.json_files import OBJECT
 from lampboard.sources.map_documents import parse_map_file
 from lampboard.sources.parsing import unreadable_rows
 from lampboard.storage import files
@@ -45,15 +46,9 @@ def write_map_json(
 
 
 def write_map_file(entries: DataFrame, path: str, order: Sequence[str] = MAP_ORDER) -> None:
-    """Write a map with one row per hash, by ``order``, as one object in the new file ``path``.
-
-    Each entry is a line that begins with the comma before it, so no task needs to know another's.
-    """
-    place = F.struct(*dict.fromkeys([*order, "item_hash"]))
-    comma = F.when(place == entries.agg(F.min(place)).scalar(), " ").otherwise(",")
-    alone = F.to_json(F.create_map("item_hash", F.array(*ITEM_KEY)))
-    line = F.concat(comma, F.regexp_replace(alone, r"\A\{|\}\z", ""))
-    write_single_file(entries.orderBy(*order, "item_hash").select(line), path, "{\n", "}\n")
+    """Write a map with one row per hash, by ``order``, as one object in the new file ``path``."""
+    entry = F.create_map("item_hash", F.array(*ITEM_KEY))
+    write_json_file(entries, path, OBJECT, entry, list(dict.fromkeys([*order, "item_hash"])))
 
 
 def read_map_json(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lampboard.storage import files
 
@@ -33,5 +35,19 @@ def write_single_file(lines: DataFrame, path: str, head: str = "", tail: str = "
         files.remove(spark, folder)
 
 
+def write_json_file(
+    rows: DataFrame, path: str, brackets: str, alone: Column, order: Sequence[str]
+) -> None:
+    """Write one JSON object or array with a member per row, by an ``order`` that has no ties.
+
+    ``alone`` is a map or an array of just a row's own member. Each member is a line that begins
+    with the comma before it, so no task needs to know what another writes.
+    """
+    place = F.struct(*order)
+    comma = F.when(place == rows.agg(F.min(place)).scalar(), " ").otherwise(",")
+    line = F.concat(comma, F.regexp_replace(F.to_json(alone), r"\A.|.\z", ""))
+    write_single_file(rows.orderBy(*order).select(line), path, *(f"{end}\n" for end in brackets))
+
+
 def _task_and_turn(name: str) -> tuple[int, ...]:
     return tuple(map(int, re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", name).groups()))

@@ -5,19 +5,27 @@ from pyspark.sql import functions as F
 
 from lampboard.functions import json_text
 from lampboard.schemas import LANDED
+from lampboard.sources.json_files import ARRAY, read_json_file
 from lampboard.sources.parsing import with_parsed
 from lampboard.storage import files
+from lampboard.storage.scratch import materialize
 
 DEFAULT_HOST_MARKER = "//tables.example"
 
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:
-    """The pages at ``path``: a landed ``.parquet`` table, or else one page as a JSON file."""
-    path = files.literal(str(path))
+    """The pages at ``path``: a landed ``.parquet`` table, or else one page as a JSON file.
+
+    A large file comes in several rows, each with the position of its ``first_member``. If any is
+    damaged, only that one is given, since a page counts wholly or not at all.
+    """
+    path = str(path)
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LANDED["directory_pages"]).parquet(path)
-    page = spark.read.text(path, wholetext=True)
-    return page.select(F.lit(1).cast("long").alias("page_no"), F.col("value").alias("content"))
+        return spark.read.schema(LANDED["directory_pages"]).parquet(files.literal(path))
+    page = read_json_file(spark, path, ARRAY).withColumn("page_no", F.lit(1).cast("long"))
+    page = materialize(page, "directory")
+    damaged = _descriptors(page).filter(F.col("descriptors").isNull()).select(*page.columns)
+    return page if damaged.isEmpty() else damaged.orderBy("first_member").limit(1)
 
 
 def _descriptors(pages: DataFrame) -> DataFrame:
@@ -31,10 +39,12 @@ def scan_directory(pages: DataFrame, marker: str = DEFAULT_HOST_MARKER) -> DataF
     ``pos`` counts all elements of a page, so it stays the same when a neighbour is damaged.
     """
     url = json_text.as_string(json_text.member(F.col("descriptor"), "url"))
+    first = F.col("first_member") if "first_member" in pages.columns else F.lit(0).cast("long")
     return (
         _descriptors(pages)
-        .select("page_no", F.posexplode("descriptors").alias("pos", "descriptor"))
-        .select("page_no", F.col("pos").cast("long"), url.alias("url"))
+        .select("page_no", first, F.posexplode("descriptors"))
+        .toDF("page_no", "first", "n", "descriptor")
+        .select("page_no", (F.col("first") + F.col("n")).alias("pos"), url.alias("url"))
         .filter(F.col("url").isNotNull())
         .withColumn("selected", F.col("url").contains(marker))
     )

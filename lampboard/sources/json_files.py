@@ -1,4 +1,4 @@
-"""Cutting a file that is one huge JSON object into small objects, without parsing it in one task.
+"""Cutting a file that is one huge JSON object or array into small ones that tasks can parse.
 
 The file is read in pieces between commas. A comma separates two members if it lies outside all
 strings and inside exactly one bracket, which the pieces' quotes and brackets add up to tell.
@@ -7,29 +7,46 @@ strings and inside exactly one bracket, which the pieces' quotes and brackets ad
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from lampboard.functions.csv_text import drop_byte_order_mark
+from lampboard.session import size_setting
 from lampboard.sources.blocks import BLOCK, in_block, in_file, joined, read_pieces, sum_before
 from lampboard.storage import files
 from lampboard.storage.scratch import materialize
 
-MEMBERS_PER_OBJECT = 2_000
+OBJECT, ARRAY = "{}", "[]"
+MEMBERS_PER_PART = 2_000
 # A lost quote or bracket makes one member of all that follows it. No task is given that much.
-MAX_OBJECT_BYTES = 2**26
+MAX_PART_BYTES = 2**26
 
+# Parsing this much in one task is faster than finding out where to cut it.
+_WHOLE_FILE_BYTES = 2**22
 # What a file has beyond its pieces and their commas if it ends in one more comma, for which the
 # reader gives no piece. The reader also skips the three bytes of a byte order mark.
 _TRAILING_COMMA_BYTES = (1, 4)
 
 
-def split_object(
-    spark: SparkSession, path: str, members_per_object: int = MEMBERS_PER_OBJECT
+def read_json_file(spark: SparkSession, path: str, brackets: str) -> DataFrame:
+    """Like ``split_json``, but a small file is left in one part."""
+    task_bytes = min(size_setting(spark, "spark.sql.files.maxPartitionBytes"), _WHOLE_FILE_BYTES)
+    if not 0 < files.size_of(spark, path) <= task_bytes:
+        return split_json(spark, path, brackets)
+    return spark.read.text(files.literal(path), wholetext=True).select(
+        F.lit(0).cast("long").alias("first_member"),
+        drop_byte_order_mark(F.col("value")).alias("content"),
+    )
+
+
+def split_json(
+    spark: SparkSession, path: str, brackets: str, members_per_part: int = MEMBERS_PER_PART
 ) -> DataFrame:
-    """The file ``path`` as ``(first_member, content)``: objects of consecutive members.
+    """The ``OBJECT`` or ``ARRAY`` in ``path`` as ``(first_member, content)``: small ones in a row.
 
-    The file is a valid object if and only if every ``content`` is one. Members that exceed
-    ``MAX_OBJECT_BYTES`` together are taken for damage, and give an invalid excerpt.
+    The file is valid if and only if every ``content`` is. Members that exceed ``MAX_PART_BYTES``
+    together are taken for damage, and give an invalid excerpt.
     """
+    opening, closing = brackets
     pieces = _number_members(read_pieces(spark, [path], ",", step=_step))
-    first = F.col("member") - F.col("member") % members_per_object
+    first = F.col("member") - F.col("member") % members_per_part
     pieces = materialize(pieces.select(first.alias("first_member"), "piece", "text"), "members")
 
     extents = pieces.groupBy("first_member").agg(
@@ -39,7 +56,7 @@ def split_object(
     last, n_bytes = extents.agg(F.max("first_member"), F.sum("n_bytes") - 1).first()
     if last is None:
         return spark.createDataFrame([(0, "")], "first_member long, content string")
-    fits = F.col("n_bytes") <= MAX_OBJECT_BYTES
+    fits = F.col("n_bytes") <= MAX_PART_BYTES
     texts = (
         pieces.join(extents, "first_member")
         .filter(fits | (F.col("piece") == F.col("first_piece")))
@@ -47,15 +64,15 @@ def split_object(
         .agg(joined(",").alias("text"))
     )
     end_of_file = "," if files.size_of(spark, path) - n_bytes in _TRAILING_COMMA_BYTES else ""
-    closing = F.when(F.col("first_member") < last, "}").otherwise(end_of_file)
+    ending = F.when(F.col("first_member") < last, closing).otherwise(end_of_file)
     content = F.concat(
-        F.when(F.col("first_member") > 0, "{").otherwise(""),
+        F.when(F.col("first_member") > 0, opening).otherwise(""),
         "text",
-        F.when(F.col("fits"), closing).otherwise("…"),
+        F.when(F.col("fits"), ending).otherwise("…"),
     )
-    # Nothing beside a comma is an error, but would pass for an empty object once the comma is gone.
-    is_gap = F.lit(last > 0) & content.rlike(r"\A\s*+\{\s*+\}\s*+\z")
-    return texts.select("first_member", F.when(is_gap, "{,}").otherwise(content).alias("content"))
+    # Nothing beside a comma is an error, but would pass for an empty part once the comma is gone.
+    is_gap = F.lit(last > 0) & content.rlike(rf"\A\s*+\{opening}\s*+\{closing}\s*+\z")
+    return texts.select("first_member", F.when(is_gap, ",").otherwise(content).alias("content"))
 
 
 def _step(text: Column) -> Column:

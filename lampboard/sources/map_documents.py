@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampboard.functions import json_text
-from lampboard.functions.csv_text import drop_byte_order_mark
-from lampboard.session import size_setting
-from lampboard.sources.json_objects import split_object
+from lampboard.sources.json_files import OBJECT, read_json_file
 from lampboard.sources.parsing import verdict, with_parsed
 from lampboard.storage import files
 from lampboard.storage.scratch import materialize
 
-# Parsing this much in one task is faster than finding out where to cut it.
-_WHOLE_FILE_BYTES = 2**22
-
 
 def read_map_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON file, or a folder written by ``write_map_json``, as ``(doc_ord, content)``.
@@ -21,14 +16,10 @@ def read_map_documents(spark: SparkSession, path: str) -> DataFrame:
     ``doc_ord`` is the position of an object's first entry in the whole map. A large file is read by
     many tasks and cut into such objects, and it is only valid if all of them are.
     """
-    is_file = files.is_file(spark, path)
-    task_bytes = min(size_setting(spark, "spark.sql.files.maxPartitionBytes"), _WHOLE_FILE_BYTES)
-    if is_file and not 0 < files.size_of(spark, path) <= task_bytes:
-        return split_object(spark, path).toDF("doc_ord", "content")
-    first_entry = F.lit(0) if is_file else F.col("first_entry")
+    if files.is_file(spark, path):
+        return read_json_file(spark, path, OBJECT).toDF("doc_ord", "content")
     return spark.read.text(files.literal(path), wholetext=True).select(
-        first_entry.cast("long").alias("doc_ord"),
-        drop_byte_order_mark(F.col("value")).alias("content"),
+        F.col("first_entry").cast("long").alias("doc_ord"), F.col("value").alias("content")
     )
 
 

@@ -71,7 +71,7 @@ def block_bytes(spark, monkeypatch):
                 return materialize(frame, label)
 
         monkeypatch.setattr("lampboard.sources.blocks.materialize", store)
-        for reader in ("sinks.csv_tables", "sources.map_documents"):
+        for reader in ("sinks.csv_tables", "sources.json_files"):
             monkeypatch.setattr(f"lampboard.{reader}.size_setting", lambda *_: size)
 
     return change

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from lampboard.cli import main
 from lampboard.errors import MapFormatError, SchemaError
 from lampboard.plans import package, warehouse
+from lampboard.plans.settings import RunSettings
 from lampboard.plans.stored_map import StoredMap
 from lampboard.queries.warehouse import package_release
 from lampboard.schemas import HASH_MAP, PUBLISHED
 from lampboard.sinks.csv_tables import read_csv, write_csv_file
+from lampboard.sinks.hash_lists import read_hash_file
 from lampboard.sinks.map_json import read_map_json, write_map_file
 from lampboard.sinks.single_file import write_single_file
-from lampboard.sources import json_objects
 from lampboard.sources.blocks import read_pieces
+from lampboard.sources.directory import read_directory, scan_directory, unreadable_pages
+from lampboard.sources.json_files import OBJECT, split_json
 from lampboard.storage import files
 from lampboard.storage.work_folder import WorkFolder
 from tests.helpers import bag, final_plan, land, stated_result, tuples
@@ -66,7 +69,7 @@ def test_the_small_objects_are_valid_exactly_if_the_file_is(spark, tmp_path):
 
     def members(number: int, text: str) -> list | None:
         (tmp_path / f"{number}.json").write_text(text, encoding="utf-8")
-        parts = tuples(json_objects.split_object(spark, str(tmp_path / f"{number}.json"), 1))
+        parts = tuples(split_json(spark, str(tmp_path / f"{number}.json"), OBJECT, 1))
         try:
             objects = [(n, json.loads(content, object_pairs_hook=tuple)) for n, content in parts]
         except json.JSONDecodeError:
@@ -80,10 +83,10 @@ def test_the_small_objects_are_valid_exactly_if_the_file_is(spark, tmp_path):
 
 
 def test_a_lost_bracket_does_not_bring_the_rest_of_a_file_to_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_objects, "MAX_OBJECT_BYTES", 1_000)
+    monkeypatch.setattr("lampboard.sources.json_files.MAX_PART_BYTES", 1_000)
     path = tmp_path / "map.json"
     path.write_text('{"a":["bms",' + json.dumps({n: ["bms", "1"] for n in range(500)})[1:])
-    assert tuples(json_objects.split_object(spark, str(path), 10)) == [(0, '{"a":["bms"…')]
+    assert tuples(split_json(spark, str(path), OBJECT, 10)) == [(0, '{"a":["bms"…')]
     with pytest.raises(MapFormatError, match="is not a JSON object"):
         read_map_json(spark, str(path))
 
@@ -235,3 +238,25 @@ def test_a_map_file_is_imported_wholly_or_not_at_all_and_stays_a_file(spark, blo
         assert list(json.loads(stored).items()) == entries
         quarantine = WorkFolder(spark, paths[2]).table("quarantined_entries").read()
         assert tuples(quarantine.select("pos")) == [(pos,)]
+
+
+def test_a_large_directory_keeps_its_positions_and_counts_only_whole(spark, block_bytes, tmp_path):
+    block_bytes(20_000)
+    path = tmp_path / "directory.json"
+    path.write_text(json.dumps([{"url": f"u,{n}", "tags": [[1, 2], "]"]} for n in range(4_100)]))
+    found = scan_directory(read_directory(spark, path)).select("page_no", "pos", "url")
+    assert tuples(found) == [(1, n, f"u,{n}") for n in range(4_100)]
+    path.write_text(path.read_text().replace('"u,3000"', "u"))
+    page = read_directory(spark, path)
+    assert (scan_directory(page).count(), unreadable_pages(page).count()) == (0, 1)
+
+
+def test_new_hashes_are_handed_over_as_one_array(spark, block_bytes, tiny_dir, tmp_path):
+    settings = RunSettings.ad_hoc(spark, tiny_dir)
+    (tmp_path / "parameters.json").write_text(json.dumps(vars(settings)))
+    assert main(["new-hashes", str(tmp_path / "parameters.json"), str(tmp_path / "orders")]) == 0
+    expected = sorted(stated_result("new_hashes", tiny_dir)["item_hash"].to_pylist())
+    path = tmp_path / "orders" / "000001.json"
+    assert json.loads(path.read_text()) == expected
+    block_bytes(100)
+    assert [item_hash for (item_hash,) in tuples(read_hash_file(spark, str(path)))] == expected
