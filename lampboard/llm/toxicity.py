@@ -207,7 +207,8 @@ def _steps(examples: DataFrame, n_shards: int, rule: Ftrl, start: Broadcast) ->
 
     shards = examples.repartitionById(n_shards, F.pmod("lot", F.lit(n_shards)).cast("int"))
     steps = shards.sortWithinPartitions("lot").mapInArrow(learn, "at long, z long, squares long")
-    return steps.groupBy("at").sum("z", "squares")
+    totals = (F.sum(name).cast("float").alias(name) for name in ("z", "squares"))
+    return steps.groupBy(F.col("at").cast("int")).agg(*totals)
 
 
 def _logistic(margin):
