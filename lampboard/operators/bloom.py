@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.storage.scratch import materialize
+
 # Lets about one in two hundred absent keys pass.
 BITS_PER_KEY = 16
 # Every task holds the filter, so it never exceeds 32 MB. More keys only make it less selective.
@@ -19,6 +21,11 @@ _BITS_SET = 4
 _WORDS_PER_PAGE = 2**12
 
 
+def has_room_for(n_keys: int) -> bool:
+    """Whether one filter holds ``n_keys`` without becoming less selective."""
+    return n_keys * BITS_PER_KEY <= 64 * MAX_WORDS
+
+
 def bloom_filter(keys: DataFrame, n_keys: int) -> DataFrame:
     """The filter of about ``n_keys`` rows ``keys``, as one row that can be stored."""
     n_words = min(n_keys * BITS_PER_KEY // 64 + 1, MAX_WORDS)
@@ -43,6 +50,11 @@ def may_contain(stored_filter: DataFrame, *columns: str) -> Column:
     return _bits(digest).bitwiseAND(F.bitwise_not(word)) == 0
 
 
+def likely_among(keys: DataFrame) -> Column:
+    """``may_contain`` for a new filter of the stored ``keys``, on columns of the same names."""
+    return may_contain(materialize(bloom_filter(keys, keys.count()), "filter"), *keys.columns)
+
+
 def _word(digest: Column, n_words: int) -> Column:
     return (F.shiftrightunsigned(digest, 6 * _BITS_SET) % n_words).cast("int")
 
