@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lampboard.operators.joins import filter_by_keys, union_all
+from lampboard.operators.key_sets import KeySet
 from lampboard.operators.rankings import latest_fetches
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.fetch_list import FetchList
 from lampboard.schemas import FEEDS, ITEM_KEY, MARKERS, RANKINGS
 from lampboard.sources.landing import BYTES_PER_BATCH, Landing
 from lampboard.storage.growing import GrowingTable
-from lampboard.storage.scratch import materialize
 from lampboard.storage.work_folder import WorkFolder
 
 
@@ -34,6 +34,7 @@ class Collection:
     first lot holds until one that was stored by ``replace`` follows.
 
     All lots share one table of rows and one of markers, so plans don't grow with their number.
+    A lot whose items have all been replaced is no longer opened.
     """
 
     def __init__(self, work: WorkFolder):
@@ -78,10 +79,11 @@ class Collection:
         if lots := self.lots():
             valid = F.max_by("lot", "precedence").alias("lot")
             marks = _read(self._markers, lots).groupBy(*ITEM_KEY).agg(valid)
-            finished = materialize(filter_by_keys(marks, items.select(*ITEM_KEY)), "finished")
-            reused = filter_by_keys(_read(self._rows, lots), finished)
-            parts.append(reused.withColumn("origin", F.lit("cache")))
-            items = filter_by_keys(items, finished.drop("lot"), "left_anti")
+            finished = KeySet(filter_by_keys(marks, items.select(*ITEM_KEY)), "finished")
+            in_use = {row.lot for row in finished.table.select("lot").distinct().collect()}
+            stored = _read(self._rows, (lot for lot in lots if int(lot, 16) in in_use))
+            parts.append(finished.rows_inside(stored).withColumn("origin", F.lit("cache")))
+            items = filter_by_keys(items, finished.table.drop("lot"), "left_anti")
         if not lots or not items.isEmpty():
             fresh = _read(self._rows, [self._collect(plan, items, len(lots))])
             parts.append(fresh.withColumn("origin", F.lit("feed")))

@@ -1,7 +1,8 @@
 """The fetches that a run collects, prepared for being joined with the feeds at any size.
 
 A short list is broadcast, and the feeds aren't shuffled at all. For a long one, a Bloom filter
-drops the rows of other fetches as they are read, so that only wanted rows are shuffled.
+drops the rows of other fetches as they are read, so that only wanted rows are shuffled. If the list
+would overfill that filter, each batch of a feed gets one for just its own fetches.
 """
 
 import math
@@ -10,12 +11,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.operators.bloom import bloom_filter, may_contain
+from lampboard.operators.bloom import bloom_filter, has_room_for, likely_among, may_contain
+from lampboard.operators.key_sets import fits_broadcast
 from lampboard.operators.rankings import FETCH, rows_of_fetches
 from lampboard.schemas import ITEM_KEY
-from lampboard.session import MAX_PARTITIONS, size_setting
-from lampboard.storage import files
+from lampboard.session import MAX_PARTITIONS
 from lampboard.storage.buckets import BucketedTable
+from lampboard.storage.scratch import materialize
 from lampboard.storage.work_folder import WorkFolder
 
 # A board is cut into slices so small that this many of them fill an average bucket.
@@ -45,25 +47,28 @@ class FetchList:
         if self._is_short:
             return self.rows_in(batch)
         buckets, large = self._dealt(n_batches)
+        if n_batches == 1 or has_room_for(self._n_fetches):
+            likely = self._likely
+        else:
+            present = _sliced(batch.select(*FETCH).distinct(), large, F.xxhash64(*FETCH))
+            own = present.join(buckets, _SLICED_FETCH).select(*FETCH)
+            likely = likely_among(materialize(own, "batch-fetches"))
         # The task tells copies of one row apart, and the player the rows of one task.
         lot = F.xxhash64("player_id", F.spark_partition_id())
-        sliced = (
-            batch.filter(self._likely)
-            .join(F.broadcast(large), FETCH, "left")
-            .withColumn("slice", F.zeroifnull(F.pmod(lot, "n_slices")))
-            .drop("n_slices")
-        )
-        return rows_of_fetches(buckets, sliced, _SLICED_FETCH)
+        return rows_of_fetches(buckets, _sliced(batch.filter(likely), large, lot), _SLICED_FETCH)
 
     @cached_property
     def _is_short(self) -> bool:
-        stored = files.size_of(self._spark, self._stages.table("fetches").require_current())
-        return stored <= size_setting(self._spark, "spark.sql.autoBroadcastJoinThreshold")
+        return fits_broadcast(self._spark, self._stages.table("fetches").require_current())
+
+    @cached_property
+    def _n_fetches(self) -> int:
+        return self._landed.count()
 
     @cached_property
     def _likely(self) -> Column:
         keys = self._landed.select(*FETCH)
-        stored = self._stages.stage("filter", lambda: bloom_filter(keys, keys.count()))
+        stored = self._stages.stage("filter", lambda: bloom_filter(keys, self._n_fetches))
         return may_contain(stored, *FETCH)
 
     def _dealt(self, n_batches: int) -> tuple[DataFrame, DataFrame]:
@@ -84,3 +89,9 @@ class FetchList:
             rows = self._landed.join(large, FETCH, "left").withColumn("slice", F.explode(slices))
             table.replace(rows.select(*_SLICED_FETCH, *ITEM_KEY), _SLICED_FETCH, n_buckets)
         return table.read(), large
+
+
+def _sliced(rows: DataFrame, large: DataFrame, lot: Column) -> DataFrame:
+    """Add the ``slice`` of its fetch to which each row falls by ``lot``."""
+    sized = rows.join(F.broadcast(large), FETCH, "left")
+    return sized.withColumn("slice", F.zeroifnull(F.pmod(lot, "n_slices"))).drop("n_slices")

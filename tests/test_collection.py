@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lampboard.operators import bloom
-from lampboard.operators.rankings import latest_fetches, rows_of_fetches
+from lampboard.operators.rankings import FETCH, latest_fetches, rows_of_fetches
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection
 from lampboard.plans.fetch_list import FetchList
@@ -102,6 +102,30 @@ def test_a_batch_shuffles_only_its_wanted_rows_and_never_the_list(
     assert {path.name for path in Path(stages.folder).glob("*/*.done")} == {"000001.done"}
 
 
+def test_a_list_that_overfills_one_filter_gets_one_per_batch(
+    spark, no_broadcasts, monkeypatch, feed, fetches
+):
+    n_passing = []
+
+    def counting(keys):
+        likely = bloom.likely_among(keys)
+        n_passing.append(batch.filter(likely).count())
+        return likely
+
+    monkeypatch.setattr(bloom, "MAX_WORDS", 12)
+    monkeypatch.setattr("lampboard.plans.fetch_list.likely_among", counting)
+    batch = feed.filter("int(board_id) < 100")
+    rows = FetchList(WorkFolder.fresh(spark), fetches).rows_in_batch(batch, n_batches=10)
+    expected = bag(rows_of_fetches(fetches, batch))
+    assert bag(rows) == expected
+    assert final_plan(rows).count("Exchange hashpartitioning") == 1
+
+    n_unwanted = batch.count() - expected.total()
+    by_one_filter = batch.filter(bloom.likely_among(fetches.select(*FETCH))).count()
+    assert n_passing[0] - expected.total() < n_unwanted / 20
+    assert by_one_filter - expected.total() > n_unwanted / 2
+
+
 def test_a_hot_board_is_spread_over_the_buckets(spark, no_broadcasts, feed, fetches):
     rows = FetchList(WorkFolder.fresh(spark), fetches).rows_in_batch(feed, n_batches=1)
     loads = bag(rows.select(F.spark_partition_id()))
@@ -151,6 +175,22 @@ def test_two_hundred_lots_are_one_scan(spark, spark_settings, tmp_path):
     assert collection.deliveries() == set(range(200))
 
 
+def test_replaced_rows_are_left_out_and_a_wholly_replaced_lot_is_not_opened(
+    spark, no_broadcasts, tmp_path
+):
+    collection = Collection(WorkFolder(spark, tmp_path))
+    for turn, numbers in enumerate([range(100), range(300), range(0, 300, 3)]):
+        records = [("bms", str(n), 1, "p", 3, turn, 0, 0, 9) for n in numbers]
+        rows = spark.createDataFrame(records * 2, RANKINGS)
+        collection.replace(rows, rows.select(*ITEM_KEY).distinct(), [turn])
+    # The damage is made up: a reader that opened these files would fail.
+    for file in tmp_path.glob("leaderboards/rows/piece=000001-*/part-*"):
+        file.write_text("damaged")
+    items = spark.range(250).selectExpr("'bms' item_type", "string(id) item_id")
+    current = collection.complete(SimpleNamespace(items=items)).select("item_id", "pg")
+    assert bag(current) == {(str(n), 1 if n % 3 else 2): 2 for n in range(250)}
+
+
 def test_a_lot_without_markers_counts_for_nothing(spark, tmp_path):
     rows = spark.createDataFrame([("bms", "0", 1, "p", 3, 0, 0, 0, 9)], RANKINGS)
     items, collection = rows.select(*ITEM_KEY), Collection(WorkFolder(spark, tmp_path))
