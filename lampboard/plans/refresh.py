@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from lampboard.analytics.fetches import judge_fetches
 from lampboard.operators.joins import found_in, prune_scan, union_all
-from lampboard.operators.rankings import BOARD, FETCH, latest_fetches, rows_of_fetches, union_feeds
+from lampboard.operators.key_sets import KeySet
+from lampboard.operators.rankings import BOARD, FETCH, latest_fetches, union_feeds
 from lampboard.plans.catalog import CatalogPlan
 from lampboard.plans.collection import Collection
+from lampboard.plans.fetch_list import FetchList
 from lampboard.plans.settings import RunSettings
 from lampboard.plans.star import Star
 from lampboard.plans.warehouse import Release, publish
 from lampboard.schemas import INCOMING
 from lampboard.storage.scratch import materialize
+from lampboard.storage.work_folder import WorkFolder
 
 log = logging.getLogger(__name__)
 
@@ -43,21 +46,21 @@ def refresh_warehouse(
 
 
 def _apply(plan: CatalogPlan, collection: Collection, new: set[int], applied: set[int]) -> None:
-    boards = materialize(_incoming(plan, new).select(*BOARD).distinct(), "touched-boards")
-    incoming = _incoming(plan, applied | new).join(boards, BOARD)
-    earlier = prune_scan(plan.feed, boards, "board_id").join(boards, BOARD)
+    boards = KeySet(_incoming(plan, new).select(*BOARD).dropna().distinct(), "touched-boards")
+    incoming = boards.rows_inside(_incoming(plan, applied | new))
+    earlier = boards.rows_inside(prune_scan(plan.feed, boards.table, "board_id"))
     history = materialize(earlier, "earlier-fetches").unionByName(incoming)
     judged = materialize(judge_fetches(history, plan.settings.least_percent), "judged-fetches")
 
     quarantine = plan.work.table("cut_off_rows")
     held_back = found_in(incoming, judged.filter("cut_off"), *FETCH)
     if quarantine.current():
-        held_back = held_back.unionByName(quarantine.read().join(boards, BOARD, "left_anti"))
+        held_back = held_back.unionByName(boards.rows_outside(quarantine.read()))
     quarantine.replace(held_back)
 
     fetches = latest_fetches(plan.items, judged.filter(~F.col("cut_off")))
-    fetches = materialize(fetches.dropna(subset="fetched_at"), "fetches")
-    collection.replace(rows_of_fetches(fetches, history), fetches, new)
+    wanted = FetchList(WorkFolder.fresh(plan.work.spark), fetches.dropna(subset="fetched_at"))
+    collection.replace(wanted.rows_in(history), wanted.fetches, new)
 
 
 def _incoming(plan: CatalogPlan, deliveries: set[int]) -> DataFrame:
