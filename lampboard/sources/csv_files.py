@@ -16,6 +16,7 @@ from lampboard.functions.csv_text import (
     field_named,
     is_record,
 )
+from lampboard.operators.key_sets import KeySet
 from lampboard.schemas import LANDED
 from lampboard.sources.blocks import BLOCK, in_block, in_file, joined, read_pieces, sum_before
 from lampboard.sources.parsing import verdict, with_parsed
@@ -25,6 +26,8 @@ from lampboard.storage.scratch import materialize
 # A record is gathered in one task. Quotes that lie further apart than this are taken for strays.
 MAX_RECORD_LINES = 100_000
 
+_LINE = ["file", "piece"]
+
 
 def parse_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Replace ``header`` and ``line`` by one text column per entry of ``headers``.
@@ -78,7 +81,7 @@ def split_records(
     ``row_ord`` is the number of the line on which a record starts, from 0. Blank lines are skipped.
     A quoted field may hold line breaks, provided that it closes properly within ``max_lines``. If
     it doesn't, its first line alone is the broken record, and reading goes on with the next one.
-    Records of one line are not shuffled, unless there are very many of the others.
+    Little but the records of several lines is shuffled.
     """
     lines = read_pieces(
         spark,
@@ -90,9 +93,9 @@ def split_records(
     )
     records = lines.select("file", F.col("piece").alias("row_ord"), "text")
     if not lines.filter("opens").isEmpty():
-        spanned = materialize(_spanned_lines(lines, max_lines), "spanned-lines")
-        single = lines.join(spanned, ["file", "piece"], "left_anti").select("file", "piece", "text")
-        several = lines.join(spanned, ["file", "piece"]).groupBy("file", "row_ord")
+        spanned = KeySet(_spanned_lines(lines, max_lines), "spanned-lines", on=_LINE)
+        single = spanned.rows_outside(lines).select(*_LINE, "text")
+        several = spanned.thin_out(lines).join(spanned.table, _LINE).groupBy("file", "row_ord")
         records = several.agg(joined("\n").alias("text")).union(single)
     line = _without_return(F.col("text"))
     return records.select("file", "row_ord", line.alias("line")).filter(F.col("line") != "")

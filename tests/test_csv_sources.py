@@ -114,10 +114,14 @@ def records_one_by_one(lines: list[str], max_lines: int) -> list[tuple[int, str]
     return [record for record in records if record[1]]
 
 
-@pytest.mark.parametrize(("n_bytes", "max_lines"), [(64, 40), (100_000, 3)])
+@pytest.mark.parametrize(
+    ("n_bytes", "max_lines", "broadcast_up_to"),
+    [(64, 40, "10m"), (100_000, 3, "10m"), (500, 40, "-1")],
+)
 def test_any_mess_of_quotes_is_cut_as_a_sequential_reader_would(
-    spark, block_bytes, tmp_path, n_bytes, max_lines
+    spark, spark_settings, block_bytes, tmp_path, n_bytes, max_lines, broadcast_up_to
 ):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
     block_bytes(n_bytes)
     random = Random(11)
     bits = ['"', '"', '""', ",", ',"', '",', "a", "b", "\r"]

@@ -135,6 +135,24 @@ def test_a_large_csv_file_gives_the_same_typed_rows_in_blocks(spark, block_bytes
     assert n_tasks(in_blocks) > 10
 
 
+def test_the_large_files_of_a_folder_are_read_in_blocks(spark, block_bytes, tmp_path):
+    folder, expected = tmp_path / "players [1] 50%", Counter()
+    folder.mkdir()
+    for name, n_rows in {"few.csv": 20, "none.csv": 0, "many.csv": 2_000, "霧 2.csv": 3_000}.items():
+        rows = [(n, name if n % 50 else 'two\n"lines"') for n in range(n_rows)]
+        with open(folder / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\n").writerows([PUBLISHED["player"].names, *rows])
+        expected.update(rows)
+    block_bytes(2_000)
+    table = read_csv(spark, str(folder), PUBLISHED["player"])
+    assert bag(table) == expected
+    assert max(bag(table.select(F.spark_partition_id())).values()) < 2_000
+
+    (folder / "other.csv").write_text("name,player_id\n" + "1,2\n" * 5_000)
+    with pytest.raises(SchemaError, match="other.csv needs the header"):
+        read_csv(spark, str(folder), PUBLISHED["player"])
+
+
 def test_plain_records_are_not_shuffled(spark, block_bytes, tmp_path):
     block_bytes(2_000)
     (tmp_path / "player.csv").write_text("player_id,name\r\n" + '1,"a, b"\r\n' * 1_000)
