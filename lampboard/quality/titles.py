@@ -26,7 +26,7 @@ def _without_one_segment(texts: DataFrame, n_segments: int, length_changes: list
     """Cut each ``key`` into equal segments and fingerprint the ``rest`` around each of them.
 
     The cuts are those of a text whose length differs by each of ``length_changes``. ``head`` and
-    ``tail`` count the characters before and after the segment.
+    ``tail`` count the characters before and after the segment. A single character has no rest.
     """
     key, length, segment = F.col("key"), F.col("length"), F.col("segment")
     n_cuts = F.least(length, F.lit(n_segments))
@@ -36,7 +36,7 @@ def _without_one_segment(texts: DataFrame, n_segments: int, length_changes: list
     return (
         texts.withColumn("change", F.explode(F.lit(length_changes)))
         .withColumn("length", F.length(key).cast("long") + F.col("change"))
-        .filter(length > 0)
+        .filter(length > 1)
         .withColumn("segment", F.explode(F.sequence(F.lit(0), n_cuts - 1)))
         .select(key, rest.alias("rest"), head.alias("head"), tail.alias("tail"))
     )
@@ -56,6 +56,8 @@ def one_edit_apart(wanted: DataFrame, known: DataFrame) -> DataFrame:
     However a text is cut, one edit changes only one segment. Halves cheaply rule out nearly all
     known texts. The others are paired by segments so short, usually one character, that the titles
     of a series are not all paired with each other.
+
+    Any two single characters are one edit apart. Those pairs are left out, as they need no search.
     """
 
     def fingerprints(candidates: DataFrame, n_segments: int) -> tuple[DataFrame, DataFrame]:
@@ -64,16 +66,39 @@ def one_edit_apart(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     related = found_in(*fingerprints(known, 2), "rest").select("key").distinct()
     offered, asked = fingerprints(related, _FINE_SEGMENTS)
+    characters = wanted.filter(F.length("key") == 2).select(
+        "key", F.explode(F.array(*(F.substring("key", n, 1) for n in (1, 2)))).alias("known_key")
+    )
     # Spark's size estimates ignore that each text became many rows, so it must not broadcast them.
     return (
         asked.hint("merge")
         .join(offered.select(F.col("key").alias("known_key"), "rest"), "rest")
         .filter(_one_edit_in_segment(F.col("key"), F.col("known_key")))
         .select("key", "known_key")
+        .union(found_in(characters, known.filter(_is_single()).toDF("known_key"), "known_key"))
         .distinct()
     )
 
 
+def _is_single() -> Column:
+    return F.length("key") == 1
+
+
+def _near_items(unmatched: DataFrame, known: DataFrame) -> DataFrame:
+    """The items one edit from each ``key``, in disjoint groups of ``n`` with their first ``item``.
+
+    For a single character, all items that have such a title are one group, which is counted once.
+    """
+    similar = one_edit_apart(unmatched, known.select("key").distinct())
+    near = join_summary(known.toDF("known_key", "item"), similar, "known_key")
+    near = near.select("key", "item", _is_single().alias("single")).distinct()
+    singles = known.filter(_is_single()).select("item", F.lit(True).alias("single")).distinct()
+    group = singles.agg(F.struct(F.min("item").alias("item"), F.count("*").alias("n"))).scalar()
+    together = unmatched.filter(_is_single()).withColumn("group", group).select("key", "group.*")
+    apart = missing_from(near, singles, "item", "single").select("key", "item", F.lit(1).alias("n"))
+    return apart.union(together.filter("n > 0"))
+
+
 def match_titles(reconciled: DataFrame) -> DataFrame:
     """For each unidentified listing, the items whose title is equal or else one edit away.
 
@@ -92,13 +117,12 @@ def match_titles(reconciled: DataFrame) -> DataFrame:
 
     equal = found_in(known, unidentified, "key")
     unmatched = missing_from(unidentified.select("key").distinct(), known, "key")
-    similar = one_edit_apart(unmatched, known.select("key").distinct())
-    near = join_summary(known.toDF("known_key", "item"), similar, "known_key").select("key", "item")
+    near = _near_items(materialize(unmatched, "unmatched-titles"), known)
     suggestions = (
-        equal.withColumn("distance", F.lit(0))
-        .unionByName(near.distinct().withColumn("distance", F.lit(1)))
+        equal.withColumns({"n": F.lit(1), "distance": F.lit(0)})
+        .unionByName(near.withColumn("distance", F.lit(1)))
         .groupBy("key", "distance")
-        .agg(F.min("item").alias("item"), F.count("*").alias("n_candidates"))
+        .agg(F.min("item").alias("item"), F.sum("n").alias("n_candidates"))
     )
     return unidentified.join(materialize(suggestions, "suggestions"), "key").select(
         *CATALOG_ORDER, "title", "item.*", F.col("distance").cast("long"), "n_candidates"

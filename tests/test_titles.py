@@ -3,7 +3,7 @@
 import unicodedata
 from random import Random
 
-from lampboard.quality.titles import match_titles
+from lampboard.quality.titles import match_titles, one_edit_apart
 from tests.helpers import tuples
 
 LISTINGS = "src_ord long, row_ord long, item_type string, item_id string, title string"
@@ -65,3 +65,21 @@ def test_very_long_titles_are_compared_in_full(spark):
     rows = [(0, n, "bms", None, text) for n, text in enumerate(typed)] + [(1, 0, "bms", "7", title)]
     found = match_titles(spark.createDataFrame(rows, LISTINGS)).select("row_ord", "distance")
     assert tuples(found) == [(0, 1), (1, 1), (2, 1), (3, 1)]
+
+
+def test_single_characters_are_counted_without_being_paired(spark):
+    signs = [chr(0x4E00 + n) for n in range(20_000)]
+    known, typed = signs[:10_000], signs[10_000:]
+    rows = [(0, n, "bms", str(n + 2), sign) for n, sign in enumerate(known)]
+    rows += [(1, n, "bms", None, sign) for n, sign in enumerate(typed)]
+    rows += [(2, 0, "bms", "1", typed[0] + "a"), (2, 1, "bms", "2", typed[1] + "a")]
+    rows += [(3, 0, "bms", None, known[5] + known[6])]
+    listings = spark.createDataFrame(rows, LISTINGS)
+    found = match_titles(listings).select("src_ord", "row_ord", "item_id", "n_candidates")
+    assert tuples(found) == [
+        (1, 0, "1", 10_001),
+        *((1, n, "10", 10_000) for n in range(1, 10_000)),
+        (3, 0, "7", 2),
+    ]
+    sides = (listings.filter(f"src_ord = {n}").selectExpr("title key") for n in (1, 0))
+    assert one_edit_apart(*sides).isEmpty()
