@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from lampboard.functions.missing import column_named
 from lampboard.llm.frames import Scratch, prepare, store
 from lampboard.llm.words import utf8
-from lampboard.operators.joins import join_summary, missing_from
+from lampboard.operators.joins import found_in, join_summary, missing_from
 from lampboard.operators.ordering import with_position
 from lampboard.storage import files
 
@@ -57,7 +58,12 @@ class Shape:
             sized = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
             return F.coalesce(sized, F.lit("-"))
 
-        return F.sha2(F.concat(*(framed(F.col(name).cast("string")) for name in self.fields)), 256)
+        values = (column_named(name).cast("string") for name in self.fields)
+        return F.sha2(F.concat(*map(framed, values)), 256)
+
+    def tile(self) -> Column:
+        """The number of the tile in which a node's ``position`` lies."""
+        return F.expr(f"position div {self.tile_size}")
 
 
 class Slot(NamedTuple):
@@ -98,8 +104,8 @@ class Manifest:
 
         A proof has the ``left`` and ``right`` siblings of every level, from the leaf to the root.
         """
-        proved = self._prove(self._leaves.withColumn("found", F.lit(None).cast("string")))
-        return proved.drop("folded_root")
+        leaves = self._leaves.withColumn("found", F.lit(None).cast("string"))
+        return self._prove(leaves, self._tiles).drop("folded_root")
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """The ``proofs``, with the ``folded_root`` that each row of ``docs`` leads to now.
@@ -108,22 +114,41 @@ class Manifest:
         with its id and the smallest leaf is folded in its place. If there is none, or the id is
         null, ``folded_root`` is null. One unchanged copy vouches for all repeats of a row.
         """
-        present = docs.select(F.col("doc_id").cast("long"), self.shape.leaf().alias("digest"))
-        present = store(present, "present-leaves")
-        intact = present.select("digest", F.col("digest").alias("intact")).distinct()
-        changed = present.groupBy("doc_id").agg(F.min("digest").alias("changed"))
-        matched = join_summary(self._leaves, intact, "digest", "left")
-        matched = join_summary(matched, changed, "doc_id", "left")
-        found = matched.withColumn("found", F.nvl("intact", "changed")).drop("intact", "changed")
-        return self._prove(found).withColumn("verified", F.equal_null("folded_root", "root"))
+        return self._check(self._leaves, self._tiles, self._hashed(docs))
+
+    def verify_part(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``verify`` whose id is in ``docs``, which may be just one file of a corpus.
+
+        Only the tiles that hold those ids are shuffled and hashed. Rows without an id and ids that
+        aren't listed give no row; ``unlisted`` finds the latter.
+        """
+        present, place = self._hashed(docs), ["tree", "tile"]
+        tiled = self._leaves.withColumn("tile", self.shape.tile())
+        touched = store(found_in(tiled, present, "doc_id").select(*place).distinct(), "touched")
+        tops = self._tiles.join(touched.toDF("tree", "position"), ["tree", "position"])
+        checked = self._check(tiled.join(touched, place).drop("tile"), tops, present)
+        return found_in(checked.dropna(subset="folded_root"), present, "doc_id")
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``leaf`` of each row of ``docs`` that was added or changed since."""
         present = docs.select("doc_id", self.shape.leaf().alias("digest"))
         return missing_from(present, self._leaves, "digest").withColumnRenamed("digest", "leaf")
 
-    def _prove(self, leaves: DataFrame) -> DataFrame:
-        return _with_proofs(leaves, self._tiles, self.shape, "found").select(
+    def _hashed(self, docs: DataFrame) -> DataFrame:
+        present = docs.select(F.col("doc_id").cast("long"), self.shape.leaf().alias("digest"))
+        return store(present, "present-leaves")
+
+    def _check(self, leaves: DataFrame, tops: DataFrame, present: DataFrame) -> DataFrame:
+        intact = present.select("digest", F.col("digest").alias("intact")).distinct()
+        changed = present.groupBy("doc_id").agg(F.min("digest").alias("changed"))
+        matched = join_summary(leaves, intact, "digest", "left")
+        matched = join_summary(matched, changed, "doc_id", "left")
+        found = matched.withColumn("found", F.nvl("intact", "changed")).drop("intact", "changed")
+        return self._prove(found, tops).withColumn("verified", F.equal_null("folded_root", "root"))
+
+    def _prove(self, leaves: DataFrame, tops: DataFrame) -> DataFrame:
+        """Fold whole tiles of ``leaves``, given the proofs of just those tiles' ``tops``."""
+        return _with_proofs(leaves, tops, self.shape, "found").select(
             "doc_id",
             "source",
             F.col("digest").alias("leaf"),
@@ -201,8 +226,7 @@ def _pass_down(
 
 
 def _by_tile(nodes: DataFrame, shape: Shape) -> GroupedData:
-    tile = F.expr(f"position div {shape.tile_size}")
-    return nodes.withColumn("tile", tile).groupBy("tree", "tile")
+    return nodes.withColumn("tile", shape.tile()).groupBy("tree", "tile")
 
 
 def _tops(nodes: DataFrame, shape: Shape) -> DataFrame:
