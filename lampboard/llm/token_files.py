@@ -14,11 +14,12 @@ token ids are neither shuffled nor stored twice. A file holds whole documents. I
 listing is all the index there is.
 """
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, groupby
+from functools import lru_cache, partial
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -36,6 +37,8 @@ from lampboard.storage import files
 
 _PLACE = r"/part=(\d+)/until=(\d+)/[^/]+$"
 _DOCUMENTS_PER_BATCH = 256
+# Linux gives a process about 65,000 memory maps, and a large corpus has millions of files.
+_MAX_MAPPED_FILES = 4_096
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, layout:
     """Encode every row of ``docs`` with a ``tokenizers`` file and write it to the new ``folder``.
 
     A null or empty text is its end id alone, and a long one makes its file longer. Repeated rows
-    are all written. Texts under one id go by their hash, and rows without an id come last. Further
-    columns are ignored, and an empty table gives a folder without files.
+    are all written, a crowd of them by several tasks. Texts under one id go by their hash, and rows
+    without an id come last. Further columns are ignored, and an empty table gives no files.
 
     Files go through Spark's writer, so that they reach any file system and a retried task leaves
     none behind. That is why their names end in ``.txt``.
@@ -67,7 +70,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, layout:
     prepare(spark)
     # Only the fields, since a worker without this package could not load the class from there.
     shared = spark.sparkContext.broadcast(vars(Encoder.from_file(tokenizer_path, layout.end_id)))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").orderBy(*document_key())
+    # The task tells repeats of a row apart, so that a range can end among them.
+    order = [*document_key(), F.spark_partition_id()]
+    texts = docs.select(F.col("doc_id").cast("long"), "text").orderBy(*order)
     filled = partial(_fill_files, shared=shared, layout=layout)
     streams = texts.mapInArrow(filled, "part string, until string, value binary")
     writer = streams.withColumn("value", F.col("value").cast("string")).write
@@ -101,14 +106,21 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 class TokenSequences(Sequence):
     """Random access to the sequences of a ``folder`` that is mounted on this machine.
 
-    An item has each column of its row as an Arrow array that points into the mapped file.
+    An item has each column of its row as an Arrow array that points into the mapped file. The paths
+    tell how many sequences each file has, so a file is mapped only once it is needed, and the object
+    can be pickled for a loader's worker processes. A file that has another number of sequences, as
+    after the loss of the one before it, raises ``ValueError``.
     """
 
     def __init__(self, folder: str):
-        paths = sorted(Path(folder).glob("part=*/until=*/part-*"))
-        streams = (pa.ipc.open_stream(pa.memory_map(str(path))) for path in paths)
-        self._batches = [batch for stream in streams for batch in stream]
-        self._starts = list(accumulate(map(len, self._batches), initial=0))
+        self._paths = sorted(path.as_posix() for path in Path(folder).glob("part=*/until=*/part-*"))
+        places = [tuple(map(int, re.search(_PLACE, path).groups())) for path in self._paths]
+        n_tokens = (
+            until - (before if part == part_before else 0)
+            for (part_before, before), (part, until) in pairwise([(None, 0), *places])
+        )
+        length = _mapped(self._paths[0])[0]["input_ids"].type.list_size if places else 1
+        self._starts = list(accumulate((-(-n // length) for n in n_tokens), initial=0))
 
     def __len__(self) -> int:
         return self._starts[-1]
@@ -116,8 +128,19 @@ class TokenSequences(Sequence):
     def __getitem__(self, index: int) -> dict[str, pa.Array]:
         index = range(len(self))[index]
         number = bisect_right(self._starts, index) - 1
-        batch, row = self._batches[number], index - self._starts[number]
-        return {name: batch[name][row].values for name in batch.column_names}
+        start, end = self._starts[number : number + 2]
+        batches = _mapped(self._paths[number])
+        if sum(map(len, batches)) != end - start:
+            raise ValueError(f"{self._paths[number]} is damaged, or a file before it is missing.")
+        turn, row = divmod(index - start, len(batches[0]))
+        return {name: batches[turn][name][row].values for name in batches[turn].column_names}
+
+
+@lru_cache(_MAX_MAPPED_FILES)
+def _mapped(path: str) -> list[pa.RecordBatch]:
+    """A file's batches. They keep it mapped for as long as they live, but not open."""
+    with pa.memory_map(path) as source:
+        return list(pa.ipc.open_stream(source))
 
 
 def _fill_files(

@@ -1,7 +1,9 @@
 """Token files against the tokenizers library, read back by Spark and by plain Arrow."""
 
+import pickle
+import shutil
 import zlib
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +100,20 @@ def test_any_sequence_is_reached_without_a_copy(spark, folder):
         sequences[len(sequences)]
 
 
+def test_files_are_mapped_on_demand_and_a_lost_one_is_noticed(folder, tmp_path):
+    paths, whole = sorted(folder.glob("*/*/part-*")), TokenSequences(str(folder))
+    lost = next(a.parent for a, b in pairwise(paths) if a.parents[1] == b.parents[1])
+    for name, left_out in (("copy", []), ("holed", [lost.name])):
+        shutil.copytree(folder, tmp_path / name, ignore=shutil.ignore_patterns(*left_out))
+    # The damage is made up: a reader that opened these files would fail.
+    for file in sorted((tmp_path / "copy").glob("*/*/part-*"))[1:-1]:
+        file.write_text("damaged")
+    sent = pickle.loads(pickle.dumps(TokenSequences(str(tmp_path / "copy"))))
+    assert (len(sent), sent[0], sent[-1]) == (len(whole), whole[0], whole[-1])
+    with pytest.raises(ValueError, match="missing"):
+        list(TokenSequences(str(tmp_path / "holed")))
+
+
 def test_an_empty_corpus_gives_no_files(spark, path, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "none"), path, LAYOUT)
     assert read_token_files(spark, str(tmp_path / "none")).isEmpty()
