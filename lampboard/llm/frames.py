@@ -6,12 +6,15 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lampboard.operators.ordering import rank_within
 from lampboard.session import RUNTIME_DEFAULTS, apply_defaults, temporary_setting
 from lampboard.storage import files
 from lampboard.storage.scratch import scratch_folder
 
 # What names a document inside an operator. Neither column is ever null.
 KEY = ["doc", "variant"]
+# More repeats of a document than this are a crowd, which is not brought to one task.
+MAX_REPEATS = 1_000
 
 _DEFAULTS = {
     **RUNTIME_DEFAULTS,
@@ -81,6 +84,35 @@ def annotate(
     return with_fields(joined, derive(F.col(found), on)).drop(*on, found)
 
 
+def has_crowd(docs: DataFrame) -> bool:
+    """Whether more than ``MAX_REPEATS`` rows share an id. No text is read for this."""
+    n_rows = docs.groupBy("doc_id").count()
+    return n_rows.agg(F.zeroifnull(F.max("count"))).first()[0] > MAX_REPEATS
+
+
+def annotate_in_turns(
+    docs: DataFrame,
+    findings: DataFrame,
+    derive: Callable[[Column, Column], Column],
+    key: list[Column] | None = None,
+) -> DataFrame:
+    """Like ``annotate``, but ``derive`` gets a row's turn among its document's rows, from 1.
+
+    A window numbers the rows at no further shuffle, but needs a document's rows in one task. So if
+    there is a crowd, all rows are numbered in sorted ranges instead, which may cut through it.
+    """
+    if not has_crowd(docs):
+
+        def in_window(found: Column, on: list[str]) -> Column:
+            return derive(found, F.row_number().over(Window.partitionBy(*on).orderBy(*on)))
+
+        return annotate(docs, findings, in_window, key)
+    turn, task = unused_name(docs, "turn"), F.spark_partition_id().alias("task")
+    packed = docs.select(*(key or document_key()), F.struct("*").alias("row"), task)
+    numbered = rank_within(packed, KEY, ["task"]).select("row.*", F.col("rank").alias(turn))
+    return annotate(numbered, findings, lambda found, _: derive(found, F.col(turn)), key).drop(turn)
+
+
 def among_commonest(counted: DataFrame, key: str, at_most: int) -> Column:
     """A condition that up to ``at_most`` rows of ``counted`` meet, by greatest ``count``.
 

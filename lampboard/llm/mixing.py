@@ -10,10 +10,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.llm.frames import KEY, Scratch, annotate, document_key, prepare, store, unused_name
+from lampboard.llm.frames import (
+    KEY,
+    Scratch,
+    annotate_in_turns,
+    document_key,
+    prepare,
+    store,
+    unused_name,
+)
 from lampboard.llm.words import WORD
 from lampboard.operators.joins import union_all
 from lampboard.operators.ordering import with_position
@@ -51,21 +59,21 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     one at most. The result doesn't depend on the order or the partitioning of the rows.
     """
 
-    def describe(found: Column, on: list[str]) -> Column:
+    def describe(found: Column, turn: Column) -> Column:
         sizes = (found[name].alias(name) for name in ("size", "source_size", "target"))
-        return F.struct(*sizes, _own_copies(found, on).alias("copies"))
+        return F.struct(*sizes, _own_copies(found, turn).alias("copies"))
 
-    return annotate(docs, _plan(docs, mixture), describe, document_key("source"))
+    return annotate_in_turns(docs, _plan(docs, mixture), describe, document_key("source"))
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixture itself: each row of ``docs``, unchanged, as often as ``plan_mixture`` says."""
     name = unused_name(docs, "copies")
 
-    def repeats(found: Column, on: list[str]) -> Column:
-        return F.struct(F.array_repeat(F.lit(0), _own_copies(found, on).cast("int")).alias(name))
+    def repeats(found: Column, turn: Column) -> Column:
+        return F.struct(F.array_repeat(F.lit(0), _own_copies(found, turn).cast("int")).alias(name))
 
-    planned = annotate(docs, _plan(docs, mixture), repeats, document_key("source"))
+    planned = annotate_in_turns(docs, _plan(docs, mixture), repeats, document_key("source"))
     return planned.withColumn(name, F.explode(name)).drop(name)
 
 
@@ -88,9 +96,8 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
         return store(_round_dependently(due, most_units, mixture, scratch), "mixture")
 
 
-def _own_copies(found: Column, on: list[str]) -> Column:
+def _own_copies(found: Column, turn: Column) -> Column:
     """A row's share of the copies that all rows of its document get together."""
-    turn = F.row_number().over(Window.partitionBy(*on).orderBy(*on))
     return F.floor((found["copies"] + turn - 1) / found["n_rows"])
 
 

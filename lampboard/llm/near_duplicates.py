@@ -23,10 +23,18 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lampboard.llm.frames import KEY, Scratch, annotate, document_key, prepare, store, unused_name
+from lampboard.llm.frames import (
+    KEY,
+    Scratch,
+    annotate_in_turns,
+    document_key,
+    prepare,
+    store,
+    unused_name,
+)
 from lampboard.llm.groups import with_group, with_group_minimum
 from lampboard.llm.words import Words, changes, gram_hashes, small_batches, stretches, utf8
 from lampboard.operators.graphs import connected_components
@@ -114,11 +122,10 @@ def drop_near_duplicates(
         firsts = _firsts_by_both_texts(docs, earlier, similarity)
     stays = unused_name(docs, "stays")
 
-    def mark(found: Column, on: list[str]) -> Column:
-        turn = F.row_number().over(Window.partitionBy(*on).orderBy(*on))
+    def mark(found: Column, turn: Column) -> Column:
         return F.struct((found.isNotNull() & (turn == 1)).alias(stays))
 
-    return annotate(docs, firsts, mark).filter(stays).drop(stays)
+    return annotate_in_turns(docs, firsts, mark).filter(stays).drop(stays)
 
 
 def _firsts_by_both_texts(docs: DataFrame, earlier: DataFrame, similarity: Similarity) -> DataFrame:
