@@ -114,7 +114,7 @@ def test_a_file_system_that_joins_files_itself_is_left_to_it(spark, tmp_path, mo
         write_single_file(lines, str(path))
 
 
-def test_a_large_csv_file_gives_the_same_typed_rows_in_blocks(spark, block_bytes, tmp_path):
+def test_a_large_csv_file_gives_the_same_typed_rows_in_blocks(spark, spark_settings, tmp_path):
     texts = [*AWKWARD_TEXTS, "x\n" * 5_000, None]
     rows = [(text, None if n % 3 else -(2**62) - n, text) for n, text in enumerate(texts)] * 2
     table = spark.createDataFrame(rows, "`a.b` string, `n, ``m` long, last string")
@@ -129,7 +129,7 @@ def test_a_large_csv_file_gives_the_same_typed_rows_in_blocks(spark, block_bytes
     expected = Counter((a or None, n, b or None) for a, n, b in rows)
     whole = read_csv(spark, str(path), table.schema)
     assert (bag(whole), n_tasks(whole)) == (expected, 1)
-    block_bytes(4_000)
+    spark_settings({"spark.sql.files.maxPartitionBytes": "4000"})
     in_blocks = read_csv(spark, str(path), table.schema)
     assert (bag(in_blocks), in_blocks.schema) == (expected, whole.schema)
     assert n_tasks(in_blocks) > 10
