@@ -106,10 +106,10 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 class TokenSequences(Sequence):
     """Random access to the sequences of a ``folder`` that is mounted on this machine.
 
-    An item has each column of its row as an Arrow array that points into the mapped file. The paths
-    tell how many sequences each file has, so a file is mapped only once it is needed, and the object
-    can be pickled for a loader's worker processes. A file that has another number of sequences, as
-    after the loss of the one before it, raises ``ValueError``.
+    An item has each column of its row as an Arrow array that points into the mapped file. The
+    paths tell how many sequences each file has, so a file is mapped only once it is needed, and the
+    object can be pickled for a loader's worker processes. A file that has another number of
+    sequences, as after the loss of the one before it in its part, raises ``ValueError``.
     """
 
     def __init__(self, folder: str):
