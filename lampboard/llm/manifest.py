@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lampboard.functions.missing import column_named
 from lampboard.llm.frames import Scratch, prepare, store
 from lampboard.llm.words import utf8
 from lampboard.operators.joins import found_in, join_summary, missing_from
@@ -58,7 +57,8 @@ class Shape:
             sized = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
             return F.coalesce(sized, F.lit("-"))
 
-        values = (column_named(name).cast("string") for name in self.fields)
+        quoted = (name.replace("`", "``") for name in self.fields)
+        values = (F.col(f"`{name}`").cast("string") for name in quoted)
         return F.sha2(F.concat(*map(framed, values)), 256)
 
     def tile(self) -> Column:
