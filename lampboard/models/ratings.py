@@ -93,16 +93,15 @@ class RatingModel:
 
     def _solve(self, layout: Layout) -> DataFrame:
         """Sweep until nothing moves; gives the ``value`` of each ``side`` and ``id``."""
-        loop, mixing, state = LoopState("ratings"), AndersonMixing(), None
+        loop, mixing, state = layout.loop("ratings", "id"), AndersonMixing(), None
         for sweep in range(1, self.max_sweeps + 1):
             swept = self._sweep(layout, state)
-            if state is not None:
-                swept = swept.join(state.select(*_SUBJECT, *mixing.history()), _SUBJECT)
             swept, totals = loop.save(swept, movement=F.max(F.abs("step_0")), **mixing.totals())
             if totals["movement"] is None:
                 return swept.withColumn("value", F.lit(0.0))
             log.debug("Sweep %d moved a rating by up to %g", sweep, totals["movement"])
-            state = swept.withColumn("value", mixing.blend(totals))
+            value = mixing.blend(totals).alias("value")
+            state = swept.select(*_SUBJECT, *_TALLIES, value, *mixing.history())
             if totals["movement"] <= self.tolerance:
                 return state
         raise RuntimeError(f"Ratings still move by {totals['movement']:g} in sweep {sweep}")
@@ -116,30 +115,32 @@ class RatingModel:
             return layout.attach(rows, side, _values_of(values, side, column))
 
         able = attach(layout.outcomes, "player", state, "value")
-        boards = self._newton_step(attach(able, "board", state, "value"), "board")
-        players = self._newton_step(attach(able, "board", boards, "proposal_0"), "player")
-        return boards.unionByName(players)
+        sums = layout.once(self._sums(attach(able, "board", state, "value"), "board", state))
+        boards = self._newton_step(sums, "board", state)
+        sums = self._sums(attach(able, "board", boards, "proposal_0"), "player", state)
+        return boards.unionByName(self._newton_step(sums, "player", state))
 
-    def _newton_step(self, rated: DataFrame, side: str) -> DataFrame:
+    def _sums(self, rated: DataFrame, side: str, state: DataFrame | None) -> DataFrame:
+        """After the first sweep, ``state`` holds the tallies, so only two sums are shuffled."""
         chances = self.chances(F.col("ability") - F.col("difficulty"))
-        sums = rated.groupBy(F.col(side).alias("id")).agg(
-            F.max(_PARAMETERS[side]).alias("value"),
-            F.count("*").alias("n_outcomes"),
-            F.sum("outcome").alias("total"),
+        tallies = [F.count("*").alias("n_outcomes"), F.sum("outcome").alias("total")]
+        return rated.groupBy(F.col(side).alias("id")).agg(
             F.sum(sum(chances)).alias("expected"),
             F.sum(sum(chance * (1 - chance) for chance in chances)).alias("information"),
+            *(tallies if state is None else []),
         )
+
+    def _newton_step(self, sums: DataFrame, side: str, state: DataFrame | None) -> DataFrame:
+        if state is None:
+            sums = sums.withColumn("value", F.lit(0.0))
+        else:
+            sums = sums.join(state.filter(F.col("side") == side), "id")
         value, surplus = F.col("value"), F.col("total") - F.col("expected")
         slope = (surplus if side == "player" else -surplus) - self.penalty * value
         step = slope / (F.col("information") + self.penalty)
         step = F.greatest(F.least(step, F.lit(_LONGEST_STEP)), F.lit(-_LONGEST_STEP))
-        return sums.select(
-            F.lit(side).alias("side"),
-            "id",
-            *_TALLIES,
-            (value + step).alias("proposal_0"),
-            step.alias("step_0"),
-        )
+        moved = sums.withColumns({"side": F.lit(side), "proposal_0": value + step, "step_0": step})
+        return moved.drop("value", "expected", "information")
 
 
 def _values_of(state: DataFrame, side: str, column: str, *more: str) -> DataFrame:
