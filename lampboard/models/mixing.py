@@ -7,10 +7,18 @@ only the steps' means and covariances, which are totalled while a sweep is writt
 See Walker and Ni, "Anderson Acceleration for Fixed-Point Iterations" (2011).
 """
 
+from collections import deque
+from collections.abc import Callable, Sequence
+from itertools import cycle
+
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.storage.scratch import LoopState
+
+DEPTH = 4
+
 
 class AndersonMixing:
     """Blends the last ``depth`` sweeps of an iteration whose solution has a mean of zero.
@@ -18,7 +26,7 @@ class AndersonMixing:
     Each proposal is centred, which settles the direction that plain sweeps are slowest in.
     """
 
-    def __init__(self, depth: int = 4):
+    def __init__(self, depth: int = DEPTH):
         self._depth = depth
         self._means: list[float] = []
         self._covariances = np.empty((0, 0))
@@ -58,6 +66,31 @@ class AndersonMixing:
         return min(len(self._means), self._depth - 1)
 
 
+class JoinedSweeps:
+    """Saves sweeps as a ``LoopState`` does, but writes each proposal and step only once.
+
+    Every sweep has its own table, to which those of the sweeps before it are joined. That pays if
+    ``new_loop`` gives tables that join by ``keys`` without a shuffle.
+    """
+
+    def __init__(self, new_loop: Callable[[], LoopState], keys: Sequence[str], depth: int = DEPTH):
+        self._loops = cycle([new_loop() for _ in range(depth)])
+        self._keys = list(keys)
+        self._history = [(f"proposal_{age}", f"step_{age}") for age in range(1, depth)]
+        self._earlier: deque[DataFrame] = deque(maxlen=depth - 1)
+
+    def save(self, swept: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+        """Write the next sweep; returns it with its history, and the aggregates ``totals``."""
+        own = swept.drop(*(name for names in self._history for name in names))
+        newest, _ = next(self._loops).save(own)
+        joined = newest
+        for earlier, names in zip(self._earlier, self._history, strict=False):
+            joined = joined.join(earlier.toDF(*self._keys, *names).hint("shuffle_hash"), self._keys)
+        self._earlier.appendleft(newest.select(*self._keys, "proposal_0", "step_0"))
+        sums = joined.agg(*(sum_.alias(name) for name, sum_ in totals.items()))
+        return joined, sums.first().asDict()
+
+
 def _least_variance_weights(covariances: np.ndarray) -> np.ndarray:
     """Steps shrink by orders of magnitude, so the system is solved in terms of correlations."""
     scale = 1 / np.sqrt(np.diag(covariances).clip(min=1e-60))

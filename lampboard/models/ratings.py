@@ -12,12 +12,13 @@ changes only the penalty, so at the optimum their mean is zero.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.models.layout import Layout, laid_out
-from lampboard.models.mixing import AndersonMixing
+from lampboard.models.mixing import AndersonMixing, JoinedSweeps
 from lampboard.storage.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,9 @@ class RatingModel:
 
     def _solve(self, layout: Layout) -> DataFrame:
         """Sweep until nothing moves; gives the ``value`` of each ``side`` and ``id``."""
-        loop, mixing, state = layout.loop("ratings", "id"), AndersonMixing(), None
+        new_loop = partial(layout.loop, "ratings", "id")
+        loop = JoinedSweeps(new_loop, _SUBJECT) if layout.routes else new_loop()
+        mixing, state = AndersonMixing(), None
         for sweep in range(1, self.max_sweeps + 1):
             swept = self._sweep(layout, state)
             swept, totals = loop.save(swept, movement=F.max(F.abs("step_0")), **mixing.totals())
@@ -103,7 +106,7 @@ class RatingModel:
             value = mixing.blend(totals).alias("value")
             state = swept.select(*_SUBJECT, *_TALLIES, value, *mixing.history())
             if totals["movement"] <= self.tolerance:
-                return state
+                return layout.once(state.select(*_SUBJECT, *_TALLIES, "value"))
         raise RuntimeError(f"Ratings still move by {totals['movement']:g} in sweep {sweep}")
 
     def _sweep(self, layout: Layout, state: DataFrame | None) -> DataFrame:

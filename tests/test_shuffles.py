@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.models.layout import laid_out
+from lampboard.models.ratings import RatingModel
 
 
 @pytest.fixture(autouse=True)
@@ -28,3 +29,16 @@ def test_a_boards_value_goes_once_to_each_core(spark, spark_settings, outcomes):
         tasks = layout.outcomes.select("block", F.spark_partition_id()).distinct().collect()
         assert len({task for _, task in tasks}) == len(tasks)
         assert layout.outcomes.count() == 2000
+
+
+def test_a_large_fit_writes_each_proposal_once(outcomes, monkeypatch):
+    written, writer = set(), type(outcomes).write
+
+    def watched(frame):
+        written.update(frame.columns)
+        return writer.fget(frame)
+
+    monkeypatch.setattr(type(outcomes), "write", property(watched))
+    with pytest.raises(RuntimeError, match="still move"):
+        RatingModel(max_sweeps=2).fit(outcomes.toDF("player_id", "item", "outcome"), ["item"])
+    assert {name for name in written if name.startswith("proposal")} == {"proposal_0"}
