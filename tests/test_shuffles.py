@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from lampboard.models.layout import laid_out
 from lampboard.models.ratings import RatingModel
+from lampboard.queries import models
+from tests.helpers import at, land
 
 
 @pytest.fixture(autouse=True)
@@ -31,6 +33,28 @@ def test_a_boards_value_goes_once_to_each_core(spark, spark_settings, outcomes):
         assert layout.outcomes.count() == 2000
 
 
+@pytest.mark.parametrize(
+    "query, step",
+    [
+        (models.predict_scores, "predict_scores"),
+        (models.ability_and_difficulty, "pass_outcomes"),
+        (models.predict_lamps, "predict_lamps"),
+    ],
+)
+def test_a_model_gets_each_boards_records_side_by_side(
+    spark, tmp_path, monkeypatch, many_partitions, query, step
+):
+    plays = [(f"board {n}", player) for n in range(40) for player in range(20)]
+    plays += [("hot", player) for player in range(800)]
+    folder = land(tmp_path, api_rankings=[(*play, "n", 3, 1, 1, 0, 9, at()) for play in plays])
+    for name in (step, "rate_passes"):
+        monkeypatch.setattr(f"lampboard.models.results.{name}", lambda best, *_: best)
+    rows = query(spark, folder).withColumn("task", F.spark_partition_id()).toPandas()
+    tasks = rows.groupby("item_hash").task.nunique()
+    assert len(rows) == len(plays)
+    assert tasks.drop("hot").max() <= 2 < tasks["hot"]
+
+
 def test_a_large_fit_writes_each_proposal_once(outcomes, monkeypatch):
     written, writer = set(), type(outcomes).write
 
