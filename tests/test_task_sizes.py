@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lampboard.analytics.records import top_scores
+from lampboard.quality.warehouse import warehouse_integrity
 from lampboard.schemas import ITEM_KEY
 from tests.helpers import final_plan
 
@@ -44,3 +45,8 @@ def item(spark) -> DataFrame:
 def test_the_scores_of_a_hot_item_are_judged_by_several_tasks(spark, record, item):
     player = spark.createDataFrame([(1, "one")], ["player_id", "name"])
     assert "skew=true" in final_plan(top_scores(record, item, player))
+
+
+def test_the_records_of_a_hot_item_are_audited_by_several_tasks(record, item):
+    level = item.withColumnRenamed("title", "table_name")
+    assert "skew=true" in final_plan(warehouse_integrity(record, level, item))
