@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lampboard.models.layout import laid_out
 from lampboard.models.ratings import RatingModel
 from lampboard.queries import models
-from tests.helpers import at, land
+from tests.helpers import at, final_plan, land
 
 
 @pytest.fixture(autouse=True)
@@ -15,6 +15,19 @@ def no_broadcasts(spark_settings):
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+def shuffles(frame: DataFrame) -> list[set[str]]:
+    """The columns of each shuffle in the plan of ``frame``, last shuffle first."""
+
+    def below(node) -> list[set[str]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.initialPlan())
+        own = [set(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+        children = map(node.children().apply, range(node.children().size()))
+        return own + [columns for child in children for columns in below(child)]
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture
 def outcomes(spark, monkeypatch) -> DataFrame:
     """400 players on the same 5 boards, of whom none may be broadcast."""
@@ -55,6 +68,30 @@ def test_a_model_gets_each_boards_records_side_by_side(
     assert tasks.drop("hot").max() <= 2 < tasks["hot"]
 
 
+@pytest.fixture
+def second_sweep(outcomes, monkeypatch) -> tuple[list[set[str]], str]:
+    """The ``shuffles`` and the final plan of the second sweep of a fit."""
+    seen, sweep = [], RatingModel._sweep
+
+    def watched(model, layout, state):
+        swept = sweep(model, layout, state)
+        if state is not None:
+            seen.append((shuffles(swept), final_plan(swept.select("*"))))
+        return swept
+
+    monkeypatch.setattr(RatingModel, "_sweep", watched)
+    with pytest.raises(RuntimeError, match="still move"):
+        RatingModel(max_sweeps=2).fit(outcomes.toDF("player_id", "item", "outcome"), ["item"])
+    return seen[0]
+
+
+def test_stored_ratings_are_only_shuffled_to_their_blocks(second_sweep):
+    shuffled, _ = second_sweep
+    carried = {"ability", "difficulty", "value", "proposal_1"}
+    moving = [columns for columns in shuffled if columns & carried]
+    assert moving and all("block" in columns for columns in moving)
+
+
 def test_a_large_fit_writes_each_proposal_once(outcomes, monkeypatch):
     written, writer = set(), type(outcomes).write
 
