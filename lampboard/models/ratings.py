@@ -49,7 +49,8 @@ class Ratings:
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, ability minus difficulty. An unseen player or board counts as average."""
         key = list(self.board_key)
-        rated = rows.join(self.players, "player_id", "left").join(self.boards, key, "left")
+        # Boards come first: their long keys compress only until a shuffle by player scatters them.
+        rated = rows.join(self.boards, key, "left").join(self.players, "player_id", "left")
         margin = F.zeroifnull("ability") - F.zeroifnull("difficulty")
         return rated.select(*rows.columns, margin.alias("margin"))
 

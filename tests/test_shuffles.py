@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.models.layout import laid_out
-from lampboard.models.ratings import RatingModel
+from lampboard.models.ratings import RatingModel, Ratings
 from lampboard.queries import models
-from tests.helpers import at, final_plan, land
+from tests.helpers import at, final_plan, land, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -46,6 +46,15 @@ def test_a_boards_value_goes_once_to_each_core(spark, spark_settings, outcomes):
         assert layout.outcomes.count() == 2000
 
 
+def test_margins_scatter_the_board_keys_only_in_their_last_shuffle(spark):
+    rows = spark.range(6).selectExpr("string(id % 2) AS item_hash", "id div 2 AS player_id")
+    players = spark.range(2).selectExpr("id AS player_id", "id + 1d AS ability")
+    boards = spark.range(1).selectExpr("string(id) AS item_hash", "id + 0.5d AS difficulty")
+    margins = Ratings(players, boards, ["item_hash"]).with_margin(rows)
+    assert shuffles(margins)[0] == {"item_hash", "player_id", "difficulty"}
+    assert [margin for *_, margin in tuples(margins)] == [0.5, 1.5, -0.5, 1.0, 2.0, 0.0]
+
+
 @pytest.mark.parametrize(
     "query, step",
     [
