@@ -1,5 +1,7 @@
 """What travels in the shuffles of the large jobs, when nothing is small enough to broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +103,12 @@ def test_stored_ratings_are_only_shuffled_to_their_blocks(second_sweep):
     assert moving and all("block" in columns for columns in moving)
 
 
+def test_the_players_step_does_not_add_up_the_boards_again(second_sweep):
+    _, plan = second_sweep
+    summed = re.findall(r"- Exchange hashpartitioning\((\w+)#.*\n.*partial_(?:sum|max)", plan)
+    assert summed == ["player"]
+
+
 def test_a_large_fit_writes_each_proposal_once(outcomes, monkeypatch):
     written, writer = set(), type(outcomes).write
 
