@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lampboard.analytics.records import top_scores
 from lampboard.quality.warehouse import warehouse_integrity
@@ -50,3 +51,9 @@ def test_the_scores_of_a_hot_item_are_judged_by_several_tasks(spark, record, ite
 def test_the_records_of_a_hot_item_are_audited_by_several_tasks(record, item):
     level = item.withColumnRenamed("title", "table_name")
     assert "skew=true" in final_plan(warehouse_integrity(record, level, item))
+
+
+def test_a_scan_of_many_narrow_rows_is_cut_into_several_tasks(spark, tmp_path):
+    spark.range(4_000_000).select(F.xxhash64("id").alias("id")).write.parquet(f"{tmp_path}/ids")
+    tasks = spark.read.parquet(f"{tmp_path}/ids").groupBy(F.spark_partition_id()).count()
+    assert max(n for _, n in tasks.collect()) < 2_500_000
