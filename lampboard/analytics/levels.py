@@ -72,13 +72,24 @@ def level_clear_rates(record: DataFrame, level: DataFrame) -> DataFrame:
 
 
 def player_level_progress(lamps: DataFrame, level: DataFrame) -> DataFrame:
-    """Each player's ``item_lamps`` counted per level, and how many of its items are left."""
+    """Each player's ``item_lamps`` counted per level, and how many of its items are left.
+
+    A player has few lamps in a level, so counting them before the shuffle would only widen them.
+    They travel as they are, with the level's number instead of its names.
+    """
     listings = distinct_listings(level.filter(F.col("level").isNotNull()))
-    sizes = listings.groupBy(*LEVEL_KEY).agg(F.count("*").alias("n_items"))
+    groups = listings.groupBy(*LEVEL_KEY).agg(F.count("*").alias("n_items"))
+    groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
+    members = listings.join(groups, LEVEL_KEY).select(*ITEM_KEY, "group")
+    counts = F.struct(*lamp_counts(F.col("lamp"))).alias("counts")
     return (
-        lamps.join(join_summary(listings, sizes, LEVEL_KEY), ITEM_KEY)
-        .groupBy("player_id", *LEVEL_KEY, "n_items")
-        .agg(*lamp_counts(F.col("lamp")), (F.col("n_items") - F.count("*")).alias("n_unplayed"))
+        lamps.join(members, ITEM_KEY)
+        .repartition("player_id", "group")
+        .groupBy("player_id", "group")
+        .agg(counts, F.count("*").alias("n_played"))
+        .join(groups, "group")
+        .withColumn("n_unplayed", F.col("n_items") - F.col("n_played"))
+        .select("player_id", *LEVEL_KEY, "n_items", "counts.*", "n_unplayed")
     )
 
 

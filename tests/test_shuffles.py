@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.analytics.levels import player_level_progress
 from lampboard.models.layout import laid_out
 from lampboard.models.ratings import RatingModel, Ratings
 from lampboard.queries import models
+from lampboard.schemas import ITEM_KEY
 from tests.helpers import at, final_plan, land, tuples
 
 
@@ -120,3 +122,21 @@ def test_a_large_fit_writes_each_proposal_once(outcomes, monkeypatch):
     with pytest.raises(RuntimeError, match="still move"):
         RatingModel(max_sweeps=2).fit(outcomes.toDF("player_id", "item", "outcome"), ["item"])
     assert {name for name in written if name.startswith("proposal")} == {"proposal_0"}
+
+
+@pytest.fixture
+def level(spark) -> DataFrame:
+    rows = [("bms", "1", "A", "x"), ("bms", "1", "B", "x"), ("bms", "2", "A", "x")]
+    return spark.createDataFrame(rows * 2, [*ITEM_KEY, "table_name", "level"])
+
+
+def test_lamps_travel_without_level_names_or_counters(spark, level):
+    lamps = spark.createDataFrame([("bms", "1", 7, 2)], [*ITEM_KEY, "player_id", "lamp"])
+    progress = player_level_progress(lamps, level)
+    of_players = [columns for columns in shuffles(progress) if "player_id" in columns]
+    assert {"player_id", "group", "lamp"} in of_players
+    assert not any("table_name" in columns for columns in of_players)
+    assert tuples(progress) == [
+        (7, "A", "x", 2, 0, 1, 0, 0, 0, 1),
+        (7, "B", "x", 1, 0, 1, 0, 0, 0, 0),
+    ]
