@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.analytics.records import top_scores
+from lampboard.operators.records import upsert_records
 from lampboard.quality.warehouse import warehouse_integrity
 from lampboard.schemas import ITEM_KEY
 from tests.helpers import final_plan
@@ -57,3 +58,12 @@ def test_a_scan_of_many_narrow_rows_is_cut_into_several_tasks(spark, tmp_path):
     spark.range(4_000_000).select(F.xxhash64("id").alias("id")).write.parquet(f"{tmp_path}/ids")
     tasks = spark.read.parquet(f"{tmp_path}/ids").groupBy(F.spark_partition_id()).count()
     assert max(n for _, n in tasks.collect()) < 2_500_000
+
+
+def largest_task(rows: DataFrame) -> int:
+    return max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_an_upsert_is_merged_by_several_tasks(record):
+    source = record.withColumns({"clear": F.lit(1), "minbp": F.lit(0)})
+    assert largest_task(upsert_records(source.filter("pg = 0"), source)) < 0.6 * N_ROWS
