@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.analytics.play_graph import PlayGraph
 from lampboard.analytics.records import top_scores
 from lampboard.operators.records import upsert_records
 from lampboard.quality.warehouse import warehouse_integrity
@@ -67,3 +68,9 @@ def largest_task(rows: DataFrame) -> int:
 def test_an_upsert_is_merged_by_several_tasks(record):
     source = record.withColumns({"clear": F.lit(1), "minbp": F.lit(0)})
     assert largest_task(upsert_records(source.filter("pg = 0"), source)) < 0.6 * N_ROWS
+
+
+def test_distinct_plays_are_found_by_several_tasks(record):
+    plays = PlayGraph.of(record.withColumnRenamed("item_id", "item_hash")).plays
+    by_task = [n for _, n in plays.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == N_ROWS and max(by_task) < 0.6 * N_ROWS
