@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lampboard.analytics.play_graph import PlayGraph
 from lampboard.analytics.records import top_scores
+from lampboard.operators.overlap import equal_sets
 from lampboard.operators.records import upsert_records
 from lampboard.quality.warehouse import warehouse_integrity
 from lampboard.schemas import ITEM_KEY
@@ -74,3 +75,8 @@ def test_distinct_plays_are_found_by_several_tasks(record):
     plays = PlayGraph.of(record.withColumnRenamed("item_id", "item_hash")).plays
     by_task = [n for _, n in plays.groupBy(F.input_file_name()).count().collect()]
     assert sum(by_task) == N_ROWS and max(by_task) < 0.6 * N_ROWS
+
+
+def test_the_sets_of_many_accounts_are_compared_by_several_tasks(record):
+    memberships = record.filter("pg < 500").selectExpr("player_id AS member", "player_id AS group")
+    assert largest_task(equal_sets(memberships, 1)) < 0.3 * N_ROWS
