@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.analytics.play_graph import PlayGraph
-from lampboard.analytics.records import top_scores
+from lampboard.analytics.records import player_profiles, top_scores
 from lampboard.operators.overlap import equal_sets
 from lampboard.operators.records import upsert_records
 from lampboard.quality.warehouse import warehouse_integrity
@@ -80,3 +80,9 @@ def test_distinct_plays_are_found_by_several_tasks(record):
 def test_the_sets_of_many_accounts_are_compared_by_several_tasks(record):
     memberships = record.filter("pg < 500").selectExpr("player_id AS member", "player_id AS group")
     assert largest_task(equal_sets(memberships, 1)) < 0.3 * N_ROWS
+
+
+def test_the_plays_of_a_hot_item_are_rated_by_several_tasks(spark, record):
+    player = spark.createDataFrame([(1, "one")], ["player_id", "name"])
+    plays = record.withColumn("passed", F.col("pg") > 500)
+    assert "skew=true" in final_plan(player_profiles(plays, player, player))
