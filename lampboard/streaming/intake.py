@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lampboard.operators.catalog import API_ROUTE, DETAIL_ROUTE
-from lampboard.operators.joins import union_all
+from lampboard.operators.joins import in_ranges, union_all
 from lampboard.schemas import IDENTITY, INTEGER
 from lampboard.streaming.job import StreamJob
 from lampboard.streaming.table import StreamTable, by_day_of, latest_per
@@ -46,7 +46,8 @@ class HourlyIntakeStream(StreamJob):
     def rows(self) -> StreamTable:
         """Each distinct row with its number of copies."""
         schema = StructType([*self._changes.schema, StructField("copies", INTEGER)])
-        return self._table("rows", _add_copies, schema, bucket=by_day_of("hour_start"))
+        day = by_day_of("hour_start")
+        return self._table("rows", _add_copies, schema, bucket=day, clustered=True)
 
     @cached_property
     def hours(self) -> StreamTable:
@@ -64,7 +65,9 @@ class HourlyIntakeStream(StreamJob):
         return landed.withColumn("hour_start", _period_start("fetched_at", timedelta(hours=1)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        distinct_rows = _add_copies(batch.withColumn("copies", F.lit(1)))
+        # One shuffle brings together the copies of a row, the rows of a fetch and those of a day.
+        in_time = in_ranges(batch, "fetched_at", *IDENTITY, "id", "pg", "gr")
+        distinct_rows = _add_copies(in_time.withColumn("copies", F.lit(1)))
         copies = F.col("copies")
         counts = (
             self.rows.apply_to_groups(distinct_rows, batch_id, self._HOUR)

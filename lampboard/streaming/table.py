@@ -37,6 +37,8 @@ class StreamTable:
     follows from the keys that the table is looked up by, batches are partitioned further, and Spark
     prunes a lookup to the buckets of its keys. More than ``compact_after`` batches, never for None,
     are merged into a snapshot. A batch that Spark repeats after a stop counts only once.
+
+    Changes are shuffled into their buckets, unless they come ``clustered`` by them.
     """
 
     def __init__(
@@ -47,6 +49,7 @@ class StreamTable:
         merge: Merge,
         compact_after: int | None = 20,
         bucket: Column | None = None,
+        clustered: bool = False,
     ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = schema.names
@@ -55,6 +58,7 @@ class StreamTable:
         self._table = GrowingTable(spark, folder, StructType([*schema, *added]))
         self._merge = merge
         self._compact_after = compact_after
+        self._clustered = clustered
         self._touched = LoopState("touched-groups")
 
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
@@ -98,8 +102,9 @@ class StreamTable:
 
     def _append(self, rows: DataFrame, kind: str, batch_id: int) -> str:
         rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), **self._partitions})
-        for name in self._partitions:
-            rows = bring_together(rows, name)
+        if kind == "snapshot" or not self._clustered:
+            for name in self._partitions:
+                rows = bring_together(rows, name)
         return self._table.append(rows, f"{kind}-{batch_id}", *self._partitions)
 
     def _pieces(self, before_batch: int | None = None) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lampboard.analytics.levels import player_level_progress
 from lampboard.models.layout import laid_out
 from lampboard.models.ratings import RatingModel, Ratings
-from lampboard.queries import models
+from lampboard.queries import models, streams
 from lampboard.schemas import ITEM_KEY
 from tests.helpers import at, final_plan, land, tuples
 
@@ -140,3 +140,17 @@ def test_lamps_travel_without_level_names_or_counters(spark, level):
         (7, "A", "x", 2, 0, 1, 0, 0, 0, 1),
         (7, "B", "x", 1, 0, 1, 0, 0, 0, 0),
     ]
+
+
+def test_the_hourly_intake_shuffles_landed_rows_once(spark, tmp_path, monkeypatch):
+    shuffled, writer = [], type(spark.range(0)).write
+
+    def watched(frame):
+        shuffled.extend(shuffles(frame))
+        return writer.fget(frame)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(watched))
+    rows = [("board", player, "n", 3, 1, 1, 0, 9, at()) for player in (1, 1, 2, None, None)]
+    counts = streams.stream_hourly_intake(spark, land(tmp_path, api_rankings=rows))
+    assert tuples(counts) == [("api", at(), 5, 1, 2, 2)]
+    assert sum("minbp" in columns for columns in shuffled) == 1
