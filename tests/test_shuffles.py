@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.analytics.levels import player_level_progress
+from lampboard.models import recommendations
 from lampboard.models.layout import laid_out
 from lampboard.models.ratings import RatingModel, Ratings
 from lampboard.queries import models, streams
@@ -32,6 +33,26 @@ def shuffles(frame: DataFrame) -> list[set[str]]:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def test_only_boards_that_can_lead_a_taste_are_sorted(spark, monkeypatch):
+    sizes, rank_within = [], recommendations.rank_within
+
+    def watched(rows, *order):
+        sizes.append(rows.count())
+        return rank_within(rows, *order)
+
+    monkeypatch.setattr(recommendations, "rank_within", watched)
+    rows = [(taste, n, float(n * (37 + taste) % 499)) for taste in range(3) for n in range(2000)]
+    appeal = spark.createDataFrame(rows, "taste int, board long, appeal double")
+    for depths in ([1, 7, 20], [3, 2000, 2500]):
+        wanted = spark.createDataFrame(list(enumerate(depths)), "taste int, depth long")
+        expected = []
+        for taste, depth in enumerate(depths):
+            ranking = sorted((-value, board) for own, board, value in rows if own == taste)
+            expected += [(taste, board, n) for n, (_, board) in enumerate(ranking[:depth], 1)]
+        assert tuples(recommendations.leading_boards(appeal, wanted, 2000)) == sorted(expected)
+    assert sum(sizes[:2]) < len(rows) / 4
+
+
 @pytest.fixture
 def outcomes(spark, monkeypatch) -> DataFrame:
     """400 players on the same 5 boards, of whom none may be broadcast."""
