@@ -16,14 +16,15 @@ def wide_records(
     """Each record with its item's title, note count and tables, its player's name and score rate.
 
     The listings are folded into one array per item first, so that no record is multiplied. The
-    array can't be longer than the manifest.
+    array can't be longer than the manifest. Items are joined last, so that no record is shuffled
+    with their titles and arrays.
     """
     listed = level.groupBy(*ITEM_KEY).agg(F.sort_array(F.collect_set("table_name")).alias("tables"))
     described = listed.join(item, ITEM_KEY, "full")
     notes = F.col("num_notes")
     score_rate = F.when(notes >= 1, (F.col("pg") * 2.0 + F.col("gr")) / (notes * 2.0))
-    with_item = join_summary(record, described, ITEM_KEY, "left")
-    return join_summary(with_item, player, "player_id", "left").select(
+    named = join_summary(record, player, "player_id", "left")
+    return join_summary(named, described, ITEM_KEY, "left").select(
         *record.columns,
         "title",
         "num_notes",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.analytics.levels import player_level_progress
+from lampboard.analytics.records import wide_records
 from lampboard.models import recommendations
 from lampboard.models.layout import laid_out
 from lampboard.models.ratings import RatingModel, Ratings
@@ -163,6 +164,15 @@ def test_lamps_travel_without_level_names_or_counters(spark, level):
     ]
 
 
+def test_records_travel_without_titles_or_tables(spark, level):
+    record = spark.createDataFrame([("bms", "1", 7, 4, 2)], [*ITEM_KEY, "player_id", "pg", "gr"])
+    item = spark.createDataFrame([("bms", "1", "Song", 10)], [*ITEM_KEY, "title", "num_notes"])
+    player = spark.createDataFrame([(7, "seven")], ["player_id", "name"])
+    wide = wide_records(record, item, player, level)
+    assert not any("pg" in columns and columns & {"title", "tables"} for columns in shuffles(wide))
+    assert tuples(wide) == [("bms", "1", 7, 4, 2, "Song", 10, "seven", ("A", "B"), 0.5)]
+
+
 def test_the_hourly_intake_shuffles_landed_rows_once(spark, tmp_path, monkeypatch):
     shuffled, writer = [], type(spark.range(0)).write
 
