@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lampboard.analytics.play_graph import PlayGraph
 from lampboard.analytics.records import player_profiles, top_scores
 from lampboard.operators.overlap import equal_sets
-from lampboard.operators.records import upsert_records
+from lampboard.operators.records import best_records, upsert_records
 from lampboard.quality.warehouse import warehouse_integrity
 from lampboard.schemas import ITEM_KEY
 from tests.helpers import final_plan
@@ -86,3 +86,9 @@ def test_the_plays_of_a_hot_item_are_rated_by_several_tasks(spark, record):
     player = spark.createDataFrame([(1, "one")], ["player_id", "name"])
     plays = record.withColumn("passed", F.col("pg") > 500)
     assert "skew=true" in final_plan(player_profiles(plays, player, player))
+
+
+def test_best_records_are_reduced_by_several_tasks(record):
+    api = record.withColumnRenamed("item_id", "item_hash")
+    api = api.withColumns(dict.fromkeys(["clear", "minbp", "num_notes", "fetched_at"], F.lit(1)))
+    assert largest_task(best_records(api)) < 0.6 * N_ROWS
