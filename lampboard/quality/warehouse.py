@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lampboard.functions.missing import none_null
 from lampboard.functions.results import hits_exceed
-from lampboard.operators.joins import join_summary, union_all
+from lampboard.operators.joins import as_lookup, join_summary, union_all
 from lampboard.operators.ordering import top_per_key
+from lampboard.operators.votes import count_votes
 from lampboard.schemas import ITEM_KEY
 
 
@@ -37,20 +38,29 @@ def note_count_disputes(votes: DataFrame) -> DataFrame:
 
 
 def warehouse_integrity(record: DataFrame, level: DataFrame, item: DataFrame) -> DataFrame:
-    """Count, per ``finding`` and item, the rows that break what a reader of the star expects."""
+    """Count, per ``finding`` and item, the rows that break what a reader of the star expects.
+
+    Players are counted apart from the join by item, so no task holds all players of a hot item.
+    """
     published = item.select(*ITEM_KEY, "num_notes", F.lit(True).alias("published"))
     orphan, player, rows = F.col("published").isNull(), F.col("player_id"), F.count("*")
     too_many_hits = hits_exceed(F.col("pg"), F.col("gr"), F.col("num_notes"))
     in_records = (
-        join_summary(record.select(*ITEM_KEY, "player_id", "pg", "gr"), published, ITEM_KEY, "left")
+        join_summary(record.select(*ITEM_KEY, "pg", "gr"), as_lookup(published), ITEM_KEY, "left")
         .groupBy(*ITEM_KEY)
         .agg(
             F.count_if(orphan).alias("record_without_item"),
-            F.count_if(player.isNull()).alias("record_without_player"),
-            (F.count(player) - F.count_distinct(player)).alias("repeated_record"),
             F.count_if(too_many_hits).alias("hits_above_notes"),
         )
     )
+    in_players = (
+        count_votes(record, ITEM_KEY, "player_id")
+        .groupBy(*ITEM_KEY)
+        .agg(
+            F.sum(F.when(player.isNull(), F.col("votes"))).alias("record_without_player"),
+            F.sum(F.when(player.isNotNull(), F.col("votes") - 1)).alias("repeated_record"),
+        )
+    )
     in_levels = (
         join_summary(level, published, ITEM_KEY, "left")
         .groupBy(*ITEM_KEY)
@@ -60,7 +70,8 @@ def warehouse_integrity(record: DataFrame, level: DataFrame, item: DataFrame) ->
         )
     )
     findings = union_all(
-        counts.unpivot(ITEM_KEY, None, "finding", "n") for counts in (in_records, in_levels)
+        counts.unpivot(ITEM_KEY, None, "finding", "n")
+        for counts in (in_records, in_players, in_levels)
     )
     return findings.filter(F.col("n") > 0).select("finding", *ITEM_KEY, "n")
 
