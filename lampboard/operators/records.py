@@ -92,9 +92,12 @@ def record_history(api: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """The best row of each item and player. Rows with an incomplete key are dropped."""
+    """The best row of each item and player. Rows with an incomplete key are dropped.
+
+    Hardly any key repeats, so the rows are sorted only after their shuffle, where tasks are even.
+    """
     keyed = records.filter(none_null(*RECORD_KEY)).select(*RECORD_KEY, *RESULT_COLUMNS)
-    return first_per_key(keyed, RECORD_KEY, best_result_first())
+    return first_per_key(keyed.repartition(*RECORD_KEY), RECORD_KEY, best_result_first())
 
 
 def upsert_records(target: DataFrame, source: DataFrame) -> DataFrame:

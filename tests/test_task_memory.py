@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from lampboard.operators.records import distinct_records
+from lampboard.plans.fetch_list import FetchList
 from lampboard.quality.warehouse import warehouse_integrity
 from lampboard.schemas import ITEM_KEY
+from lampboard.storage.work_folder import WorkFolder
 from tests.helpers import final_plan, tuples
 
 
@@ -39,3 +42,17 @@ def test_an_audit_neither_sorts_an_items_records_nor_joins_its_players(spark, re
         ("record_without_player", "bms", "1", 2),
         ("repeated_record", "bms", "1", 1),
     ]
+
+
+def test_collected_records_are_sorted_once_before_an_upsert(spark, record, tmp_path):
+    fetch = "item_type AS route", "item_type AS board_type", "item_id AS board_id"
+    feed = record.selectExpr("*", *fetch, "timestamp_seconds(minbp) AS fetched_at")
+    fetches = feed.drop("player_id", "clear", "pg", "gr", "minbp").distinct()
+    collected = FetchList(WorkFolder(spark, tmp_path), fetches).rows_in(feed.drop(*ITEM_KEY))
+    source = distinct_records(collected)
+    assert final_plan(source).count("Sort [") == 1
+    assert tuples(source) == [
+        ("bms", "1", 7, 4, 1, 1, 0),
+        ("bms", "1", 8, 1, 1, 1, 0),
+        ("bms", "2", 7, 3, 1, 1, 0),
+    ]
