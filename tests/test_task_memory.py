@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from lampboard.analytics.play_graph import PlayGraph, active_core
 from lampboard.operators.records import distinct_records
 from lampboard.plans.fetch_list import FetchList
 from lampboard.quality.warehouse import warehouse_integrity
 from lampboard.schemas import ITEM_KEY
+from lampboard.storage.scratch import materialize
 from lampboard.storage.work_folder import WorkFolder
 from tests.helpers import final_plan, tuples
 
@@ -56,3 +58,17 @@ def test_collected_records_are_sorted_once_before_an_upsert(spark, record, tmp_p
         ("bms", "1", 8, 1, 1, 1, 0),
         ("bms", "2", 7, 3, 1, 1, 0),
     ]
+
+
+def test_plays_get_their_numbers_and_degrees_without_being_sorted(record, monkeypatch):
+    plans = []
+
+    def watched(plays, label):
+        plans.append(final_plan(plays))
+        return materialize(plays, label)
+
+    monkeypatch.setattr("lampboard.analytics.play_graph.materialize", watched)
+    core = active_core(PlayGraph.of(record.withColumnRenamed("item_id", "item_hash")), 1, 2)
+    plans.append(final_plan(core))
+    assert ["Sort [" in plan for plan in plans] == [False, False]
+    assert tuples(core) == [("1", 7, 1, 2), ("1", 8, 1, 2)]
