@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.functions.results import possible_score
-from lampboard.operators.joins import join_summary
+from lampboard.operators.joins import as_lookup, join_summary
 from lampboard.operators.ordering import top_per_key
 from lampboard.operators.records import RECORD_KEY
 from lampboard.schemas import CHART, COURSE, ITEM_KEY
@@ -57,7 +57,7 @@ def player_profiles(plays: DataFrame, player: DataFrame, dan: DataFrame) -> Data
     passed, item_type = F.col("passed"), F.col("item_type")
     rates = plays.groupBy(*ITEM_KEY).agg((F.count_if(passed) / F.count("*")).alias("rate"))
     activity = (
-        join_summary(plays, rates, ITEM_KEY)
+        join_summary(plays, as_lookup(rates), ITEM_KEY)
         .groupBy("player_id")
         .agg(
             F.count_if(item_type == CHART).alias("n_charts"),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lampboard.analytics.play_graph import PlayGraph, active_core
-from lampboard.operators.records import distinct_records
+from lampboard.analytics.records import player_profiles
+from lampboard.operators.records import distinct_records, item_plays
 from lampboard.plans.fetch_list import FetchList
 from lampboard.quality.warehouse import warehouse_integrity
 from lampboard.schemas import ITEM_KEY
@@ -72,3 +73,13 @@ def test_plays_get_their_numbers_and_degrees_without_being_sorted(record, monkey
     plans.append(final_plan(core))
     assert ["Sort [" in plan for plan in plans] == [False, False]
     assert tuples(core) == [("1", 7, 1, 2), ("1", 8, 1, 2)]
+
+
+def test_plays_meet_their_pass_rates_without_being_sorted_by_item(spark, record):
+    player = spark.sql("VALUES (7L, 'seven'), (8L, 'eight') AS player (player_id, name)")
+    profiles = player_profiles(item_plays(record), player, player.limit(0))
+    assert "Sort [item_type#" not in final_plan(profiles)
+    assert tuples(profiles) == [
+        (7, "seven", 2, 0, 2, 0, "bms", "1", 0.5),
+        (8, "eight", 1, 0, 0, 0, None, None, None),
+    ]
