@@ -84,7 +84,7 @@ def predict_grades(
         .join(abilities, "player_id", "left")
         .withColumns({"ability": F.zeroifnull("ability"), "held_out": held_out_player()})
     )
-    dan = materialize(dan, "grades")
+    players, dan = materialize(players, "abilities"), materialize(dan, "grades")
     training = dan.join(players.filter(~F.col("held_out")), "player_id")
     # One line per grade table of the hand-kept manifest, so they fit into a single value.
     lines = _fit_lines(training, "dan_name", "ability", "dan")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from lampboard.analytics.levels import player_level_progress
 from lampboard.analytics.records import wide_records
-from lampboard.models import recommendations
+from lampboard.models import recommendations, scales
 from lampboard.models.layout import laid_out
 from lampboard.models.ratings import RatingModel, Ratings
 from lampboard.queries import models, streams
 from lampboard.schemas import ITEM_KEY
+from lampboard.storage.scratch import materialize
 from tests.helpers import at, final_plan, land, tuples
 
 
@@ -185,3 +186,18 @@ def test_the_hourly_intake_shuffles_landed_rows_once(spark, tmp_path, monkeypatc
     counts = streams.stream_hourly_intake(spark, land(tmp_path, api_rankings=rows))
     assert tuples(counts) == [("api", at(), 5, 1, 2, 2)]
     assert sum("minbp" in columns for columns in shuffled) == 1
+
+
+def test_grades_are_learned_and_predicted_from_one_list_of_players(spark, monkeypatch):
+    columns = "'bms' AS item_type", "string(id % 2) AS item_id", "id div 2 AS player_id"
+    record = materialize(spark.range(6).selectExpr(*columns), "records")
+    abilities = spark.range(2).selectExpr("id AS player_id", "double(id) AS ability")
+    dan = spark.range(1, 2).selectExpr("id AS player_id", "'A' AS dan_name", "4L AS dan")
+    monkeypatch.setattr(scales, "_rate", lambda *_: Ratings(abilities, None, ITEM_KEY))
+    grades = scales.predict_grades(record, record.limit(0), dan)
+    assert not set(grades.inputFiles()) & set(record.inputFiles())
+    assert tuples(grades) == [
+        (0, "A", None, True, 4.0),
+        (1, "A", 4, False, 4.0),
+        (2, "A", None, False, 4.0),
+    ]
