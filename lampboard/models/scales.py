@@ -7,8 +7,8 @@ from lampboard.functions.levels import level_number
 from lampboard.models.holdout import held_out, held_out_player
 from lampboard.models.ratings import Ratings
 from lampboard.models.results import PREDICTION_TOLERANCE, fit_lamps
-from lampboard.operators.joins import found_in, join_summary, missing_from
-from lampboard.operators.records import item_lamps
+from lampboard.operators.joins import found_in, in_ranges, join_summary, missing_from
+from lampboard.operators.records import RECORD_KEY, item_lamps
 from lampboard.schemas import ITEM_KEY
 from lampboard.storage.scratch import materialize
 
@@ -36,7 +36,9 @@ def _on_line(measure: str) -> Column:
 
 
 def _rate(record: DataFrame, tolerance: float) -> Ratings:
-    _, ratings = fit_lamps(materialize(item_lamps(record), "lamps"), ITEM_KEY, tolerance)
+    """Each item's lamps stay side by side, so its key compresses in every later shuffle."""
+    lamps = item_lamps(in_ranges(record, *RECORD_KEY))
+    _, ratings = fit_lamps(materialize(lamps, "lamps"), ITEM_KEY, tolerance)
     return ratings
 
 

@@ -201,3 +201,22 @@ def test_grades_are_learned_and_predicted_from_one_list_of_players(spark, monkey
         (1, "A", 4, False, 4.0),
         (2, "A", None, False, 4.0),
     ]
+
+
+def test_levels_are_estimated_from_each_items_lamps_side_by_side(
+    spark, level, monkeypatch, many_partitions
+):
+    fitted = []
+
+    def watched(lamps, board_key, _):
+        fitted.append(lamps.withColumn("file", F.input_file_name()).toPandas())
+        boards = lamps.groupBy(*board_key).agg(F.avg("lamp").alias("difficulty"))
+        return None, Ratings(None, boards, board_key)
+
+    monkeypatch.setattr(scales, "fit_lamps", watched)
+    item = "if(id < 0, 'course', 'bms') AS item_type", "string(least(id div 20, 40)) AS item_id"
+    record = spark.range(1600).selectExpr(*item, "id AS player_id", "3L AS clear")
+    scales.estimate_levels(record, level)
+    files = fitted[0].groupby("item_id").file.nunique()
+    assert len(fitted[0]) == 1600
+    assert files.drop("40").max() <= 2 < files["40"]
