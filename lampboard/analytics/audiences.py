@@ -128,18 +128,28 @@ def _minhash_buckets(plays: DataFrame, sizes: DataFrame, width: int, n_bands: in
     """Each player as a ``member`` of one ``group`` per band, which alike players tend to share.
 
     A player's boards are gathered first, in slices, so that a play isn't repeated for each band.
+    Only players of several slices are grouped again, which holds a row per player and band.
     """
     piece = F.pmod(F.xxhash64("board"), F.ceil(F.col("size") / SLICE_SIZE))
-    gathered = plays.join(sizes, "member").groupBy("member", piece)
+    sliced = F.col("size") > SLICE_SIZE
+
+    def by_band(members: DataFrame) -> DataFrame:
+        return (
+            plays.join(members, "member")
+            .groupBy("member", piece)
+            .agg(F.collect_list("board").alias("boards"))
+            .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        )
 
     def least(n: int) -> Column:
         return F.array_min(F.transform("boards", lambda board: F.xxhash64(board, "band", F.lit(n))))
 
-    return (
-        gathered.agg(F.collect_list("board").alias("boards"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+    minima = [least(n) for n in range(width)]
+    whole = by_band(sizes.filter(~sliced)).select("member", F.xxhash64(*minima).alias("group"))
+    return whole.unionByName(
+        by_band(sizes.filter(sliced))
         .groupBy("member", "band")
-        .agg(F.xxhash64(*(F.min(least(n)) for n in range(width))).alias("group"))
+        .agg(F.xxhash64(*map(F.min, minima)).alias("group"))
         .drop("band")
     )
 

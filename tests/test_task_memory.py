@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from lampboard.analytics import audiences
 from lampboard.analytics.play_graph import PlayGraph, active_core
 from lampboard.analytics.records import player_profiles
 from lampboard.operators.records import distinct_records, item_plays
@@ -83,3 +84,13 @@ def test_plays_meet_their_pass_rates_without_being_sorted_by_item(spark, record)
         (7, "seven", 2, 0, 2, 0, "bms", "1", 0.5),
         (8, "eight", 1, 0, 0, 0, None, None, None),
     ]
+
+
+def test_only_players_of_several_slices_are_grouped_by_band(spark, monkeypatch):
+    plays = spark.range(30).selectExpr("id div 25 AS member", "id AS board")
+    sizes = materialize(plays.groupBy("member").count().toDF("member", "size"), "sizes")
+    whole = audiences._minhash_buckets(plays, sizes, 2, 3)
+    assert not re.search(r"keys=\[member#\w+, band#", final_plan(whole))
+    monkeypatch.setattr(audiences, "SLICE_SIZE", 5)
+    buckets = tuples(audiences._minhash_buckets(plays, sizes, 2, 3))
+    assert buckets == tuples(whole) and len(set(buckets)) == 6
