@@ -12,6 +12,8 @@ from lampboard.schemas import ITEM_KEY, RESULT_COLUMNS
 BOARD_PLAYER = ["item_hash", "player_id"]
 RECORD_KEY = [*ITEM_KEY, "player_id"]
 
+_BEST = {"lamp": F.max, "score": F.max, "minbp": F.min, "last_seen": F.max}
+
 
 def _with_player(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("player_id").isNotNull())
@@ -48,12 +50,7 @@ def possible_results(api: DataFrame) -> DataFrame:
 
 def merge_best(results: DataFrame) -> DataFrame:
     """Reduce ``possible_results``, or earlier reductions of them, to each record's best values."""
-    return results.groupBy(*BOARD_PLAYER).agg(
-        F.max("lamp").alias("lamp"),
-        F.max("score").alias("score"),
-        F.min("minbp").alias("minbp"),
-        F.max("last_seen").alias("last_seen"),
-    )
+    return results.groupBy(*BOARD_PLAYER).agg(*(best(n).alias(n) for n, best in _BEST.items()))
 
 
 def best_records(api: DataFrame, by_board: bool = False) -> DataFrame:
@@ -61,9 +58,19 @@ def best_records(api: DataFrame, by_board: bool = False) -> DataFrame:
 
     Impossible values are ignored one by one, so the three may come from different rows. A job that
     stores or shuffles the result again should ask for it ``by_board``, which is ``in_ranges``.
+
+    A record has one row per fetch, and those rarely meet in a scan, so an aggregate would hold all
+    that a task reads. The rows are instead shuffled as they come, and reduced in one sort.
     """
     results = possible_results(api)
-    return merge_best(in_ranges(results, *BOARD_PLAYER) if by_board else results)
+    record = Window.partitionBy(*BOARD_PLAYER).orderBy("player_id")
+    fetches = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reduced = (in_ranges(results, *BOARD_PLAYER) if by_board else results).select(
+        *BOARD_PLAYER,
+        *(best(name).over(fetches).alias(name) for name, best in _BEST.items()),
+        F.row_number().over(record).alias("place"),
+    )
+    return reduced.filter(F.col("place") == 1).drop("place")
 
 
 def record_history(api: DataFrame) -> DataFrame:

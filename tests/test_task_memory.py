@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from lampboard.analytics import audiences
 from lampboard.analytics.play_graph import PlayGraph, active_core
 from lampboard.analytics.records import player_profiles
-from lampboard.operators.records import distinct_records, item_plays
+from lampboard.operators.records import best_records, distinct_records, item_plays
 from lampboard.plans.fetch_list import FetchList
 from lampboard.quality.warehouse import warehouse_integrity
 from lampboard.schemas import ITEM_KEY
@@ -94,3 +94,11 @@ def test_only_players_of_several_slices_are_grouped_by_band(spark, monkeypatch):
     monkeypatch.setattr(audiences, "SLICE_SIZE", 5)
     buckets = tuples(audiences._minhash_buckets(plays, sizes, 2, 3))
     assert buckets == tuples(whole) and len(set(buckets)) == 6
+
+
+def test_a_scan_holds_no_rows_for_the_best_records(record):
+    api = record.selectExpr("*", "item_id AS item_hash", "20 AS num_notes", "clear AS fetched_at")
+    best = best_records(api)
+    _, scan = final_plan(best).split("Exchange hashpartitioning")
+    assert not re.search("Aggregate|Sort", scan)
+    assert tuples(best) == [("1", 7, 4, 27, 0, 4), ("1", 8, 1, 3, 0, 1), ("2", 7, 3, 3, 0, 3)]
