@@ -215,7 +215,7 @@ def test_levels_are_estimated_from_each_items_lamps_side_by_side(
 
     monkeypatch.setattr(scales, "fit_lamps", watched)
     item = "if(id < 0, 'course', 'bms') AS item_type", "string(least(id div 20, 40)) AS item_id"
-    record = spark.range(1600).selectExpr(*item, "id AS player_id", "3L AS clear")
+    record = spark.range(1600).selectExpr(*item, "xxhash64(id) AS player_id", "3L AS clear")
     scales.estimate_levels(record, level)
     files = fitted[0].groupby("item_id").file.nunique()
     assert len(fitted[0]) == 1600
