package_release: go over each table once to pack and list it

Symptom: Packing parsed every table a second time for the inventory, and reading a large CSV file back made two full passes only to find its header.
Evidence: On 0.10 GB, the inventory pass read 3.8 M rows and the header passes 6.4 M. Every line was also searched three times for open quotes, and every integer for commas.
Fix: Counts and checksums are taken while a file is written. The header is looked up in the file's first block, and searched for only after blank lines. Lines without quotes and integers skip the pattern searches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2211 -> 1775 s, shuffle 2.95 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 6.76 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 7914 -> 5996 s, shuffle 18.27 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 60.53 -> 40.93 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1992 -> 1655 s, shuffle 2.88 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 9.55 -> 6.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -35,11 +35,14 @@ def is_record(text: Column) -> Column:
 def csv_record(values: Iterable[Column]) -> Column:
     """``values`` as one record. Null is an empty field, and only what needs quotes gets them."""
 
-    def field(text: Column) -> Column:
+    def field(value: Column) -> Column:
+        text = value.cast("string")
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+        # The type is known when the query is planned, so integers are never searched.
+        needs_quotes = (F.typeof(value) != "bigint") & text.rlike(r'[,"\r\n]')
+        return F.when(needs_quotes, quoted).otherwise(F.coalesce(text, F.lit("")))
 
-    return F.concat_ws(",", *(field(value.cast("string")) for value in values))
+    return F.concat_ws(",", *map(field, values))
 
 
 def _raw_fields(record: Column) -> Column:

@@ -1,10 +1,11 @@
 """Handing a release to its readers as five single CSV files and one JSON map file."""
 
 import json
+from collections import ChainMap
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lampboard.errors import PackageError
@@ -54,23 +55,25 @@ def package_release(release: Release, stored_map: StoredMap, output: str) -> Pac
     """Pack ``release``, under its headers, and the map as a new version of the folder ``output``.
 
     An earlier package stays current until all files are whole. The inventory is taken from the rows
-    that went in, so ``verify`` checks the writing as well as any later copying.
+    as they go in, so ``verify`` checks the writing as well as any later copying.
     """
     spark = release.spark
     entries = renumber(settle_entries(stored_map.read()), MAP_ORDER)
     with Versions(spark, output).new() as path:
         package = Package(spark, path)
 
-        def write_table(name: str) -> None:
-            write_csv_file(release.as_published(name), package.location(name))
+        def write_table(name: str) -> dict[str, dict]:
+            table, file = release.as_published(name), package.location(name)
+            return {f"{name}.csv": write_csv_file(table, file, *_totals())}
 
-        def write_inventory() -> None:
-            listed = json.dumps(_by_file(inventory(release.tables(), entries)), indent=2)
-            files.write_text(spark, files.join(path, _INVENTORY), listed)
+        def write_map() -> dict[str, dict]:
+            write_map_file(entries, package.map_file)
+            return _by_file(inventory({}, entries))
 
-        write_map = partial(write_map_file, entries, package.map_file)
         tables = (partial(write_table, name) for name in PUBLISHED)
-        run_together(spark, [*tables, write_map, write_inventory])
+        written = ChainMap(*run_together(spark, [*tables, write_map]))
+        listed = json.dumps(dict(sorted(written.items())), indent=2)
+        files.write_text(spark, files.join(path, _INVENTORY), listed)
         note_headers(spark, path, release.headers)
     return package
 
@@ -86,18 +89,20 @@ def inventory(tables: Mapping[str, DataFrame], entries: DataFrame) -> DataFrame:
         for name, table in tables.items()
     }
     records[MAP_FILE] = entries.select(F.concat_ws(",", "ord", "item_hash", *ITEM_KEY))
-    # A long would overflow from two billion records on.
-    total = F.sum(F.crc32(F.col("record").cast("binary")).cast("decimal(20, 0)"))
     return union_all(
-        rows.toDF("record").select(
-            F.lit(name).alias("file_name"),
-            F.count("*").alias("n_records"),
-            (F.zeroifnull(total) % 2**32).cast("long").alias("checksum"),
-        )
+        rows.toDF("record").select(F.lit(name).alias("file_name"), *_totals())
         for name, rows in records.items()
     )
 
 
+def _totals() -> list[Column]:
+    """What an inventory says of a file, as aggregates of the column ``record``."""
+    # A long would overflow from two billion records on.
+    total = F.sum(F.crc32(F.col("record").cast("binary")).cast("decimal(20, 0)"))
+    checksum = (F.coalesce(total, F.lit(0)) % 2**32).cast("long")
+    return [F.count("*").alias("n_records"), checksum.alias("checksum")]
+
+
 def _by_file(listed: DataFrame) -> dict[str, dict]:
     rows = sorted(listed.collect())
     return {name: {"n_records": n, "checksum": checksum} for name, n, checksum in rows}

@@ -74,31 +74,38 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def split_records(
-    spark: SparkSession, paths: Sequence[str], max_lines: int = MAX_RECORD_LINES
+    spark: SparkSession,
+    paths: Sequence[str],
+    max_lines: int = MAX_RECORD_LINES,
+    with_block: bool = False,
 ) -> DataFrame:
     """Each record of some files, read in blocks, as ``(file, row_ord, line)``.
 
     ``row_ord`` is the number of the line on which a record starts, from 0. Blank lines are skipped.
     A quoted field may hold line breaks, provided that it closes properly within ``max_lines``. If
     it doesn't, its first line alone is the broken record, and reading goes on with the next one.
-    Little but the records of several lines is shuffled.
+    Little but the records of several lines is shuffled. ``with_block`` adds the ``block`` in which
+    a record starts, as its offset in the file.
     """
+    # A line without a quote neither opens nor closes a field, so only the others are parsed here.
     lines = read_pieces(
         spark,
         paths,
         "\n",
-        opens=ends_in_open_field,
-        stays_open=lambda text: ends_in_open_field(_continued(text)),
-        closes=lambda text: is_record(_continued(_without_return(text))),
+        opens=lambda text: text.contains('"') & ends_in_open_field(text),
+        stays_open=lambda text: ~text.contains('"') | ends_in_open_field(_continued(text)),
+        closes=lambda text: text.contains('"') & is_record(_continued(_without_return(text))),
     )
-    records = lines.select("file", F.col("piece").alias("row_ord"), "text")
+    records = lines.select(*BLOCK, F.col("piece").alias("row_ord"), "text")
     if not lines.filter("opens").isEmpty():
         spanned = KeySet(_spanned_lines(lines, max_lines), "spanned-lines", on=_LINE)
-        single = spanned.rows_outside(lines).select(*_LINE, "text")
+        single = spanned.rows_outside(lines).select(*BLOCK, "piece", "text")
         several = spanned.thin_out(lines).join(spanned.table, _LINE).groupBy("file", "row_ord")
-        records = several.agg(joined("\n").alias("text")).union(single)
+        whole = several.agg(F.min("block").alias("block"), joined("\n").alias("text"))
+        records = whole.select(*records.columns).union(single)
     line = _without_return(F.col("text"))
-    return records.select("file", "row_ord", line.alias("line")).filter(F.col("line") != "")
+    records = records.select(*BLOCK, "row_ord", line.alias("line")).filter(F.col("line") != "")
+    return records if with_block else records.drop("block")
 
 
 def _continued(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -119,6 +120,22 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that, after the block, holds Spark's metrics of each stage that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    started = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages += map(store.lastStageAttempt, started)
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with arrays as tuples and instants in UTC."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table

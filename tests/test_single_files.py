@@ -11,6 +11,7 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lampboard.cli import main
 from lampboard.errors import MapFormatError, SchemaError
@@ -28,7 +29,7 @@ from lampboard.sources.directory import read_directory, scan_directory, unreadab
 from lampboard.sources.json_files import OBJECT, split_json
 from lampboard.storage import files
 from lampboard.storage.work_folder import WorkFolder
-from tests.helpers import bag, final_plan, land, stated_result, tuples
+from tests.helpers import bag, final_plan, land, stages_run, stated_result, tuples
 from tests.test_sinks import AWKWARD_TEXTS
 
 SYNTAX = [",", '"', "\\", "\\\\", "[", "]", "{", "}", ":", '"],"', "霧", "\n"]
@@ -175,6 +176,25 @@ def test_damage_in_a_large_csv_file_is_named(spark, block_bytes, tmp_path, heade
         read_csv(spark, str(tmp_path / "player.csv"), PUBLISHED["player"]).collect()
 
 
+def test_only_the_first_block_is_searched_for_the_header(spark, block_bytes, tmp_path):
+    block_bytes(5_000)
+    (tmp_path / "player.csv").write_text("player_id,name\n" + "1,name\n" * 10_000)
+    with stages_run(spark) as stages:
+        read_csv(spark, str(tmp_path / "player.csv"), PUBLISHED["player"])
+    # The lines are read to be stored, and once more to be numbered.
+    assert 20_000 < sum(stage.inputRecords() for stage in stages) < 22_000
+
+
+@pytest.mark.parametrize("n_blank", [0, 1, 300])
+def test_a_header_may_follow_blank_lines_and_span_blocks(spark, block_bytes, tmp_path, n_blank):
+    block_bytes(200)
+    name, path = "long\n" * 60, tmp_path / "table.csv"
+    header = f'"id","{name}"\n'
+    path.write_text("\r\n" * n_blank + header + ",\n\n" + '7,"a\nb"\n' * 2 + "8,c")
+    schema = StructType().add("id", "long").add(name, "string")
+    assert bag(read_csv(spark, str(path), schema)) == {(None, None): 1, (7, "a\nb"): 2, (8, "c"): 1}
+
+
 def listed(name: str, records: list[str]) -> tuple:
     return name, len(records), sum(zlib.crc32(record.encode()) for record in records) % 2**32
 
@@ -199,6 +219,25 @@ def test_the_inventory_is_that_of_the_stated_tables(request, spark, tmp_path, la
     assert tuples(package_release(spark, folder)) == sorted(expected)
 
 
+def test_packing_reads_each_row_once_and_lists_odd_rows_as_written(spark, tmp_path):
+    players = [(None, None), (-7, ""), (7, 'a,"b"\r\n'), (7, "霧")] * 500
+    tables = {name: spark.createDataFrame([], schema) for name, schema in PUBLISHED.items()}
+    tables["player"] = spark.createDataFrame(players, PUBLISHED["player"])
+    release = warehouse.publish(spark, tables, str(tmp_path / "out"))
+    empty_map = StoredMap(spark, tmp_path / "map")
+    with stages_run(spark) as stages:
+        packed = package.package_release(release, empty_map, str(tmp_path / "packed"))
+    assert sum(stage.inputRecords() for stage in stages) == len(players)
+
+    records = {f"{name}.csv": [] for name in PUBLISHED} | {"hash_map.json": []}
+    records["player.csv"] = list(map(as_record, players))
+    found = json.loads(Path(packed.path, "_inventory.json").read_text())
+    assert [(name, n["n_records"], n["checksum"]) for name, n in found.items()] == [
+        listed(name, records[name]) for name in sorted(records)
+    ]
+    packed.verify()
+
+
 def test_a_package_replaces_the_last_only_when_whole_and_shows_damage(
     spark, tmp_path, monkeypatch, capsys
 ):
