similar_boards: shuffle plays less often and pairs without hashes

Symptom: Finding similar boards shuffled about nine times as much as it read.
Evidence: On 0.07 GB, flagging heavy players and building each player's list of boards shuffled 132 MB. Pairs took another 131 MB, as they were doubled before two joins and ranked with their hashes attached.
Fix: One shuffle by player builds the lists and hands them out, and heavy players are joined only if there are any. Each pair is measured once and ranked by the order of its hashes. Board numbers are 32-bit where they fit, and fingerprints are computed once.
Effect: at 1 GB of input CPU 1662 -> 1471 s, shuffle 8.43 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.53 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 11905 -> 10062 s, shuffle 61.87 -> 40.04 GB, spill 34.62 -> 34.62 GB, read 11.19 -> 8.57 GB, longest task 46 -> 45 s, peak JVM execution memory of a task 2231 -> 2231 MB; with hot keys, at 1 GB of input CPU 1651 -> 1836 s, shuffle 8.03 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.08 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 437 -> 438 MB.

@@ -26,6 +26,7 @@ from lampboard.storage.scratch import materialize
 BACKGROUND_JACCARD = 0.15
 # The tasks over which the pairs among many copies of one account are spread.
 _SALTS = 64
+_MAX_INT = 2**31 - 1
 _LISTED = ["member", "other", "n_shared", "jaccard"]
 
 
@@ -39,14 +40,29 @@ def _jaccard(size_a: str, size_b: str) -> Column:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    turned = F.struct(F.col("other").alias("member"), F.col("member").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("member", "other"), turned)), "n_shared")
+    turned = F.struct(
+        F.col("other").alias("member"),
+        F.col("member").alias("other"),
+        F.col("hash_order").alias("other_order"),
+    )
+    ways = F.array(F.struct("member", "other", "other_order"), turned)
+    return pairs.select(F.inline(ways), "n_shared", "jaccard")
+
+
+def _light_and_heavy(plays: DataFrame, heavy_above: int) -> tuple[DataFrame, DataFrame]:
+    """The stored ``plays`` of players with at most ``heavy_above`` boards, and of the others."""
+    loads = plays.groupBy("group").count()
+    players = materialize(loads.filter(F.col("count") > heavy_above).drop("count"), "heavy-players")
+    if players.isEmpty():
+        return plays, plays.limit(0)
+    light = materialize(plays.join(players, "group", "left_anti"), "light-plays")
+    return light, materialize(plays.join(players, "group", "left_semi"), "heavy-plays")
 
 
 def _through_heavy_players(
     plays: DataFrame, boards: DataFrame, min_shared: int, n: int
 ) -> DataFrame:
-    """The ``n`` closest of ``boards (member, size, item_hash)`` if only ``plays`` were shared.
+    """The ``n`` closest of ``boards (member, size, hash_order)`` if only ``plays`` were shared.
 
     Boards with the same heavy players are of one kind. Of those that share nobody else with a
     board, the ones with the smallest audiences are closest, so each kind puts up only ``n``. Boards
@@ -58,7 +74,8 @@ def _through_heavy_players(
     words = bit_sets(plays.join(leaders, "member", "left_semi")).withColumnRenamed("member", "kind")
     words = materialize(words, "kind-bits")
     seekers = with_position(kinds.select("kind", "size").distinct(), ["kind", "size"])
-    entrants = with_position(top_per_key(kinds, ["kind"], ["size", "item_hash"], n), ["item_hash"])
+    smallest = top_per_key(kinds, ["kind"], ["size", "hash_order"], n)
+    entrants = with_position(smallest, ["hash_order"])
     sides = seekers.join(words, "kind"), entrants.join(words, "kind")
     lists = closest_in_tiles(*sides, min_shared, n)
     others = entrants.select("position", "member").toDF("other_position", "other")
@@ -74,32 +91,40 @@ def similar_boards(
     Ties go to the smaller hash, so of any number of copies only the first few can make a list: one
     more than it has places, since a board doesn't list itself. Players with more boards than
     ``heavy_above`` are compared as bit sets, which changes no result. Only short lists are stored.
+
+    Pairs far outnumber boards, so each is measured once for both of its boards, and carries the
+    order of their hashes instead of the hashes.
     """
     n, plays = per_board + 1, graph.plays.toDF("member", "group")
-    sets = equal_sets(plays, min_shared).join(graph.boards.toDF("member", "item_hash"), "member")
-    sets = materialize(sets, "board-sets")
-    boards = sets.groupBy("original", "size").agg(F.min("item_hash"))
-    boards = materialize(boards.toDF("member", "size", "item_hash"), "originals")
+    sets = materialize(equal_sets(plays, min_shared), "equal-sets")
+    sets = materialize(sets.join(graph.boards.toDF("member", "item_hash"), "member"), "board-sets")
+    boards = sets.groupBy("original", "size").agg(F.min("item_hash").alias("item_hash"))
+    boards = with_position(boards, ["item_hash"]).select("original", "size", "position")
+    boards = boards.toDF("member", "size", "hash_order")
     plays = plays.join(boards, "member", "left_semi")
-    loads = plays.groupBy("group").agg((F.count("*") > heavy_above).alias("heavy"))
-    plays = materialize(join_summary(plays, loads, "group"), "compared-plays")
-    light, heavy = (plays.filter(F.col("heavy") == flag).drop("heavy") for flag in (False, True))
-    closest_first = [F.desc("jaccard"), "other_hash"]
+    if graph.boards.count() <= _MAX_INT:
+        # Lists of board numbers are most of what is shuffled.
+        plays = plays.withColumn("member", F.col("member").cast("int"))
+    light, heavy = _light_and_heavy(materialize(plays, "compared-plays"), heavy_above)
+
+    def measured(pairs: DataFrame) -> DataFrame:
+        others = boards.toDF("other", "other_size", "other_order")
+        sized = pairs.join(boards, "member").join(others, "other")
+        return sized.withColumn("jaccard", _jaccard("size", "other_size"))
 
     def closest(pairs: DataFrame) -> DataFrame:
-        others = boards.toDF("other", "other_size", "other_hash")
-        sized = pairs.join(boards.drop("item_hash"), "member").join(others, "other")
-        measured = sized.withColumn("jaccard", _jaccard("size", "other_size"))
-        return top_per_key(measured, ["member"], closest_first, n).select(*_LISTED)
+        ranked = top_per_key(pairs, ["member"], [F.desc("jaccard"), "other_order"], n)
+        return ranked.select(*_LISTED)
 
     found = [
-        closest(_both_ways(pairs_in_small_groups(light, heavy, min_shared))),
+        closest(_both_ways(measured(pairs_in_small_groups(light, heavy, min_shared)))),
         boards.select("member", "member", "size", F.lit(1.0)).toDF(*_LISTED),
     ]
     if not heavy.isEmpty():
-        found.append(closest(_through_heavy_players(heavy, boards, min_shared, n)))
+        found.append(closest(measured(_through_heavy_players(heavy, boards, min_shared, n))))
     best = union_all(found).groupBy("member", "other").max("n_shared", "jaccard").toDF(*_LISTED)
 
+    closest_first = [F.desc("jaccard"), "other_hash"]
     named = sets.select("original", "item_hash")
     foremost = top_per_key(named, ["original"], ["item_hash"], n).drop("rank")
     alike = join_summary(best, foremost.toDF("other", "other_hash"), "other")

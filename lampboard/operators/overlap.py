@@ -73,14 +73,16 @@ def pairs_in_small_groups(small: DataFrame, large: DataFrame, min_shared: int) -
 
     The ``large`` groups count too, but their members are never paired up.
     """
-    credit = large.groupBy("member").count()
-    probes = join_summary(small, credit, "member", "left").withColumns(
-        {"needed": min_shared - F.zeroifnull("count"), "pieces": F.lit(1)}
-    )
     sliced = materialize(_parts(small, "member", SLICE_SIZE, "slices"), "hot-members")
-    found = _count(probes, _lists(small.withColumn("pieces", F.lit(1))), sliced)
+    # No small group is hot, so one shuffle can both make the lists and bring their members to them.
+    by_group = small.filter(F.col("member").isNotNull()).repartition("group")
+    lists = _lists(by_group.withColumn("pieces", F.lit(1))).drop("piece")
     if large.isEmpty():
-        return found.drop("needed")
+        probes = by_group.withColumn("needed", F.lit(min_shared))
+        return _count(probes, lists, sliced).drop("needed")
+    credit = materialize(large.groupBy("member").count(), "credit")
+    probes = join_summary(small, credit, "member", "left")
+    found = _count(probes.withColumn("needed", min_shared - F.zeroifnull("count")), lists, sliced)
     asked = found.join(large, "member", "left")
     return _add_held(asked, large).filter(F.col("n_shared") >= min_shared)
 
@@ -116,14 +118,19 @@ def _part_of(key: str, parts: str) -> Column:
 
 
 def _count(probes: DataFrame, lists: DataFrame, sliced: DataFrame) -> DataFrame:
-    """Count the smaller members in each probing member's lists, keeping ``needed`` or more."""
+    """Count the smaller members in each probing member's lists, keeping ``needed`` or more.
+
+    If ``lists`` have no column ``piece``, each is its whole group.
+    """
+    probes, on = probes.join(sliced, "member", "left"), ["group"]
+    if "piece" in lists.columns:
+        probes = probes.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        on.append("piece")
     enough = F.col("n_shared") >= F.col("needed")
     place = F.array_position("others", F.col("member")).cast("int")
     up_to_member = F.when(place > 0, F.slice("others", 1, place - 1)).otherwise(F.col("others"))
     return (
-        probes.join(sliced, "member", "left")
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .join(lists, ["group", "piece"])
+        probes.join(lists, on)
         .withColumns({"slice": _part_of("group", "slices"), "others": up_to_member})
         .select("member", "needed", "slice", "others")
         .repartition("member", "slice")

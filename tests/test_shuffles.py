@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lampboard.analytics.audiences import similar_boards
 from lampboard.analytics.levels import player_level_progress
+from lampboard.analytics.play_graph import PlayGraph
 from lampboard.analytics.records import wide_records
 from lampboard.models import recommendations, scales
 from lampboard.models.layout import laid_out
 from lampboard.models.ratings import RatingModel, Ratings
+from lampboard.operators.overlap import pairs_in_small_groups
 from lampboard.queries import models, streams
 from lampboard.schemas import ITEM_KEY
 from lampboard.storage.scratch import materialize
@@ -35,6 +38,23 @@ def shuffles(frame: DataFrame) -> list[set[str]]:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def test_pairs_of_boards_travel_without_hashes_and_absent_heavy_players_are_not_joined(spark):
+    rows = spark.range(60).selectExpr("string(id % 6) AS item_hash", "id DIV 6 AS player_id")
+    moved = shuffles(similar_boards(PlayGraph.of(rows)))
+    assert not any({"member", "other", "other_hash"} <= columns for columns in moved)
+    assert {"member", "count"} not in moved
+
+
+def test_small_groups_are_shuffled_once_for_their_lists_and_members(spark, spark_settings):
+    # Only the empty table of hot members fits.
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    rows = spark.range(20_000).selectExpr("id % 500 AS member", "id DIV 2 AS group")
+    small = materialize(rows, "memberships")
+    found = pairs_in_small_groups(small, small.limit(0), 2)
+    assert final_plan(found).count("- Exchange hashpartitioning(group") == 1
+    assert tuples(found) == [(n + 1, n, 40) for n in range(0, 500, 2)]
+
+
 def test_only_boards_that_can_lead_a_taste_are_sorted(spark, monkeypatch):
     sizes, rank_within = [], recommendations.rank_within
 
