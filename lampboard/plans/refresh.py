@@ -35,6 +35,7 @@ def refresh_warehouse(
     """
     headers = Release.latest(spark, output).headers
     plan = CatalogPlan(spark, settings)
+    plan.store_items()
     collection = Collection(plan.work)
     numbers = union_all(plan.landing.table(name).select("batch_no") for name in INCOMING)
     landed = {row.batch_no for row in numbers.distinct().collect()}
@@ -46,11 +47,15 @@ def refresh_warehouse(
 
 
 def _apply(plan: CatalogPlan, collection: Collection, new: set[int], applied: set[int]) -> None:
-    boards = KeySet(_incoming(plan, new).select(*BOARD).dropna().distinct(), "touched-boards")
-    incoming = boards.rows_inside(_incoming(plan, applied | new))
-    earlier = boards.rows_inside(prune_scan(plan.feed, boards.table, "board_id"))
+    incoming = _incoming(plan, new).dropna(subset=BOARD)
+    boards = KeySet(incoming.select(*BOARD).distinct(), "touched-boards")
+    if applied:
+        incoming = incoming.unionByName(boards.narrow_down(_incoming(plan, applied)))
+    earlier = boards.narrow_down(prune_scan(plan.feed, boards.table, "board_id"))
     history = materialize(earlier, "earlier-fetches").unionByName(incoming)
-    judged = materialize(judge_fetches(history, plan.settings.least_percent), "judged-fetches")
+    # The few untouched boards in the history drop out here, where a fetch is only one row.
+    judged = found_in(judge_fetches(history, plan.settings.least_percent), boards.table, *BOARD)
+    judged = materialize(judged, "judged-fetches")
 
     quarantine = plan.work.table("cut_off_rows")
     held_back = found_in(incoming, judged.filter("cut_off"), *FETCH)
